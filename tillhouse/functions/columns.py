@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -15,13 +15,21 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(values: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in values.items()]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
 def all_present(*names: str) -> Column:
     """True where none of the columns is null."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return all_of(F.isnotnull(name) for name in names)
 
 
 def ascending(*names: str) -> list[Column]:
@@ -29,10 +37,36 @@ def ascending(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
+def so_far(window: WindowSpec) -> WindowSpec:
+    """The frame of a running total: from the first row through the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def earlier(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The array of the names whose condition holds, in the order given."""
     return F.array_compact(F.array(*[F.when(held, name) for name, held in conditions.items()]))
 
 
+def one_row_each(records: Iterable[Mapping[str, Column]]) -> Column:
+    """In a `select`: turn each row into one row per record. All records have the same fields."""
+    return F.inline(F.array(*[F.struct(*named(record)) for record in records]))
+
+
+def each_set_bit(mask: str) -> Column:
+    """In a `select`: one row per bit that is set in a bigint, holding its position from 0."""
+    return F.explode(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(mask, bit) == 1))
+
+
+def single_bit(position: Column | str) -> Column:
+    """The bigint in which only the bit at `position` is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), column(position).cast("int"))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda first, second: first.unionByName(second), frames)
+    """All rows of the frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)

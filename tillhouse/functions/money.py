@@ -1,69 +1,62 @@
-"""Exact money arithmetic.
+"""Money arithmetic that does not depend on the order of the rows.
 
-Amounts are stored and published as doubles, but added up as decimals. A sum of doubles depends
-on the order in which tasks finish; a sum of decimals does not. So reruns give equal totals, ties
-stay ties, and a refund takes a total back to exactly zero.
+Amounts are doubles, and a plain sum of doubles varies with the order in which tasks finish. Here
+they are added up as whole millionths, which a double holds exactly. So reruns give equal totals,
+ties stay ties, and a refund takes a total back to exactly zero, without the cost of
+decimals. Totals beyond about 10^11 cannot overflow; they round in their last digits instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from tillhouse.functions.columns import column
 
-AMOUNT = DecimalType(28, 6)
-TOTAL = DecimalType(38, 6)
+MILLIONTHS = 1e6
 
 
-def amount(value: Column | str = "sales") -> Column:
-    return column(value).cast(AMOUNT)
+def millionths(amount: Column | str) -> Column:
+    return F.rint(column(amount) * MILLIONTHS)
 
 
-def total(value: Column | str = "sales") -> Column:
-    """Aggregate: the exact sum of the amounts, null if there is none."""
-    return F.sum(amount(value))
+def total(amount: Column | str = "sales", over: WindowSpec | None = None) -> Column:
+    """The sum of a group's amounts, or of a window's; null if there is none."""
+    summed = F.sum(millionths(amount))
+    return (summed if over is None else summed.over(over)) / MILLIONTHS
 
 
-def or_zero(value: Column | str) -> Column:
-    return F.coalesce(column(value), F.lit(0).cast(TOTAL))
+def whole_cents(amount: Column | str) -> Column:
+    """The amount as a number of cents, halves away from zero."""
+    exact = millionths(amount)
+    return F.rint((exact + F.signum(exact) / 2) / (MILLIONTHS / 100))
 
 
-def whole_cents(value: Column | str) -> Column:
-    return F.round(column(value), 2)
-
-
-def largest_first(value: Column | str) -> Column:
+def largest_first(amount: Column | str) -> Column:
     """Sort order for totals: descending in whole cents, nulls last."""
-    return whole_cents(value).desc_nulls_last()
+    return whole_cents(amount).desc_nulls_last()
 
 
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The unrounded quotient as a double, null when dividing by zero."""
-    return F.try_divide(column(numerator).cast("double"), column(denominator).cast("double"))
+    return F.try_divide(column(numerator).cast("double"), column(denominator))
 
 
-def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
-    """The quotient of two integers or decimals to two places, halves away from zero.
+def rounded_ratio(numerator: Column, denominator: Column) -> Column:
+    """The quotient of two whole numbers to two places, halves away from zero.
 
     Integer division decides the last digit, so 1.005 is a half and not the double just below it.
     Null when dividing by zero.
     """
-    above, below = column(numerator), F.nullif(column(denominator), F.lit(0))
-    hundredths = F.call_function("div", F.abs(above) * 200 + F.abs(below), F.abs(below) * 2)
-    return F.when((above < 0) != (below < 0), -hundredths).otherwise(hundredths) / 100
+    above, below = (F.abs(value).try_cast("decimal(33, 0)") for value in (numerator, denominator))
+    hundredths = F.when(below != 0, F.call_function("div", above * 200 + below, below * 2))
+    return hundredths * F.when((numerator < 0) != (denominator < 0), -1).otherwise(1) / 100
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
-    return rounded_ratio(column(part) * 100, whole)
+    """One amount as a percentage of another, to two places."""
+    return rounded_ratio(millionths(part) * 100, millionths(whole))
 
 
 def growth_percent(current: Column | str, previous: Column | str) -> Column:
-    return percent(column(current) - column(previous), previous)
-
-
-def with_double_amounts(rows: DataFrame) -> DataFrame:
-    """Turn every decimal column into a double, the type in which results are published."""
-    exact = [field.name for field in rows.schema if isinstance(field.dataType, DecimalType)]
-    return rows.withColumns({name: F.col(name).cast("double") for name in exact})
+    return rounded_ratio((millionths(current) - millionths(previous)) * 100, millionths(previous))

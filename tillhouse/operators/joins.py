@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from tillhouse.functions.columns import all_of
 from tillhouse.sources.scratch import materialize
@@ -16,8 +17,6 @@ from tillhouse.sources.scratch import materialize
 HOT_KEY_PROBE = 0.01
 # A key is cut into slices until none holds more than a quarter of a shuffle partition's due.
 SLICES_PER_PARTITION = 4
-# The pairs that one slice of a many-to-many join should produce.
-PAIRS_PER_SLICE = 1_000_000
 
 _BYTE_UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40}
 
@@ -34,17 +33,51 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table of flat columns, uncompressed, against the session's broadcast limit."""
+    """Measure a table, uncompressed, against the session's broadcast limit."""
     limit = broadcast_limit(table.sparkSession)
     if limit < 0:
         return False
     row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
     for field in table.schema:
-        if isinstance(field.dataType, StringType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+@dataclass(frozen=True)
+class LookupPlan:
+    """How many rows meet a table that has one row, or a few, per key.
+
+    If the table fits it is broadcast, and the rows are not shuffled at all. If not, the rows of
+    each hot key are salted into slices and its table row is copied to every slice. A plan can be
+    used again for tables of the same size and rows with the same keys.
+    """
+
+    keys: tuple[str, ...]
+    hot_keys: DataFrame | None
+
+    @classmethod
+    def choose(cls, rows: DataFrame, table: DataFrame, keys: str | Sequence[str]) -> LookupPlan:
+        keys = (keys,) if isinstance(keys, str) else tuple(keys)
+        if fits_broadcast(table):
+            return cls(keys, None)
+        # Both sides must agree on the hot keys, also when a task is retried, so they are stored.
+        return cls(keys, materialize(_hot_keys(rows, keys)))
+
+    def join(
+        self, rows: DataFrame, table: DataFrame, how: str = "inner", null_safe: Collection[str] = ()
+    ) -> DataFrame:
+        if self.hot_keys is None:
+            return join_on(rows, F.broadcast(table), self.keys, how, null_safe)
+
+        def sliced(side: DataFrame, slice_number: Column) -> DataFrame:
+            marked = join_on(side, F.broadcast(self.hot_keys), self.keys, "left", self.keys)
+            return marked.select(*side.columns, slice_number.alias("_slice"))
+
+        salted, copied = sliced(rows, _own_slice(rows, "_slices")), sliced(table, _every_slice("_slices"))
+        return join_on(salted, copied, [*self.keys, "_slice"], how, null_safe).drop("_slice")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -54,47 +87,42 @@ def lookup(
     null_safe: Collection[str] = (),
     traffic: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many rows to a table that has one row, or a few, per key.
-
-    The table is measured first, so it should be stored or materialized. If it fits it is
-    broadcast and `rows` are not shuffled at all. If not, the rows of each hot key are salted into
-    slices and its table row is copied to every slice.
+    """Join many rows to a table by a `LookupPlan`. Both are read twice, so they should be stored.
 
     `how` is inner, left, semi or anti. In the `null_safe` keys, null matches null. Hot keys are
     counted in `traffic`, by default `rows`; in a chain of lookups pass the rows before the chain.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(table):
-        return join_on(rows, F.broadcast(table), keys, how, null_safe)
-    # Both sides must agree on the hot keys, also when a task is retried, so they are stored.
-    hot = F.broadcast(materialize(_hot_keys(rows if traffic is None else traffic, keys)))
-    salted = _one_slice(join_on(rows, hot, keys, "left", keys), rows.columns)
-    copied = _every_slice(join_on(table, hot, keys, "left", keys))
-    return join_on(salted, copied, [*keys, "_slice"], how, null_safe).drop("_slice")
+    plan = LookupPlan.choose(rows if traffic is None else traffic, table, keys)
+    return plan.join(rows, table, how, null_safe)
 
 
-def pair_up(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """Inner-join two stored tables that both have many rows per key.
+def join_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner-join two stored tables that may both have many rows per key.
 
-    The work of a key is the product of its two counts. A key with much of it is cut into slices
-    of the left rows, each of which meets a copy of the right rows in a task of its own.
+    The work of a key is the product of its two counts. A key with a large share of all work is
+    cut into a grid, left slices by right slices, and each cell is joined on its own.
     """
     counts = (
-        left.select(key, F.lit(1).alias("_left"), F.lit(0).alias("_right"))
-        .union(right.select(key, F.lit(0), F.lit(1)))
+        left.select(key, F.lit(1.0).alias("_left"), F.lit(0.0).alias("_right"))
+        .union(right.select(key, F.lit(0.0), F.lit(1.0)))
         .groupBy(key)
         .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
     )
-    partitions = shuffle_partitions(left.sparkSession)
-    wanted = F.ceil(F.col("_left").cast("double") * F.col("_right") / PAIRS_PER_SLICE)
-    slices = F.least(wanted, F.col("_left"), F.lit(SLICES_PER_PARTITION * partitions))
-    heavy = materialize(counts.select(key, slices.alias("_slices")).where("_slices > 1"))
+    down = F.least(F.ceil(F.sqrt(F.col("_slices") * F.col("_left") / F.col("_right"))), F.col("_slices"))
+    grid = _with_slices(counts, F.col("_left") * F.col("_right")).select(
+        key, down.alias("_down"), F.ceil(F.col("_slices") / down).alias("_across")
+    )
+    grid = F.broadcast(materialize(grid))
+    cell = [key, "_row", "_column"]
+
+    def placed(side: DataFrame, row: Column, column: Column) -> DataFrame:
+        cells = side.join(grid, key, "left").select(*side.columns, row.alias("_row"), column.alias("_column"))
+        # A fixed partition count keeps Spark from merging inputs that are small but multiply.
+        return cells.repartition(shuffle_partitions(side.sparkSession), *cell)
 
-    salted = _one_slice(lookup(left, heavy, key, "left"), left.columns)
-    copied = _every_slice(lookup(right, heavy, key, "left"))
-    # A fixed partition count keeps Spark from merging inputs that are small but multiply.
-    salted, copied = (side.repartition(partitions, key, "_slice") for side in (salted, copied))
-    return salted.join(copied, [key, "_slice"]).drop("_slice")
+    lefts = placed(left, _own_slice(left, "_down"), _every_slice("_across"))
+    rights = placed(right, _every_slice("_down"), _own_slice(right, "_across"))
+    return lefts.join(rights.hint("merge"), cell).drop("_row", "_column")
 
 
 def join_on(
@@ -112,19 +140,25 @@ def join_on(
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that need more than one slice. As shares add up to 1, at most `slices` keys do."""
-    slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     counts = rows.select(*keys).sample(HOT_KEY_PROBE, seed=0).groupBy(*keys).count()
-    share = F.try_divide(F.col("count"), counts.agg(F.sum("count")).scalar())
-    return counts.select(*keys, F.ceil(share * slices).alias("_slices")).where("_slices > 1")
+    return _with_slices(counts, F.col("count")).select(*keys, "_slices")
+
+
+def _with_slices(keys: DataFrame, work: Column) -> DataFrame:
+    """The keys whose share of the work calls for several `_slices`.
+
+    Shares add up to 1, so there are fewer such keys than slices in all, whatever the data: the
+    result is always small enough to broadcast.
+    """
+    slices = SLICES_PER_PARTITION * shuffle_partitions(keys.sparkSession)
+    share = F.try_divide(work, keys.agg(F.sum(work)).scalar())
+    return keys.withColumn("_slices", F.ceil(share * slices)).where("_slices > 1")
 
 
-def _one_slice(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _own_slice(rows: DataFrame, slices: str) -> Column:
     # The salt comes from the row's content, so a retried task sends it to the same slice.
-    salt = F.when(F.col("_slices").isNotNull(), F.pmod(F.xxhash64(*columns), F.col("_slices")))
-    return rows.withColumn("_slice", F.coalesce(salt, F.lit(0))).drop("_slices")
+    return F.when(F.isnull(slices), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), F.col(slices)))
 
 
-def _every_slice(rows: DataFrame) -> DataFrame:
-    last = F.coalesce(F.col("_slices"), F.lit(1)) - 1
-    return rows.withColumn("_slice", F.explode(F.sequence(F.lit(0), last))).drop("_slices")
+def _every_slice(slices: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.coalesce(slices, F.lit(1)) - 1))

@@ -1,8 +1,8 @@
-"""Row numbers, running totals and tiles without a window over all rows.
+"""Row numbers, running totals, medians and tiles without a window over all rows.
 
 A window puts each of its groups into one task: the whole table if there is no group, a third of
 it if a group is hot. Here the rows are sorted into ranges instead. Each range is handled on its
-own, and one summary row per range carries the counts and sums over to the next.
+own, and a summary row or two per range carry the counts and sums over to the next.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import earlier, named, one_row_each, so_far
 from tillhouse.sources.scratch import materialize
 
 
@@ -37,8 +38,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str, after: int
     """Number all rows in `order` without gaps, from `after + 1`, in a new first column."""
     placed = _sorted_ranges(rows, order)
     ranges = placed.groupBy("_range").agg(F.count("*").alias("_rows"), F.min("_slot").alias("_first"))
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    start = F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) + after + 1
+    start = F.zeroifnull(F.sum("_rows").over(earlier(Window.orderBy("_range")))) + after + 1
     # One row per range, hence at most one per shuffle partition.
     shifts = F.broadcast(ranges.select("_range", (start - F.col("_first")).alias("_shift")))
     number = F.col("_slot") + F.col("_shift")
@@ -52,82 +52,69 @@ def running(
     *,
     position: str = "position",
     sums: Mapping[str, str] | None = None,
+    totals: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Walk through each group in `order`, however large the group is.
 
-    Adds the row's `position` from 1. `sums` and `previous` map new column names to existing ones:
-    the sum through this row (null until there is a value), and the value on the row before.
+    Adds the row's `position` from 1. The other arguments map new column names to existing ones:
+    `sums` through this row (null until there is a value), `totals` of the whole group, and the
+    value on the `previous` row.
     """
-    sums, previous = sums or {}, previous or {}
+    sums, totals, previous = sums or {}, totals or {}, previous or {}
     placed = _sorted_ranges(rows, [*map(F.col, groups), *order])
-
-    pieces = placed.groupBy("_range", *groups).agg(
-        F.max("_slot").alias("_last_slot"),
-        F.count("*").alias("_rows"),
-        *[F.sum(source).alias(name) for name, source in sums.items()],
-        *[F.max_by(source, "_slot").alias(name) for name, source in previous.items()],
+    joined = placed.join(
+        F.broadcast(_carry_over(placed, groups, sums, totals, previous)),
+        (F.col("_range") == F.col("_into")) & F.col("_slot").between(F.col("_first"), F.col("_last")),
+        "left",
     )
-    by_range = Window.partitionBy(*groups).orderBy("_range")
-    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
-    carried = pieces.select(
-        F.col("_range").alias("_into_range"),
-        "_last_slot",
-        F.sum("_rows").over(earlier).alias("_rows_before"),
-        *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums],
-        *[F.lag(name).over(by_range).alias(f"_before_{name}") for name in previous],
-    ).where(F.col("_rows_before").isNotNull())
-
-    # Only the first group of a range can have begun earlier: at most one row per range is left.
-    continues = (F.col("_range") == F.col("_into_range")) & (F.col("_slot") <= F.col("_last_slot"))
-    joined = placed.join(F.broadcast(carried), continues, "left")
-
-    in_piece = Window.partitionBy("_range", *groups).orderBy("_slot")
-    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    place = F.row_number().over(in_piece)
-    added = {position: place + F.coalesce("_rows_before", F.lit(0))}
+
+    piece = Window.partitionBy("_range", *groups)
+    in_order = piece.orderBy("_slot")
+    place = F.row_number().over(in_order)
+    added = {position: place + F.zeroifnull("_rows_before")}
     for name, source in sums.items():
-        here, before = F.sum(source).over(so_far), F.col(f"_before_{name}")
+        here, before = F.sum(source).over(so_far(in_order)), F.col(f"_carried_{name}")
         added[name] = F.coalesce(here + before, here, before)
+    for name, source in totals.items():
+        added[name] = F.coalesce(F.col(f"_carried_{name}"), F.sum(source).over(piece))
     for name, source in previous.items():
-        before = F.col(f"_before_{name}")
-        added[name] = F.when(place == 1, before).otherwise(F.lag(source).over(in_piece))
-    return joined.select(*rows.columns, *[value.alias(name) for name, value in added.items()])
+        added[name] = F.when(place == 1, F.col(f"_carried_{name}")).otherwise(F.lag(source).over(in_order))
+    return joined.select(*rows.columns, *named(added))
 
 
-def with_tiles(rows: DataFrame, key: str, measures: Mapping[str, Column], tiles: int) -> DataFrame:
-    """Add one `ntile` column per measure: tile 1 holds the lowest values, nulls come last.
+def medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """Per group the exact `median` of a column without nulls, and its `count` of rows."""
+    histogram = rows.groupBy(*groups, value).agg(F.count("*").alias("_copies"))
+    walked = running(
+        histogram, groups, [F.col(value)], sums={"_through": "_copies"}, totals={"count": "_copies"}
+    )
+    through, size = F.col("_through"), F.col("count")
+    in_the_middle = (2 * through >= size) & (2 * (through - F.col("_copies")) <= size)
+    return walked.where(in_the_middle).groupBy(*groups, "count").agg(F.avg(value).alias("median"))
+
+
+def tiles(rows: DataFrame, key: str, measures: Mapping[str, Column], count: int) -> dict[str, Column]:
+    """For each measure, an expression for the row's `ntile`: 1 for the lowest values, nulls last.
 
-    `rows` should be stored, and `key` unique and never null; it breaks ties. All measures share
-    one sort, in which each takes a stretch as long as the table.
+    `rows` should be stored, and `key` unique and never null; it breaks ties. One sort finds the
+    last row of every tile of every measure. Only those few are fetched, and all other rows are
+    compared with them where they lie.
     """
     size = rows.count()
-    entries = [
-        F.struct(F.lit(index).alias("_measure"), value.alias("_value"))
-        for index, value in enumerate(measures.values())
-    ]
-    stacked = rows.select(key, F.inline(F.array(*entries)))
-    order = [F.col("_measure"), F.asc_nulls_last("_value"), F.col(key)]
-    place = F.col("_number") - F.col("_measure").cast("bigint") * size
-    tile = tile_of(place, size, tiles)
-    scores = (
-        number_rows(stacked, order, "_number")
-        .groupBy(key)
-        .agg(*[
-            F.max(F.when(F.col("_measure") == index, tile)).alias(name)
-            for index, name in enumerate(measures)
-        ])
-    )
-    return rows.join(scores, key)
+    values = [F.coalesce(measure.cast("double"), F.lit(float("inf"))) for measure in measures.values()]
+    each, spare = divmod(size, count)
+    ends = {tile * each + min(tile, spare) for tile in range(1, count)} - {0}
 
+    entries = one_row_each({"_measure": F.lit(index), "_value": value} for index, value in enumerate(values))
+    numbered = number_rows(rows.select(key, entries), [*map(F.col, ("_measure", "_value", key))], "_number")
+    wanted = [index * size + end for index in range(len(values)) for end in ends]
 
-def tile_of(position: Column, size: int, tiles: int) -> Column:
-    """The tile of the row at `position` (from 1) of `size`; early tiles take the spare rows."""
-    each, spare = divmod(size, tiles)
-    tile = F.lit(1).cast("bigint")
-    for full in range(1, tiles):
-        tile += (position > full * each + min(full, spare)).cast("bigint")
-    return tile
+    result = [F.lit(1).cast("bigint")] * len(values)
+    for _, last_key, index, last_value in numbered.where(F.col("_number").isin(wanted)).collect():
+        beyond = (values[index] > last_value) | ((values[index] == last_value) & (F.col(key) > last_key))
+        result[index] = result[index] + beyond.cast("bigint")
+    return dict(zip(measures, result))
 
 
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -137,3 +124,35 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """
     labels = {"_range": F.spark_partition_id(), "_slot": F.monotonically_increasing_id()}
     return materialize(rows.orderBy(*order).withColumns(labels))
+
+
+def _carry_over(
+    placed: DataFrame,
+    groups: Sequence[str],
+    sums: Mapping[str, str],
+    totals: Mapping[str, str],
+    previous: Mapping[str, str],
+) -> DataFrame:
+    """What each piece of a group that spans several ranges must know about its other pieces.
+
+    Only the first and the last group of a range can reach beyond it: two rows per range at most.
+    """
+    pieces = placed.groupBy("_range", *groups).agg(
+        F.min("_slot").alias("_first"),
+        F.max("_slot").alias("_last"),
+        F.count("*").alias("_rows"),
+        *[F.sum(source).alias(name) for name, source in {**sums, **totals}.items()],
+        *[F.max_by(source, "_slot").alias(name) for name, source in previous.items()],
+    )
+    group = Window.partitionBy(*groups)
+    by_range = group.orderBy("_range")
+    return pieces.select(
+        F.col("_range").alias("_into"),
+        "_first",
+        "_last",
+        F.count("*").over(group).alias("_pieces"),
+        F.sum("_rows").over(earlier(by_range)).alias("_rows_before"),
+        *[F.sum(name).over(earlier(by_range)).alias(f"_carried_{name}") for name in sums],
+        *[F.sum(name).over(group).alias(f"_carried_{name}") for name in totals],
+        *[F.lag(name).over(by_range).alias(f"_carried_{name}") for name in previous],
+    ).where("_pieces > 1")

@@ -12,13 +12,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.files import locate
 
 _current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[tuple[str, str], str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,31 +33,29 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def unique_path(parent: str, prefix: str) -> str:
-    return f"{parent}/{prefix}-{uuid.uuid4().hex}"
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder that lasts until the application ends."""
+    return _unique_path(_application_folder(spark), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, now, and return them as a scan of what was written."""
+    """Compute `rows` once, now, and return them as a scan of what was written.
+
+    The copy lasts until the enclosing `scratch_scope`, or else the application, ends.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark)
+    path = _unique_path(_current_scope.get() or _application_folder(spark), "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path that lasts until the enclosing `scratch_scope`, or the application, ends."""
-    folder = _current_scope.get() or _application_folder(spark.sparkContext.applicationId, spark)
-    return unique_path(folder, "table")
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized inside the block when it ends.
 
     For work whose results are stored elsewhere by then, such as a build or a micro-batch.
     """
-    folder = scratch_path(spark)
+    folder = temporary_path(spark, "scope")
     token = _current_scope.set(folder)
     try:
         yield
@@ -67,11 +65,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(location, True)
 
 
-@cache
-def _application_folder(application: str, spark: SparkSession) -> str:
-    """Make a new folder for this application's scratch tables, to be removed when it exits."""
-    folder = unique_path(shared_folder(spark), f"tillhouse-scratch-{application}")
-    system, location = locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+def _unique_path(parent: str, label: str) -> str:
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
+    """This application's own folder: made on first use, and removed when the application exits."""
+    parent = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, parent)
+    if owner not in _application_folders:
+        folder = _unique_path(parent, "tillhouse")
+        system, location = locate(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        _application_folders[owner] = folder
+    return _application_folders[owner]

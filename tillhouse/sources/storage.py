@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import read_json, write_json
-from tillhouse.sources.scratch import shared_folder, unique_path
+from tillhouse.sources.scratch import temporary_path
 
 OUTPUT_DIR = "spark.tillhouse.outputDir"
 
@@ -20,7 +23,7 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables are plain Parquet folders that any tool can read.
+    """Tables are plain Parquet folders that any tool can read. Each has one writer at a time.
 
     A write ends by leaving the table's schema in its folder. A folder without one is unfinished
     and is never read; a table without rows keeps its columns.
@@ -33,17 +36,11 @@ class Warehouse:
     def for_job(cls, spark: SparkSession, job: str) -> Warehouse:
         """Where a job that is given no folder writes.
 
-        That is `<spark.tillhouse.outputDir>/<job>`, so a rerun replaces the earlier tables.
-        Without that setting each run gets a new folder.
+        That is `<spark.tillhouse.outputDir>/<job>`, so a rerun finds the earlier tables. Without
+        that setting each run gets a new folder, which lasts as long as the application.
         """
         configured = spark.conf.get(OUTPUT_DIR, None)
-        return cls(spark, f"{configured}/{job}") if configured else cls.for_one_run(spark, job)
-
-    @classmethod
-    def for_one_run(cls, spark: SparkSession, job: str) -> Warehouse:
-        """A new, empty warehouse, for a job that must not find the state of an earlier run."""
-        parent = spark.conf.get(OUTPUT_DIR, None) or f"{shared_folder(spark)}/tillhouse-output"
-        return cls(spark, unique_path(parent, job))
+        return cls(spark, f"{configured}/{job}" if configured else temporary_path(spark, job))
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -53,50 +50,48 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Read it again after changing it."""
-        for name in (table, _standby(table)):
-            stored = self.note(name, "schema")
-            if stored is not None:
-                return self._scan(name, StructType.fromJson(stored))
-        raise MissingTableError(f"No finished table at {self.path(table)}")
-
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Write the table in place of any earlier one and return it as read back."""
+        schema = self.note(table, "schema")
+        if schema is None:
+            raise MissingTableError(f"No finished table at {self.path(table)}")
+        return self._scan(table, StructType.fromJson(schema))
+
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
+        """Write the table, with any notes, in place of an earlier one; return it as read back."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.path(table), partitionBy=partition_by)
-        self.write_note(table, "schema", rows.schema.jsonValue())
+        self._finish(table, rows.schema, notes)
         return self._scan(table, rows.schema)
 
-    def rewrite(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a small table with rows computed from that same table.
-
-        The rows go to a standby copy first, which `read` falls back on. So at every moment one of
-        the two is whole, wherever the job is stopped.
-        """
+    def create_if_missing(self, table: str, schema: StructType, **notes: Any) -> None:
         if not self.has(table):
-            return self.replace(table, rows)
-        return self.replace(table, self.replace(_standby(table), rows))
+            self._finish(table, schema, notes)
 
-    def create_if_missing(self, table: str, schema: StructType) -> None:
-        if not self.has(table):
-            self.write_note(table, "schema", schema.jsonValue())
+    def append_new(self, table: str, rows: DataFrame, key: str, partition_by: str | None = None) -> None:
+        """Append those of the stored `rows`, one per `key`, that the table does not hold yet.
 
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        self.create_if_missing(table, rows.schema)
-        rows.write.mode("append").parquet(self.path(table), partitionBy=partition_by)
-
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
-        """Replace the partitions that `rows` fall into and leave all others alone.
-
-        Spark swaps them in only once every task has finished, so `rows` may read the table.
+        Doing so again, also after a write that was cut short, never doubles a row. A key always
+        belongs to the same partition, so only the partitions of `rows` are searched.
         """
+        if self.has(table):
+            known = self.read(table)
+            if partition_by:
+                known = known.where(F.col(partition_by).isin(partitions_of(rows, partition_by)))
+            rows = rows.join(known.select(key), key, "anti").select(*rows.columns)
         self.create_if_missing(table, rows.schema)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = (clustered_by(rows, partition_by) if partition_by else rows).write.mode("append")
+        # Under a shared attempt number the committer would also publish a crashed write's files.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.path(table), partitionBy=partition_by)
 
-    def empty_partition(self, table: str, partition_by: str, value: int) -> None:
-        """Replace one partition with no rows, which `replace_partitions` cannot express."""
-        nothing = self.read(table).drop(partition_by).limit(0)
-        nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{partition_by}={value}")
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition_by: str, emptied: Collection[int] = ()
+    ) -> None:
+        """Replace the partitions that `rows` fall into, leave no rows in `emptied`, keep the rest."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path(table), partitionBy=partition_by)
+        for value in emptied:
+            nothing = rows.drop(partition_by).limit(0)
+            nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{partition_by}={value}")
 
     def note(self, table: str, name: str) -> Any:
         """A small JSON value kept in the table's folder, or None. Replacing the table drops it."""
@@ -105,6 +100,10 @@ class Warehouse:
     def write_note(self, table: str, name: str, content: Any) -> None:
         write_json(self.spark, f"{self.path(table)}/_{name}.json", content)
 
+    def _finish(self, table: str, schema: StructType, notes: dict[str, Any]) -> None:
+        for name, content in {**notes, "schema": schema.jsonValue()}.items():
+            self.write_note(table, name, content)
+
     def _scan(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
 
@@ -117,5 +116,6 @@ def clustered_by(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.hint("rebalance", partition_by)
 
 
-def _standby(table: str) -> str:
-    return f"{table}.standby"
+def partitions_of(rows: DataFrame, partition_by: str) -> list:
+    """The partitions that the rows fall into: one value per folder, however many rows there are."""
+    return [row[0] for row in rows.select(partition_by).distinct().collect()]

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources import schemas
 
+BATCH_BYTES = "spark.tillhouse.bytesPerBatch"
+DEFAULT_BATCH_BYTES = 8 << 30
+
 
 def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales export: one row per exported line, with repeated row ids and stray values."""
@@ -17,6 +20,13 @@ def read_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.ORDER_CHANGE).parquet(f"{data_dir}/order_changes.parquet")
 
 
+def stream_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change feed as a stream: the files that are there, then those that land later."""
+    reader = spark.readStream.schema(schemas.ORDER_CHANGE).options(**file_stream_options(spark))
+    # A file stream takes a single file only when it is named by a pattern.
+    return reader.parquet(f"{data_dir}/{{order_changes.parquet}}")
+
+
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of delivered CSV files: one row per line of text."""
     return spark.read.schema(schemas.EXPORT_LINE).parquet(f"{data_dir}/export_lines.parquet")
@@ -25,3 +35,8 @@ def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_report_filters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The selections that dashboard users have saved."""
     return spark.read.schema(schemas.REPORT_FILTER).parquet(f"{data_dir}/report_filters.parquet")
+
+
+def file_stream_options(spark: SparkSession) -> dict[str, str]:
+    """Work off a backlog in batches of bounded size, and skip no file for its old time stamp."""
+    return {"maxBytesPerTrigger": spark.conf.get(BATCH_BYTES, str(DEFAULT_BATCH_BYTES)), "maxFileAge": "36500d"}

@@ -59,12 +59,10 @@ def build_fact(staged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     return fact.withColumns(dated).select(*FACT_COLUMNS)
 
 
-def in_month_folders(fact: DataFrame) -> DataFrame:
-    """Fact rows with their partition column, gathered for writing."""
-    month = F.floor(F.col("order_date_key") / 100).cast("int")
-    return clustered_by(fact.withColumn(FACT_PARTITION, month), FACT_PARTITION)
+def with_month_key(fact: DataFrame) -> DataFrame:
+    return fact.withColumn(FACT_PARTITION, F.floor(F.col("order_date_key") / 100).cast("int"))
 
 
 def write_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
     """Store the fact by order month: reports skip other months and loads leave them alone."""
-    return warehouse.replace(FACT_TABLE, in_month_folders(fact), FACT_PARTITION)
+    return warehouse.replace(FACT_TABLE, clustered_by(with_month_key(fact), FACT_PARTITION), FACT_PARTITION)

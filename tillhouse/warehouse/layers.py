@@ -9,11 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.concurrency import run_together
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse.dimensions import CALENDAR_TABLE, KEYED_DIMENSIONS, build_calendar
 from tillhouse.warehouse.fact import FACT_TABLE, build_fact, write_fact
 from tillhouse.warehouse.marts import MARTS
-from tillhouse.warehouse.sales import StarSales
+from tillhouse.warehouse.sales import StagedSales, StarSales
 
 STAGING_TABLE = "stg_order_lines"
 
@@ -33,7 +34,8 @@ class Layer:
     def write(self, warehouse: Warehouse, inputs: Tables) -> dict[str, DataFrame]:
         """Write all of the layer's tables side by side and return them as read back."""
         jobs = {table: partial(self.write_table, warehouse, inputs, table) for table in self.tables}
-        return run_together(warehouse.spark, jobs)
+        with scratch_scope(warehouse.spark):
+            return run_together(warehouse.spark, jobs)
 
 
 def _write_staging(warehouse: Warehouse, inputs: Tables, table: str) -> DataFrame:
@@ -61,13 +63,24 @@ LAYERS = (STAGING, DIMENSIONS, FACT, MART)
 STAR_TABLES = (*DIMENSIONS.tables, FACT_TABLE)
 
 
-def write_layers(warehouse: Warehouse, staged: DataFrame, *layers: Layer) -> dict[str, DataFrame]:
-    """Write the given layers in turn, without checks. Unless staging is one, `staged` is stored."""
+def write_through(last: Layer, warehouse: Warehouse, staged: DataFrame) -> dict[str, DataFrame]:
+    """Write all layers up to and including `last`, without checks, and return their tables."""
     tables = {STAGING_TABLE: staged}
-    for layer in layers:
+    for layer in LAYERS[: LAYERS.index(last) + 1]:
         tables |= layer.write(warehouse, tables)
     return tables
 
 
+def write_marts_only(warehouse: Warehouse, staged: DataFrame) -> dict[str, DataFrame]:
+    """Write the marts straight from staged lines, for a job that has no use for the star."""
+    with scratch_scope(warehouse.spark):
+        sales = StagedSales(materialize(staged), is_stored=True)
+
+        def write(table: str) -> DataFrame:
+            return warehouse.replace(table, MARTS[table](sales))
+
+        return run_together(warehouse.spark, {table: partial(write, table) for table in MARTS})
+
+
 def read_star(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {table: warehouse.read(table) for table in STAR_TABLES}

@@ -12,16 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import so_far
 from tillhouse.functions.dates import month_of, ship_delay
-from tillhouse.functions.money import (
-    amount,
-    growth_percent,
-    largest_first,
-    percent,
-    rounded_ratio,
-    total,
-    with_double_amounts,
-)
+from tillhouse.functions.money import growth_percent, largest_first, percent, rounded_ratio, total
 from tillhouse.operators.ordering import top_n
 from tillhouse.warehouse import rfm
 from tillhouse.warehouse.dimensions import CUSTOMER, PRODUCT
@@ -42,13 +35,11 @@ def with_monthly_trend(months: DataFrame) -> DataFrame:
     The window spans the whole input, which is one row per calendar month.
     """
     in_time = Window.orderBy("month")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    exact = amount("total_sales")
     trend = months.withColumns({
-        "cumulative_sales": F.sum(exact).over(so_far),
-        "mom_growth_pct": growth_percent(exact, F.lag(exact).over(in_time)),
+        "cumulative_sales": total("total_sales", so_far(in_time)),
+        "previous": F.lag("total_sales").over(in_time),
     })
-    return with_double_amounts(trend).orderBy("month")
+    return trend.withColumn("mom_growth_pct", growth_percent("total_sales", "previous")).drop("previous")
 
 
 def monthly_sales(sales: Sales) -> DataFrame:
@@ -71,9 +62,10 @@ def region_category(sales: Sales) -> DataFrame:
     rank = F.rank().over(region.orderBy(largest_first("total_sales")))
     ranked = cells.withColumns({
         "category_rank_in_region": rank.cast("bigint"),
-        "pct_of_region_sales": percent("total_sales", F.sum("total_sales").over(region)),
+        "region_sales": total("total_sales", region),
     })
-    return with_double_amounts(ranked).orderBy("region", "category_rank_in_region", "category")
+    share = percent("total_sales", "region_sales")
+    return ranked.withColumn("pct_of_region_sales", share).drop("region_sales")
 
 
 def top_products(sales: Sales, n: int = TOP_PRODUCTS) -> DataFrame:
@@ -86,15 +78,14 @@ def top_products(sales: Sales, n: int = TOP_PRODUCTS) -> DataFrame:
         .select("category", "sub_category", "product_id", "product_name", "total_sales", "total_orders")
     )
     order = [largest_first("total_sales"), F.col("product_id")]
-    best = top_n(products, ["category"], order, n, "rank_in_category")
-    return with_double_amounts(best).orderBy(F.asc_nulls_last("category"), "rank_in_category")
+    return top_n(products, ["category"], order, n, "rank_in_category")
 
 
 def customer_summary(sales: Sales) -> DataFrame:
     """Whom to look after and who may be leaving: every customer's scores and segment."""
     lines = sales.lines("customer_key", "order_id", "order_date", "sales")
     measures = sales.members(CUSTOMER).join(rfm.customer_measures(lines, "customer_key"), "customer_key")
-    return with_double_amounts(rfm.score_customers(measures.drop("customer_key")))
+    return rfm.score_customers(measures.drop("customer_key"))
 
 
 def shipping_performance(sales: Sales) -> DataFrame:
@@ -102,7 +93,7 @@ def shipping_performance(sales: Sales) -> DataFrame:
 
     `total_orders` counts order lines, since the lines of an order can ship apart.
     """
-    routes = (
+    return (
         sales.located_lines("ship_mode", "region", "order_date", "ship_date", "sales")
         .withColumn("delay", ship_delay())
         .groupBy("ship_mode", "region")
@@ -114,7 +105,6 @@ def shipping_performance(sales: Sales) -> DataFrame:
             total().alias("total_sales"),
         )
     )
-    return with_double_amounts(routes).orderBy("ship_mode", "region")
 
 
 MARTS: dict[str, Callable[[Sales], DataFrame]] = {

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_apart
 from tillhouse.functions.money import total, whole_cents
-from tillhouse.operators.ordering import with_tiles
+from tillhouse.operators.ordering import tiles
 from tillhouse.sources.scratch import materialize
 
+SCORES = ("recency_score", "frequency_score", "monetary_score")
 SCORE_TILES = 4
 
 # The segment labels that the business uses, from best customers to ordinary ones.
@@ -36,17 +37,26 @@ def with_recency(measures: DataFrame) -> DataFrame:
     return stored.withColumn("recency_days", days_apart("last_order_date", F.lit(latest).cast("date")))
 
 
-def standings() -> dict[str, Column]:
-    """What each score ranks customers by. Lower is better and null is worst."""
-    return {
-        "recency_score": F.col("recency_days"),
-        "frequency_score": -F.col("frequency"),
-        "monetary_score": -whole_cents("monetary"),
-    }
+def standings(prefix: str = "") -> dict[str, Column]:
+    """What each score ranks customers by, given measures whose names start with `prefix`.
+
+    Lower is better and null is worst.
+    """
+    ranked_by = (
+        F.unix_date(f"{prefix}last_order_date"),
+        F.col(f"{prefix}frequency"),
+        whole_cents(f"{prefix}monetary"),
+    )
+    return {score: -value for score, value in zip(SCORES, ranked_by)}
+
+
+def quartile_scores(customers: DataFrame, prefix: str = "") -> dict[str, Column]:
+    """Expressions for the three scores, from 1 (best) to 4, among these stored customers."""
+    return tiles(customers, "customer_id", standings(prefix), SCORE_TILES)
 
 
-def segment_of_scores() -> Column:
-    recency, frequency, monetary = map(F.col, standings())
+def segment_of(recency: Column, frequency: Column, monetary: Column) -> Column:
+    """The segment that three scores imply."""
     return (
         F.when(F.greatest(recency, frequency, monetary) == 1, CHAMPION)
         .when(F.greatest(frequency, monetary) <= 2, LOYAL)
@@ -61,5 +71,6 @@ def score_customers(measures: DataFrame) -> DataFrame:
     Quartiles are of equal size, so equal customers may fall either side of a limit; the lower
     customer id goes first.
     """
-    scored = with_tiles(with_recency(measures), "customer_id", standings(), SCORE_TILES)
-    return scored.withColumn("customer_segment", segment_of_scores())
+    customers = with_recency(measures)
+    scored = customers.withColumns(quartile_scores(customers))
+    return scored.withColumn("customer_segment", segment_of(*map(F.col, SCORES)))

@@ -91,8 +91,9 @@ class StagedSales(Sales):
 
     _IDS_AS_KEYS = {CUSTOMER.key: "customer_id", PRODUCT.key: "product_id"}
 
-    def __init__(self, staged: DataFrame):
+    def __init__(self, staged: DataFrame, is_stored: bool = False):
         self._staged = staged
+        self._is_stored = is_stored
 
     def members(self, dimension: Dimension) -> DataFrame:
         members = dimension.members(self._staged)
@@ -108,7 +109,7 @@ class StagedSales(Sales):
         staged = self._staged.select(
             wanted.alias("_wanted"), *[value.alias(name) for name, value in values.items()]
         )
-        if joined:
+        if joined and not self._is_stored:
             # Attributes are chosen among all staged lines, so these are read more than once.
             staged = materialize(staged)
 
