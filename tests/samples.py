@@ -16,6 +16,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillhouse.sources import schemas
 from tillhouse.sources.literals import literal_rows
+from tillhouse.warehouse.sales import StagedSales
+from tillhouse.warehouse.staging import Staging
 
 SCHEMAS = {
     "order_lines": schemas.ORDER_LINE,
@@ -64,6 +66,11 @@ def lines_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return literal_rows(spark, [tuple(row.values()) for row in rows], schemas.ORDER_LINE)
 
 
+def sales_of(spark: SparkSession, *rows: dict) -> StagedSales:
+    """The sales of lines that are staged already."""
+    return StagedSales(Staging(lines_frame(spark, rows)))
+
+
 def changes_frame(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return literal_rows(spark, [tuple(row.values()) for row in rows], schemas.ORDER_CHANGE)
 

@@ -16,7 +16,7 @@ from tillhouse.plans.sql import WAREHOUSE_BUILD_UNGATED
 from tillhouse.reports.dashboard import open_sales
 from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse.layers import DIMENSIONS, STAGING
-from tillhouse.warehouse.staging import read_staged
+from tillhouse.warehouse.staging import Staging, read_staging
 
 
 @pytest.fixture
@@ -28,7 +28,7 @@ def command(spark, monkeypatch):
 def test_a_failed_dimension_stops_the_build_and_keeps_the_earlier_fact(spark, warehouse):
     warehouse.replace("fact_sales", spark.range(3))
     earlier = files_of(warehouse.path("fact_sales"))
-    report = build(lines_frame(spark, [line(1), line(2, customer_id=None)]), warehouse)
+    report = build(Staging(lines_frame(spark, [line(1), line(2, customer_id=None)])), warehouse)
 
     statuses = [outcome.status for outcome in report.outcomes]
     assert statuses == ["passed", "failed", *["passed"] * 4, *["skipped"] * 6]
@@ -44,7 +44,7 @@ def test_a_failed_dimension_stops_the_build_and_keeps_the_earlier_fact(spark, wa
 
 def test_a_crashed_build_continues_where_it_stopped(spark, warehouse, awkward_dir):
     warehouse.replace("fact_sales", spark.range(3).toDF("stale"))
-    staged = read_staged(spark, awkward_dir)
+    staged = read_staging(spark, awkward_dir)
     with stop_at(Warehouse, "write_note", when=lambda table, *_: table == "fact_sales"):
         build(staged, warehouse, gated=False, build_id="nightly")
     with pytest.raises(BuildFailedError, match="not finished"):
@@ -60,7 +60,7 @@ def test_a_crashed_build_continues_where_it_stopped(spark, warehouse, awkward_di
 
 def test_a_new_build_keeps_nothing_of_another(spark, warehouse):
     for rows in ([line(1)], [line(2), line(3)]):
-        build(lines_frame(spark, rows), warehouse, through=STAGING)
+        build(Staging(lines_frame(spark, rows)), warehouse, through=STAGING)
     assert_same_rows(warehouse.read("stg_order_lines").select("row_id"), [(2,), (3,)])
 
 

@@ -12,7 +12,7 @@ from tests.compare import assert_same_rows, sql_rows
 from tillhouse.estimates import frequent, queries, sampling
 from tillhouse.reports.sql import DASHBOARD_REFRESH
 from tillhouse.warehouse.sql import MART_CUSTOMER_SUMMARY, STAGED, STAR
-from tillhouse.warehouse.staging import read_staged
+from tillhouse.warehouse.staging import read_staging
 
 
 @pytest.fixture(params=["awkward_dir", "large_dir"])
@@ -92,8 +92,8 @@ def test_frequent_values_among_far_more_than_a_sketch_holds(spark):
 
 
 def test_the_sample_has_whole_orders_at_each_regions_rate(spark, warehouse, medium_dir):
-    staged = read_staged(spark, medium_dir)
-    drawn = sampling.write_sample(staged, warehouse).collect()
+    staging = read_staging(spark, medium_dir)
+    drawn = sampling.write_sample(staging, warehouse).collect()
     every_order = f"""{STAGED} select order_id, max(region), count(*), sum(amount)::double
         from staged where order_id is not null group by 1"""
     orders = {row[0]: row for row in sql_rows(every_order, medium_dir)}
@@ -107,4 +107,4 @@ def test_the_sample_has_whole_orders_at_each_regions_rate(spark, warehouse, medi
 
     stored_lines = warehouse.read(sampling.LINES_TABLE).groupBy("order_id").count()
     assert_same_rows(stored_lines, [(row.order_id, row.lines) for row in drawn])
-    assert_same_rows(sampling.draw_orders(staged.repartition(7)), drawn)
+    assert_same_rows(sampling.draw_orders(staging.lines().repartition(7)), drawn)

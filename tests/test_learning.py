@@ -12,11 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, sql_rows
-from tests.samples import line, lines_frame
+from tests.samples import line, lines_frame, sales_of
 from tillhouse.learning import anomalies, clusters, delays, filing, forecast, outlook, queries, recommendations
 from tillhouse.learning.queries import CUTOFF
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.sales import StagedSales
 from tillhouse.warehouse.sql import MART_CUSTOMER_SUMMARY, STAGED, STAR
 from tillhouse.warehouse.staging import read_staged
 
@@ -49,7 +48,7 @@ def test_clusters_are_tight_and_settled(spark, large_dir):
 @pytest.mark.parametrize("amounts, used", [([5.0, 5.0], {0}), ([5.0, -5.0, None], {0, 1})])
 def test_fewer_kinds_of_customer_than_clusters(spark, amounts, used):
     rows = [line(index, customer_id=str(index), sales=amount) for index, amount in enumerate(amounts)]
-    assert set(table(clusters.cluster_customers(StagedSales(lines_frame(spark, rows)))).cluster) == used
+    assert set(table(clusters.cluster_customers(sales_of(spark, *rows))).cluster) == used
 
 
 def test_churn_is_foreseen(spark, medium_dir):
@@ -169,6 +168,6 @@ def test_planted_days_are_flagged_but_season_weekends_and_growth_are_not(spark):
 
     days = enumerate(date(2021, 1, 1) + timedelta(days=index) for index in range(1_095))
     rows = [line(index, order_date=day, sales=amount(index, day)) for index, day in days if day != outage]
-    flagged = anomalies.unusual_days(StagedSales(lines_frame(spark, rows))).select("dimension", "date_day", "direction")
+    flagged = anomalies.unusual_days(sales_of(spark, *rows)).select("dimension", "date_day", "direction")
     planted = [(spike, "spike"), (outage, "drop")]
     assert_same_rows(flagged, [(dimension, *day) for dimension in ("state", "category") for day in planted])

@@ -6,12 +6,12 @@ from datetime import date
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.samples import line, lines_frame
+from tests.samples import line, sales_of
 from tillhouse.reports import panels, sql
 from tillhouse.reports.saved import refresh_dashboard
 from tillhouse.reports.selection import InvalidSelectionError, Selection
 from tillhouse.sources.tables import read_report_filters
-from tillhouse.warehouse.sales import StagedSales, read_sales
+from tillhouse.warehouse.sales import read_sales
 
 SELECTION = Selection(date(2023, 1, 2), date(2023, 1, 4), ["East"], ["Stationery"])
 
@@ -19,7 +19,7 @@ SELECTION = Selection(date(2023, 1, 2), date(2023, 1, 4), ["East"], ["Stationery
 @pytest.fixture
 def sales(spark):
     rows = [line(day, order_id=f"O{day // 2}", order_date=date(2023, 1, day)) for day in range(1, 6)]
-    return StagedSales(lines_frame(spark, rows), is_stored=True)
+    return sales_of(spark, *rows)
 
 
 @pytest.mark.parametrize("flaw", [{"start_date": None}, {"end_date": None}, {"regions": []}, {"categories": "Pens"}])

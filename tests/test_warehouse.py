@@ -7,17 +7,13 @@ from datetime import date
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.samples import line, lines_frame
+from tests.samples import line, lines_frame, sales_of
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse import export, layers, marts, sql
 from tillhouse.warehouse.dimensions import CUSTOMER, build_calendar
 from tillhouse.warehouse.sales import StagedSales, StarSales
-from tillhouse.warehouse.staging import read_staged, stage
-
-
-def sales_of(spark, *rows):
-    return StagedSales(lines_frame(spark, rows), is_stored=True)
+from tillhouse.warehouse.staging import STAGING_TABLE, Staging, read_staged, stage
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +80,7 @@ def test_tables_built_from_stored_layers_match_the_sql(star, awkward_dir, table)
 
 def test_the_star_and_the_staged_lines_give_the_same_sales(star):
     period = (date(2022, 12, 31), date(2024, 1, 1))
-    staged = StagedSales(star[layers.STAGING_TABLE], is_stored=True)
+    staged = StagedSales(Staging(star[STAGING_TABLE]))
     assert_same_rows(StarSales(star).lines(*LINE_COLUMNS, period=period), staged.lines(*LINE_COLUMNS, period=period))
 
 

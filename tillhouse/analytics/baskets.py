@@ -1,28 +1,29 @@
 """What is bought together.
 
-Pairing up the products of an order takes the square of its size, so the bulk orders are never
-paired. Each product carries one bit per bulk order instead: how many of them two products share is
-the number of their common bits, and products with the same bits are handled as one class. Only
-the remaining orders are joined with themselves, the heavier ones spread over several tasks. No
-order is left out, and all counts are exact.
+Pairing up the products of an order takes the square of its size, so the largest orders, called
+bulk here, are never paired. Each product carries one bit per bulk order instead: how many of them
+two products share is the number of their common bits, and products with the same bits are handled
+as one class. Small orders are paired where they lie, and any in between by a join that is spread
+over tasks. No order is left out, and all counts are exact.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import each_set_bit, single_bit
-from tillhouse.operators.joins import join_many, lookup
+from tillhouse.functions.columns import each_set_bit, single_bit, union_all
+from tillhouse.operators.joins import LookupPlan, join_many, lookup
 from tillhouse.operators.similarity import member_pairs
 from tillhouse.sources.scratch import materialize
 
-# An order with more products than this is a bulk order, as long as there are bits to spare.
+# An order with more lines than this is large. The largest of those are bulk, as far as the bits go.
 BULK_SIZE = 500
 BULK_BITS = 63
 
@@ -31,43 +32,76 @@ BULK_BITS = 63
 class Baskets:
     """The orders as sets of products, in stored tables."""
 
-    # order_id, product_id: each once.
-    items: DataFrame
-    # product_id, orders, and the bits of its bulk orders as `bulk`.
-    products: DataFrame
+    # One row per small order: a unique number `basket`, and its `products` in ascending order.
+    small: DataFrame
+    # One row per `order_id` and `product_id` of the large orders.
+    large: DataFrame
+    large_orders: int
     bulk_orders: tuple[str, ...]
 
     @classmethod
     def of(cls, lines: DataFrame, bulk_size: int = BULK_SIZE) -> Baskets:
-        items = materialize(lines.select("order_id", "product_id").dropna().distinct())
-        large = items.groupBy("order_id").count().where(F.col("count") > bulk_size)
-        bulk_orders = [row.order_id for row in large.orderBy(F.desc("count"), "order_id").take(BULK_BITS)]
-
-        place = F.array_position(F.lit(bulk_orders).cast("array<string>"), F.col("order_id"))
+        """The baskets of stored lines. Only orders of at most `bulk_size` lines are gathered in a row."""
+        lines = lines.select("order_id", "product_id").dropna()
+        large_ids = materialize(lines.groupBy("order_id").count().where(F.col("count") > bulk_size).drop("count"))
+        large, large_orders, bulk_orders = lines.limit(0), large_ids.count(), []
+        if large_orders:
+            plan = LookupPlan.choose(lines, large_ids, "order_id")
+            large = materialize(plan.join(lines, large_ids, "semi").distinct())
+            bulk_orders = large.groupBy("order_id").count().orderBy(F.desc("count"), "order_id").take(BULK_BITS)
+            lines = plan.join(lines, large_ids, "anti")
+
+        small = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+        small = materialize(small.select(F.monotonically_increasing_id().alias("basket"), "products"))
+        return cls(small, large, large_orders, tuple(row.order_id for row in bulk_orders))
+
+    @property
+    def items(self) -> DataFrame:
+        """One row per order and `product_id`, with a small order's `basket` or a large one's `order_id`."""
+        return union_all([self.small.select("basket", F.explode("products").alias("product_id")), self.large])
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """Each `product_id` with its `orders`, the bits of its `bulk` orders, and a unique number `product`."""
+        place = F.array_position(F.lit(list(self.bulk_orders)).cast("array<string>"), F.col("order_id"))
         bit = F.when(place > 0, single_bit(place - 1)).otherwise(0)
-        products = items.groupBy("product_id").agg(F.count("*").alias("orders"), F.bit_or(bit).alias("bulk"))
-        return cls(items, materialize(products), tuple(bulk_orders))
+        products = self.items.groupBy("product_id").agg(F.count("*").alias("orders"), F.bit_or(bit).alias("bulk"))
+        return materialize(products.withColumn("product", F.monotonically_increasing_id()))
 
-    def is_bulk(self) -> Column:
-        return F.col("order_id").isin(*self.bulk_orders)
+    @cached_property
+    def by_product(self) -> LookupPlan:
+        """How items, or pairs of them, meet `products`."""
+        return LookupPlan.choose(self.items, self.products, "product_id")
 
     def ordinary_pairs(self, min_orders: int = 1) -> DataFrame:
-        """The pairs that share an order that is not bulk, with how many such `pair_orders`.
+        """The pairs `product_a` < `product_b` in orders that are not bulk, with how many such `pair_orders`.
 
-        Each side brings its columns from `products`. Products in fewer than `min_orders` orders
-        are left out beforehand.
+        Pairs with a product that has fewer than `min_orders` orders in all may be counted short.
         """
-        frequent = self.products.where(F.col("orders") >= min_orders)
-        items = lookup(self.items.where(~self.is_bulk()), frequent, "product_id")
-        first, second = (items.toDF("order_id", *_side(side)) for side in "ab")
-        pairs = join_many(first, second, "order_id").where("product_a < product_b")
-        return pairs.groupBy(*_side("a"), *_side("b")).agg(F.count("*").alias("pair_orders"))
+        firsts = self.small.select("products", F.posexplode("products").alias("place", "product_a"))
+        later = F.slice("products", F.col("place") + 2, F.size("products"))
+        pairs = firsts.select("product_a", F.explode(later).alias("product_b"))
+        if self.large_orders > len(self.bulk_orders):
+            items = self.large.where(~F.col("order_id").isin(*self.bulk_orders))
+            items = self.by_product.join(items, self.products.where(F.col("orders") >= min_orders), "semi")
+            met = join_many(items.toDF("order_id", "product_a"), items.toDF("order_id", "product_b"), "order_id")
+            pairs = pairs.unionByName(met.where("product_a < product_b").drop("order_id"))
+        return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("pair_orders"))
+
+    def described(self, pairs: DataFrame) -> DataFrame:
+        """Add to pairs of products `orders_a` and `bulk_a`, and likewise for the other side."""
+        columns = ("product_id", "orders", "bulk")
+        for side in "ab":
+            pairs = pairs.withColumnRenamed(f"product_{side}", "product_id")
+            pairs = self.by_product.join(pairs, self.products.select(*columns))
+            pairs = pairs.withColumnsRenamed({name: f"{name.removesuffix('_id')}_{side}" for name in columns})
+        return pairs
 
     def bulk_classes(self, min_shared: int) -> DataFrame:
         """The classes `set_a`, `set_b` that share that many bulk orders, with `size_b`; both ways."""
         classes = self.products.where(F.bit_count("bulk") >= min_shared).groupBy("bulk").count()
         by_order = materialize(classes.withColumn("bit", each_set_bit("bulk")))
-        met = join_many(by_order.select(F.col("bulk").alias("set_a"), "bit"), by_order.toDF("set_b", "size_b", "bit"), "bit")
+        met = join_many(by_order.drop("count").toDF("set_a", "bit"), by_order.toDF("set_b", "size_b", "bit"), "bit")
         shared = F.col("set_a").bitwiseAND(F.col("set_b"))
         # Two classes meet once per shared order; the lowest shared bit speaks for them all.
         first_meeting = shared.bitwiseAND(single_bit("bit") - 1) == 0
@@ -76,15 +110,16 @@ class Baskets:
 
 def pair_affinity(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     """The pairs of products found together in at least `min_orders` orders, with confidence and lift."""
-    pairs = baskets.ordinary_pairs(min_orders)
+    together, orders_a, orders_b = map(F.col, ("pair_orders", "orders_a", "orders_b"))
+    pairs = baskets.ordinary_pairs(min_orders).where(together + len(baskets.bulk_orders) >= min_orders)
     if len(baskets.bulk_orders) >= min_orders:
-        pairs = pairs.unionByName(_bulk_only_pairs(baskets, min_orders))
-        pairs = pairs.groupBy(*_side("a"), *_side("b")).agg(F.sum("pair_orders").alias("pair_orders"))
+        pairs = pairs.unionByName(_bulk_only_pairs(baskets, min_orders).withColumn("pair_orders", F.lit(0)))
+        pairs = pairs.groupBy("product_a", "product_b").agg(F.sum(together).alias("pair_orders"))
 
-    together, orders_a, orders_b = map(F.col, ("pair_orders", "orders_a", "orders_b"))
-    all_orders = baskets.items.agg(F.countDistinct("order_id")).scalar()
+    all_orders = baskets.small.count() + baskets.large_orders
     return (
-        pairs.withColumn("pair_orders", together + F.bit_count(_shared_bulk()))
+        baskets.described(pairs)
+        .withColumn("pair_orders", together + F.bit_count(_shared_bulk()))
         .where(together >= min_orders)
         .select(
             "product_a",
@@ -101,12 +136,13 @@ def pair_affinity(baskets: Baskets, min_orders: int = 3) -> DataFrame:
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
     """For each `product_id` that shares an order with others, exactly how many `neighbours` it has."""
-    pairs = baskets.ordinary_pairs().where(_shared_bulk() == 0)
-    counts = pairs.select(F.explode(F.array("product_a", "product_b")).alias("product_id"), F.lit(1).alias("n"))
+    pairs, through_bulk = baskets.ordinary_pairs(), []
     if baskets.bulk_orders:
+        pairs = baskets.described(pairs).where(_shared_bulk() == 0)
         reach = baskets.bulk_classes(1).groupBy(F.col("set_a").alias("bulk")).agg((F.sum("size_b") - 1).alias("n"))
-        counts = counts.union(lookup(baskets.products, materialize(reach), "bulk").select("product_id", "n"))
-    return counts.groupBy("product_id").agg(F.sum("n").alias("neighbours"))
+        through_bulk.append(lookup(baskets.products, materialize(reach), "bulk").select("product_id", "n"))
+    paired = pairs.select(F.explode(F.array("product_a", "product_b")).alias("product_id"), F.lit(1).alias("n"))
+    return union_all([paired, *through_bulk]).groupBy("product_id").agg(F.sum("n").alias("neighbours"))
 
 
 def frequent_sets(
@@ -130,10 +166,6 @@ def frequent_sets(
     )
 
 
-def _side(side: str) -> list[str]:
-    return [f"product_{side}", f"orders_{side}", f"bulk_{side}"]
-
-
 def _shared_bulk() -> Column:
     return F.col("bulk_a").bitwiseAND(F.col("bulk_b"))
 
@@ -141,8 +173,4 @@ def _shared_bulk() -> Column:
 def _bulk_only_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
     """The pairs that bulk orders alone make frequent. Every one of them belongs to the result."""
     classes = materialize(baskets.bulk_classes(min_orders).where("set_a <= set_b").drop("size_b"))
-    pairs = materialize(member_pairs(classes, baskets.products.drop("orders")).toDF("product_a", "product_b"))
-    described = pairs.withColumn("pair_orders", F.lit(0))
-    for side in "ab":
-        described = lookup(described, baskets.products.toDF(*_side(side)), f"product_{side}", traffic=pairs)
-    return described
+    return member_pairs(classes, baskets.products.select("product_id", "bulk")).toDF("product_a", "product_b")

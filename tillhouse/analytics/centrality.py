@@ -28,40 +28,45 @@ MAX_PASSES = 200
 
 def copurchase_rank(baskets: Baskets, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Each linked product's `neighbours` and `score`, whose relative error is below `tolerance`."""
+    numbers = baskets.products.select("product_id", "product")
+    items = materialize(baskets.by_product.join(baskets.items, numbers).drop("product_id"))
     jobs = {
         "neighbours": lambda: materialize(neighbour_counts(baskets)),
-        "scores": lambda: _scores(baskets, damping, tolerance),
+        "scores": lambda: _scores(items, numbers.select("product"), baskets.large_orders > 0, damping, tolerance),
     }
-    neighbours, scores = run_together(baskets.items.sparkSession, jobs).values()
-    return neighbours.join(scores, "product_id")
+    neighbours, scores = run_together(items.sparkSession, jobs).values()
+    return neighbours.join(numbers, "product_id").join(scores, "product").drop("product")
 
 
-def _scores(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
-    ones = baskets.products.select("product_id", F.lit(1.0).alias("sent"))
-    plan = LookupPlan.choose(baskets.items, ones, "product_id")
-    bulk = baskets.items.where(baskets.is_bulk())
+def _scores(items: DataFrame, products: DataFrame, any_large: bool, damping: float, tolerance: float) -> DataFrame:
+    ones = products.withColumn("sent", F.lit(1.0))
+    by_product = LookupPlan.choose(items, ones, "product")
+
+    # A small order is summed in a window. A large one is summed in parts, and its total looked up.
+    basket = Window.partitionBy("basket")
+    small = items.where(F.isnotnull("basket")).select("basket", "product", F.count("*").over(basket).alias("size"))
     # Cached order by order, so that no pass has to shuffle them; the stored items are behind it.
-    ordinary = baskets.items.where(~baskets.is_bulk()).repartition("order_id").sortWithinPartitions("order_id")
-    ordinary.persist()
+    small = small.where("size > 1").drop("size").persist()
+    large = items.where(F.isnotnull("order_id")).select("order_id", "product")
+    by_order = LookupPlan.choose(large, large.groupBy("order_id").count(), "order_id") if any_large else None
 
     def spread(values: DataFrame) -> DataFrame:
         """Add `received`: the sum of the neighbours' `sent`, once for every order shared."""
-        sent = values.select("product_id", "sent")
-        parts = [plan.join(ordinary, sent).withColumn("all", F.sum("sent").over(Window.partitionBy("order_id")))]
-        if baskets.bulk_orders:
-            items = plan.join(bulk, sent)
-            totals = items.groupBy("order_id").agg(F.sum("sent").alias("all"))
-            parts.append(items.join(F.broadcast(totals), "order_id"))
-        received = union_all(parts).selectExpr("product_id", "all - sent as received")
+        sent = values.select("product", "sent")
+        parts = [by_product.join(small, sent).withColumn("all", F.sum("sent").over(basket))]
+        if by_order:
+            sending = by_product.join(large, sent)
+            parts.append(by_order.join(sending, sending.groupBy("order_id").agg(F.sum("sent").alias("all"))))
+        received = union_all(parts).selectExpr("product", "all - sent as received")
         rows = union_all([values, received])
-        return rows.groupBy("product_id").agg(*[F.sum(name).alias(name) for name in rows.columns[1:]])
+        return rows.groupBy("product").agg(*[F.sum(name).alias(name) for name in rows.columns[1:]])
 
     try:
-        weights = materialize(spread(ones).selectExpr("product_id", "received as weight").where("weight > 0"))
+        weights = materialize(spread(ones).selectExpr("product", "received as weight").where("weight > 0"))
         solved = _solve(weights, spread, damping, tolerance)
     finally:
-        ordinary.unpersist()
-    return solved.select("product_id", (F.col("x") * F.col("weight") / weights.count()).alias("score"))
+        small.unpersist()
+    return solved.select("product", (F.col("x") * F.col("weight") / weights.count()).alias("score"))
 
 
 def _solve(

@@ -54,7 +54,7 @@ def monthly_leaders(sales: Sales, n: int = TOP_PRODUCTS) -> DataFrame:
         sales.lines("order_date", "product_key", "sales")
         .groupBy(month_of("order_date").alias("month"), "product_key")
         .agg(total().alias("total_sales"))
-        .join(sales.members(PRODUCT), "product_key")
+        .join(sales.members(PRODUCT, "product_key", "product_id", "category"), "product_key")
         .select("month", "product_id", "category", "total_sales")
     )
     shortfall = F.coalesce(-whole_cents("total_sales"), F.lit(float("inf")))

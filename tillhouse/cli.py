@@ -19,9 +19,9 @@ from tillhouse.reports.dashboard import dashboard
 from tillhouse.reports.selection import InvalidSelectionError, Selection
 from tillhouse.session import create_session
 from tillhouse.sources.storage import MissingTableError, Warehouse
-from tillhouse.sources.tables import read_order_changes
+from tillhouse.sources.tables import read_order_changes, read_order_lines
 from tillhouse.warehouse.layers import MART, read_star
-from tillhouse.warehouse.staging import read_staged
+from tillhouse.warehouse.staging import Staging
 
 SHOWN_ROWS = 100
 
@@ -48,7 +48,7 @@ def _build(options: argparse.Namespace) -> None:
         report = build_from_csv(options.csv, warehouse, quarantine=options.quarantine, **settings)
     else:
         plan = build_with_quarantine if options.quarantine else build
-        report = plan(read_staged(spark, options.data), warehouse, **settings)
+        report = plan(Staging.of(read_order_lines(spark, options.data)), warehouse, **settings)
     _show(report.tables(spark))
     report.raise_on_failure()
 

@@ -9,7 +9,7 @@ from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse
 from tillhouse.sources.tables import read_report_filters
 from tillhouse.warehouse.sales import read_sales
-from tillhouse.warehouse.staging import read_staged
+from tillhouse.warehouse.staging import read_staged, read_staging
 
 
 def approx_region_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_orders_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a weighted sample of whole orders in which small regions are well represented."""
-    return sampling.write_sample(read_staged(spark, data_dir), _output(spark))
+    return sampling.write_sample(read_staging(spark, data_dir), _output(spark))
 
 
 def _output(spark: SparkSession) -> Warehouse:

@@ -9,6 +9,7 @@ from tillhouse.functions.money import total
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.storage import Warehouse
+from tillhouse.warehouse.staging import Staging
 
 ORDERS_TABLE = "sampled_orders"
 LINES_TABLE = "sampled_order_lines"
@@ -32,10 +33,10 @@ def draw_orders(staged: DataFrame, rate: float = 0.05, per_region: int = 200, se
     return drawn.withColumn("weight", 1 / F.col("chance")).drop("chance")
 
 
-def write_sample(staged: DataFrame, warehouse: Warehouse, **options: float) -> DataFrame:
+def write_sample(staging: Staging, warehouse: Warehouse, **options: float) -> DataFrame:
     """Store the orders that `draw_orders` draws and all their lines, and return the orders."""
     with scratch_scope(warehouse.spark):
-        staged = materialize(staged)
+        staged = staging.for_rereading()
         orders = warehouse.replace(ORDERS_TABLE, draw_orders(staged, **options))
         warehouse.replace(LINES_TABLE, lookup(staged, orders.select("order_id", "weight"), "order_id"))
     return orders

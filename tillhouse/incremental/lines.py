@@ -11,8 +11,7 @@ from tillhouse.operators.ordering import first_per_key
 from tillhouse.sources.loads import KeyedTable, Load, Upsert
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.sources.storage import Warehouse
-from tillhouse.warehouse.layers import STAGING_TABLE
-from tillhouse.warehouse.staging import stage, trim_names
+from tillhouse.warehouse.staging import STAGING_TABLE, stage, trim_names
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,7 @@ def infer_types(lines: DataFrame, fitting_percent: int = FITTING_PERCENT) -> Dat
 
     A single number with a leading zero makes a column text: as a number it would lose the zero.
     """
-    value = F.col("value")
+    value = F.col("figure")
     fits = {
         "bigint": matches(value, "-?[0-9]{1,18}"),
         "double": matches(value, r"-?[0-9]{1,18}(\.[0-9]++)?"),
@@ -40,9 +40,11 @@ def infer_types(lines: DataFrame, fitting_percent: int = FITTING_PERCENT) -> Dat
         # Unlike a filter on the parsed record, this drops malformed lines without parsing twice.
         .select("file_name", F.inline(F.array_compact(F.array(fields_of(F.col("line_text"))))))
         .unpivot("file_name", list(LINE_COLUMNS), "column_name", "value")
+        # What starts with neither a digit nor a minus fits no pattern, and is spared them all.
+        .withColumn("figure", F.when(F.ascii("value").between(ord("-"), ord("9")), F.col("value")))
         .groupBy("file_name", "column_name")
         .agg(
-            F.count(value).alias("filled"),
+            F.count("value").alias("filled"),
             F.count_if(matches(value, "0[0-9]++")).alias("zero_padded"),
             *[F.count_if(fit).alias(kind) for kind, fit in fits.items()],
         )

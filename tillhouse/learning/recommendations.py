@@ -7,13 +7,15 @@ purchases and not with their square. Best sellers fill the lists that the links
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import union_all
-from tillhouse.operators.joins import lookup
+from tillhouse.functions.columns import one_row_each, single_bit, union_all
+from tillhouse.operators.concurrency import run_together
+from tillhouse.operators.joins import LookupPlan, lookup
 from tillhouse.operators.ordering import number_rows, top_n
 from tillhouse.sources.scratch import materialize
 
@@ -28,58 +30,92 @@ LINE_UP = 1_000
 
 def recommend(lines: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     """For each customer up to the cut-off day, `n` products new to them, best first."""
+    # Days are counted as bits, nearly all apart, so repeated rows change nothing and one shuffle does.
+    days = F.bit_count(F.bit_or(single_bit(F.pmod(F.unix_date("order_date"), F.lit(64)))))
     history = materialize(
         lines.where(F.col("order_date") <= cutoff)
         .select("customer_id", "product_id", "order_date")
         .dropna()
         .groupBy("customer_id", "product_id")
-        .agg(F.countDistinct("order_date").alias("times"), F.min("order_date").alias("since"))
+        .agg(days.alias("times"), F.min("order_date").alias("since"))
     )
     # Products go by their place in the order of popularity, which also breaks all ties.
     buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    catalogue = materialize(number_rows(buyers, [F.desc("buyers"), F.col("product_id")], "product"))
-    customers = materialize(history.groupBy("customer_id").agg(F.count("*").alias("owns")))
+    lot = F.xxhash64("product_id")
+    customers = history.groupBy("customer_id").agg(F.count("*").alias("owns"), F.min(lot).alias("first_lot"))
+    jobs = {
+        "catalogue": lambda: number_rows(buyers, [F.desc("buyers"), F.col("product_id")], "product"),
+        "customers": lambda: materialize(customers),
+    }
+    catalogue, customers = run_together(lines.sparkSession, jobs).values()
     owned = lookup(lookup(history, catalogue, "product_id"), customers, "customer_id", traffic=history)
-    owned = materialize(owned.drop("product_id"))
-
-    followed = lookup(owned.select("customer_id", "product", "times"), materialize(_links(owned)), "product")
-    candidates = union_all([
-        followed.selectExpr("customer_id", "linked as product", "times * strength as score"),
-        _best_sellers_not_owned(owned, customers, n).where(F.col("product") <= catalogue.count()),
-        owned.select("customer_id", "product", F.lit(True).alias("is_owned")),
-    ])
-    scored = (
-        candidates.groupBy("customer_id", "product")
-        .agg(F.sum("score").alias("score"), F.max("is_owned").alias("is_owned"))
-        .where(F.isnull("is_owned"))
-    )
-    best = top_n(scored, ["customer_id"], [F.desc_nulls_last("score"), F.col("product")], n)
-    best = materialize(best.select("customer_id", "position", "product"))
+    owned = materialize(owned.withColumn("is_first", lot == F.col("first_lot")).drop("product_id", "first_lot"))
+
+    links, products = materialize(_links(owned)), catalogue.count()
+    plan = LookupPlan.choose(owned, links, "product")
+    # An ordinary customer is scored within one task, so that the many candidates are never shuffled.
+    is_ordinary = F.col("owns") <= LINE_UP
+    parts = (owned.where(is_ordinary).repartition("customer_id"), owned.where(~is_ordinary))
+    best = materialize(union_all(_best_candidates(plan.join(part, links, "left"), products, n) for part in parts))
     return lookup(best, catalogue.drop("buyers"), "product").drop("product")
 
 
 def _links(owned: DataFrame) -> DataFrame:
-    """From each `product` to the `linked` ones, with a whole-number `strength` that sums exactly."""
+    """Each `product` with its `links`: other products, with a whole-number `strength` that sums exactly."""
     line_up = F.pmod(F.xxhash64("product"), F.ceil(F.col("owns") / LINE_UP))
     favourites_first = [F.desc("times"), "since", F.xxhash64("customer_id", "product")]
     window = Window.partitionBy("customer_id", line_up).orderBy(*favourites_first)
-    near = F.array(*[F.lead("product", step).over(window) for step in range(-CONTEXT, CONTEXT + 1) if step])
+    here = F.struct("product", "buyers")
+    near = F.array(*[F.lead(here, step).over(window) for step in range(1, CONTEXT + 1)])
+    first, second = F.least("here", "there"), F.greatest("here", "there")
+    both_ways = one_row_each(
+        {"source": F.col(f"product_{own}"), "buyers": F.col(f"buyers_{own}"), "product": F.col(f"product_{other}")}
+        for own, other in ("ab", "ba")
+    )
     return (
-        owned.select("product", "buyers", near.alias("near"))
-        .select("product", "buyers", F.explode("near").alias("linked"))
+        owned.select(here.alias("here"), near.alias("near"))
+        .select("here", F.explode("near").alias("there"))
         .dropna()
-        .groupBy("product", "buyers", "linked")
+        .select(first["product"], first["buyers"], second["product"], second["buyers"])
+        .toDF("product_a", "buyers_a", "product_b", "buyers_b")
+        .groupBy("product_a", "buyers_a", "product_b", "buyers_b")
         .count()
-        .where(F.col("count") >= F.greatest(F.lit(2), MIN_SHARE * F.col("buyers")))
-        .selectExpr("product", "linked", "(count - 1) * 1000000 div buyers as strength")
+        .where("count > 1")
+        .select("count", both_ways)
+        .where(F.col("count") >= MIN_SHARE * F.col("buyers"))
+        .withColumn("strength", F.expr("(count - 1) * 1000000 div buyers"))
+        .groupBy("source")
+        .agg(F.collect_list(F.struct("product", "strength")))
+        .toDF("product", "links")
     )
 
 
-def _best_sellers_not_owned(owned: DataFrame, customers: DataFrame, n: int) -> DataFrame:
-    """Candidates that are sure to include each customer's `n` most popular unowned products.
+def _best_candidates(owned: DataFrame, products: int, n: int) -> DataFrame:
+    """Each customer's `n` best by the `links` of the products owned, and then by popularity.
 
-    Those lie among the first `owns + n`, each at most `n` places after an owned one or the top.
+    The `n` most popular unowned products lie among the first `owns + n`, each at most `n` places
+    after an owned one or the top, which the row that `is_first` brings in. An owned product takes
+    part without a strength, which rules it out.
     """
-    starts = owned.where(F.col("product") < F.col("owns") + n).select("customer_id", "product")
-    starts = starts.union(customers.select("customer_id", F.lit(0)))
-    return starts.withColumn("product", F.explode(F.sequence(F.col("product") + 1, F.col("product") + n)))
+    product = F.col("product")
+
+    def candidates(places: Iterable[Column], strength: int | None) -> Column:
+        weight = F.lit(strength).cast("bigint").alias("strength")
+        return F.array(*[F.struct(place.alias("product"), weight) for place in places])
+
+    def following(place: Column, needed: Column) -> Column:
+        return F.when(needed, candidates((place + step for step in range(1, n + 1)), 0)).otherwise(F.array())
+
+    offered = F.concat(
+        candidates([product], None),
+        F.coalesce("links", F.array()),
+        following(product, product < F.col("owns") + n),
+        following(F.lit(0).cast("bigint"), F.col("is_first")),
+    )
+    scored = (
+        owned.select("customer_id", "times", F.inline(offered))
+        .groupBy("customer_id", "product")
+        .agg(F.sum(F.col("times") * F.col("strength")).alias("score"), F.max(F.isnull("strength")).alias("is_owned"))
+        .where(~F.col("is_owned") & (product <= products))
+    )
+    return top_n(scored, ["customer_id"], [F.desc("score"), product], n).select("customer_id", "position", "product")

@@ -43,17 +43,26 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     both_ways = one_row_each([{"node": first, "other": second}, {"node": second, "other": first}])
     edges = materialize(edges.where(first != second).select(both_ways))
 
-    steps: list[DataFrame] = []
+    steps: list[tuple[DataFrame, LookupPlan]] = []
+    plan = None
     while not edges.isEmpty():
-        steps.append(materialize(_merges(edges, len(steps))))
-        edges = materialize(_contract(edges, steps[-1]))
+        merges = materialize(_merges(edges, len(steps)))
+        # The nodes only get fewer, so once they fit a broadcast they need no more measuring.
+        if plan is None or not plan.broadcasts:
+            plan = LookupPlan.choose(edges, merges, "node")
+        steps.append((merges, plan))
+        edges = materialize(_contract(edges, merges, plan))
     if not steps:
         return edges
 
-    labels = steps.pop()
-    for merges in reversed(steps):
-        followed = lookup(merges, labels.toDF("into", "label"), "into", "left")
-        labels = materialize(followed.select("node", F.coalesce("label", "into").alias("label")))
+    labels, plan = steps.pop()
+    for merges, earlier_plan in reversed(steps):
+        merged = merges.toDF("origin", "node")
+        if not plan.broadcasts:
+            labels = materialize(labels)
+            plan = LookupPlan.choose(merged, labels, "node")
+        labels = plan.join(merged, labels, "left").select("origin", F.coalesce("into", "node")).toDF("node", "into")
+        plan = earlier_plan
     return labels
 
 
@@ -69,9 +78,8 @@ def _merges(edges: DataFrame, step: int) -> DataFrame:
     return best.select("node", F.least("best", ranked("node"))["into"].alias("into"))
 
 
-def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merges: DataFrame, plan: LookupPlan) -> DataFrame:
     # Every edge is there in both directions, so one plan suits both of its ends.
-    plan = LookupPlan.choose(edges, merges, "node")
     turned = plan.join(edges, merges).toDF("from", "node", "other")
     moved = plan.join(turned, merges).select(F.col("into").alias("node"), "other")
     return moved.where("node != other").distinct()

@@ -17,6 +17,8 @@ from tillhouse.sources.scratch import materialize
 HOT_KEY_PROBE = 0.01
 # A key is cut into slices until none holds more than a quarter of a shuffle partition's due.
 SLICES_PER_PARTITION = 4
+# For a session that sets no limit. Spark's own default is lower, but is meant for compressed files.
+DEFAULT_BROADCAST_LIMIT = "64m"
 
 _BYTE_UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40}
 
@@ -27,7 +29,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", DEFAULT_BROADCAST_LIMIT).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
     return int(number) << _BYTE_UNITS[unit]
 
@@ -64,10 +66,14 @@ class LookupPlan:
         # Both sides must agree on the hot keys, also when a task is retried, so they are stored.
         return cls(keys, materialize(_hot_keys(rows, keys)))
 
+    @property
+    def broadcasts(self) -> bool:
+        return self.hot_keys is None
+
     def join(
         self, rows: DataFrame, table: DataFrame, how: str = "inner", null_safe: Collection[str] = ()
     ) -> DataFrame:
-        if self.hot_keys is None:
+        if self.broadcasts:
             return join_on(rows, F.broadcast(table), self.keys, how, null_safe)
 
         def sliced(side: DataFrame, slice_number: Column) -> DataFrame:

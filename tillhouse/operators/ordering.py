@@ -7,6 +7,7 @@ own, and a summary row or two per range carry the counts and sums over to the ne
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,14 +36,19 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str, after: int = 0) -> DataFrame:
-    """Number all rows in `order` without gaps, from `after + 1`, in a new first column."""
+    """Number all rows in `order` without gaps, from `after + 1`, in a new first column.
+
+    The result is a plain scan of stored rows, and can be read any number of times.
+    """
     placed = _sorted_ranges(rows, order)
-    ranges = placed.groupBy("_range").agg(F.count("*").alias("_rows"), F.min("_slot").alias("_first"))
-    start = F.zeroifnull(F.sum("_rows").over(earlier(Window.orderBy("_range")))) + after + 1
     # One row per range, hence at most one per shuffle partition.
-    shifts = F.broadcast(ranges.select("_range", (start - F.col("_first")).alias("_shift")))
-    number = F.col("_slot") + F.col("_shift")
-    return placed.join(shifts, "_range").select(number.alias(name), *rows.columns)
+    ranges = sorted(placed.groupBy("_range").agg(F.min("_slot"), F.count("*")).collect())
+    shifts, start = [0] * (ranges[-1][0] + 1 if ranges else 0), after + 1
+    for index, first_slot, size in ranges:
+        shifts[index] = start - first_slot
+        start += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_range")]
+    return placed.select((F.col("_slot") + shift).alias(name), *rows.columns)
 
 
 def running(

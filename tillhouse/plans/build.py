@@ -16,10 +16,10 @@ from tillhouse.operators.concurrency import run_together
 from tillhouse.plans.report import FAILED, BuildReport, CheckResult, TableOutcome, record_end, record_start
 from tillhouse.quality.checks import evaluate, fails_any, reasons
 from tillhouse.quality.rules import ADMISSION_CHECKS, checks_of
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse
-from tillhouse.warehouse.layers import LAYERS, MART, STAGING_TABLE, Layer, Tables
-from tillhouse.warehouse.staging import stage
+from tillhouse.warehouse.layers import LAYERS, MART, Layer, Tables
+from tillhouse.warehouse.staging import STAGING_TABLE, Staging
 
 QUARANTINE_TABLE = "quarantine"
 AMOUNT_COLUMNS = ("sales", "total_sales", "monetary")
@@ -28,7 +28,7 @@ log = logging.getLogger(__name__)
 
 
 def build(
-    staged: DataFrame,
+    staging: Staging,
     warehouse: Warehouse,
     *,
     gated: bool = True,
@@ -46,7 +46,7 @@ def build(
     log.info("Build %s starts in %s", build_id, warehouse.root)
     record_start(warehouse, build_id)
 
-    tables = {STAGING_TABLE: staged}
+    tables = {STAGING_TABLE: staging.lines()}
     outcomes = {table: TableOutcome(table) for layer in LAYERS for table in layer.tables}
     resuming = True
     for layer in LAYERS:
@@ -68,16 +68,17 @@ def build(
     return report
 
 
-def build_with_quarantine(staged: DataFrame, warehouse: Warehouse, **options: object) -> BuildReport:
+def build_with_quarantine(staging: Staging, warehouse: Warehouse, **options: object) -> BuildReport:
     """Set aside, with their reasons, the lines that would fail a check, and `build` from the rest."""
     with scratch_scope(warehouse.spark):
-        staged, unfit = materialize(staged), fails_any(ADMISSION_CHECKS)
+        staged, unfit = staging.for_rereading(), fails_any(ADMISSION_CHECKS)
 
         def quarantine() -> TableOutcome:
             lines = staged.where(unfit).withColumn("reasons", reasons(ADMISSION_CHECKS))
             return _measure({QUARANTINE_TABLE: warehouse.replace(QUARANTINE_TABLE, lines)})[0]
 
-        jobs = {"build": lambda: build(staged.where(~unfit), warehouse, **options), "quarantine": quarantine}
+        admitted = Staging(staged.where(~unfit))
+        jobs = {"build": lambda: build(admitted, warehouse, **options), "quarantine": quarantine}
         report, set_aside = run_together(warehouse.spark, jobs).values()
     return replace(report, outcomes=(*report.outcomes, set_aside))
 
@@ -94,7 +95,7 @@ def build_from_csv(
     with scratch_scope(warehouse.spark):
         accepted, rejected = sort_out(read_csv_lines(warehouse.spark, source, line_break))
         warehouse.replace(REJECTED_TABLE, rejected)
-        return (build_with_quarantine if quarantine else build)(stage(accepted), warehouse, **options)
+        return (build_with_quarantine if quarantine else build)(Staging.of(accepted), warehouse, **options)
 
 
 def _inspect(layer: Layer, tables: Tables) -> list[TableOutcome]:

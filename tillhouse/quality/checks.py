@@ -1,21 +1,22 @@
 """Declared checks on tables, evaluated together in one Spark query.
 
-Every check reduces to counting rows per value. So all checks share one partial aggregation and one
-shuffle, in which a hot value is a single row per task. Even the referential checks need no join:
-the parent's keys are counted alongside the child's.
+Every check reduces to counting rows per value. So the checks of all tables share a few partial
+aggregations and shuffles, in which a hot value is a single row per task. Even the referential
+checks need no join: the parent's keys are counted alongside the child's.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillhouse.functions.columns import any_of, names_where, one_row_each, union_all
-from tillhouse.sources.literals import literal_rows
+from tillhouse.operators.repeats import repeated_ids
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
@@ -80,46 +81,73 @@ def fails_any(checks: Iterable[Check]) -> Column:
 
 def evaluate(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """One row of `RESULT_SCHEMA` per check, passing or not."""
-    values = union_all(_evidence(tables, checks)).groupBy("check", "value").agg(
+    unique_numbers, other_numbers, texts = {}, {}, {}
+    for index, check in enumerate(checks):
+        if not isinstance(tables[check.table].schema[check.column].dataType, IntegralType):
+            texts[index] = check
+        elif check.name == UNIQUE:
+            unique_numbers[index] = check
+        else:
+            other_numbers[index] = check
+
+    # Each check starts from no failures, so that those which find nothing have a row too.
+    spark = tables[checks[0].table].sparkSession
+    counts = [spark.range(len(checks), numPartitions=1).selectExpr("int(id) as check", "0L as failures")]
+    if unique_numbers:
+        repeated = repeated_ids(_evidence(tables, unique_numbers, "bigint"), "value", groups=["check"])
+        counts.append(repeated.select("check", F.lit(1).alias("failures")))
+    for alike, value_type in ((other_numbers, "bigint"), (texts, "string")):
+        if alike:
+            counts.append(_failures_per_value(_evidence(tables, alike, value_type), checks))
+
+    return (
+        union_all(counts)
+        .groupBy("check")
+        .agg(F.sum("failures").alias("failures"))
+        .select(
+            _per_check(check.table for check in checks).alias("table_name"),
+            _per_check(check.column for check in checks).alias("column_name"),
+            _per_check(check.name for check in checks).alias("check_name"),
+            "failures",
+            (F.col("failures") == 0).alias("passed"),
+        )
+    )
+
+
+def _evidence(tables: Mapping[str, DataFrame], checks: Mapping[int, Check], value_type: str) -> DataFrame:
+    """The values that the numbered checks must count, as rows of `check`, `value` and `in_parent`."""
+
+    def entry(index: int, column: str, counts: Column, in_parent: bool = False) -> dict[str, Column]:
+        value = F.col(column).cast(value_type)
+        return {"check": F.lit(index), "value": value, "in_parent": F.lit(in_parent), "counts": counts}
+
+    entries = defaultdict(list)
+    for index, check in checks.items():
+        counts = check.violated() if check.is_row_level else F.isnotnull(check.column)
+        entries[check.table].append(entry(index, check.column, counts))
+        if check.name == RELATIONSHIPS:
+            entries[check.parent_table].append(entry(index, check.parent_column, F.lit(True), in_parent=True))
+
+    # Where a table has only row-level checks, Parquet statistics let the filter skip its sound parts.
+    return union_all(
+        tables[table].where(any_of(entry["counts"] for entry in own)).select(one_row_each(own)).where("counts")
+        for table, own in entries.items()
+    )
+
+
+def _failures_per_value(evidence: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    values = evidence.groupBy("check", "value").agg(
         F.count_if(~F.col("in_parent")).alias("rows"), F.max("in_parent").alias("in_parent")
     )
-    rows, name = F.col("rows"), F.lit([check.name for check in checks])[F.col("check")]
+    rows, name = F.col("rows"), _per_check(check.name for check in checks)
     failures = (
         F.when(name == UNIQUE, (rows > 1).cast("bigint"))
         .when(name == ACCEPTED_VALUES, 1)
         .when(~F.col("in_parent"), rows)
     )
-    counted = values.groupBy("check").agg(F.sum(failures).alias("failures"))
-
-    declared = literal_rows(
-        values.sparkSession,
-        [(index, check.table, check.column, check.name) for index, check in enumerate(checks)],
-        "check int, table_name string, column_name string, check_name string",
-    )
-    results = declared.join(F.broadcast(counted), "check", "left").drop("check").fillna({"failures": 0})
-    return results.withColumn("passed", F.col("failures") == 0)
-
-
-def _evidence(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Iterator[DataFrame]:
-    """The values that the checks must count, as rows of `check`, `value` and `in_parent`."""
-    row_level, keys = defaultdict(dict), defaultdict(list)
-    for index, check in enumerate(checks):
-        if check.is_row_level:
-            row_level[check.table][index] = check
-        else:
-            keys[check.table].append(_entry(index, check.column, F.isnotnull(check.column)))
-        if check.name == RELATIONSHIPS:
-            keys[check.parent_table].append(_entry(index, check.parent_column, F.lit(True), in_parent=True))
-
-    for table, own in row_level.items():
-        # On a sound table, Parquet statistics let this filter skip nearly everything.
-        offenders = tables[table].where(fails_any(own.values()))
-        entries = [_entry(index, check.column, check.violated()) for index, check in own.items()]
-        yield offenders.select(one_row_each(entries)).where("counts")
-    for table, entries in keys.items():
-        yield tables[table].select(one_row_each(entries)).where("counts")
+    return values.select("check", failures.alias("failures"))
 
 
-def _entry(index: int, column: str, counts: Column, in_parent: bool = False) -> dict[str, Column]:
-    value = F.col(column).cast("string")
-    return {"check": F.lit(index), "value": value, "in_parent": F.lit(in_parent), "counts": counts}
+def _per_check(values: Iterable[str]) -> Column:
+    """Of one value for each check in turn, that of the row's `check`."""
+    return F.lit(list(values))[F.col("check")]

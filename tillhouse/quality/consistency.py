@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import all_present, one_row_each, union_all
+from tillhouse.functions.columns import all_present, any_of, one_row_each, union_all
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import total
-from tillhouse.warehouse.dimensions import CUSTOMER, PRODUCT, date_span
+from tillhouse.operators.joins import lookup
+from tillhouse.sources.scratch import materialize
+from tillhouse.warehouse.dimensions import CUSTOMER, PRODUCT, Dimension, date_span
+from tillhouse.warehouse.staging import Staging
 
 
 def conflicting_attributes(staged: DataFrame) -> DataFrame:
@@ -17,16 +22,11 @@ def conflicting_attributes(staged: DataFrame) -> DataFrame:
     Sets the value that the dimension chooses, the greatest, beside that of the latest line, and
     counts the lines that the choice overrides.
     """
-    claims = one_row_each(
-        {"attribute": F.lit(name), "entity_id": F.col(dimension.identity[0]), "value": F.col(name)}
-        for dimension in (CUSTOMER, PRODUCT)
-        for name in dimension.attributes
-    )
     variants = (
-        staged.select("order_date", "row_id", claims)
+        union_all(_claims(staged, dimension) for dimension in (CUSTOMER, PRODUCT))
         .where(all_present("entity_id", "value"))
         .groupBy("entity_id", "attribute", "value")
-        .agg(F.count("*").alias("lines"), F.max(F.struct("order_date", "row_id")).alias("last_seen"))
+        .agg(F.sum("lines").alias("lines"), F.max("last_seen").alias("last_seen"))
     )
     conflicts = variants.groupBy("entity_id", "attribute").agg(
         F.count("*").alias("variants"),
@@ -37,22 +37,28 @@ def conflicting_attributes(staged: DataFrame) -> DataFrame:
     return conflicts.where("variants > 1").select("attribute", *conflicts.drop("attribute").columns)
 
 
-def split_orders(staged: DataFrame) -> DataFrame:
-    """Orders with several customers, order dates or ship modes, which count in several groups."""
-    headers = (
-        staged.where(F.isnotnull("order_id"))
-        .groupBy("order_id", "customer_id", "order_date", "ship_mode")
-        .agg(F.count("*").alias("lines"), total().alias("sales"))
-    )
-    orders = headers.groupBy("order_id").agg(
-        F.sum("lines").alias("lines"),
-        F.countDistinct("customer_id").alias("customers"),
-        F.countDistinct("order_date").alias("order_dates"),
-        F.countDistinct("ship_mode").alias("ship_modes"),
-        F.countDistinct(month_of("order_date")).alias("months"),
-        total().alias("total_sales"),
+def split_orders(staging: Staging) -> DataFrame:
+    """Orders with several customers, order dates or ship modes, which count in several groups.
+
+    Distinct counts are dear, so a first reading finds the few orders whose least and greatest
+    values differ, and only those are counted.
+    """
+    header = ("customer_id", "order_date", "ship_mode")
+    lines = staging.for_rereading("row_id", "order_id", *header, "sales")
+    differs = any_of(F.min(name) != F.max(name) for name in header)
+    split = lines.groupBy("order_id").agg(differs.alias("differs")).where("differs").select("order_id")
+    return (
+        lookup(lines, materialize(split), "order_id", "semi")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("lines"),
+            F.countDistinct("customer_id").alias("customers"),
+            F.countDistinct("order_date").alias("order_dates"),
+            F.countDistinct("ship_mode").alias("ship_modes"),
+            F.countDistinct(month_of("order_date")).alias("months"),
+            total().alias("total_sales"),
+        )
     )
-    return orders.where(F.greatest("customers", "order_dates", "ship_modes") > 1)
 
 
 def unknown_members(staged: DataFrame, changes: DataFrame) -> DataFrame:
@@ -81,3 +87,16 @@ def unknown_members(staged: DataFrame, changes: DataFrame) -> DataFrame:
         .where("not known")
         .drop("known")
     )
+
+
+def _claims(staged: DataFrame, dimension: Dimension) -> DataFrame:
+    """What the lines say of each member's attributes, on how many `lines`, and when `last_seen`."""
+    # Day and row id as one number, a missing day being oldest: unlike a pair's, its maximum needs no sort.
+    day = F.coalesce(F.unix_date("order_date"), F.lit(-(2**31))).cast("decimal(10, 0)")
+    moment = day * F.lit(Decimal(2**64)) + F.col("row_id")
+    versions = staged.groupBy(*dimension.columns).agg(F.count("*").alias("lines"), F.max(moment).alias("last_seen"))
+    claims = one_row_each(
+        {"attribute": F.lit(name), "entity_id": F.col(dimension.identity[0]), "value": F.col(name)}
+        for name in dimension.attributes
+    )
+    return versions.select(claims, "lines", "last_seen")

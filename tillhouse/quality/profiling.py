@@ -2,44 +2,35 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField
+from pyspark.sql.types import StringType
 
-from tillhouse.functions.columns import names_where, one_row_each
+from tillhouse.functions.columns import names_where, one_row_each, union_all
 from tillhouse.functions.money import millionths, total
 from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.operators.ordering import medians
+from tillhouse.operators.repeats import repeated_ids
 from tillhouse.quality.checks import accepted_values, fails_any
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import materialize
-from tillhouse.warehouse.layers import STAGING_TABLE
+from tillhouse.warehouse.staging import STAGING_TABLE
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Per column: nulls, exact distinct and repeated values, and for text padding and length.
 
-    One scan counts the rows of each value of each column; everything else follows from that.
+    Everything follows from the number of rows of each value. Columns of one type are counted
+    together, so each is read once and no value is turned into text.
     """
     fields = table.schema.fields
-    cells = one_row_each({"column": F.lit(index), "value": _as_text(f)} for index, f in enumerate(fields))
-    value, rows = F.col("value"), F.col("count")
-    measured = (
-        table.select(cells)
-        .groupBy("column", "value")
-        .count()
-        .groupBy("column")
-        .agg(
-            F.sum(rows).alias("total_rows"),
-            F.sum(F.when(value.isNull(), rows)).alias("null_rows"),
-            F.count(value).alias("distinct_values"),
-            F.count(F.when(rows > 1, value)).alias("repeated_values"),
-            F.sum(F.when(value != F.trim(value), rows)).alias("padded_rows"),
-            F.max(F.length(value)).cast("bigint").alias("max_length"),
-        )
-    )
+    by_type = defaultdict(dict)
+    for index, field in enumerate(fields):
+        by_type[field.dataType][index] = field.name
+    measured = union_all(_measure_columns(table, names, kind == StringType()) for kind, names in by_type.items())
     columns = literal_rows(
         table.sparkSession,
         [(index, f.name, isinstance(f.dataType, StringType)) for index, f in enumerate(fields)],
@@ -52,12 +43,12 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
 
 def repeated_keys(table: DataFrame, key: str) -> DataFrame:
-    """Each key with several rows: its copies, their distinct versions and the columns that differ.
+    """Each whole-number key with several rows: its copies, their versions and the columns that differ.
 
     The repeated keys are found from the key column alone. If they are few enough to broadcast,
     only their rows are shuffled; either way exact copies are merged before the shuffle.
     """
-    repeated = materialize(table.groupBy(key).count().where("count > 1").select(key))
+    repeated = materialize(repeated_ids(table, key))
     suspects = table.join(F.broadcast(repeated), key, "semi") if fits_broadcast(repeated) else table
     versions = suspects.groupBy(*table.columns).agg(F.count("*").alias("_copies"))
 
@@ -90,9 +81,8 @@ def stray_values(staged: DataFrame, accepted: Mapping[str, Iterable[str]]) -> Da
 
 
 def outlying_sales(staged: DataFrame, times_median: int = 20, min_lines: int = 5) -> DataFrame:
-    """Lines worth more than so many times the exact median of their product's positive lines."""
+    """Stored lines worth more than so many times the exact median of their product's positive lines."""
     lines = staged.select("row_id", "product_id", "sales").where("product_id is not null and sales > 0")
-    lines = materialize(lines)
     usual = medians(lines, ["product_id"], "sales").where(F.col("count") >= min_lines)
     usual = usual.selectExpr("product_id", "median as median_sales", "count as product_lines")
     return (
@@ -102,7 +92,18 @@ def outlying_sales(staged: DataFrame, times_median: int = 20, min_lines: int = 5
     )
 
 
-def _as_text(field: StructField) -> Column:
-    value = F.col(field.name)
-    # Adding zero turns -0.0 into 0.0, which is the same value but would be different text.
-    return (value + 0.0 if isinstance(field.dataType, DoubleType) else value).cast("string")
+def _measure_columns(table: DataFrame, names: Mapping[int, str], are_text: bool) -> DataFrame:
+    cells = one_row_each({"column": F.lit(index), "value": F.col(name)} for index, name in names.items())
+    value, rows = F.col("value"), F.col("count")
+    measures = [
+        F.sum(rows).alias("total_rows"),
+        F.sum(F.when(value.isNull(), rows)).alias("null_rows"),
+        F.count(value).alias("distinct_values"),
+        F.count(F.when(rows > 1, value)).alias("repeated_values"),
+    ]
+    if are_text:
+        measures += [
+            F.sum(F.when(value != F.trim(value), rows)).alias("padded_rows"),
+            F.max(F.length(value)).cast("bigint").alias("max_length"),
+        ]
+    return table.select(cells).groupBy("column", "value").count().groupBy("column").agg(*measures)

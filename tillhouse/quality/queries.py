@@ -11,12 +11,12 @@ from tillhouse.quality.checks import evaluate
 from tillhouse.sources.storage import Warehouse
 from tillhouse.sources.tables import read_order_changes, read_order_lines
 from tillhouse.warehouse import layers
-from tillhouse.warehouse.staging import read_staged, stage
+from tillhouse.warehouse.staging import STAGING_TABLE, read_staged, read_staging
 
 
 def checks_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven checks on the staged lines."""
-    return evaluate({layers.STAGING_TABLE: read_staged(spark, data_dir)}, rules.STAGING_CHECKS)
+    return evaluate({STAGING_TABLE: read_staged(spark, data_dir)}, rules.STAGING_CHECKS)
 
 
 def checks_star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def checks_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def checks_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the five marts and run their nine checks."""
-    marts = layers.write_marts_only(Warehouse.for_job(spark, "checks_marts"), read_staged(spark, data_dir))
+    marts = layers.write_marts_only(Warehouse.for_job(spark, "checks_marts"), read_staging(spark, data_dir))
     return evaluate(marts, rules.MART_CHECKS)
 
 
@@ -51,7 +51,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines worth more than twenty times their product's median."""
-    return profiling.outlying_sales(read_staged(spark, data_dir))
+    return profiling.outlying_sales(read_staging(spark, data_dir).for_rereading("row_id", "product_id", "sales"))
 
 
 def orphan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lines disagree on customer, order date or ship mode."""
-    return consistency.split_orders(read_staged(spark, data_dir))
+    return consistency.split_orders(read_staging(spark, data_dir))
 
 
 def lost_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,8 +77,7 @@ def lost_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, orders and sales per month in the export, staging, the fact and the regional marts."""
-    raw = read_order_lines(spark, data_dir)
-    return reconciliation.reconcile_layers(raw, stage(raw))
+    return reconciliation.reconcile_layers(read_order_lines(spark, data_dir), read_staged(spark, data_dir))
 
 
 def location_repair(spark: SparkSession, data_dir: str) -> DataFrame:

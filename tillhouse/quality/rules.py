@@ -8,7 +8,7 @@ from tillhouse.quality.checks import Check, accepted_values, not_null, relations
 from tillhouse.warehouse import rfm
 from tillhouse.warehouse.dimensions import CALENDAR_TABLE, CUSTOMER, KEYED_DIMENSIONS, PRODUCT
 from tillhouse.warehouse.fact import FACT_NEEDS, FACT_TABLE, LOCATION_NEEDS
-from tillhouse.warehouse.layers import STAGING_TABLE
+from tillhouse.warehouse.staging import STAGING_TABLE
 
 # The values that the business recognises, compared exactly.
 ACCEPTED = {

@@ -23,7 +23,7 @@ def filter_options(sales: Sales) -> DataFrame:
         F.min("order_date").cast("string").alias("min_order_date"),
         F.max("order_date").cast("string").alias("max_order_date"),
     )
-    sources = [limits, sales.members(LOCATION).select("region"), sales.members(PRODUCT).select("category")]
+    sources = [limits, sales.members(LOCATION, "region"), sales.members(PRODUCT, "category")]
     options = union_all(source.unpivot([], None, "filter_option", "value") for source in sources).distinct()
     position = F.row_number().over(Window.partitionBy("filter_option").orderBy(*ascending("value")))
     return options.select("filter_option", position.cast("bigint").alias("position"), "value")

@@ -18,7 +18,11 @@ DEFAULTS = {
     # A warehouse of a few years has about a hundred month or day folders per table, which are
     # listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
-    # Recording the Python call site of every column expression doubles planning time.
+    # The jobs share much of their generated code. It is compiled once if the cache has room for it
+    # and if sessions, of which every stream has its own, share a class loader.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental.lines import STAGING_LINES
 from tillhouse.operators.concurrency import run_together
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse
 from tillhouse.sources.tables import read_order_lines, stream_order_changes
 from tillhouse.streaming.feed import ChangeLog, IntakeWindows, QualityMonitor
@@ -20,7 +20,7 @@ from tillhouse.streaming.shipping import ShipConfirmations
 from tillhouse.streaming.staging import StagingUpsert
 from tillhouse.streaming.totals import CustomerMeasures, RegionMonthlySales
 from tillhouse.warehouse.dimensions import Dimension
-from tillhouse.warehouse.staging import read_staged
+from tillhouse.warehouse.staging import Staging, read_staging
 
 
 def stream_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def stream_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving line with the keys that the export's dimensions give it: matched or parked."""
     warehouse = Warehouse.for_job(spark, "stream_key_lookup")
     if not all(warehouse.has(dimension.table) for dimension in KeyLookup.DIMENSIONS):
-        _write_keys(warehouse, read_staged(spark, data_dir, through="product_id"))
+        _write_keys(warehouse, read_staging(spark, data_dir, through="product_id"))
     return KeyLookup(warehouse, star=warehouse).catch_up(stream_order_changes(spark, data_dir))
 
 
@@ -79,9 +79,9 @@ def stream_ship_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_order_changes(spark, data_dir))
 
 
-def _write_keys(warehouse: Warehouse, staged: DataFrame) -> None:
+def _write_keys(warehouse: Warehouse, staging: Staging) -> None:
     with scratch_scope(warehouse.spark):
-        ids = materialize(staged.select(*[dimension.identity[0] for dimension in KeyLookup.DIMENSIONS]))
+        ids = staging.for_rereading(*[dimension.identity[0] for dimension in KeyLookup.DIMENSIONS])
 
         def write(dimension: Dimension) -> None:
             warehouse.replace(dimension.table, dimension.build(ids))

@@ -10,8 +10,7 @@ from tillhouse.ingest.deliveries import REJECTED_TABLE, sort_out
 from tillhouse.sources.loads import KeyedTable, atomic_load
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.streaming.job import StreamJob
-from tillhouse.warehouse.layers import STAGING_TABLE
-from tillhouse.warehouse.staging import TRIMMED_COLUMNS, least_copy, trim_names
+from tillhouse.warehouse.staging import STAGING_TABLE, TRIMMED_COLUMNS, least_copy, trim_names
 
 
 class StagingUpsert(StreamJob):

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_present
 from tillhouse.functions.dates import date_key
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.concurrency import run_together
+from tillhouse.operators.joins import LookupPlan
 from tillhouse.sources.storage import Warehouse, clustered_by
 from tillhouse.warehouse.dimensions import KEYED_DIMENSIONS
 
@@ -32,6 +34,8 @@ FACT_PARTITION = "order_month_key"
 FACT_NEEDS = ("customer_id", "product_id", "ship_mode", "order_date", "ship_date")
 # A fact without one of these has no location. It may well lack a postal code.
 LOCATION_NEEDS = ("city", "state", "region", "country")
+# The columns of a staged line that its fact is made from.
+FACT_SOURCES = ("row_id", "order_id", *FACT_NEEDS, *LOCATION_NEEDS, "postal_code", "sales")
 
 
 def is_fact() -> Column:
@@ -47,14 +51,12 @@ def build_fact(staged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
 
     The calendar covers every staged date and its key is the date itself, so it needs no join.
     """
-    lines = staged.where(is_fact()).select(
-        "row_id", "order_id", *FACT_NEEDS, *LOCATION_NEEDS, "postal_code", "sales"
-    )
+    lines = staged.where(is_fact()).select(*FACT_SOURCES)
+    keys = {d.table: dimensions[d.table].select(d.key, *d.identity) for d in KEYED_DIMENSIONS}
+    choices = {d.table: partial(LookupPlan.choose, lines, keys[d.table], d.identity) for d in KEYED_DIMENSIONS}
     fact = lines
-    for dimension in KEYED_DIMENSIONS:
-        keys = dimensions[dimension.table].select(dimension.key, *dimension.identity)
-        fact = lookup(fact, keys, dimension.identity, "left", null_safe=["postal_code"], traffic=lines)
-        fact = fact.drop(*dimension.identity)
+    for table, plan in run_together(staged.sparkSession, choices).items():
+        fact = plan.join(fact, keys[table], "left", null_safe=["postal_code"]).drop(*plan.keys)
     dated = {"order_date_key": date_key("order_date"), "ship_date_key": date_key("ship_date")}
     return fact.withColumns(dated).select(*FACT_COLUMNS)
 

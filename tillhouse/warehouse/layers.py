@@ -9,14 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.concurrency import run_together
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse.dimensions import CALENDAR_TABLE, KEYED_DIMENSIONS, build_calendar
 from tillhouse.warehouse.fact import FACT_TABLE, build_fact, write_fact
 from tillhouse.warehouse.marts import MARTS
 from tillhouse.warehouse.sales import StagedSales, StarSales
-
-STAGING_TABLE = "stg_order_lines"
+from tillhouse.warehouse.staging import STAGING_TABLE, Staging
 
 Tables = Mapping[str, DataFrame]
 
@@ -71,10 +70,10 @@ def write_through(last: Layer, warehouse: Warehouse, staged: DataFrame) -> dict[
     return tables
 
 
-def write_marts_only(warehouse: Warehouse, staged: DataFrame) -> dict[str, DataFrame]:
+def write_marts_only(warehouse: Warehouse, staging: Staging) -> dict[str, DataFrame]:
     """Write the marts straight from staged lines, for a job that has no use for the star."""
     with scratch_scope(warehouse.spark):
-        sales = StagedSales(materialize(staged), is_stored=True)
+        sales = StagedSales(Staging(staging.for_rereading()))
 
         def write(table: str) -> DataFrame:
             return warehouse.replace(table, MARTS[table](sales))

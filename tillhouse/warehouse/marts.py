@@ -74,7 +74,7 @@ def top_products(sales: Sales, n: int = TOP_PRODUCTS) -> DataFrame:
         sales.lines("product_key", "order_id", "sales")
         .groupBy("product_key")
         .agg(total().alias("total_sales"), F.countDistinct("order_id").alias("total_orders"))
-        .join(sales.members(PRODUCT), "product_key")
+        .join(sales.members(PRODUCT, PRODUCT.key, *PRODUCT.columns), PRODUCT.key)
         .select("category", "sub_category", "product_id", "product_name", "total_sales", "total_orders")
     )
     order = [largest_first("total_sales"), F.col("product_id")]
@@ -84,8 +84,9 @@ def top_products(sales: Sales, n: int = TOP_PRODUCTS) -> DataFrame:
 def customer_summary(sales: Sales) -> DataFrame:
     """Whom to look after and who may be leaving: every customer's scores and segment."""
     lines = sales.lines("customer_key", "order_id", "order_date", "sales")
-    measures = sales.members(CUSTOMER).join(rfm.customer_measures(lines, "customer_key"), "customer_key")
-    return rfm.score_customers(measures.drop("customer_key"))
+    customers = sales.members(CUSTOMER, CUSTOMER.key, *CUSTOMER.columns)
+    measures = customers.join(rfm.customer_measures(lines, CUSTOMER.key), CUSTOMER.key)
+    return rfm.score_customers(measures.drop(CUSTOMER.key))
 
 
 def shipping_performance(sales: Sales) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.concurrency import run_together
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse import export, marts
 from tillhouse.warehouse.dimensions import (
@@ -18,10 +20,9 @@ from tillhouse.warehouse.dimensions import (
     Dimension,
     build_calendar,
 )
-from tillhouse.warehouse.fact import FACT_COLUMNS, build_fact, write_fact
-from tillhouse.warehouse.layers import STAGING_TABLE
+from tillhouse.warehouse.fact import FACT_COLUMNS, FACT_SOURCES, build_fact, write_fact
 from tillhouse.warehouse.sales import read_sales
-from tillhouse.warehouse.staging import read_staged
+from tillhouse.warehouse.staging import STAGING_TABLE, read_staged, read_staging
 
 
 def stg_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +58,9 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete line with the keys of its customer, product, place, ship mode and two dates."""
-    attributes = [*CUSTOMER.attributes, *PRODUCT.attributes]
     with scratch_scope(spark):
-        staged = materialize(read_staged(spark, data_dir).drop(*attributes))
-        jobs = {d.table: lambda d=d: materialize(d.build(staged)) for d in KEYED_DIMENSIONS}
+        staged = read_staging(spark, data_dir).for_rereading(*FACT_SOURCES)
+        jobs = {d.table: partial(d.build, staged) for d in KEYED_DIMENSIONS}
         fact = build_fact(staged, run_together(spark, jobs))
         return write_fact(_output(spark), fact).select(*FACT_COLUMNS)
 

@@ -7,7 +7,7 @@ which spares a one-off job from numbering dimensions whose keys it would never s
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,30 +24,28 @@ from tillhouse.warehouse.dimensions import (
     PRODUCT,
     Dimension,
 )
-from tillhouse.warehouse.fact import FACT_PARTITION, FACT_TABLE, is_fact, is_located
-from tillhouse.warehouse.staging import read_staged
+from tillhouse.warehouse.fact import FACT_NEEDS, FACT_PARTITION, FACT_TABLE, LOCATION_NEEDS, is_fact, is_located
+from tillhouse.warehouse.staging import Staging, read_staging
 
 Period = tuple[date, date]
 
 
 class Sales(ABC):
     @abstractmethod
-    def lines(self, *columns: str, period: Period | None = None) -> DataFrame:
+    def lines(self, *columns: str, period: Period | None = None, located: bool = False) -> DataFrame:
         """One row per fact ordered within `period`, both ends included, with the named columns.
 
         They may be any of a staged line's, or `customer_key` and `product_key` to group by.
-        Customer and product attributes are the dimension's, not the line's own. The location
-        columns are all null for a fact that has no location.
+        Customer and product attributes are the dimension's, not the line's own. A fact without a
+        location has only nulls in the location's columns, and is left out if `located` is set.
         """
 
     @abstractmethod
-    def members(self, dimension: Dimension) -> DataFrame:
-        """The dimension's rows. Customers and products carry the key that `lines` gives."""
+    def members(self, dimension: Dimension, *columns: str) -> DataFrame:
+        """One row per member, with the named columns. Keys are those that `lines` gives."""
 
     def located_lines(self, *columns: str, period: Period | None = None) -> DataFrame:
-        """Like `lines`, but only the facts that have a location."""
-        wanted = dict.fromkeys([*columns, "region"])
-        return self.lines(*wanted, period=period).where(F.col("region").isNotNull()).select(*columns)
+        return self.lines(*columns, period=period, located=True)
 
 
 class StarSales(Sales):
@@ -56,11 +54,13 @@ class StarSales(Sales):
     def __init__(self, tables: Mapping[str, DataFrame]):
         self._tables = tables
 
-    def members(self, dimension: Dimension) -> DataFrame:
-        return self._tables[dimension.table]
+    def members(self, dimension: Dimension, *columns: str) -> DataFrame:
+        return self._tables[dimension.table].select(*columns)
 
-    def lines(self, *columns: str, period: Period | None = None) -> DataFrame:
+    def lines(self, *columns: str, period: Period | None = None, located: bool = False) -> DataFrame:
         fact = self._tables[FACT_TABLE]
+        if located:
+            fact = fact.where(F.isnotnull(LOCATION.key))
         if period:
             first, last = map(date_key_of, period)
             fact = fact.where(F.col("order_date_key").between(first, last))
@@ -73,9 +73,8 @@ class StarSales(Sales):
         rows = fact.select(*[name for name in fact.columns if name in needed])
 
         for dimension in joined:
-            shown = [name for name in dimension.columns if name in columns]
-            table = self.members(dimension).select(dimension.key, *shown)
-            how = "left" if dimension is LOCATION else "inner"
+            table = self.members(dimension, dimension.key, *[name for name in dimension.columns if name in columns])
+            how = "left" if dimension is LOCATION and not located else "inner"
             rows = lookup(rows, table, dimension.key, how, traffic=fact)
         for role in roles:
             days = self._tables[CALENDAR_TABLE].select(
@@ -91,35 +90,41 @@ class StagedSales(Sales):
 
     _IDS_AS_KEYS = {CUSTOMER.key: "customer_id", PRODUCT.key: "product_id"}
 
-    def __init__(self, staged: DataFrame, is_stored: bool = False):
-        self._staged = staged
-        self._is_stored = is_stored
+    def __init__(self, staging: Staging):
+        self._staging = staging
 
-    def members(self, dimension: Dimension) -> DataFrame:
-        members = dimension.members(self._staged)
-        business_id = self._IDS_AS_KEYS.get(dimension.key)
-        return members.withColumn(dimension.key, F.col(business_id)) if business_id else members
+    def members(self, dimension: Dimension, *columns: str) -> DataFrame:
+        lines = self._staging.lines().drop(*[name for name in dimension.attributes if name not in columns])
+        return self._with_names(dimension.members(lines), columns)
 
-    def lines(self, *columns: str, period: Period | None = None) -> DataFrame:
+    def lines(self, *columns: str, period: Period | None = None, located: bool = False) -> DataFrame:
         joined = [d for d in (CUSTOMER, PRODUCT) if set(d.attributes) & set(columns)]
-        wanted = is_fact() & F.col("order_date").between(*period) if period else is_fact()
-        values = {name: F.col(self._IDS_AS_KEYS.get(name, name)) for name in columns}
-        values |= {name: F.when(is_located(), values[name]) for name in LOCATION.columns if name in values}
-        values |= {name: F.col(name) for d in joined for name in ("row_id", *d.identity)}
-        staged = self._staged.select(
-            wanted.alias("_wanted"), *[value.alias(name) for name, value in values.items()]
-        )
-        if joined and not self._is_stored:
-            # Attributes are chosen among all staged lines, so these are read more than once.
-            staged = materialize(staged)
-
-        rows = facts = staged.where("_wanted")
+        place = [name for name in columns if name in LOCATION.columns]
+        carried = dict.fromkeys(["row_id", *(d.identity[0] for d in joined), *map(self._source_of, columns)])
+        needed = carried | dict.fromkeys([*FACT_NEEDS, *(LOCATION_NEEDS if located or place else ())])
+        # Attributes are chosen among all staged lines, so then these are read more than once.
+        staged = self._staging.for_rereading(*needed) if joined else self._staging.lines()
+
+        facts = staged.where(is_fact())
+        if period:
+            facts = facts.where(F.col("order_date").between(*period))
+        if located:
+            facts = facts.where(is_located())
+        else:
+            facts = facts.withColumns({name: F.when(is_located(), F.col(name)) for name in place})
+
+        rows = facts.select(*carried).drop(*CUSTOMER.attributes, *PRODUCT.attributes)
         for dimension in joined:
-            table = materialize(dimension.members(staged))
-            rows = lookup(rows.drop(*dimension.attributes), table, dimension.identity, traffic=facts)
-        return rows.select(*columns)
+            rows = lookup(rows, materialize(dimension.members(staged)), dimension.identity, traffic=facts)
+        return self._with_names(rows, columns)
+
+    def _source_of(self, name: str) -> str:
+        return self._IDS_AS_KEYS.get(name, name)
+
+    def _with_names(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return rows.select(*[F.col(self._source_of(name)).alias(name) for name in columns])
 
 
 def read_sales(spark: SparkSession, data_dir: str, through: str = "sales") -> StagedSales:
-    """The sales of a data folder's export; `through` is as for `stage`."""
-    return StagedSales(read_staged(spark, data_dir, through))
+    """The sales of a data folder's export; `through` is as for `Staging.of`."""
+    return StagedSales(read_staging(spark, data_dir, through))

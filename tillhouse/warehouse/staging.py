@@ -2,16 +2,68 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import ascending
+from tillhouse.functions.columns import ascending, union_all
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.ordering import first_per_key
+from tillhouse.operators.repeats import repeated_ids
 from tillhouse.sources.schemas import LINE_COLUMNS
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.storage import Warehouse
 from tillhouse.sources.tables import read_order_lines
 
+STAGING_TABLE = "stg_order_lines"
 TRIMMED_COLUMNS = ("customer_name", "product_name")
 
+# Names a warehouse whose staging table the jobs read, instead of each staging the export again.
+STAGED_FROM = "spark.tillhouse.stagedFrom"
+
+
+@dataclass(frozen=True)
+class Staging:
+    """Staged lines in up to two parts: those that a plain scan yields, and those behind a shuffle."""
+
+    scanned: DataFrame | None = None
+    shuffled: DataFrame | None = None
+
+    @classmethod
+    def of(cls, raw: DataFrame, through: str = LINE_COLUMNS[-1]) -> Staging:
+        """Stage a stored export.
+
+        Few row ids repeat, and they are found from that column alone. If they fit a broadcast,
+        only their lines are shuffled; for all others, filters and column pruning reach the files.
+        If not, every line is shuffled once.
+
+        Later columns only break ties between earlier ones. So a job that needs no column after
+        `through` can say so and gets the same lines, while the rest is never read.
+        """
+        lines = raw.select(*_columns_through(through))
+        repeated = materialize(repeated_ids(lines, "row_id"))
+        if not fits_broadcast(repeated):
+            return cls(shuffled=trim_names(least_copy(lines)))
+
+        marked = lines.join(F.broadcast(repeated.toDF("_repeated")), F.col("row_id") == F.col("_repeated"), "left")
+        has_copies = F.col("row_id").eqNullSafe(F.col("_repeated"))
+        single, copies = (marked.where(part).drop("_repeated") for part in (~has_copies, has_copies))
+        return cls(trim_names(single), trim_names(least_copy(copies)))
+
+    def lines(self) -> DataFrame:
+        return union_all(part for part in (self.scanned, self.shuffled) if part is not None)
+
+    def for_rereading(self, *columns: str) -> DataFrame:
+        """The lines, by default with all columns, for a job that reads them several times.
+
+        Only the part that took a shuffle is stored.
+        """
+        columns = columns or ("*",)
+        scanned = None if self.scanned is None else self.scanned.select(*columns)
+        shuffled = None if self.shuffled is None else materialize(self.shuffled.select(*columns))
+        return Staging(scanned, shuffled).lines()
+
 
 def least_copy(lines: DataFrame) -> DataFrame:
     """Keep one whole row per row id: the least, comparing columns from left to right.
@@ -28,16 +80,23 @@ def trim_names(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.trim(name) for name in present})
 
 
-def stage(raw: DataFrame, through: str = LINE_COLUMNS[-1]) -> DataFrame:
-    """The staged lines.
+def stage(raw: DataFrame) -> DataFrame:
+    """The staged lines of a stored export."""
+    return Staging.of(raw).lines()
 
-    Later columns only break ties between earlier ones. So a job that needs no column after
-    `through` can say so and gets the same lines, while the rest is neither read nor shuffled.
-    """
-    columns = LINE_COLUMNS[: LINE_COLUMNS.index(through) + 1]
-    return trim_names(least_copy(raw.select(*columns)))
+
+def read_staging(spark: SparkSession, data_dir: str, through: str = LINE_COLUMNS[-1]) -> Staging:
+    """A data folder's export staged, or the stored table if `spark.tillhouse.stagedFrom` is set."""
+    built = spark.conf.get(STAGED_FROM, None)
+    if built:
+        return Staging(Warehouse(spark, built).read(STAGING_TABLE).select(*_columns_through(through)))
+    return Staging.of(read_order_lines(spark, data_dir), through)
 
 
 def read_staged(spark: SparkSession, data_dir: str, through: str = LINE_COLUMNS[-1]) -> DataFrame:
-    """The staged lines of a data folder's export."""
-    return stage(read_order_lines(spark, data_dir), through)
+    """The lines of `read_staging`, for a job that reads them once."""
+    return read_staging(spark, data_dir, through).lines()
+
+
+def _columns_through(last: str) -> tuple[str, ...]:
+    return LINE_COLUMNS[: LINE_COLUMNS.index(last) + 1]
