@@ -18,7 +18,8 @@ HEADER = "header"
 
 # Every field is read as text and converted afterwards, so postal codes keep their leading zeros.
 FIELD_SCHEMA = ", ".join(f"{name} string" for name in LINE_COLUMNS)
-_DIALECT = {"quote": '"', "escape": '"', "lineSep": "\n"}
+# Left to its default, the parser takes a NUL character in a quoted field for an escape and drops it.
+_DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 # A field is enclosed in quotes, with inner ones doubled, or has none. The possessive quantifiers
 # keep matching linear and off the stack for fields of any length.
