@@ -171,3 +171,11 @@ def test_planted_days_are_flagged_but_season_weekends_and_growth_are_not(spark):
     flagged = anomalies.unusual_days(sales_of(spark, *rows)).select("dimension", "date_day", "direction")
     planted = [(spike, "spike"), (outage, "drop")]
     assert_same_rows(flagged, [(dimension, *day) for dimension in ("state", "category") for day in planted])
+
+
+def test_a_quiet_states_ordinary_orders_are_no_anomalies(spark):
+    rng, first_day, mistyped = random.Random(0), date(2021, 1, 1), date(2022, 5, 5)
+    days = [first_day + timedelta(days=offset) for offset in rng.sample(range(1_460), 100)]
+    rows = [line(index, order_date=day, sales=rng.expovariate(1 / 100)) for index, day in enumerate(days)]
+    flagged = anomalies.unusual_days(sales_of(spark, *rows, line(-1, order_date=mistyped, sales=10_000.0)))
+    assert_same_rows(flagged.select("dimension", "date_day"), [("state", mistyped), ("category", mistyped)])

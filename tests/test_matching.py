@@ -39,8 +39,9 @@ def population(people, second_accounts):
 
 def test_respelled_accounts_are_joined_and_namesakes_are_not(spark):
     odd = [line(0, customer_id=None), line(0, customer_id="nameless", customer_name=None, postal_code=None)]
-    accounts = match_accounts(lines_frame(spark, [*population(1_000, 150), *odd])).collect()
-    assert len(accounts) == 1_151
+    strangers = [line(0, customer_id=name, customer_name=name) for name in ("Ada d'Arcy", "Ada d'Olm")]
+    accounts = match_accounts(lines_frame(spark, [*population(1_000, 150), *odd, *strangers])).collect()
+    assert len(accounts) == 1_153
 
     people = defaultdict(list)
     for account in sorted(accounts, key=lambda row: row.customer_id):
@@ -48,3 +49,4 @@ def test_respelled_accounts_are_joined_and_namesakes_are_not(spark):
     found = {pair for ids in people.values() for pair in combinations(ids, 2)}
     true = {(f"{person}:a", f"{person}:b") for person in range(150)}
     assert len(found & true) >= 0.95 * max(len(true), len(found))
+    assert ("Ada d'Arcy", "Ada d'Olm") not in found

@@ -30,34 +30,45 @@ def unusual_days(sales: Sales, threshold: float = 3.5) -> DataFrame:
         .groupBy(*SERIES, "date_day")
         .agg(total().alias("total_sales"))
     )
-    days = _with_expected_sales(fill_gaps(materialize(days), SERIES, "date_day").fillna({"total_sales": 0.0}))
+    days = fill_gaps(materialize(days), SERIES, "date_day").fillna({"total_sales": 0.0})
 
-    # The deviance of a sum of a random number of amounts (Tweedie, power 1.5). Unlike a plain
-    # difference it is about as wide for busy days as for quiet ones, and it notices days without sales.
-    sold, expected = F.sqrt("sold"), F.sqrt("expected_sales")
-    days = days.withColumn("deviation", F.try_divide(sold - expected, F.sqrt(expected)))
-    typical = F.sqrt(F.avg(F.col("deviation") ** 2).over(Window.partitionBy(*SERIES)))
+    # A first fit tells how far a day can plausibly go. The second learns from days cut back to that,
+    # so that one wild amount neither raises what is expected nor hides the other anomalies.
+    sold, expected = F.greatest("total_sales", F.lit(0.0)), F.col("expected_sales")
+    departure = F.sqrt(sold) - F.sqrt(expected)
+    plausible = (F.sqrt(expected) + threshold * _typical(departure)) ** 2
+    days = _with_expected_sales(_with_expected_sales(days, sold), F.least(sold, plausible))
+
+    # Measured by plain differences, the noise is right also for a series that has no sales on most days.
+    noise = _typical(F.try_divide(F.col("seen") - expected, 2 * F.sqrt(expected)))
     return (
-        days.withColumn("score", F.try_divide("deviation", typical))
-        .where((F.abs("score") > threshold) & (F.abs(F.col("sold") - F.col("expected_sales")) >= 0.01))
+        days.withColumn("score", F.try_divide(departure, noise))
+        .where((F.abs("score") > threshold) & (F.abs(sold - expected) >= 0.01))
         .withColumn("direction", F.when(F.col("score") > 0, "spike").otherwise("drop"))
         .select(*SERIES, "date_day", "total_sales", "expected_sales", "score", "direction")
     )
 
 
-def _with_expected_sales(days: DataFrame) -> DataFrame:
+def _with_expected_sales(days: DataFrame, amount: Column) -> DataFrame:
+    """Set each day's `expected_sales`, learned from the `amount`, which is kept as `seen`."""
     series = Window.partitionBy(*SERIES)
-    sold, day = F.col("sold"), F.unix_date("date_day")
-    line = F.regr_intercept(sold, day).over(series) + F.regr_slope(sold, day).over(series) * day
-    days = days.withColumn("sold", F.greatest("total_sales", F.lit(0.0)))
-    days = days.withColumn("expected_sales", F.greatest(line, F.avg(sold).over(series) / 10))
-
-    def corrected_for(period: Column) -> Column:
-        alike = Window.partitionBy(*SERIES, period)
-        prior = PRIOR_DAYS * F.avg("expected_sales").over(alike)
-        factor = F.try_divide(F.sum(sold).over(alike) + prior, F.sum("expected_sales").over(alike) + prior)
-        return F.col("expected_sales") * factor
+    seen, expected, day = F.col("seen"), F.col("expected_sales"), F.unix_date("date_day")
+    line = F.regr_intercept(seen, day).over(series) + F.regr_slope(seen, day).over(series) * day
+    days = days.withColumn("seen", amount).withColumn("expected_sales", F.greatest(line, F.avg(seen).over(series) / 10))
 
     for period in (F.month("date_day"), F.weekday("date_day")):
-        days = days.withColumn("expected_sales", corrected_for(period))
+        alike = Window.partitionBy(*SERIES, period)
+        prior = PRIOR_DAYS * F.avg(expected).over(alike)
+        factor = F.try_divide(F.sum(seen).over(alike) + prior, F.sum(expected).over(alike) + prior)
+        days = days.withColumn("expected_sales", expected * factor)
     return days
+
+
+def _typical(departure: Column) -> Column:
+    """How large a departure of the square root of the sales typically is, on a day like this one.
+
+    A day's sales are the sum of a random number of amounts. Their variance is taken to grow with
+    the expected sales to the power of 1.5, as in a Tweedie model.
+    """
+    scale = F.sqrt("expected_sales")
+    return F.sqrt(scale * F.avg(F.try_divide(departure**2, scale)).over(Window.partitionBy(*SERIES)))

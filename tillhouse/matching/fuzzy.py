@@ -35,7 +35,7 @@ def match_accounts(lines: DataFrame, min_probability: float = 0.8) -> DataFrame:
     best = first_per_key(
         matches.select(either_side, "match_probability", *EVIDENCE),
         ["customer_id"],
-        [F.desc("match_probability"), F.col("best_match")],
+        [F.desc("match_probability"), F.desc("place_overlap"), F.col("best_match")],
     )
     people = describe_groups(
         lines.select("customer_id").dropna().distinct(),
@@ -76,7 +76,9 @@ def score_pairs(lines: DataFrame) -> DataFrame:
 def _real_and_decoy_names(lines: DataFrame) -> DataFrame:
     """Each account twice: with its usual name, and with the family name of a random other account."""
     spellings = lines.groupBy("customer_id", "customer_name").count()
-    spellings = spellings.withColumn("words", plain_words(without_accents("customer_name"))).where("size(words) > 0")
+    # An apostrophe does not end a word, or all the d'Arcys and d'Estes would be one family.
+    words = plain_words(without_accents(F.translate("customer_name", "'’", "")))
+    spellings = spellings.withColumn("words", words).where("size(words) > 0")
     usual = first_per_key(spellings, ["customer_id"], [F.desc("count"), F.col("customer_name")]).select(
         "customer_id", F.col("words")[0].alias("given"), F.slice("words", 2, F.size("words")).alias("family")
     )
