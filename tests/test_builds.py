@@ -64,7 +64,7 @@ def test_a_new_build_keeps_nothing_of_another(spark, warehouse):
     assert_same_rows(warehouse.read("stg_order_lines").select("row_id"), [(2,), (3,)])
 
 
-def test_from_csv_files_to_the_dashboard(command, warehouse, tmp_path, capsys):
+def test_from_csv_files_to_the_dashboard(command, spark, warehouse, tmp_path, capsys):
     rows = [line(1), line(1), line(2, sales=5.25), line(3, region="west", city=None)]
     source = tmp_path / "orders.csv"
     source.write_text("\n".join([HEADER, *map(record, rows), "cut,off"]))
@@ -79,11 +79,18 @@ def test_from_csv_files_to_the_dashboard(command, warehouse, tmp_path, capsys):
     set_aside = warehouse.read(QUARANTINE_TABLE).select("row_id", "reasons")
     assert_same_rows(set_aside, [(3, ["region:accepted_values", "city:not_null"])])
 
-    feed = write_tables(tmp_path / "feed", order_changes=[change(1, 4, order_date=date(2023, 6, 1), sales=100.0)])
-    assert command(f"load {warehouse.root} --data {feed}") == 0
-    capsys.readouterr()
-    assert command(report) == 0
-    assert capsys.readouterr().out.count("115.25") == 5
+    changes = [change(1, 4, order_date=date(2023, 6, 1), sales=100.0), change(2, 1, sales=None)]
+    feed = write_tables(tmp_path / "feed", order_changes=changes)
+    assert command(f"load {warehouse.root} --data {feed} --quarantine") == 0
+    assert_same_rows(warehouse.read("quarantined_changes").select("change_id", "reasons"), [(2, ["sales:not_null"])])
+    for selected in (report, f"report {warehouse.root}"):
+        capsys.readouterr()
+        assert command(selected) == 0
+        assert capsys.readouterr().out.count("115.25") == 5
+
+    warehouse.replace("dim_ship_mode", spark.range(7, 8).toDF("ship_mode_key"))
+    assert command(f"check {warehouse.root}") == 1
+    assert "ship_mode_key fails relationships 3 times" in capsys.readouterr().err
 
 
 def test_jobs_are_listed_and_run_by_name(command, spark, small_dir, tmp_path, capsys):

@@ -1,4 +1,4 @@
-"""The command line: build a warehouse, load changes, print the dashboard, or run a job by name."""
+"""The command line: build, update or check a warehouse, print its dashboard, or run a job by name."""
 
 from __future__ import annotations
 
@@ -6,21 +6,22 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tillhouse.catalogue import all_jobs
-from tillhouse.incremental.star import BrokenReferenceError, load_changes
-from tillhouse.plans.build import build, build_from_csv, build_with_quarantine
-from tillhouse.plans.report import BuildFailedError
+from tillhouse.incremental.star import BrokenReferenceError
+from tillhouse.plans.build import build, build_from_csv, build_with_quarantine, recheck
+from tillhouse.plans.refresh import refresh
+from tillhouse.plans.report import BuildFailedError, BuildReport
 from tillhouse.reports.dashboard import dashboard
 from tillhouse.reports.selection import InvalidSelectionError, Selection
 from tillhouse.session import create_session
 from tillhouse.sources.storage import MissingTableError, Warehouse
 from tillhouse.sources.tables import read_order_changes, read_order_lines
-from tillhouse.warehouse.layers import MART, read_star
 from tillhouse.warehouse.staging import Staging
 
 SHOWN_ROWS = 100
@@ -49,21 +50,26 @@ def _build(options: argparse.Namespace) -> None:
     else:
         plan = build_with_quarantine if options.quarantine else build
         report = plan(Staging.of(read_order_lines(spark, options.data)), warehouse, **settings)
-    _show(report.tables(spark))
-    report.raise_on_failure()
+    _conclude(report, warehouse)
 
 
 def _load(options: argparse.Namespace) -> None:
-    """Load a data folder's change feed into the star, and rebuild the marts from it."""
+    """Load a data folder's change feed into the star, rebuild the marts, and run the checks."""
+    warehouse = Warehouse(create_session(), options.warehouse)
+    changes = read_order_changes(warehouse.spark, options.data)
+    _conclude(refresh(warehouse, changes, quarantine=options.quarantine), warehouse)
+
+
+def _check(options: argparse.Namespace) -> None:
+    """Run all checks on a warehouse's tables without changing anything."""
     warehouse = Warehouse(create_session(), options.warehouse)
-    load_changes(warehouse, read_order_changes(warehouse.spark, options.data))
-    MART.write(warehouse, read_star(warehouse))
+    _conclude(recheck(warehouse, "check"), warehouse)
 
 
 def _report(options: argparse.Namespace) -> None:
-    """Print the dashboard of a warehouse whose build passed."""
-    selection = Selection(options.start, options.end, options.regions, options.categories)
-    for title, panel in dashboard(Warehouse(create_session(), options.warehouse), selection).items():
+    """Print the dashboard of a warehouse whose build passed. By default everything is selected."""
+    given = {field.name: value for field in fields(Selection) if (value := getattr(options, field.name))}
+    for title, panel in dashboard(Warehouse(create_session(), options.warehouse), **given).items():
         print(title)
         _show(panel)
 
@@ -83,6 +89,11 @@ def _jobs(options: argparse.Namespace) -> None:
         print(f"{name:31}{inspect.getdoc(job).splitlines()[0]}")
 
 
+def _conclude(report: BuildReport, warehouse: Warehouse) -> None:
+    _show(report.tables(warehouse.spark))
+    report.raise_on_failure()
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
@@ -90,27 +101,38 @@ def _show(rows: DataFrame) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    commands = {}
-    for command in (_build, _load, _report, _run, _jobs):
-        commands[command] = subparsers.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
-        commands[command].set_defaults(command=command)
-    for command in (_build, _load, _report):
-        commands[command].add_argument("warehouse", help="the folder of the warehouse's tables")
-
-    source = commands[_build].add_mutually_exclusive_group(required=True)
+
+    def add(name: str, command: Callable, on_warehouse: bool = True) -> argparse.ArgumentParser:
+        added = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        if on_warehouse:
+            added.add_argument("warehouse", help="the folder of the warehouse's tables")
+        return added
+
+    building = add("build", _build)
+    source = building.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", metavar="PATH", help="a CSV export, or a folder of them")
     source.add_argument("--data", metavar="FOLDER", help="a data folder that holds order_lines.parquet")
-    commands[_build].add_argument("--quarantine", action="store_true", help="set aside lines that would fail a check")
-    commands[_build].add_argument("--no-gate", action="store_true", help="build on past a failed check")
-    commands[_build].add_argument("--build-id", help="name the build; a stopped build of that name is continued")
-
-    commands[_report].add_argument("--start", type=date.fromisoformat, required=True, help="first order date")
-    commands[_report].add_argument("--end", type=date.fromisoformat, required=True, help="last order date")
-    commands[_report].add_argument("--regions", nargs="+", required=True)
-    commands[_report].add_argument("--categories", nargs="+", required=True)
-
-    commands[_run].add_argument("job", choices=all_jobs(), metavar="job", help="a name that `jobs` lists")
-    commands[_run].add_argument("--output", metavar="FOLDER", help="write the result to this new folder as Parquet")
-    for command in (_load, _run):
-        commands[command].add_argument("--data", metavar="FOLDER", required=True, help="the data folder")
+    building.add_argument("--quarantine", action="store_true", help="set aside lines that would fail a check")
+    building.add_argument("--no-gate", action="store_true", help="build on past a failed check")
+    building.add_argument("--build-id", help="name the build; a stopped build of that name is continued")
+
+    loading = add("load", _load)
+    loading.add_argument("--data", metavar="FOLDER", required=True, help="a folder that holds order_changes.parquet")
+    loading.add_argument("--quarantine", action="store_true", help="set aside changes that would fail a check")
+
+    add("check", _check)
+
+    reporting = add("report", _report)
+    reporting.add_argument("--start", dest="start_date", type=date.fromisoformat, help="first order date")
+    reporting.add_argument("--end", dest="end_date", type=date.fromisoformat, help="last order date")
+    reporting.add_argument("--regions", nargs="+")
+    reporting.add_argument("--categories", nargs="+")
+
+    running = add("run", _run, on_warehouse=False)
+    running.add_argument("job", choices=all_jobs(), metavar="job", help="a name that `jobs` lists")
+    running.add_argument("--data", metavar="FOLDER", required=True, help="the data folder")
+    running.add_argument("--output", metavar="FOLDER", help="write the result to this new folder as Parquet")
+
+    add("jobs", _jobs, on_warehouse=False)
     return parser

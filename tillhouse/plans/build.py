@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import astuple, replace
+from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,6 +100,13 @@ def build_from_csv(
         return (build_with_quarantine if quarantine else build)(Staging.of(accepted), warehouse, **options)
 
 
+def recheck(warehouse: Warehouse, build_id: str) -> BuildReport:
+    """Run every check on the tables as they are stored, and write nothing."""
+    tables = {table: warehouse.read(table) for layer in LAYERS for table in layer.tables}
+    layers = run_together(warehouse.spark, {layer.name: partial(_inspect, layer, tables) for layer in LAYERS})
+    return BuildReport(build_id, tuple(chain.from_iterable(layers.values())))
+
+
 def _inspect(layer: Layer, tables: Tables) -> list[TableOutcome]:
     """Measure and check a layer's stored tables. One row per table and per check is fetched."""
     jobs = {

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from dataclasses import fields, replace
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.report import require_passed_build
 from tillhouse.reports import panels
-from tillhouse.reports.selection import Selection
+from tillhouse.reports.selection import InvalidSelectionError, Selection
 from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse.layers import read_star
-from tillhouse.warehouse.sales import StarSales
+from tillhouse.warehouse.sales import Sales, StarSales
 
 
 def open_sales(warehouse: Warehouse) -> StarSales:
@@ -18,9 +22,25 @@ def open_sales(warehouse: Warehouse) -> StarSales:
     return StarSales(read_star(warehouse))
 
 
-def dashboard(warehouse: Warehouse, selection: Selection) -> dict[str, DataFrame]:
-    """The six panels by title. The last two show their marts whole, whatever is selected."""
+def everything(sales: Sales) -> Selection:
+    """The widest selection: all order dates, regions and categories. Only those few choices are fetched."""
+    choices = defaultdict(list)
+    for option in panels.filter_options(sales).dropna().collect():
+        choices[option.filter_option].append(option.value)
+    if not choices["min_order_date"]:
+        raise InvalidSelectionError("There are no sales to select from.")
+    first, last = (date.fromisoformat(*choices[limit]) for limit in ("min_order_date", "max_order_date"))
+    return Selection(first, last, choices["region"], choices["category"])
+
+
+def dashboard(warehouse: Warehouse, **narrowed: object) -> dict[str, DataFrame]:
+    """The six panels by title, for everything but what is `narrowed` by the fields of a `Selection`.
+
+    The last two panels show their marts whole, whatever is selected.
+    """
     sales = open_sales(warehouse)
+    is_complete = len(narrowed) == len(fields(Selection))
+    selection = Selection(**narrowed) if is_complete else replace(everything(sales), **narrowed)
     return {
         "Headline figures": panels.kpis(sales, selection),
         "Monthly trend": panels.monthly_trend(sales, selection),
