@@ -4,14 +4,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillhouse.catalogue import Job
+
 TABLES = ("order_lines", "order_changes", "export_lines", "report_filters")
 
 
+def sql_of(job: Job) -> str | None:
+    """The job's SQL: the constant of its name in the `sql` module beside it, if there is one."""
+    module = job.__module__.replace(".queries", ".sql")
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a query over a data folder's tables."""
     with duckdb.connect() as connection:

@@ -8,13 +8,18 @@ from tests import samples
 from tillhouse.session import create_session
 from tillhouse.sources.storage import Warehouse
 
+# Small inputs take the paths of large ones: nothing fits a broadcast or a single task.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = create_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.driver.memory": "4g",
+            # The tests' jobs end before the optimizing compiler would pay for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             # A zone with summer time, to show that no result depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",
@@ -46,9 +51,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small inputs take the paths of large ones: nothing fits a broadcast or a single task."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    for key, value in AS_IF_LARGE.items():
+        configure(key, value)
 
 
 @pytest.fixture

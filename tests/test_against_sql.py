@@ -2,45 +2,67 @@
 
 from __future__ import annotations
 
-from importlib import import_module
-from importlib.util import find_spec
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_same_rows, run_sql, sql_of
+from tests.conftest import AS_IF_LARGE
 from tillhouse.catalogue import all_jobs
 
+JOBS_WITH_SQL = [job for job in all_jobs().values() if sql_of(job)]
 
-def _sql_of(job):
-    module = job.__module__.replace(".queries", ".sql")
-    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
 
+@pytest.fixture(scope="class")
+def check(request, spark):
+    """Compares a job with its SQL. Small jobs mostly wait, so all the selected ones run side by side."""
+    data_dir, session = request.getfixturevalue(request.cls.folder), spark.newSession()
+    for key, value in request.cls.settings.items():
+        session.conf.set(key, value)
 
-JOBS_WITH_SQL = [pytest.param(job, _sql_of(job), id=name) for name, job in all_jobs().items() if _sql_of(job)]
+    def compare(job):
+        result = job(session, data_dir)
+        columns, expected = run_sql(sql_of(job), data_dir) if sql_of(job) else (result.columns, [])
+        assert result.columns == columns
+        assert_same_rows(result, expected)
 
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=6)
+    started = {job: pool.submit(compare, job) for job in jobs}
+    yield lambda job: started[job].result()
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("job, sql", JOBS_WITH_SQL)
-def test_on_awkward_rows(spark, awkward_dir, job, sql):
-    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+
+class OnOneFolder:
+    folder: str
+    settings: dict[str, str] = {}
+
+    @pytest.mark.parametrize("job", JOBS_WITH_SQL)
+    def test_job(self, check, job):
+        check(job)
+
+
+class TestOnAwkwardRows(OnOneFolder):
+    folder = "awkward_dir"
 
 
 @pytest.mark.thorough
-@pytest.mark.parametrize("job, sql", JOBS_WITH_SQL)
-def test_with_the_plans_of_large_inputs(spark, awkward_dir, as_if_large, job, sql):
-    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+class TestWithThePlansOfLargeInputs(OnOneFolder):
+    folder = "awkward_dir"
+    settings = AS_IF_LARGE
 
 
 @pytest.mark.thorough
-@pytest.mark.parametrize("job, sql", JOBS_WITH_SQL)
-def test_on_realistic_data(spark, medium_dir, job, sql):
-    assert_matches_sql(job(spark, medium_dir), sql, medium_dir)
+class TestOnRealisticData(OnOneFolder):
+    folder = "medium_dir"
 
 
 @pytest.mark.thorough
-@pytest.mark.parametrize("job", all_jobs().values())
-def test_without_rows(spark, empty_dir, job):
-    result, sql = job(spark, empty_dir), _sql_of(job)
-    if sql:
-        assert_matches_sql(result, sql, empty_dir)
-    else:
-        assert result.collect() == []
+class TestWithoutRows(OnOneFolder):
+    """A job without SQL must return no rows."""
+
+    folder = "empty_dir"
+
+    @pytest.mark.parametrize("job", all_jobs().values())
+    def test_job(self, check, job):
+        check(job)

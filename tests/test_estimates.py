@@ -24,7 +24,7 @@ def assert_close_counts(estimated, exact):
     """Both map a key to one exact figure followed by two counts."""
     assert estimated.keys() == exact.keys()
     for key, (figure, *counts) in exact.items():
-        assert estimated[key][0] == pytest.approx(figure, rel=1e-12)
+        assert estimated[key][0] == (None if figure is None else pytest.approx(figure, rel=1e-12))
         assert list(estimated[key][1:]) == pytest.approx(counts, rel=0.04, abs=2)
 
 

@@ -6,7 +6,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pytest
 from pyspark.sql import Window
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tillhouse.functions.columns import ascending, named, so_far
-from tillhouse.operators import components, joins, ordering, similarity
+from tillhouse.operators import components, gaps, joins, ordering, repeats, similarity
 from tillhouse.operators.concurrency import run_together
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import materialize
@@ -31,6 +31,24 @@ def skewed(spark):
     return materialize(literal_rows(spark, rows, "id bigint, key string, value bigint"))
 
 
+@pytest.fixture(scope="module")
+def ids():
+    """Ids around zero with holes and repeats, an unbroken stretch, a hot id and both extremes."""
+    rng = random.Random(0)
+    return [*rng.choices(range(-300, 300), k=700), *range(1_000, 1_200), *[63] * 900, *[-(2**63), 2**63 - 1] * 2]
+
+
+def test_repeated_ids_equal_a_plain_count(spark, ids):
+    rows = [(index % 2, value) for index, value in enumerate([*ids, None, None, None])]
+    found = repeats.repeated_ids(literal_rows(spark, rows, "half int, id bigint"), "id", groups=["half"])
+    assert_same_rows(found, [row for row, copies in Counter(rows).items() if copies > 1 and row[1] is not None])
+
+
+def test_gaps_lie_between_neighbouring_ids(spark, ids):
+    found = gaps.id_gaps(literal_rows(spark, zip([*ids, None]), "id bigint"), "id")
+    assert_same_rows(found, [(low + 1, high - 1) for low, high in pairwise(sorted(ids)) if high - low > 1])
+
+
 def test_numbering_equals_a_global_window(skewed):
     order = ascending("key", "value", "id")
     expected = skewed.select(F.row_number().over(Window.orderBy(*order)) + 10, "*")

@@ -13,7 +13,7 @@ from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse import export, layers, marts, sql
 from tillhouse.warehouse.dimensions import CUSTOMER, build_calendar
 from tillhouse.warehouse.sales import StagedSales, StarSales
-from tillhouse.warehouse.staging import STAGING_TABLE, Staging, read_staged, stage
+from tillhouse.warehouse.staging import STAGED_FROM, STAGING_TABLE, Staging, read_staged, stage
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +27,19 @@ def test_the_least_raw_copy_survives_and_loses_only_spaces(spark):
     assert_same_rows(stage(lines_frame(spark, copies)), [line(1, customer_name="Zed\t").values()])
 
 
+@pytest.mark.parametrize("broadcast_limit", ["1m", "-1"])
+def test_lines_without_a_row_id_are_copies_of_each_other_on_either_path(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = [line(1), line(None, sales=1.0), line(None, sales=2.0)]
+    assert_same_rows(stage(lines_frame(spark, rows)), [row.values() for row in rows[:2]])
+
+
+def test_jobs_can_share_a_stored_staging_table(spark, warehouse, configure):
+    warehouse.replace(STAGING_TABLE, lines_frame(spark, [line(1)]))
+    configure(STAGED_FROM, warehouse.root)
+    assert_same_rows(read_staged(spark, "no such folder", through="order_id"), [(1, "O1")])
+
+
 def test_staging_fewer_columns_gives_the_same_lines(spark, awkward_dir):
     narrow = read_staged(spark, awkward_dir, through="segment")
     assert_same_rows(narrow, read_staged(spark, awkward_dir).select(*narrow.columns))

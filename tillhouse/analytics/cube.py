@@ -8,7 +8,7 @@ A set has at most as many elements as the cube has cells, however many lines are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import names_where, union_all
@@ -35,13 +35,12 @@ def build_cube(sales: Sales) -> DataFrame:
     ])
 
     kept = {axis: F.getbit("level", F.lit(index)) == 1 for index, axis in enumerate(AXES)}
-
-    def rolled_up(cell: Column) -> Column:
-        return F.struct(*[F.when(kept[axis], cell[axis]).alias(axis) for axis in AXES])
-
+    # Zipping pads with nulls, so an axis that is summed over becomes null in every cell.
+    summed_over = F.array(F.lit(None))
+    rolled_up = F.arrays_zip(*[F.when(kept[axis], F.col("cells")[axis]).otherwise(summed_over) for axis in AXES])
     cube = (
         footprints.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(AXES) - 1))))
-        .select("*", F.inline(F.array_distinct(F.transform("cells", rolled_up))))
+        .select("*", F.inline(F.array_distinct(rolled_up)).alias(*AXES))
         .groupBy("level", *AXES)
         .agg(
             F.sum("lines").alias("lines"),

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics import baskets, centrality, cube, customers, products, shipping, trends
+from tillhouse.analytics import baskets, centrality, cube, customers, loyalty, products, shipping, trends
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse
 from tillhouse.sources.tables import read_order_lines
@@ -67,6 +67,21 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.rolling_active(read_order_lines(spark, data_dir))
 
 
+def customer_sales_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's yearly change in sales, split into gained, grown, shrunk and lost customers."""
+    return loyalty.sales_bridge(read_sales(spark, data_dir))
+
+
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each year's new customers order a second time."""
+    return loyalty.repeat_curve(read_order_lines(spark, data_dir))
+
+
+def sales_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each region depends on its best customers."""
+    return loyalty.concentration(read_sales(spark, data_dir))
+
+
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue ranked by sales and cut into classes A, B and C."""
     return products.abc_classes(read_sales(spark, data_dir))

@@ -174,3 +174,49 @@ found(members, order_ids) as (
 select array_to_string(members, '|') as sub_categories, len(members) as set_size, len(order_ids) as orders,
     orders / (from baskets) as support
 from found where len(members) > 0"""
+
+CUSTOMER_SALES_BRIDGE = f"""{STAR},
+years as (
+    select region, customer_id, year(order_date) as order_year, coalesce(sum(amount), 0) as spent
+    from located group by all
+),
+prior as (select region, customer_id, order_year + 1 as order_year, spent as had_spent from years)
+select region, order_year,
+    coalesce(sum(had_spent), 0)::double as prior_sales,
+    coalesce(sum(spent) filter (had_spent is null), 0)::double as gained_sales,
+    sum(greatest(spent - had_spent, 0))::double as grown_sales,
+    sum(least(spent - had_spent, 0))::double as shrunk_sales,
+    coalesce(-sum(had_spent) filter (spent is null), 0)::double as lost_sales,
+    coalesce(sum(spent), 0)::double as total_sales,
+    count(*) - count(had_spent) as gained_customers, count(*) - count(spent) as lost_customers
+from years full join prior using (region, customer_id, order_year)
+where order_year <= (select max(order_year) from years) group by all"""
+
+REPEAT_PURCHASE_CURVE = """
+with customers as (
+    select list_sort(list(distinct order_date)) as days, max(max(order_date)) over () as last_day
+    from order_lines where customer_id is not null and order_date is not null group by customer_id
+),
+steps as (
+    select year(days[1]) as cohort_year, (coalesce(days[2], last_day) - days[1] + 6) // 7 as weeks,
+        count(*) as ended, count(days[2]) as returned
+    from customers group by all
+)
+select cohort_year, weeks, waiting, returned,
+    1 - product(1 - returned / waiting) over (partition by cohort_year order by weeks) as share_returned
+from (select *, (sum(ended) over (partition by cohort_year order by weeks desc))::bigint as waiting from steps)
+where returned > 0"""
+
+SALES_CONCENTRATION = f"""{STAR},
+ranked as (
+    select region, sum(amount) as spent, row_number() over best_first as place,
+        sum(sum(amount)) over best_first as through, count(*) over (partition by region) as customers
+    from located group by region, customer_id having round(sum(amount), 2) > 0
+    window best_first as (partition by region order by sum(amount) desc, customer_id)
+)
+select region, customers, sum(spent)::double as total_sales,
+    sum(2 * through - spent)::double / sum(spent)::double / customers - 1 as gini,
+    sum(spent) filter (place <= ceil(customers / 100)) / sum(spent)::double as top_1_pct_share,
+    sum(spent) filter (place <= ceil(customers / 10)) / sum(spent)::double as top_10_pct_share,
+    sum(spent) filter (place <= ceil(customers / 5)) / sum(spent)::double as top_20_pct_share
+from ranked group by region, customers"""

@@ -57,9 +57,14 @@ def one_row_each(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*[F.struct(*named(record)) for record in records]))
 
 
+def set_bits(mask: Column | str) -> Column:
+    """The array of the positions, from 0 upwards, of the bits that are set in a bigint."""
+    return F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(mask, bit) == 1)
+
+
 def each_set_bit(mask: str) -> Column:
     """In a `select`: one row per bit that is set in a bigint, holding its position from 0."""
-    return F.explode(F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit(mask, bit) == 1))
+    return F.explode(set_bits(mask))
 
 
 def single_bit(position: Column | str) -> Column:

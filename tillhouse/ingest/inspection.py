@@ -1,6 +1,6 @@
 """Looking into archived deliveries, given as rows of `file_name`, `line_no` and `line_text`.
 
-Both reports only count per file, so the lines of a large file are never brought together.
+The reports only count, so the lines of a large file are never brought together.
 """
 
 from __future__ import annotations
@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.ingest.records import day_first_date, fields_of, iso_date, matches, parse_lines
+from tillhouse.ingest.records import ACCEPTED, day_first_date, fields_of, iso_date, matches, parse_lines
+from tillhouse.operators.gaps import id_gaps
 from tillhouse.sources.schemas import LINE_COLUMNS
+from tillhouse.sources.scratch import materialize
 
 FITTING_PERCENT = 95
 
@@ -23,6 +25,15 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def missing_records(lines: DataFrame) -> DataFrame:
+    """The ranges of row ids that no file has as an accepted record, and how many ids each holds."""
+    accepted = parse_lines(lines, is_header=F.col("line_no") <= 1).select(
+        F.when(F.col("outcome") == ACCEPTED, F.col("row_id")).alias("row_id")
+    )
+    gaps = id_gaps(materialize(accepted), "row_id")
+    return gaps.withColumn("missing", F.col("last_missing") - F.col("first_missing") + 1)
+
+
 def infer_types(lines: DataFrame, fitting_percent: int = FITTING_PERCENT) -> DataFrame:
     """Per file and column, the narrowest type that nearly all of its values fit.
 

@@ -16,3 +16,8 @@ def csv_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and column, the type and date format that its values have."""
     return inspection.infer_types(read_export_lines(spark, data_dir))
+
+
+def csv_missing_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of row ids that never arrived intact, to ask the sender for again."""
+    return inspection.missing_records(read_export_lines(spark, data_dir))

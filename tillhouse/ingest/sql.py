@@ -64,3 +64,8 @@ select file_name, column_name, filled,
     filled - case inferred_type when 'bigint' then whole when 'double' then numbers when 'date_iso' then iso
         when 'date_day_first' then day_first else filled end as misfits
 from counted"""
+
+CSV_MISSING_ROW_IDS = f"""{RECORDS},
+ids as (select distinct try_cast(f[1] as bigint) as id from records where outcome = 'accepted')
+select id + 1 as first_missing, next - 1 as last_missing, next - id - 1 as missing
+from (select id, lead(id) over (order by id) as next from ids) where next > id + 1"""

@@ -61,6 +61,17 @@ def split_orders(staging: Staging) -> DataFrame:
     )
 
 
+def double_entries(staged: DataFrame) -> DataFrame:
+    """The same product at the same amount in one order under several row ids, and the money at stake.
+
+    Staging keeps such lines, as they may be real. Many of them point to an order that was sent twice.
+    """
+    entry = ("order_id", "product_id", "sales")
+    row_ids = [F.min("row_id").alias("first_row_id"), F.max("row_id").alias("last_row_id")]
+    entries = staged.where(all_present(*entry)).groupBy(*entry).agg(F.count("*").alias("lines"), *row_ids)
+    return entries.where("lines > 1").withColumn("excess_sales", (F.col("lines") - 1) * F.col("sales"))
+
+
 def unknown_members(staged: DataFrame, changes: DataFrame) -> DataFrame:
     """The customers, products, ship modes and days that changes name and the dimensions lack."""
     ids, dates = ["customer_id", "product_id", "ship_mode"], ["order_date", "ship_date"]

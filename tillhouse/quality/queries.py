@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.quality import consistency, profiling, reconciliation, repair, rules
+from tillhouse.quality import consistency, drift, profiling, reconciliation, repair, rules
 from tillhouse.quality.checks import evaluate
 from tillhouse.sources.storage import Warehouse
 from tillhouse.sources.tables import read_order_changes, read_order_lines
@@ -70,6 +70,16 @@ def inconsistent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.split_orders(read_staging(spark, data_dir))
 
 
+def resubmitted_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that look entered twice under different row ids, which staging cannot tell apart."""
+    return consistency.double_entries(read_staged(spark, data_dir))
+
+
+def monthly_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's ship modes, segments, regions and categories are from the year before."""
+    return drift.mix_drift(read_staged(spark, data_dir, through="category"), [*rules.ACCEPTED, "category"])
+
+
 def lost_lines_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged lines that drop out of the fact or out of the regional marts, and why."""
     return reconciliation.lost_lines(read_staged(spark, data_dir))

@@ -133,3 +133,30 @@ usual as (
 )
 select row_id, postal_code, unnest(coalesce(usual.place, coded.place)), usual.place is not null as repaired
 from coded left join usual using (postal_code) where not sound"""
+
+RESUBMITTED_LINES = f"""{STAGED}
+select order_id, product_id, sales, count(*) as lines, min(row_id) as first_row_id, max(row_id) as last_row_id,
+    (sum(amount) - min(amount))::double as excess_sales
+from staged where order_id || product_id || sales is not null group by order_id, product_id, sales having lines > 1"""
+
+MONTHLY_MIX_DRIFT = f"""{STAGED},
+counts as (
+    select month, column_name, value, count(*) as lines
+    from (
+        select month, unnest(['ship_mode', 'region', 'segment', 'category']) as column_name,
+            unnest([ship_mode, region, segment, category]) as value
+        from staged
+    ) group by all
+),
+gains as (
+    select column_name, m.month, value, coalesce(sum(lines) filter (c.month = m.month), 0) as own,
+        sum(lines) - own as usual
+    from (select distinct month from staged) m join counts c on c.month between m.month - interval 12 month and m.month
+    group by column_name, m.month, value
+)
+select column_name, month, sum(own)::bigint as lines, sum(abs(gain)) / 2 as drift,
+    first(value order by gain desc, value desc) as most_gained_value, max(gain) as gained_share
+from (
+    select *, own / sum(own) over w - usual / nullif(sum(usual) over w, 0) as gain
+    from gains window w as (partition by column_name, month)
+) where gain is not null group by all"""
