@@ -8,15 +8,16 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import files_of, stop_at
-from tests.samples import HEADER, change, line, lines_frame, record, write_tables
+from tests.samples import HEADER, change, changes_frame, line, lines_frame, record, write_tables
 from tillhouse import cli
 from tillhouse.plans.build import QUARANTINE_TABLE, build
+from tillhouse.plans.refresh import refresh
 from tillhouse.plans.report import CHECK_RESULTS_TABLE, BuildFailedError
 from tillhouse.plans.sql import WAREHOUSE_BUILD_UNGATED
 from tillhouse.reports.dashboard import open_sales
 from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse.layers import DIMENSIONS, STAGING
-from tillhouse.warehouse.staging import Staging, read_staging
+from tillhouse.warehouse.staging import Staging, stage_export
 
 
 @pytest.fixture
@@ -44,11 +45,13 @@ def test_a_failed_dimension_stops_the_build_and_keeps_the_earlier_fact(spark, wa
 
 def test_a_crashed_build_continues_where_it_stopped(spark, warehouse, awkward_dir):
     warehouse.replace("fact_sales", spark.range(3).toDF("stale"))
-    staged = read_staging(spark, awkward_dir)
+    staged = stage_export(spark, awkward_dir)
     with stop_at(Warehouse, "write_note", when=lambda table, *_: table == "fact_sales"):
         build(staged, warehouse, gated=False, build_id="nightly")
     with pytest.raises(BuildFailedError, match="not finished"):
         open_sales(warehouse)
+    with pytest.raises(BuildFailedError, match="as far as the fact"):
+        refresh(warehouse, changes_frame(spark, []))
 
     finished = {table: files_of(warehouse.path(table)) for table in (*STAGING.tables, *DIMENSIONS.tables)}
     report = build(staged, warehouse, gated=False, build_id="nightly")
@@ -86,7 +89,7 @@ def test_from_csv_files_to_the_dashboard(command, spark, warehouse, tmp_path, ca
     for selected in (report, f"report {warehouse.root}"):
         capsys.readouterr()
         assert command(selected) == 0
-        assert capsys.readouterr().out.count("115.25") == 5
+        assert capsys.readouterr().out.count("115.25") == 6
 
     warehouse.replace("dim_ship_mode", spark.range(7, 8).toDF("ship_mode_key"))
     assert command(f"check {warehouse.root}") == 1

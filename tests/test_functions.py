@@ -30,7 +30,8 @@ def test_halves_round_away_from_zero(spark):
     amounts = [(1.005,), (-1.005,), (0.125,), (1.004999,), (None,)]
     assert values(spark, amounts, "x double", money.whole_cents("x")) == [101, -101, 13, 100, None]
     shares = [(2.01, 200.0), (-2.01, 200.0), (2.01, -200.0), (1.0, 3.0), (1.0, 0.0), (None, 1.0)]
-    assert values(spark, shares, "a double, b double", money.percent("a", "b")) == [1.01, -1.01, -1.01, 33.33, None, None]
+    percents = values(spark, shares, "a double, b double", money.percent("a", "b"))
+    assert percents == [1.01, -1.01, -1.01, 33.33, None, None]
 
 
 def test_a_week_across_new_year_is_one_week(spark):

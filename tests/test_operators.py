@@ -66,8 +66,8 @@ def test_a_walk_equals_a_window(skewed, groups):
         F.sum("value").over(Window.partitionBy(*groups)),
         F.lag("value").over(window),
     )
-    walked = ordering.running(skewed, groups, order, sums={"a": "value"}, totals={"b": "value"}, previous={"c": "value"})
-    assert_same_rows(walked, expected)
+    added = {"sums": {"a": "value"}, "totals": {"b": "value"}, "previous": {"c": "value"}}
+    assert_same_rows(ordering.running(skewed, groups, order, **added), expected)
 
 
 def test_medians_are_exact(skewed):

@@ -6,11 +6,11 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.samples import line, lines_frame
 from tillhouse.reports import panels
 from tillhouse.reports.selection import Selection
+from tillhouse.sources.tables import read_order_lines
 from tillhouse.warehouse import layers, marts
 from tillhouse.warehouse.dimensions import CUSTOMER
 from tillhouse.warehouse.sales import StarSales, read_sales
@@ -44,9 +44,14 @@ def test_without_a_broadcast_staging_is_one_shuffle_of_one_copy_per_task(spark,
     assert steps == ["Final", "Exchange", "Partial", "FileScan"]
 
 
-def test_keys_and_scores_need_no_task_that_sees_every_customer(spark, small_dir, plan_of):
-    for customers in (CUSTOMER.build(read_staged(spark, small_dir)), marts.customer_summary(read_sales(spark, small_dir))):
-        assert "Exchange" not in plan_of(customers)
+def test_attributes_are_chosen_without_sorting_the_lines(spark, small_dir, plan_of):
+    aggregates = re.findall(r"(\w+)Aggregate", plan_of(CUSTOMER.members(read_order_lines(spark, small_dir))))
+    assert aggregates[-1] == "Hash"
+
+
+def test_keys_and_scores_are_assigned_without_a_window(spark, small_dir, plan_of):
+    assert "Window" not in plan_of(CUSTOMER.build(read_staged(spark, small_dir)))
+    assert "Window" not in plan_of(marts.customer_summary(read_sales(spark, small_dir)))
 
 
 def test_a_report_on_the_star_skips_other_months_and_unused_dimensions(spark, warehouse, plan_of):

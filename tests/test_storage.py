@@ -71,7 +71,9 @@ def test_appending_ignores_known_keys_and_the_leftovers_of_a_crashed_write(spark
     assert_same_rows(warehouse.read("log"), [(1, 1), (2, 2)])
 
 
-def test_an_upsert_rewrites_only_the_blocks_that_it_touches(spark, warehouse):
+@pytest.mark.parametrize("broadcast_limit", ["1m", "-1"])
+def test_an_upsert_rewrites_only_the_blocks_that_it_touches(spark, warehouse, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     COUNTS.create(warehouse, counts(spark, (1, 1), (2, 1), (15, 1), (25, 1)))
     untouched = files_of(warehouse.path("counts/block=1"))
     with atomic_load(warehouse) as load:
@@ -85,6 +87,14 @@ def test_an_upsert_rewrites_only_the_blocks_that_it_touches(spark, warehouse):
     assert files_of(warehouse.path("counts/block=1")) == untouched
 
 
+def test_many_small_loads_do_not_pile_up_files(spark, warehouse, configure):
+    configure("spark.sql.files.minPartitionNum", "1")
+    for key in range(5):
+        with atomic_load(warehouse) as load:
+            load.upsert(COUNTS, counts(spark, (key, 1)), add_up)
+    assert len(files_of(warehouse.path("counts/block=0"))) == 1
+
+
 def test_a_load_that_fails_changes_nothing(spark, warehouse):
     COUNTS.create(warehouse, counts(spark, (1, 1)))
     with pytest.raises(Stopped), atomic_load(warehouse) as load:

@@ -82,7 +82,12 @@ def test_each_segment_rule_applies_in_turn(spark):
     segments = marts.customer_summary(sales_of(spark, *rows)).select("customer_id", "recency_days", "customer_segment")
     assert_same_rows(
         segments,
-        [("best", 0, "Champion"), ("loyal", 8, "Client fidèle"), ("ordinary", 1, "Standard"), ("leaving", 7, "À risque")],
+        [
+            ("best", 0, "Champion"),
+            ("loyal", 8, "Client fidèle"),
+            ("ordinary", 1, "Standard"),
+            ("leaving", 7, "À risque"),
+        ],
     )
 
 

@@ -63,10 +63,9 @@ def _scores(items: DataFrame, products: DataFrame, any_large: bool, damping: flo
 
     try:
         weights = materialize(spread(ones).selectExpr("product", "received as weight").where("weight > 0"))
-        solved = _solve(weights, spread, damping, tolerance)
+        return _solve(weights, spread, damping, tolerance)
     finally:
         small.unpersist()
-    return solved.select("product", (F.col("x") * F.col("weight") / weights.count()).alias("score"))
 
 
 def _solve(
@@ -74,9 +73,14 @@ def _solve(
 ) -> DataFrame:
     """Conjugate gradients in the form of Chronopoulos and Gear, which needs one aggregate a pass."""
     x, residual, sent, direction, effect = map(F.col, ("x", "residual", "sent", "direction", "effect"))
-    state = weights.withColumns(
-        {"x": F.lit(0.0), "residual": F.lit(1 - damping), "direction": F.lit(0.0), "effect": F.lit(0.0)}
-    )
+    # Scores start in proportion to the weights, which leaves no error in the part that settles slowest.
+    count, start = weights.agg(F.count("*"), F.zeroifnull(1 / F.avg("weight"))).first()
+    state = weights.withColumns({
+        "x": F.lit(start),
+        "residual": (1 - damping) * (1 - start * F.col("weight")),
+        "direction": F.lit(0.0),
+        "effect": F.lit(0.0),
+    })
     effect_of_sent = residual - damping * F.col("received")
     last_size, step = float("inf"), 1.0
 
@@ -87,7 +91,7 @@ def _solve(
         ).first()
         # No score is off by a larger share than the worst residual is of the constant term.
         if worst is None or worst <= tolerance * (1 - damping):
-            return state
+            return state.select("product", (x * F.col("weight") / count).alias("score"))
         carry = size / last_size
         last_size, step = size, size / (curvature - carry * size / step)
         state = (

@@ -8,11 +8,12 @@ A set has at most as many elements as the cube has cells, however many lines are
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import names_where, union_all
 from tillhouse.functions.money import total
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.sales import Sales
 
 AXES = ("order_year", "region", "category", "segment")
@@ -23,15 +24,14 @@ def build_cube(sales: Sales) -> DataFrame:
 
     `grouped_by` names the axes of a row, which tells a null value from an axis that is summed over.
     """
-    facts = (
-        sales.located_lines("order_date", *AXES[1:], "order_id", "customer_key", "sales")
-        .withColumn("order_year", F.year("order_date").cast("bigint"))
-        .withColumn("cell", F.struct(*AXES))
-    )
+    facts = sales.located_lines("order_date", *AXES[1:], "order_id", "customer_key", "sales")
+    facts = facts.withColumn("order_year", F.year("order_date").cast("bigint"))
+    accounts = facts.groupBy("customer_key", *AXES).agg(F.count("*").alias("lines"), total().alias("sales"))
+    accounts = materialize(accounts)
     footprints = union_all([
-        facts.groupBy(F.array("cell").alias("cells")).agg(F.count("*").alias("lines"), total().alias("sales")),
+        accounts.groupBy(F.array(_cell()).alias("cells")).agg(F.sum("lines").alias("lines"), total().alias("sales")),
         _count_per_footprint(facts, "order_id", "orders"),
-        _count_per_footprint(facts, "customer_key", "customers"),
+        _count_per_footprint(accounts, "customer_key", "customers"),
     ])
 
     kept = {axis: F.getbit("level", F.lit(index)) == 1 for index, axis in enumerate(AXES)}
@@ -52,7 +52,11 @@ def build_cube(sales: Sales) -> DataFrame:
     return cube.select(F.array_join(names_where(kept), ",").alias("grouped_by"), "*").drop("level")
 
 
+def _cell() -> Column:
+    return F.struct(*AXES)
+
+
 def _count_per_footprint(facts: DataFrame, entity: str, name: str) -> DataFrame:
-    cells = F.sort_array(F.collect_set("cell")).alias("cells")
+    cells = F.sort_array(F.collect_set(_cell())).alias("cells")
     per_entity = facts.where(F.isnotnull(entity)).groupBy(entity).agg(cells)
     return per_entity.groupBy("cells").agg(F.count("*").alias(name))

@@ -21,8 +21,8 @@ from tillhouse.reports.dashboard import dashboard
 from tillhouse.reports.selection import InvalidSelectionError, Selection
 from tillhouse.session import create_session
 from tillhouse.sources.storage import MissingTableError, Warehouse
-from tillhouse.sources.tables import read_order_changes, read_order_lines
-from tillhouse.warehouse.staging import Staging
+from tillhouse.sources.tables import read_order_changes
+from tillhouse.warehouse.staging import stage_export
 
 SHOWN_ROWS = 100
 
@@ -49,7 +49,7 @@ def _build(options: argparse.Namespace) -> None:
         report = build_from_csv(options.csv, warehouse, quarantine=options.quarantine, **settings)
     else:
         plan = build_with_quarantine if options.quarantine else build
-        report = plan(Staging.of(read_order_lines(spark, options.data)), warehouse, **settings)
+        report = plan(stage_export(spark, options.data), warehouse, **settings)
     _conclude(report, warehouse)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.ordering import first_per_key
 from tillhouse.sources.loads import KeyedTable, Load, Upsert
 from tillhouse.sources.schemas import LINE_COLUMNS
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse.staging import STAGING_TABLE, stage, trim_names
 
@@ -45,7 +46,7 @@ class LineTable:
             F.col("change_id").alias("last_change_id"),
             F.lit(False).alias("in_export"),
         )
-        merged = load.upsert(self._stored, trim_names(_latest(states)), _merge_states)
+        merged = load.upsert(self._stored, materialize(trim_names(_latest(states))), _merge_states)
         return Upsert(*map(_live, (merged.before, merged.after, merged.table)))
 
     def read(self, warehouse: Warehouse) -> DataFrame:

@@ -14,7 +14,7 @@ from tillhouse.sources.tables import read_order_changes, read_order_lines
 from tillhouse.warehouse import layers
 from tillhouse.warehouse.dimensions import CUSTOMER
 from tillhouse.warehouse.fact import FACT_COLUMNS, FACT_TABLE
-from tillhouse.warehouse.staging import read_staged
+from tillhouse.warehouse.staging import read_staged, stage_export
 
 
 def staging_merge_changes(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
@@ -38,7 +38,7 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the feed has been loaded into the star, with all earlier keys unchanged."""
     warehouse = Warehouse.for_job(spark, "fact_incremental_load")
-    layers.write_through(layers.FACT, warehouse, read_staged(spark, data_dir))
+    layers.write_through(layers.FACT, warehouse, stage_export(spark, data_dir).lines())
     load_changes(warehouse, read_order_changes(spark, data_dir))
     return warehouse.read(FACT_TABLE).select(*FACT_COLUMNS)
 

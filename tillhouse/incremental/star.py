@@ -12,7 +12,7 @@ from tillhouse.incremental.lines import LineTable
 from tillhouse.operators.concurrency import run_together
 from tillhouse.quality.checks import evaluate
 from tillhouse.quality.rules import REFERENTIAL_CHECKS
-from tillhouse.sources.loads import Load, atomic_load
+from tillhouse.sources.loads import ChangedKeys, Load, atomic_load
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Warehouse, partitions_of
 from tillhouse.warehouse.dimensions import CALENDAR_TABLE, KEYED_DIMENSIONS, Dimension
@@ -57,6 +57,7 @@ def _extend_dimensions(load: Load, star: Tables, lines: DataFrame) -> dict[str,
 def _merge_facts(load: Load, star: Tables, changed_ids: DataFrame, lines: DataFrame) -> DataFrame:
     """Rewrite the months that changed lines leave or enter, and return those months' facts."""
     stored, fresh = star[FACT_TABLE], materialize(with_month_key(build_fact(lines, star)))
-    months = partitions_of(stored.join(changed_ids, "row_id", "semi").unionByName(fresh), FACT_PARTITION)
-    kept = stored.where(F.col(FACT_PARTITION).isin(months)).join(changed_ids, "row_id", "anti")
-    return load.replace_partitions(FACT_TABLE, kept.unionByName(fresh), FACT_PARTITION, months)
+    changed = ChangedKeys(materialize(changed_ids))
+    months = partitions_of(changed.among(stored).unionByName(fresh), FACT_PARTITION)
+    content = changed.replace(stored.where(F.col(FACT_PARTITION).isin(months)), fresh, FACT_PARTITION)
+    return load.replace_partitions(FACT_TABLE, content, FACT_PARTITION, months)

@@ -69,8 +69,8 @@ def score_pairs(lines: DataFrame) -> DataFrame:
     features = [*map(F.col, EVIDENCE), F.col("place_overlap") > 0]
     real = fit_probability(compared, features, F.col("is_real"))
     # Among real pairs of a kind, as many are coincidences as there are decoys of that kind.
-    probability = F.greatest(1 - F.try_divide(1 - real, real), F.lit(0.0))
-    return compared.where("is_real").select("customer_a", "customer_b", *EVIDENCE, probability.alias("match_probability"))
+    probability = F.greatest(1 - F.try_divide(1 - real, real), F.lit(0.0)).alias("match_probability")
+    return compared.where("is_real").select("customer_a", "customer_b", *EVIDENCE, probability)
 
 
 def _real_and_decoy_names(lines: DataFrame) -> DataFrame:

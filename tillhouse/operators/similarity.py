@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import union_all
+from tillhouse.operators.concurrency import run_together
 from tillhouse.operators.joins import join_many, lookup
 from tillhouse.sources.scratch import materialize
 
@@ -16,16 +19,18 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs `set_a`, `set_b` whose `similarity` reaches the threshold, each pair once.
 
     `sets` is stored and has a unique `set_id` and unique `words`, a sorted array without repeats.
-    Small sets can differ by one word only, which an equality join finds without a single false
-    candidate. Larger ones are only compared if they share one of their rarest words.
+    A small set can hold only one word that its match lacks, so an equality join finds the pairs of
+    small sets without a single false candidate. A large set is only compared with those that share
+    one of its rarest words.
     """
     if not 0 < threshold < 1:
         raise ValueError("The threshold must lie between 0 and 1.")
-    shared_per_difference = threshold / (1 - threshold)
-    large = ceil(2 * shared_per_difference)
-    size = F.size("words")
-    small = sets.where(size.between(ceil(shared_per_difference), large))
-    return _one_word_apart(small).unionByName(_sharing_rare_words(sets.where(size >= large), threshold))
+    size, large = F.size("words"), ceil(2 / (1 - threshold))
+    jobs = {
+        "small": partial(_one_word_apart, sets.where(size < large), threshold),
+        "large": partial(_sharing_rare_words, sets.where(size >= ceil(threshold * large)), threshold, large),
+    }
+    return union_all(run_together(sets.sparkSession, jobs).values())
 
 
 def member_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -43,15 +48,21 @@ def member_pairs(set_pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _one_word_apart(sets: DataFrame) -> DataFrame:
+def _one_word_apart(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that become equal when one of the sets, or each of them, loses a word."""
+    shared, shared_per_loss = F.size("words"), threshold / (1 - threshold)
     without_each = F.transform("words", lambda word: F.array_except("words", F.array(word)))
-    shortened = sets.select(F.col("set_id").alias("set_a"), F.explode(without_each).alias("words"))
-    found = lookup(shortened, sets.select(F.col("set_id").alias("set_b"), "words"), "words")
-    return found.select("set_a", "set_b", (F.size("words") / (F.size("words") + 1)).alias("similarity"))
+    shortened = sets.select("set_id", F.explode(without_each).alias("words")).where(shared >= ceil(shared_per_loss))
+    others = union_all([
+        sets.selectExpr("set_id as set_b", "words", "1 as lost"),
+        shortened.where(shared >= ceil(2 * shared_per_loss)).selectExpr("set_id as set_b", "words", "2 as lost"),
+    ])
+    pairs = join_many(shortened.toDF("set_a", "words"), others, "words").where("lost = 1 or set_a < set_b")
+    return pairs.select("set_a", "set_b", (shared / (shared + F.col("lost"))).alias("similarity"))
 
 
-def _sharing_rare_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rare-word filter of Xiao, Wang, Lin and Yu (WWW 2008), then a check of the whole sets."""
+def _sharing_rare_words(sets: DataFrame, threshold: Fraction, large: int) -> DataFrame:
+    """The pairs with a `large` set: the rare-word filter of Xiao et al. (WWW 2008), then a whole check."""
     uses = sets.select("set_id", F.explode("words").alias("word"))
     counted = lookup(uses, materialize(uses.groupBy("word").count()), "word")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
@@ -65,7 +76,8 @@ def _sharing_rare_words(sets: DataFrame, threshold: Fraction) -> DataFrame:
     def standing(side: str) -> Column:
         return F.struct(F.size(f"words_{side}").alias("size"), F.col(f"set_{side}").alias("id"))
 
-    smaller, larger = by_rare_word("a", 2 * threshold / (1 + threshold)), by_rare_word("b", threshold)
+    smaller = by_rare_word("a", 2 * threshold / (1 + threshold))
+    larger = by_rare_word("b", threshold).where(F.size("words_b") >= large)
     shared = F.size(F.array_intersect("words_a", "words_b"))
     either = F.size("words_a") + F.size("words_b") - shared
     return (

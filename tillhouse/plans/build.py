@@ -15,12 +15,20 @@ from tillhouse.functions.columns import union_all
 from tillhouse.functions.money import total
 from tillhouse.ingest.deliveries import REJECTED_TABLE, read_csv_lines, sort_out
 from tillhouse.operators.concurrency import run_together
-from tillhouse.plans.report import FAILED, BuildReport, CheckResult, TableOutcome, record_end, record_start
+from tillhouse.plans.report import (
+    FAILED,
+    BuildFailedError,
+    BuildReport,
+    CheckResult,
+    TableOutcome,
+    record_end,
+    record_start,
+)
 from tillhouse.quality.checks import evaluate, fails_any, reasons
 from tillhouse.quality.rules import ADMISSION_CHECKS, checks_of
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse
-from tillhouse.warehouse.layers import LAYERS, MART, Layer, Tables
+from tillhouse.warehouse.layers import LAYERS, MART, STAR_TABLES, Layer, Tables
 from tillhouse.warehouse.staging import STAGING_TABLE, Staging
 
 QUARANTINE_TABLE = "quarantine"
@@ -107,6 +115,13 @@ def recheck(warehouse: Warehouse, build_id: str) -> BuildReport:
     return BuildReport(build_id, tuple(chain.from_iterable(layers.values())))
 
 
+def require_whole_star(warehouse: Warehouse) -> None:
+    """Raise unless one build wrote the fact and all dimensions. Otherwise their keys need not agree."""
+    builds = {(warehouse.note(table, "build") or {}).get("build_id") for table in STAR_TABLES}
+    if len(builds) > 1 or None in builds:
+        raise BuildFailedError(f"The last build in {warehouse.root} did not get as far as the fact.")
+
+
 def _inspect(layer: Layer, tables: Tables) -> list[TableOutcome]:
     """Measure and check a layer's stored tables. One row per table and per check is fetched."""
     jobs = {

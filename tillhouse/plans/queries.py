@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.build import build, build_with_quarantine
 from tillhouse.sources.storage import Warehouse
-from tillhouse.warehouse.staging import read_staging
+from tillhouse.warehouse.staging import stage_export
 
 
 def warehouse_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build from the lines as they are, and stop at the first layer that fails a check."""
-    return build(read_staging(spark, data_dir), Warehouse.for_job(spark, "warehouse")).tables(spark)
+    return build(stage_export(spark, data_dir), Warehouse.for_job(spark, "warehouse")).tables(spark)
 
 
 def warehouse_build_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse that passes every check, by setting the offending lines aside."""
-    report = build_with_quarantine(read_staging(spark, data_dir), Warehouse.for_job(spark, "warehouse"))
+    report = build_with_quarantine(stage_export(spark, data_dir), Warehouse.for_job(spark, "warehouse"))
     report.raise_on_failure()
     return report.tables(spark).drop("status")

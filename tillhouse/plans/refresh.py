@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.star import load_changes
-from tillhouse.plans.build import recheck
+from tillhouse.plans.build import recheck, require_whole_star
 from tillhouse.plans.report import BuildReport, record_end, record_start
 from tillhouse.quality.checks import fails_any, reasons
 from tillhouse.quality.rules import ADMISSION_CHECKS
@@ -24,6 +24,7 @@ def refresh(warehouse: Warehouse, changes: DataFrame, *, quarantine: bool = Fals
     With `quarantine`, a change that would fail a check is set aside and its line stays as it was.
     The dashboard is closed meanwhile. After a stop, run it again with the same changes.
     """
+    require_whole_star(warehouse)
     build_id = uuid.uuid4().hex
     record_start(warehouse, build_id)
     if quarantine:

@@ -11,7 +11,7 @@ from tillhouse.quality.checks import evaluate
 from tillhouse.sources.storage import Warehouse
 from tillhouse.sources.tables import read_order_changes, read_order_lines
 from tillhouse.warehouse import layers
-from tillhouse.warehouse.staging import STAGING_TABLE, read_staged, read_staging
+from tillhouse.warehouse.staging import STAGING_TABLE, read_staged, read_staging, stage_export
 
 
 def checks_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def checks_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def checks_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the dimensions and the fact, and run their 31 key and referential checks."""
     warehouse = Warehouse.for_job(spark, "checks_star")
-    star = layers.write_through(layers.FACT, warehouse, read_staged(spark, data_dir))
+    star = layers.write_through(layers.FACT, warehouse, stage_export(spark, data_dir).lines())
     return evaluate(star, rules.STAR_CHECKS)
 
 

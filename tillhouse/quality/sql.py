@@ -121,7 +121,8 @@ LAYER_RECONCILIATION = STAR + " union all ".join(
 
 LOCATION_REPAIR = rf"""{STAGED},
 coded as (
-    select row_id, if(regexp_full_match(postal_code, '\d{{1,4}}'), lpad(postal_code, 5, '0'), postal_code) as postal_code,
+    select row_id,
+        if(regexp_full_match(postal_code, '\d{{1,4}}'), lpad(postal_code, 5, '0'), postal_code) as postal_code,
         struct_pack(country, region, state, city) as place,
         (city || state || country is not null and region in ('South', 'West', 'Central', 'East')) is true
             as sound

@@ -34,9 +34,9 @@ def everything(sales: Sales) -> Selection:
 
 
 def dashboard(warehouse: Warehouse, **narrowed: object) -> dict[str, DataFrame]:
-    """The six panels by title, for everything but what is `narrowed` by the fields of a `Selection`.
+    """The panels by title, for everything but what is `narrowed` by the fields of a `Selection`.
 
-    The last two panels show their marts whole, whatever is selected.
+    The last three panels show their marts whole, whatever is selected.
     """
     sales = open_sales(warehouse)
     is_complete = len(narrowed) == len(fields(Selection))
@@ -47,5 +47,6 @@ def dashboard(warehouse: Warehouse, **narrowed: object) -> dict[str, DataFrame]:
         "Regions and categories": panels.region_category(sales, selection),
         "Top products": panels.top_products(sales, selection),
         "Customer segments": panels.segment_counts(warehouse.read("mart_customer_summary")),
+        "Customers": panels.customers_by_spend(warehouse.read("mart_customer_summary")),
         "Shipping": panels.shipping_by_delay(warehouse.read("mart_shipping_performance")),
     }

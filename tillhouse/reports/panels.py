@@ -50,7 +50,8 @@ def region_category(sales: Sales, selection: Selection) -> DataFrame:
 
 def top_products(sales: Sales, selection: Selection) -> DataFrame:
     """The best-selling product names. Products that share a name and a category count as one."""
-    return best_sellers_of(selection.lines(sales, "product_name", "sales"))
+    names = selection.lines(sales, "product_name", "sales").groupBy("product_name", "category")
+    return best_sellers_of(names.agg(total().alias("total_sales")))
 
 
 def segment_counts(customer_summary: DataFrame) -> DataFrame:
@@ -59,6 +60,11 @@ def segment_counts(customer_summary: DataFrame) -> DataFrame:
     return segments.agg(F.count("*").alias("clients")).orderBy(F.desc("clients"), "segment")
 
 
+def customers_by_spend(customer_summary: DataFrame) -> DataFrame:
+    """The customer mart, from the greatest spend to the least."""
+    return customer_summary.orderBy(largest_first("monetary"), "customer_id")
+
+
 def shipping_by_delay(shipping_performance: DataFrame) -> DataFrame:
     """The shipping mart, one row per ship mode and region, numbered from fastest to slowest."""
     position = F.row_number().over(Window.orderBy("avg_ship_delay_days", "ship_mode", "region"))
@@ -79,7 +85,6 @@ def region_split_of(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return lines.groupBy(*per, "region", "category").agg(total().alias("total_sales"))
 
 
-def best_sellers_of(lines: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    names = lines.groupBy(*per, "product_name", "category").agg(total().alias("total_sales"))
+def best_sellers_of(names: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     best = top_n(names, per, [largest_first("total_sales"), *ascending("product_name", "category")], TOP_PRODUCTS)
     return best.select(*per, "position", "product_name", "category", "total_sales")

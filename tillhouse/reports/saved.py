@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import each_set_bit, one_row_each, single_bit
+from tillhouse.functions.columns import one_row_each, single_bit
 from tillhouse.functions.money import total
 from tillhouse.operators.concurrency import run_together
 from tillhouse.operators.joins import lookup
@@ -24,6 +24,7 @@ from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse.sales import Sales
 
 CELL = ("order_date", "region", "category")
+PAGE_SIZE = 64
 KPI_TABLE = "report_kpis"
 
 
@@ -48,9 +49,9 @@ class SavedReports:
         self._filters = filters
         self._cells = selected_cells(cells, filters)
 
-        bit = single_bit(F.pmod("filter_id", F.lit(64)))
-        masks = self._cells.groupBy(*CELL, F.shiftright("filter_id", 6).alias("page"))
-        self._lines = lookup(lines, materialize(masks.agg(F.bit_or(bit).alias("mask"))), CELL)
+        bit = F.pmod("filter_id", F.lit(PAGE_SIZE))
+        pages = self._cells.groupBy(*CELL, (F.col("filter_id") - bit).alias("page"))
+        self._lines = lookup(lines, materialize(pages.agg(F.bit_or(single_bit(bit)).alias("mask"))), CELL)
 
     def kpis(self) -> DataFrame:
         """One row per filter. An incomplete one has the status `invalid` and no figures."""
@@ -84,8 +85,11 @@ class SavedReports:
         return panels.region_split_of(self._cells, per=["filter_id"])
 
     def top_products(self) -> DataFrame:
-        names = self._lines.groupBy("page", "mask", "product_name", "category").agg(total().alias("sales"))
-        return panels.best_sellers_of(_per_filter(names), per=["filter_id"])
+        """A name's sums for all filters of a page share one row, until only the best are left."""
+        sums = F.array(*[total(F.when(_is_set(F.lit(bit)), F.col("sales"))) for bit in range(PAGE_SIZE)])
+        names = self._lines.groupBy("page", "product_name", "category")
+        names = _per_filter(names.agg(F.bit_or("mask").alias("mask"), sums.alias("sums")))
+        return panels.best_sellers_of(names.withColumn("total_sales", F.col("sums")[F.col("bit")]), ["filter_id"])
 
 
 def refresh_dashboard(sales: Sales, filters: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -103,6 +107,10 @@ def refresh_dashboard(sales: Sales, filters: DataFrame, warehouse: Warehouse) ->
 
 
 def _per_filter(rows: DataFrame) -> DataFrame:
-    """Repeat each row for every filter in its mask."""
-    bits = rows.withColumn("bit", each_set_bit("mask"))
-    return bits.withColumn("filter_id", F.shiftleft("page", 6) + F.col("bit")).drop("page", "mask", "bit")
+    """Repeat each row for every `bit` that is set in its mask, with that bit's `filter_id`."""
+    bits = rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(PAGE_SIZE - 1)))).where(_is_set(F.col("bit")))
+    return bits.withColumn("filter_id", F.col("page") + F.col("bit"))
+
+
+def _is_set(bit: Column) -> Column:
+    return F.getbit("mask", bit) == 1

@@ -15,6 +15,8 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Dimensions and intermediate tables are small but densely packed, and worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # A warehouse of a few years has about a hundred month or day folders per table, which are
     # listed faster directly than by a Spark job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",

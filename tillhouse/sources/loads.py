@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.concurrency import run_together
-from tillhouse.operators.joins import join_on
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.operators.joins import fits_broadcast, join_on
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse, clustered_by, partitions_of
 
 BLOCK = "block"
@@ -71,6 +71,31 @@ class Upsert:
     table: DataFrame
 
 
+class ChangedKeys:
+    """The stored, distinct keys whose rows a load replaces. Null is a key like any other."""
+
+    def __init__(self, keys: DataFrame):
+        self._are_few = fits_broadcast(keys)
+        self._keys = F.broadcast(keys) if self._are_few else keys
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys."""
+        return self._join(rows, "semi")
+
+    def replace(self, stored: DataFrame, new: DataFrame, partition_by: str) -> DataFrame:
+        """The `stored` rows of all other keys and the `new` rows, lying together by partition.
+
+        If the keys fit a broadcast, the rows that stay go from file to file without a shuffle.
+        """
+        kept = self._join(stored, "anti")
+        if self._are_few:
+            return kept.unionByName(clustered_by(new, partition_by))
+        return clustered_by(kept.unionByName(new), partition_by)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return join_on(rows, self._keys, self._keys.columns, how, null_safe=self._keys.columns)
+
+
 class Load:
     """Changes to several tables, at most one each, that take effect together. See `atomic_load`."""
 
@@ -87,49 +112,47 @@ class Load:
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, partitions: Collection[int]
     ) -> DataFrame:
-        """Make `rows` the whole content of these partitions, even of those they leave empty."""
-        rows = clustered_by(rows, partition_by)
+        """Make `rows` the whole content of these partitions, even of those they leave empty.
+
+        The rows should lie together by partition, as they do when read from the table or `clustered_by`.
+        """
         pending = self._prepare(table, rows, action="partitions", partition_by=partition_by)
         self._steps[table]["emptied"] = sorted(set(partitions) - set(partitions_of(pending, partition_by)))
         return pending
 
     def upsert(self, table: KeyedTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Upsert:
-        """Merge `rows`, one per key, into the table.
+        """Merge stored `rows`, one per key, into the table.
 
-        `merge` is given them together with the stored rows of the same keys, so at most two rows
+        `merge` is given them together with the table's rows of the same keys, so at most two rows
         per key. It returns the row to keep for each key, or none to delete it.
         """
-        incoming = materialize(rows)
-        before, kept, untouched, blocks = self._split(table, incoming, incoming)
-        after = merge(before.unionByName(incoming))
-        return Upsert(before, after, untouched.unionByName(self._rewrite(table, blocks, kept, after)))
+        table.create_if_missing(self.warehouse, rows)
+        return self._rewrite(table, rows, lambda before: merge(before.unionByName(rows)))
 
     def replace_keys(self, table: KeyedTable, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the rows of the stored, distinct `keys`, and insert `rows`, which have such keys."""
-        _, kept, _, blocks = self._split(table, keys, rows)
-        self._rewrite(table, blocks, kept, rows)
+        table.create_if_missing(self.warehouse, rows)
+        self._rewrite(table, keys, lambda before: rows)
 
     def commit(self) -> None:
         self.warehouse.write_note(PENDING, "steps", self._steps)
         finish_pending_load(self.warehouse)
 
-    def _split(
-        self, table: KeyedTable, keys: DataFrame, like: DataFrame
-    ) -> tuple[DataFrame, DataFrame, DataFrame, list[int]]:
-        """The stored rows of these keys, the rest of their blocks, all other rows, and the blocks."""
-        table.create_if_missing(self.warehouse, like)
+    def _rewrite(self, table: KeyedTable, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Upsert:
+        """Rewrite the blocks of these keys, with the keys' rows replaced by what `change` makes of them."""
         keys = keys.select(*table.keys)
-        blocks = partitions_of(table.with_block(self.warehouse, keys), BLOCK)
-        stored, touched = self.warehouse.read(table.name), F.col(BLOCK).isin(blocks)
-        theirs, rest = (
-            join_on(stored.where(touched).drop(BLOCK), keys, table.keys, how, null_safe=table.keys)
-            for how in ("semi", "anti")
-        )
-        return theirs, rest, stored.where(~touched).drop(BLOCK), blocks
-
-    def _rewrite(self, table: KeyedTable, blocks: list[int], kept: DataFrame, new: DataFrame) -> DataFrame:
-        content = table.with_block(self.warehouse, kept.unionByName(new))
-        return self.replace_partitions(table.name, content, BLOCK, blocks).drop(BLOCK)
+        jobs = {
+            "blocks": partial(partitions_of, table.with_block(self.warehouse, keys), BLOCK),
+            "changed": partial(ChangedKeys, keys),
+        }
+        blocks, changed = run_together(self.warehouse.spark, jobs).values()
+        stored, is_touched = self.warehouse.read(table.name), F.col(BLOCK).isin(blocks)
+
+        before = changed.among(stored.where(is_touched)).drop(BLOCK)
+        after = change(before)
+        content = changed.replace(stored.where(is_touched), table.with_block(self.warehouse, after), BLOCK)
+        rewritten = self.replace_partitions(table.name, content, BLOCK, blocks)
+        return Upsert(before, after, stored.where(~is_touched).unionByName(rewritten).drop(BLOCK))
 
     def _prepare(self, table: str, rows: DataFrame, **step: str | None) -> DataFrame:
         if table in self._steps:

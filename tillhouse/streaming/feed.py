@@ -90,7 +90,8 @@ class QualityMonitor(StreamJob):
             for check in LINE_CHECKS
         )
         with atomic_load(self.warehouse) as load:
-            add_to_totals(load, self.TABLE, first_deliveries(load, changes).select(received_date(), verdicts), "checked")
+            checked = first_deliveries(load, changes).select(received_date(), verdicts)
+            add_to_totals(load, self.TABLE, checked, "checked")
 
     def result(self) -> DataFrame:
         return self.TABLE.read(self.warehouse)

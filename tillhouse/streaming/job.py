@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.money import total
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.loads import KeyedTable, Load, finish_pending_load
-from tillhouse.sources.scratch import scratch_scope
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.storage import MissingTableError, Warehouse
 
 
@@ -77,4 +77,4 @@ def add_to_totals(load: Load, table: KeyedTable, rows: DataFrame, count: str, am
         sums = [(total(name) if name in amounts else F.sum(name)).alias(name) for name in measures]
         return rows.groupBy(*table.keys).agg(*sums).where(keep)
 
-    load.upsert(table, summed(rows), partial(summed, keep=f"{count} != 0"))
+    load.upsert(table, materialize(summed(rows)), partial(summed, keep=f"{count} != 0"))

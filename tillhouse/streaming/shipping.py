@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.sources.loads import KeyedTable, Load, atomic_load
+from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.job import StreamJob
 
 DEADLINE = "interval 168 hours"
@@ -27,7 +28,8 @@ class ShipConfirmations(StreamJob):
     def apply(self, batch: DataFrame) -> None:
         change = F.struct("changed_at", "change_id", "is_deleted")
         closes = F.col("is_deleted") | F.isnotnull("ship_date")
-        events = batch.select("row_id", F.when(~closes, change).alias("opening"), F.when(closes, change).alias("closing"))
+        events = batch.select("row_id", F.when(~closes, change), F.when(closes, change))
+        events = events.toDF("row_id", "opening", "closing")
 
         with atomic_load(self.warehouse) as load:
             overdue_before = self._advance_clock(load, batch) - F.expr(DEADLINE)
@@ -36,7 +38,7 @@ class ShipConfirmations(StreamJob):
                 expired = (F.col("status") == "waiting") & (F.col("opened_at") < overdue_before)
                 events = events.union(self.TABLE.read(self.warehouse).where(expired).select(*events.columns))
             statuses = partial(_statuses, overdue_before=overdue_before)
-            load.upsert(self.TABLE, statuses(events), statuses)
+            load.upsert(self.TABLE, materialize(statuses(events)), statuses)
 
     def result(self) -> DataFrame:
         tracked = self.TABLE.read(self.warehouse).where(F.isnotnull("status"))

@@ -36,9 +36,12 @@ class Dimension:
         """
         columns = [name for name in self.columns if name in lines.columns]
         chosen = [F.max(name).alias(name) for name in self.attributes if name in columns]
-        # Spark sorts its input to find the greatest text, so it is given the variants and not the lines.
-        variants = lines.select(*columns).distinct()
-        return variants.groupBy(*self.identity).agg(*chosen).select(*columns) if chosen else variants
+        if not chosen:
+            return lines.select(*columns).distinct()
+        # Spark sorts its input to find the greatest text, so it is given the variants and not the
+        # lines. They are counted because the optimizer would drop a plain `distinct` as redundant.
+        variants = lines.groupBy(*columns).count().where("count > 0")
+        return variants.groupBy(*self.identity).agg(*chosen).select(*columns)
 
     def assign_keys(self, members: DataFrame, after: int = 0) -> DataFrame:
         return number_rows(members, ascending(*self.identity), self.key, after)

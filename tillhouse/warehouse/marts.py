@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import so_far
 from tillhouse.functions.dates import month_of, ship_delay
 from tillhouse.functions.money import growth_percent, largest_first, percent, rounded_ratio, total
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import top_n
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse import rfm
 from tillhouse.warehouse.dimensions import CUSTOMER, PRODUCT
 from tillhouse.warehouse.sales import Sales
@@ -69,16 +71,23 @@ def region_category(sales: Sales) -> DataFrame:
 
 
 def top_products(sales: Sales, n: int = TOP_PRODUCTS) -> DataFrame:
-    """The `n` best sellers of each category. Names are joined to the totals, not to the lines."""
-    products = (
-        sales.lines("product_key", "order_id", "sales")
-        .groupBy("product_key")
-        .agg(total().alias("total_sales"), F.countDistinct("order_id").alias("total_orders"))
-        .join(sales.members(PRODUCT, PRODUCT.key, *PRODUCT.columns), PRODUCT.key)
-        .select("category", "sub_category", "product_id", "product_name", "total_sales", "total_orders")
-    )
+    """The `n` best sellers of each category.
+
+    Counting distinct orders shuffles every line that it looks at. So products are ranked by their
+    sums first, and orders are counted for the best sellers alone.
+    """
+    sales = sales.for_rereading(*PRODUCT.columns, "order_id", "sales")
+    lines = sales.lines(PRODUCT.key, "order_id", "sales")
+    totals = lines.groupBy(PRODUCT.key).agg(total().alias("total_sales"))
+    products = totals.join(sales.members(PRODUCT, PRODUCT.key, *PRODUCT.columns), PRODUCT.key)
     order = [largest_first("total_sales"), F.col("product_id")]
-    return top_n(products, ["category"], order, n, "rank_in_category")
+    best = materialize(top_n(products, ["category"], order, n, "rank_in_category"))
+
+    their_lines = lookup(lines, best.select(PRODUCT.key), PRODUCT.key, "semi")
+    orders = their_lines.groupBy(PRODUCT.key).agg(F.countDistinct("order_id").alias("total_orders"))
+    return best.join(orders, PRODUCT.key).select(
+        "category", "sub_category", "product_id", "product_name", "total_sales", "total_orders", "rank_in_category"
+    )
 
 
 def customer_summary(sales: Sales) -> DataFrame:

@@ -22,12 +22,12 @@ from tillhouse.warehouse.dimensions import (
 )
 from tillhouse.warehouse.fact import FACT_COLUMNS, FACT_SOURCES, build_fact, write_fact
 from tillhouse.warehouse.sales import read_sales
-from tillhouse.warehouse.staging import STAGING_TABLE, read_staged, read_staging
+from tillhouse.warehouse.staging import STAGING_TABLE, read_staged, read_staging, stage_export
 
 
 def stg_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export with one line per row id and its names trimmed."""
-    return _output(spark).replace(STAGING_TABLE, read_staged(spark, data_dir))
+    return _output(spark).replace(STAGING_TABLE, stage_export(spark, data_dir).lines())
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

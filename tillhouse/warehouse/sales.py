@@ -47,6 +47,10 @@ class Sales(ABC):
     def located_lines(self, *columns: str, period: Period | None = None) -> DataFrame:
         return self.lines(*columns, period=period, located=True)
 
+    def for_rereading(self, *columns: str) -> Sales:
+        """The same sales, made cheap to read several times for at least these columns."""
+        return self
+
 
 class StarSales(Sales):
     """Joins the stored fact to just those dimensions that the requested columns need."""
@@ -101,9 +105,8 @@ class StagedSales(Sales):
         joined = [d for d in (CUSTOMER, PRODUCT) if set(d.attributes) & set(columns)]
         place = [name for name in columns if name in LOCATION.columns]
         carried = dict.fromkeys(["row_id", *(d.identity[0] for d in joined), *map(self._source_of, columns)])
-        needed = carried | dict.fromkeys([*FACT_NEEDS, *(LOCATION_NEEDS if located or place else ())])
         # Attributes are chosen among all staged lines, so then these are read more than once.
-        staged = self._staging.for_rereading(*needed) if joined else self._staging.lines()
+        staged = self._reread(columns) if joined else self._staging.lines()
 
         facts = staged.where(is_fact())
         if period:
@@ -118,6 +121,13 @@ class StagedSales(Sales):
             rows = lookup(rows, materialize(dimension.members(staged)), dimension.identity, traffic=facts)
         return self._with_names(rows, columns)
 
+    def for_rereading(self, *columns: str) -> Sales:
+        return StagedSales(Staging(self._reread(columns)))
+
+    def _reread(self, columns: Sequence[str]) -> DataFrame:
+        needed = dict.fromkeys(["row_id", *FACT_NEEDS, *LOCATION_NEEDS, *map(self._source_of, columns)])
+        return self._staging.for_rereading(*needed)
+
     def _source_of(self, name: str) -> str:
         return self._IDS_AS_KEYS.get(name, name)
 

@@ -85,12 +85,17 @@ def stage(raw: DataFrame) -> DataFrame:
     return Staging.of(raw).lines()
 
 
+def stage_export(spark: SparkSession, data_dir: str, through: str = LINE_COLUMNS[-1]) -> Staging:
+    """A data folder's export staged anew, as a job must that writes a staging table itself."""
+    return Staging.of(read_order_lines(spark, data_dir), through)
+
+
 def read_staging(spark: SparkSession, data_dir: str, through: str = LINE_COLUMNS[-1]) -> Staging:
     """A data folder's export staged, or the stored table if `spark.tillhouse.stagedFrom` is set."""
     built = spark.conf.get(STAGED_FROM, None)
     if built:
         return Staging(Warehouse(spark, built).read(STAGING_TABLE).select(*_columns_through(through)))
-    return Staging.of(read_order_lines(spark, data_dir), through)
+    return stage_export(spark, data_dir, through)
 
 
 def read_staged(spark: SparkSession, data_dir: str, through: str = LINE_COLUMNS[-1]) -> DataFrame:
