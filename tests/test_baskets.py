@@ -39,7 +39,10 @@ def test_bulk_orders_count_like_any_other(spark, awkward_dir, bulk_size):
     assert_matches_sql(pair_affinity(baskets), sql.PRODUCT_PAIR_AFFINITY, awkward_dir)
 
 
-def test_page_rank_with_bulk_orders_and_nothing_broadcast(spark, awkward_dir, as_if_large):
+@pytest.mark.parametrize("broadcast_limit", ["1m", pytest.param("-1", marks=pytest.mark.thorough)])
+def test_page_rank_with_bulk_orders(spark, awkward_dir, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert_is_page_rank(copurchase_rank(Baskets.of(read_order_lines(spark, awkward_dir), bulk_size=4)), awkward_dir)
 
 

@@ -15,7 +15,7 @@ from tillhouse.warehouse.sql import MART_CUSTOMER_SUMMARY, STAGED, STAR
 from tillhouse.warehouse.staging import read_staging
 
 
-@pytest.fixture(params=["awkward_dir", "large_dir"])
+@pytest.fixture(params=["awkward_dir", pytest.param("large_dir", marks=pytest.mark.thorough)])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

@@ -8,27 +8,49 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.faults import files_of
+from tests.faults import files_of, stop_at
 from tests.samples import change, changes_frame, line, lines_frame
 from tillhouse.incremental import monthly, star
 from tillhouse.incremental.dimensions import upsert_members
-from tillhouse.incremental.lines import STAGING_LINES
+from tillhouse.incremental.lines import LineTable
 from tillhouse.sources.loads import atomic_load
+from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse import layers
 from tillhouse.warehouse.dimensions import CUSTOMER
 
 
-def test_late_and_repeated_changes_do_not_undo_later_ones(spark, warehouse):
-    STAGING_LINES.start_from(warehouse, lines_frame(spark, [line(1), line(2), line(3)]))
+@pytest.mark.parametrize(
+    "share, rewrites", [(0, [True, True, True]), (1.5, [False, True, False]), (100, [False, False, False])]
+)
+def test_late_and_repeated_changes_do_not_undo_later_ones(spark, warehouse, share, rewrites):
+    table = LineTable("lines", deferred_share=share)
+    table.start_from(warehouse, lines_frame(spark, [line(1), line(2), line(3)]))
     first = [change(5, 1, hour=2, is_deleted=True), change(6, 2, hour=2, is_deleted=True), change(7, 4, sales=7.0)]
     second = [change(8, 1, hour=1), change(4, 2, hour=3, sales=None), change(3, 4, sales=3.0)]
-    for changes in (first, second, first):
+    for changes, rewritten in zip((first, second, first), rewrites):
+        files = files_of(warehouse.path("lines"))
         with atomic_load(warehouse) as load:
-            STAGING_LINES.merge(load, changes_frame(spark, changes))
-    lines = STAGING_LINES.read(warehouse).select("row_id", "sales", "origin")
+            table.merge(load, changes_frame(spark, changes))
+        assert (files_of(warehouse.path("lines")) != files) == rewritten
+    lines = table.read(warehouse).select("row_id", "sales", "origin")
     assert_same_rows(lines, [(2, None, "updated"), (3, 10.0, "export"), (4, 7.0, "inserted")])
 
 
+def test_a_merge_sees_deferred_changes_and_a_new_start_forgets_them(spark, warehouse):
+    table, export = LineTable("lines", ("row_id", "sales"), deferred_share=100), lines_frame(spark, [line(1), line(2)])
+    table.start_from(warehouse, export)
+    with atomic_load(warehouse) as load:
+        table.merge(load, changes_frame(spark, [change(1, 1, sales=1.0), change(2, 3, sales=3.0)]))
+    with atomic_load(warehouse) as load:
+        merged = table.merge(load, changes_frame(spark, [change(3, 1, sales=5.0)]))
+        assert_same_rows(merged.before.select(*table.columns), [(1, 1.0)])
+        assert_same_rows(merged.after.select(*table.columns), [(1, 5.0)])
+        assert_same_rows(merged.table.select(*table.columns), [(1, 5.0), (2, 10.0), (3, 3.0)])
+
+    table.start_from(warehouse, export)
+    assert_same_rows(table.read(warehouse).select(*table.columns), [(1, 10.0), (2, 10.0)])
+
+
 def test_an_upsert_keeps_keys_and_can_be_repeated(spark, warehouse):
     warehouse.replace(CUSTOMER.table, CUSTOMER.build(lines_frame(spark, [line(1, customer_id="M")])))
     changes = changes_frame(spark, [change(1, 1, customer_id="M", customer_name=" Zed"), change(2, 2, customer_id="A")])
@@ -59,6 +81,17 @@ def test_the_star_takes_a_load_only_once_and_only_if_it_is_sound(spark, warehous
     assert files_of(warehouse.path("fact_sales/order_month_key=202212")) == december
 
 
+@pytest.mark.thorough
+def test_a_rebuilt_star_keeps_nothing_of_a_stopped_load(spark, warehouse):
+    layers.write_through(layers.FACT, warehouse, lines_frame(spark, [line(1)]))
+    with stop_at(Warehouse, "replace_partitions", when=lambda table, *_: table == "fact_sales"):
+        star.load_changes(warehouse, changes_frame(spark, [change(9, 1, hour=9, sales=9.0)]))
+
+    layers.write_through(layers.FACT, warehouse, lines_frame(spark, [line(1), line(2)]))
+    star.load_changes(warehouse, changes_frame(spark, [change(1, 1, sales=1.0)]))
+    assert_same_rows(warehouse.read("fact_sales").select("row_id", "sales"), [(1, 1.0), (2, 10.0)])
+
+
 def test_a_correction_restates_the_running_total_and_growth_of_later_months(spark, warehouse):
     monthly.start_mart(warehouse, lines_frame(spark, [line(1), line(2, order_date=date(2023, 2, 5), sales=30.0)]))
     for restated in ([True, False], [False, False]):

@@ -77,13 +77,10 @@ def test_an_upsert_rewrites_only_the_blocks_that_it_touches(spark, warehouse, co
     COUNTS.create(warehouse, counts(spark, (1, 1), (2, 1), (15, 1), (25, 1)))
     untouched = files_of(warehouse.path("counts/block=1"))
     with atomic_load(warehouse) as load:
-        upsert = load.upsert(COUNTS, counts(spark, (2, 5), (25, -1), (31, 1)), add_up)
-        assert_same_rows(upsert.before, [(2, 1), (25, 1)])
-        assert_same_rows(upsert.after, [(2, 6), (31, 1)])
-        foreseen = upsert.table.collect()
+        before = load.upsert(COUNTS, counts(spark, (2, 5), (25, -1), (31, 1)), add_up)
+        assert_same_rows(before, [(2, 1), (25, 1)])
 
-    assert_same_rows(foreseen, [(1, 1), (2, 6), (15, 1), (31, 1)])
-    assert_same_rows(COUNTS.read(warehouse), foreseen)
+    assert_same_rows(COUNTS.read(warehouse), [(1, 1), (2, 6), (15, 1), (31, 1)])
     assert files_of(warehouse.path("counts/block=1")) == untouched
 
 

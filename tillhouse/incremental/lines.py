@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.concurrency import run_together
 from tillhouse.operators.ordering import first_per_key
-from tillhouse.sources.loads import KeyedTable, Load, Upsert
+from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.loads import ChangedKeys, KeyedTable, Load, discard_pending_load
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Warehouse
@@ -21,10 +24,15 @@ class LineTable:
 
     Every row remembers which change made it, and a deleted line stays behind as a row marked
     `is_deleted`. So an old change that arrives late, or twice, is recognised and has no effect.
+
+    Corrections are scattered over years of lines, and a few of them must not cost a rewrite of all
+    those. They wait in a side table, which `read` lays over the rest, until they amount to
+    `deferred_share` of the lines. With a share of 0 every load goes straight into the main table.
     """
 
     name: str
     columns: tuple[str, ...] = LINE_COLUMNS
+    deferred_share: float = 0.05
 
     def start_from(self, warehouse: Warehouse, export: DataFrame) -> None:
         """Write the table anew from the raw export. Any change beats a line of the export."""
@@ -35,10 +43,19 @@ class LineTable:
             F.lit(None).cast("bigint").alias("last_change_id"),
             F.lit(True).alias("in_export"),
         )
-        self._stored.create(warehouse, lines, expected_rows=export.count())
-
-    def merge(self, load: Load, changes: DataFrame) -> Upsert:
-        """Insert, replace and delete lines. What is returned leaves the deleted ones out."""
+        self.clear(warehouse)
+        self._main.create(warehouse, lines, expected_rows=export.count())
+
+    def clear(self, warehouse: Warehouse) -> None:
+        """Forget all lines and changes, those of an unfinished load included."""
+        discard_pending_load(warehouse)
+        if warehouse.has(self._side):
+            warehouse.replace(self._side, literal_rows(warehouse.spark, [], warehouse.read(self._side).schema))
+        if warehouse.has(self.name):
+            self._main.create(warehouse, literal_rows(warehouse.spark, [], self._main.read(warehouse).schema))
+
+    def merge(self, load: Load, changes: DataFrame) -> MergedLines:
+        """Insert, replace and delete lines."""
         states = changes.select(
             *self.columns,
             "is_deleted",
@@ -46,17 +63,65 @@ class LineTable:
             F.col("change_id").alias("last_change_id"),
             F.lit(False).alias("in_export"),
         )
-        merged = load.upsert(self._stored, materialize(trim_names(_latest(states))), _merge_states)
-        return Upsert(*map(_live, (merged.before, merged.after, merged.table)))
+        warehouse, incoming = load.warehouse, materialize(trim_names(_latest(states)))
+        self._main.create_if_missing(warehouse, incoming)
+        deferred = warehouse.read(self._side) if warehouse.has(self._side) else incoming.limit(0)
+
+        counts = {"main": self._main.read(warehouse).count, "deferred": deferred.count, "incoming": incoming.count}
+        rows = run_together(warehouse.spark, counts)
+        if rows["deferred"] + rows["incoming"] < self.deferred_share * rows["main"]:
+            load.append(self._side, incoming, "last_change_id")
+        elif rows["deferred"]:
+            load.upsert(self._main, materialize(_latest(deferred.unionByName(incoming))), _merge_states)
+            load.replace(self._side, incoming.limit(0))
+        else:
+            load.upsert(self._main, incoming, _merge_states)
+        return MergedLines(warehouse, self._main, deferred, incoming)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The lines that exist now, with their `last_change_id` and their `origin`."""
-        return _live(self._stored.read(warehouse))
+        main = self._main.read(warehouse)
+        return _live(_overlaid(main, warehouse.read(self._side)) if warehouse.has(self._side) else main)
 
     @property
-    def _stored(self) -> KeyedTable:
+    def _main(self) -> KeyedTable:
         return KeyedTable(self.name, keys=("row_id",), position="row_id")
 
+    @property
+    def _side(self) -> str:
+        return f"{self.name}_deferred"
+
+
+@dataclass(frozen=True)
+class MergedLines:
+    """What a merge does, to be read before its load is committed. Deleted lines are left out."""
+
+    warehouse: Warehouse
+    main: KeyedTable
+    deferred: DataFrame
+    incoming: DataFrame
+
+    @property
+    def before(self) -> DataFrame:
+        """The lines that the changes name, as they were."""
+        return _live(_merge_states(self._earlier_states))
+
+    @property
+    def after(self) -> DataFrame:
+        """The lines that the changes name, as they become."""
+        return _live(_merge_states(self._earlier_states.unionByName(self.incoming)))
+
+    @property
+    def table(self) -> DataFrame:
+        """All lines as they become."""
+        return _live(_overlaid(self.main.read(self.warehouse), self.deferred.unionByName(self.incoming)))
+
+    @cached_property
+    def _earlier_states(self) -> DataFrame:
+        ids = self.incoming.select("row_id")
+        nearby = self.main.read(self.warehouse, self.main.blocks_of(self.warehouse, ids))
+        return ChangedKeys(ids).among(nearby.unionByName(self.deferred))
+
 
 STAGING_LINES = LineTable(STAGING_TABLE)
 
@@ -81,6 +146,11 @@ def _merge_states(states: DataFrame) -> DataFrame:
     return _latest(states.withColumn("in_export", F.max("in_export").over(Window.partitionBy("row_id"))))
 
 
+def _overlaid(states: DataFrame, later: DataFrame) -> DataFrame:
+    changed = ChangedKeys(later.select("row_id"))
+    return changed.others(states).unionByName(_merge_states(changed.among(states).unionByName(later)))
+
+
 def _live(states: DataFrame) -> DataFrame:
     origin = F.when(F.isnull("last_change_id"), "export").when(F.col("in_export"), "updated")
     lines = states.where("not is_deleted").withColumn("origin", origin.otherwise("inserted"))

@@ -29,6 +29,11 @@ class BrokenReferenceError(RuntimeError):
 
 def load_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Append new members and days, and rewrite the months of the fact that the changes touch."""
+    if not warehouse.note(FACT_TABLE, "loaded"):
+        # The fact was built anew, which drops its notes. Earlier loads do not apply to this one.
+        CHANGED_LINES.clear(warehouse)
+        warehouse.write_note(FACT_TABLE, "loaded", True)
+
     with atomic_load(warehouse) as load:
         star = read_star(warehouse)
         lines = materialize(CHANGED_LINES.merge(load, changes).after)

@@ -44,8 +44,13 @@ class KeyedTable:
         layout = self._layout(expected_rows)
         warehouse.replace(self.name, clustered_by(self._in_blocks(rows, layout), BLOCK), BLOCK, layout=layout)
 
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        return warehouse.read(self.name).drop(BLOCK)
+    def read(self, warehouse: Warehouse, blocks: list[int] | None = None) -> DataFrame:
+        """The rows of these blocks, by default of all."""
+        rows = warehouse.read(self.name)
+        return (rows if blocks is None else rows.where(F.col(BLOCK).isin(blocks))).drop(BLOCK)
+
+    def blocks_of(self, warehouse: Warehouse, keys: DataFrame) -> list[int]:
+        return partitions_of(self.with_block(warehouse, keys), BLOCK)
 
     def create_if_missing(self, warehouse: Warehouse, like: DataFrame) -> None:
         layout = self._layout()
@@ -62,17 +67,8 @@ class KeyedTable:
         return rows.withColumn(BLOCK, F.pmod(run, F.lit(layout["blocks"])).cast("int"))
 
 
-@dataclass(frozen=True)
-class Upsert:
-    """The rows of the upserted keys `before` and `after`, and the whole `table` afterwards."""
-
-    before: DataFrame
-    after: DataFrame
-    table: DataFrame
-
-
 class ChangedKeys:
-    """The stored, distinct keys whose rows a load replaces. Null is a key like any other."""
+    """The stored keys whose rows a load replaces. Null is a key like any other."""
 
     def __init__(self, keys: DataFrame):
         self._are_few = fits_broadcast(keys)
@@ -82,12 +78,16 @@ class ChangedKeys:
         """The rows that have one of the keys."""
         return self._join(rows, "semi")
 
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return self._join(rows, "anti")
+
     def replace(self, stored: DataFrame, new: DataFrame, partition_by: str) -> DataFrame:
         """The `stored` rows of all other keys and the `new` rows, lying together by partition.
 
         If the keys fit a broadcast, the rows that stay go from file to file without a shuffle.
         """
-        kept = self._join(stored, "anti")
+        kept = self.others(stored)
         if self._are_few:
             return kept.unionByName(clustered_by(new, partition_by))
         return clustered_by(kept.unionByName(new), partition_by)
@@ -120,11 +120,11 @@ class Load:
         self._steps[table]["emptied"] = sorted(set(partitions) - set(partitions_of(pending, partition_by)))
         return pending
 
-    def upsert(self, table: KeyedTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> Upsert:
-        """Merge stored `rows`, one per key, into the table.
+    def upsert(self, table: KeyedTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Merge stored `rows`, one per key, into the table, and return the rows it had of those keys.
 
-        `merge` is given them together with the table's rows of the same keys, so at most two rows
-        per key. It returns the row to keep for each key, or none to delete it.
+        `merge` is given both together, so at most two rows per key. It returns the row to keep for
+        each key, or none to delete it.
         """
         table.create_if_missing(self.warehouse, rows)
         return self._rewrite(table, rows, lambda before: merge(before.unionByName(rows)))
@@ -138,21 +138,17 @@ class Load:
         self.warehouse.write_note(PENDING, "steps", self._steps)
         finish_pending_load(self.warehouse)
 
-    def _rewrite(self, table: KeyedTable, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Upsert:
-        """Rewrite the blocks of these keys, with the keys' rows replaced by what `change` makes of them."""
+    def _rewrite(self, table: KeyedTable, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Rewrite the keys' blocks with what `change` makes of the keys' rows; return those as they were."""
         keys = keys.select(*table.keys)
-        jobs = {
-            "blocks": partial(partitions_of, table.with_block(self.warehouse, keys), BLOCK),
-            "changed": partial(ChangedKeys, keys),
-        }
+        jobs = {"blocks": partial(table.blocks_of, self.warehouse, keys), "changed": partial(ChangedKeys, keys)}
         blocks, changed = run_together(self.warehouse.spark, jobs).values()
-        stored, is_touched = self.warehouse.read(table.name), F.col(BLOCK).isin(blocks)
+        touched = self.warehouse.read(table.name).where(F.col(BLOCK).isin(blocks))
 
-        before = changed.among(stored.where(is_touched)).drop(BLOCK)
-        after = change(before)
-        content = changed.replace(stored.where(is_touched), table.with_block(self.warehouse, after), BLOCK)
-        rewritten = self.replace_partitions(table.name, content, BLOCK, blocks)
-        return Upsert(before, after, stored.where(~is_touched).unionByName(rewritten).drop(BLOCK))
+        before = changed.among(touched).drop(BLOCK)
+        content = changed.replace(touched, table.with_block(self.warehouse, change(before)), BLOCK)
+        self.replace_partitions(table.name, content, BLOCK, blocks)
+        return before
 
     def _prepare(self, table: str, rows: DataFrame, **step: str | None) -> DataFrame:
         if table in self._steps:
@@ -177,7 +173,12 @@ def finish_pending_load(warehouse: Warehouse) -> None:
     if steps:
         copies = {table: partial(_copy_in, warehouse, table, **step) for table, step in steps.items()}
         run_together(warehouse.spark, copies)
-        warehouse.write_note(PENDING, "steps", {})
+        discard_pending_load(warehouse)
+
+
+def discard_pending_load(warehouse: Warehouse) -> None:
+    """Make sure that no earlier load is copied in, as when its tables have been written anew."""
+    warehouse.write_note(PENDING, "steps", {})
 
 
 def _copy_in(warehouse: Warehouse, table: str, action: str, **arguments: object) -> None:

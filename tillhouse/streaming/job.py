@@ -63,7 +63,7 @@ SEEN_CHANGES = KeyedTable("seen_changes", keys=("change_id",), position="change_
 def first_deliveries(load: Load, changes: DataFrame) -> DataFrame:
     """Those of the stored, distinct changes that no earlier load has seen."""
     seen = load.upsert(SEEN_CHANGES, changes.select("change_id"), lambda ids: ids.distinct())
-    return changes.join(seen.before, "change_id", "anti")
+    return changes.join(seen, "change_id", "anti")
 
 
 def add_to_totals(load: Load, table: KeyedTable, rows: DataFrame, count: str, amounts: Sequence[str] = ()) -> None:
