@@ -105,6 +105,6 @@ def test_the_sample_has_whole_orders_at_each_regions_rate(spark, warehouse, medi
         assert abs(len(weights) - size * chance) <= 5 * math.sqrt(size * chance * (1 - chance))
         assert weights == pytest.approx([1 / chance] * len(weights))
 
-    stored_lines = warehouse.read(sampling.LINES_TABLE).groupBy("order_id").count()
-    assert_same_rows(stored_lines, [(row.order_id, row.lines) for row in drawn])
+    stored_lines = warehouse.read(sampling.LINES_TABLE).groupBy("order_id", "weight").count()
+    assert_same_rows(stored_lines, [(row.order_id, row.weight, row.lines) for row in drawn])
     assert_same_rows(sampling.draw_orders(staging.lines().repartition(7)), drawn)

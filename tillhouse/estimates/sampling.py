@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import total
@@ -14,8 +14,11 @@ from tillhouse.warehouse.staging import Staging
 ORDERS_TABLE = "sampled_orders"
 LINES_TABLE = "sampled_order_lines"
 
+RATE = 0.05
+PER_REGION = 200
 
-def draw_orders(staged: DataFrame, rate: float = 0.05, per_region: int = 200, seed: int = 0) -> DataFrame:
+
+def draw_orders(staged: DataFrame, rate: float = RATE, per_region: int = PER_REGION, seed: int = 0) -> DataFrame:
     """Draw orders at `rate`, or at a higher one where a region would get fewer than `per_region`.
 
     Each order's `weight` is how many it stands for. Its lot is a hash of its id, so a rerun or a
@@ -28,15 +31,25 @@ def draw_orders(staged: DataFrame, rate: float = 0.05, per_region: int = 200, se
     )
     chance = F.least(F.lit(1.0), F.greatest(F.lit(rate), per_region / F.count("*")))
     strata = materialize(orders.groupBy("region").agg(chance.alias("chance")))
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "order_id"), 11) / float(1 << 53)
-    drawn = lookup(orders, strata, "region", null_safe=["region"]).where(lot < F.col("chance"))
+    drawn = lookup(orders, strata, "region", null_safe=["region"]).where(_lot(seed) < F.col("chance"))
     return drawn.withColumn("weight", 1 / F.col("chance")).drop("chance")
 
 
-def write_sample(staging: Staging, warehouse: Warehouse, **options: float) -> DataFrame:
+def write_sample(
+    staging: Staging, warehouse: Warehouse, rate: float = RATE, per_region: int = PER_REGION, seed: int = 0
+) -> DataFrame:
     """Store the orders that `draw_orders` draws and all their lines, and return the orders."""
     with scratch_scope(warehouse.spark):
-        staged = staging.for_rereading()
-        orders = warehouse.replace(ORDERS_TABLE, draw_orders(staged, **options))
-        warehouse.replace(LINES_TABLE, lookup(staged, orders.select("order_id", "weight"), "order_id"))
+        staged = staging.for_rereading().where(F.isnotnull("order_id"))
+        orders = warehouse.replace(ORDERS_TABLE, draw_orders(staged, rate, per_region, seed))
+        # Only the few orders of small regions are looked up. Any other line tells by its own lot.
+        favoured = orders.where(F.col("weight") < 1 / rate).select("order_id", "weight")
+        weight = F.coalesce("weight", F.when(_lot(seed) < rate, 1 / rate))
+        lines = lookup(staged, favoured, "order_id", "left").withColumn("weight", weight)
+        warehouse.replace(LINES_TABLE, lines.where(F.isnotnull("weight")))
     return orders
+
+
+def _lot(seed: int) -> Column:
+    """The order's number from 0 up to 1."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "order_id"), 11) / float(1 << 53)

@@ -54,8 +54,11 @@ def build_fact(staged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     lines = staged.where(is_fact()).select(*FACT_SOURCES)
     keys = {d.table: dimensions[d.table].select(d.key, *d.identity) for d in KEYED_DIMENSIONS}
     choices = {d.table: partial(LookupPlan.choose, lines, keys[d.table], d.identity) for d in KEYED_DIMENSIONS}
+    plans = run_together(staged.sparkSession, choices)
+
     fact = lines
-    for table, plan in run_together(staged.sparkSession, choices).items():
+    # Broadcast lookups go first: they swap text for numbers, which leaves less for the others to shuffle.
+    for table, plan in sorted(plans.items(), key=lambda chosen: not chosen[1].broadcasts):
         fact = plan.join(fact, keys[table], "left", null_safe=["postal_code"]).drop(*plan.keys)
     dated = {"order_date_key": date_key("order_date"), "ship_date_key": date_key("ship_date")}
     return fact.withColumns(dated).select(*FACT_COLUMNS)
