@@ -8,6 +8,8 @@ from tests import samples
 from tillhouse.session import create_session
 from tillhouse.sources.storage import Warehouse
 
+# The tests' jobs end before the optimizing compiler would pay for itself.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 # Small inputs take the paths of large ones: nothing fits a broadcast or a single task.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -18,8 +20,7 @@ def spark(tmp_path_factory):
         "local[8]",
         {
             "spark.driver.memory": "4g",
-            # The tests' jobs end before the optimizing compiler would pay for itself.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "4",
             # A zone with summer time, to show that no result depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",

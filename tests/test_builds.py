@@ -101,3 +101,8 @@ def test_jobs_are_listed_and_run_by_name(command, spark, small_dir, tmp_path, ca
     assert "column_profile" in capsys.readouterr().out
     assert command(f"run column_profile --data {small_dir} --output {tmp_path}/profile") == 0
     assert spark.read.parquet(f"{tmp_path}/profile").count() == 18
+
+
+def test_missing_input_is_reported_plainly(command, tmp_path, capsys):
+    assert command(f"run column_profile --data {tmp_path}") == 1
+    assert "no input at" in capsys.readouterr().err

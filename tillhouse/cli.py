@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillhouse.catalogue import all_jobs
@@ -35,11 +36,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         options.command(options)
     except (BuildFailedError, BrokenReferenceError, InvalidSelectionError, MissingTableError) as error:
-        print(f"tillhouse: {error}", file=sys.stderr)
-        return 1
+        return _refuse(str(error))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return _refuse(f"There is no input at {error.getMessageParameters()['path']}.")
     return 0
 
 
+def _refuse(reason: str) -> int:
+    print(f"tillhouse: {reason}", file=sys.stderr)
+    return 1
+
+
 def _build(options: argparse.Namespace) -> None:
     """Build all twelve tables and run their checks."""
     spark = create_session()
