@@ -16,6 +16,7 @@ from tillhouse.functions.text import plain_words, without_accents
 from tillhouse.learning.regression import fit_probability
 from tillhouse.matching.exact import describe_groups
 from tillhouse.operators.components import shared_key_edges
+from tillhouse.operators.concurrency import run_together
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import first_per_key, running
 from tillhouse.sources.scratch import materialize
@@ -54,9 +55,13 @@ def score_pairs(lines: DataFrame) -> DataFrame:
     habits = lines.groupBy("customer_id").agg(
         _fingerprint("postal_code").alias("places"), _fingerprint("product_id").alias("products")
     )
-    profiles = materialize(_real_and_decoy_names(lines).join(habits, "customer_id"))
+    jobs = {
+        "profiles": lambda: materialize(_real_and_decoy_names(lines).join(habits, "customer_id")),
+        "addresses": lambda: materialize(lines.select("customer_id", "postal_code").distinct()),
+    }
+    profiles, addresses = run_together(lines.sparkSession, jobs).values()
 
-    pairs = compared = materialize(_look_alikes(profiles, lines))
+    pairs = compared = materialize(_look_alikes(profiles, addresses))
     for side in "ab":
         renamed = {"customer_id": f"customer_{side}"} | {n: f"{n}_{side}" for n in ("name", "places", "products")}
         profile = profiles.select("is_real", *renamed).withColumnsRenamed(renamed)
@@ -96,7 +101,7 @@ def _real_and_decoy_names(lines: DataFrame) -> DataFrame:
     )
 
 
-def _look_alikes(profiles: DataFrame, lines: DataFrame) -> DataFrame:
+def _look_alikes(profiles: DataFrame, addresses: DataFrame) -> DataFrame:
     """Accounts with the same given and first family name, or a like-sounding name at one address.
 
     Each is paired with the first account of such a block, so a block gives as many pairs as it has
@@ -108,7 +113,6 @@ def _look_alikes(profiles: DataFrame, lines: DataFrame) -> DataFrame:
         F.when(all_present("postal_code"), F.xxhash64(F.lit("address"), given, family, code)),
         F.when(all_present("postal_code"), F.xxhash64(F.lit("sound"), F.soundex(given), F.soundex(family), code)),
     )
-    addresses = materialize(lines.select("customer_id", "postal_code").distinct())
     names = profiles.select("customer_id", "is_real", "given", "family")
     members = lookup(addresses, names, "customer_id").select(
         F.struct("is_real", "customer_id").alias("account"), "is_real", F.explode(blocks).alias("block")
