@@ -14,13 +14,19 @@ def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write a file, and return its full address, which names the file system too."""
     system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
+    return system.makeQualified(location).toString()
+
+
+def write_json(spark: SparkSession, path: str, content: Any) -> None:
+    write_bytes(spark, path, json.dumps(content).encode())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
