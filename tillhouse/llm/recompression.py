@@ -31,26 +31,32 @@ class Symbols(NamedTuple):
     high: np.ndarray
 
 
-def window_anchors(words: np.ndarray, window: int, anchor_words: int) -> np.ndarray:
-    """For the window that starts at each word, the name of a symbol in its interior.
+def window_anchors(words: np.ndarray, window: int, anchor_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the window that starts at each word, the name and the position of a symbol in its interior.
 
     The choice is among the symbols whose context lies inside the window, so it depends on nothing
-    but the window's words: equal windows have equal anchors. Symbols of `anchor_words` or more are
-    preferred, as they rarely recur by chance, and then narrow contexts, as they serve many
-    neighbouring windows. Entries for windows that would reach beyond the end mean nothing.
+    but the window's words: equal windows have the same anchor, equally far from their start. Symbols
+    of `anchor_words` or more are preferred, as they rarely recur by chance, and then narrow contexts,
+    as they serve many neighbouring windows. A window without such a symbol has `NO_ANCHOR` at its
+    start. Entries for windows that would reach beyond the end mean nothing.
     """
     position = np.arange(len(words) + 1, dtype=np.int32)
     symbols = Symbols(words, position, position[:-1], position[1:])
+    names, starts = [np.full(1, NO_ANCHOR, np.uint64)], [position[:1]]
     best = _RangeMaximum(len(words), window)
     for number in range(ROUNDS if len(words) else 0):
         symbols, formed = _compress_pairs(_compress_runs(symbols, words), number)
         formed = formed[symbols.high[formed] - symbols.low[formed] <= window]
+        serial = sum(map(len, names)) + np.arange(len(formed), dtype=np.uint64)
+        names.append(symbols.name[formed])
+        starts.append(symbols.edge[formed])
+
         low, high = symbols.low[formed], symbols.high[formed]
-        length = np.minimum(symbols.edge[formed + 1] - symbols.edge[formed], min(anchor_words, 15))
-        narrowness = (window - (high - low)) * 16 // window
-        merit = (length * 16 + narrowness).astype(np.uint64)
-        best.offer(high - window, low, (merit << 56) | (symbols.name[formed] >> 8))
-    return best.result()
+        length = np.minimum(symbols.edge[formed + 1] - starts[-1], min(anchor_words, 15))
+        merit = (length * 16 + (window - (high - low)) * 16 // window).astype(np.uint64)
+        best.offer(high - window, low, merit << 56 | names[-1] >> 40 << 32 | serial)
+    chosen = best.result().astype(np.uint32)
+    return np.concatenate(names)[chosen], np.where(chosen, np.concatenate(starts)[chosen], position[:-1])
 
 
 def _compress_runs(symbols: Symbols, words: np.ndarray) -> Symbols:
@@ -95,7 +101,7 @@ class _RangeMaximum:
     """
 
     def __init__(self, size: int, longest: int) -> None:
-        self._levels = np.full((longest.bit_length(), size), NO_ANCHOR, np.uint64)
+        self._levels = np.zeros((longest.bit_length(), size), np.uint64)
 
     def offer(self, first: np.ndarray, last: np.ndarray, values: np.ndarray) -> None:
         first = np.maximum(first, 0)

@@ -1,7 +1,7 @@
 """Removing every passage that occurs more than once in a corpus.
 
 Comparing all windows would shuffle a row per word. Instead recompression gives each window an
-anchor, a high-level symbol that equal windows share, and neighbouring windows with one anchor
+anchor, a high-level symbol that equal windows share, and neighbouring windows around one anchor
 travel as one *stretch*. Then, from cheap to dear:
 
 1. A stretch whose words occur twice is repeated in all its windows.
@@ -98,15 +98,17 @@ def _per_document(rows: DataFrame, name: str, entry: Column) -> DataFrame:
 def _stretches(window: int, batch: pa.RecordBatch) -> Columns:
     words = Words.of(batch["text"])
     hashes = words.hashes()
-    parts = [
-        window_anchors(hashes[start : start + PARSE_WORDS + window], window, ANCHOR_WORDS)[:PARSE_WORDS]
-        for start in range(0, len(words) + 1, PARSE_WORDS)
-    ]
+    anchors, positions = np.empty_like(hashes), np.empty(len(words), np.int64)
+    for start in range(0, len(words), PARSE_WORDS):
+        part = slice(start, start + PARSE_WORDS)
+        names, places = window_anchors(hashes[start : part.stop + window], window, ANCHOR_WORDS)
+        anchors[part], positions[part] = names[:PARSE_WORDS], start + places[:PARSE_WORDS]
+
     per_doc = np.maximum(words.counts - window + 1, 0)
     starts, doc = ranges(words.bounds[:-1], per_doc), owners(per_doc)
-    anchors = np.concatenate(parts)[starts]
-
-    bounds = run_bounds(doc, anchors)
+    anchors = anchors[starts]
+    # Windows that share one occurrence of an anchor differ, so nothing repeats within a stretch.
+    bounds = run_bounds(anchors, positions[starts])
     heads, windows = bounds[:-1], np.diff(bounds)
     return {
         **{key: batch[key].take(doc[heads]) for key in DOCUMENT},
