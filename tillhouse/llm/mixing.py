@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import earlier
 from tillhouse.llm.words import first_words, word_count
 from tillhouse.operators.joins import join_on, lookup, shuffle_partitions
-from tillhouse.operators.ordering import running
+from tillhouse.operators.ordering import first_per_key, running
 from tillhouse.sources.scratch import materialize
 
 # The golden ratio less one. As a decimal, its multiples stay exact where a double's would not.
@@ -52,11 +52,9 @@ class Mix:
 
         Rows that are equal in id, source and text are used up one after the other.
         """
-        copies = self.documents.groupBy(*DOCUMENT, "source", "size").agg(F.count("*").alias("copies"))
-        used = join_on(copies, self._taken(), DOCUMENT, "left", DOCUMENT)
-        used = lookup(used, self.sources, "source", null_safe=["source"], traffic=self.documents)
+        used = lookup(self._taken(), self.sources, "source", null_safe=["source"], traffic=self.documents)
         rows = used.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        share = F.expr("(coalesce(taken, 0) + copies - copy) div copies")
+        share = F.expr("(taken + copies - copy) div copies")
         return rows.select("doc_id", "size", "source_size", "target", share.alias("taken"), "source")
 
     def apply(self, docs: DataFrame) -> DataFrame:
@@ -64,17 +62,21 @@ class Mix:
 
         Where a source's target ends inside a document, that copy's `text` ends there too.
         """
-        sizes = self.documents.select(*DOCUMENT, "size").distinct()
-        taken = materialize(join_on(self._taken(), sizes, DOCUMENT, "inner", DOCUMENT))
+        taken = materialize(self._taken().where("taken > 0").drop("source"))
         whole = docs.select("doc_id", _content_key(), F.struct("*").alias("row"))
         used = lookup(whole, taken, DOCUMENT, null_safe=DOCUMENT, traffic=self.documents)
+        if not taken.where("copies > 1").isEmpty():
+            used = first_per_key(used, DOCUMENT, [F.col("size")])
         copies = used.withColumn("before", F.explode(F.sequence(F.lit(0), F.col("taken") - 1, "size")))
         left = F.col("taken") - F.col("before")
         text = F.when(left < F.col("size"), first_words("row.text", left)).otherwise(F.col("row.text"))
         return copies.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def _taken(self) -> DataFrame:
-        return self.schedule.groupBy(*DOCUMENT).agg(F.sum("length").alias("taken"))
+        """Each distinct document with its number of `copies`, and the words `taken` from them all."""
+        copies = self.documents.groupBy(*DOCUMENT, "source", "size").agg(F.count("*").alias("copies"))
+        taken = self.schedule.groupBy(*DOCUMENT).agg(F.sum("length").alias("taken"))
+        return join_on(copies, taken, DOCUMENT, "left", null_safe=DOCUMENT).fillna(0, ["taken"])
 
 
 def plan_mix(

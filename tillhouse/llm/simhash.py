@@ -82,11 +82,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     found = near_duplicates(docs, shingle_words, max_distance)
     firsts = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max("component_id").alias("component_id"))
     firsts = materialize(firsts.where("doc_id = component_id").select("doc_id", "rows"))
-    kept = lookup(docs, firsts.select("doc_id"), "doc_id", "semi")
-    if firsts.where("rows > 1").isEmpty():
-        return kept
-    whole = kept.select("doc_id", "text", F.struct("*").alias("row"))
-    return first_per_key(whole, ["doc_id"], [F.asc_nulls_last("text")]).select("row.*")
+    whole = docs.select("doc_id", F.struct("*").alias("row"))
+    kept = lookup(whole, firsts.select("doc_id"), "doc_id", "semi")
+    if not firsts.where("rows > 1").isEmpty():
+        kept = first_per_key(kept, ["doc_id"], [F.asc_nulls_last("row.text")])
+    return kept.select("row.*")
 
 
 def prefix_masks(distinct: int, max_distance: int) -> list[int]:
