@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, owners, ranges, run_bounds
+from tillhouse.llm.arrays import flat_lists, offsets_of, owners, ranges, run_bounds
 from tillhouse.llm.recompression import window_anchors
 from tillhouse.llm.tasks import Columns, map_texts, schema_with
 from tillhouse.llm.words import Words
@@ -67,7 +67,9 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
 
     place = [*DOCUMENT, "first", "windows"]
     unique = stretches.where("NOT contested").select(*place).union(unique_windows.select(*place))
-    judged = texts.join(_per_document(unique, "unique", F.struct("first", "windows")), DOCUMENT, "left")
+    # These lists are long, and numbers are gathered faster than structs. No stretch has over `window` windows.
+    unique = _per_document(unique, "unique", F.col("first").cast("bigint") * window + F.col("windows") - 1)
+    judged = texts.join(unique, DOCUMENT, "left")
     return map_texts(judged, partial(_remove, window), schema_with(texts, ["doc_id"], _RESULT))
 
 
@@ -82,11 +84,10 @@ def _distinct_stretches(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _count_copies(occurrences: DataFrame, name: list[str]) -> DataFrame:
-    """Per name the place of one occurrence, and its `copies`: 1, or 2 for any more."""
-    place = F.xxhash64(*DOCUMENT, "first")
+    """Per name the place of any one occurrence, and its `copies`: 1, or 2 for any more."""
     return occurrences.groupBy(*name).agg(
         F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies"),
-        *[F.min_by(column, place).alias(column) for column in (*DOCUMENT, "first")],
+        *[F.first(column).alias(column) for column in (*DOCUMENT, "first")],
     )
 
 
@@ -136,10 +137,10 @@ def _name_windows(window: int, batch: pa.RecordBatch) -> Columns:
 
 def _remove(window: int, batch: pa.RecordBatch) -> Columns:
     words = Words.of(batch["text"])
-    doc, unique = _entries(batch["unique"])
+    unique, per_doc = flat_lists(batch["unique"])
     repeated = np.zeros(len(words), bool)
     repeated[ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0))] = True
-    repeated[ranges(words.bounds[doc] + unique["first"], unique["windows"])] = False
+    repeated[ranges(words.bounds[owners(per_doc)] + unique // window, unique % window + 1)] = False
 
     begun = np.cumsum(repeated)
     removed = begun > np.concatenate([np.zeros(window, np.int64), begun])[: len(words)]

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import binary_array, flat_bytes, offsets_of
+from tillhouse.llm.arrays import binary_array, flat_bytes, offsets_of, scramble
 
 SPACE = ord(" ")
 
@@ -68,10 +68,16 @@ class Words:
         return np.array([digest(phrase, seed) for phrase in self.phrases(first, size)], np.uint64)
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        coded = binary_array(self.data, self.starts).dictionary_encode()
-        distinct = np.array(list(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(False))), np.uint64)
-        return distinct[coded.indices.to_numpy()]
+        """A 64-bit hash of each word. Most words are short, and are told by their first and last eight bytes."""
+        starts, sizes = self.starts[:-1], np.diff(self.starts) - 1
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        eight_from = np.ndarray(len(self.data), "<u8", padded, strides=1)
+        beyond = (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
+        head, tail = eight_from[starts] << beyond, eight_from[starts + np.maximum(sizes - 8, 0)] << beyond
+        hashes = scramble(scramble(scramble(head) + sizes.astype(np.uint64)) + tail)
+        long = np.flatnonzero(sizes > 16)
+        hashes[long] = self.phrase_hashes(long, 1)
+        return hashes
 
     def joined(self, kept: np.ndarray) -> pa.Array:
         """Each text's `kept` words, joined by single spaces."""
