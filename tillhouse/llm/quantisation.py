@@ -45,8 +45,8 @@ class Quantiser:
         tables = ceil(log(1 - recall) / log(1 - (1 - flip) ** width))
         bits = tables * width
         # Bits beyond the number of dimensions are not independent, which widens their spread.
-        deviation = sqrt(bits * flip * max(1, bits / sample.shape[1]))
-        return cls(centre, learn_rotation(sample - centre, bits, seed), tables, width, ceil(bits * flip + 5 * deviation))
+        radius = ceil(bits * flip + 5 * sqrt(bits * flip * max(1, bits / sample.shape[1])))
+        return cls(centre, learn_rotation(sample - centre, bits, seed), tables, width, radius)
 
     def encode(self, vectors: np.ndarray) -> np.ndarray:
         """One row of packed bytes per vector."""

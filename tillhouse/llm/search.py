@@ -27,6 +27,8 @@ SCORE_CELLS = 1 << 17
 # Below this squared length, no inner product or partial sum of two vectors overflows a bigint.
 MAX_SQUARED_LENGTH = 2.0**62
 
+_VECTOR = ("vec_id", "terms", "weights")
+
 Postings = dict[int, tuple[np.ndarray, np.ndarray]]
 
 
@@ -56,12 +58,12 @@ def top_matches(queries: DataFrame, rows: DataFrame, k: int = 5, block_postings:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, rows = (materialize(side.select("vec_id", "terms", "weights").dropna().distinct()) for side in (queries, rows))
+    queries, rows = (materialize(side.select(*_VECTOR).dropna().distinct()) for side in (queries, rows))
     query_blocks, row_blocks = (_block_count(side, block_postings) for side in (queries, rows))
 
     def dealt(side: DataFrame, is_query: bool, query_block: Column, row_block: Column) -> DataFrame:
         blocks = query_block.cast("int").alias("query_block"), row_block.cast("int").alias("row_block")
-        return side.select("vec_id", "terms", "weights", F.lit(is_query).alias("is_query"), *blocks)
+        return side.select(*_VECTOR, F.lit(is_query).alias("is_query"), *blocks)
 
     def own(blocks: int) -> Column:
         return F.pmod(F.xxhash64("vec_id", "weights"), F.lit(blocks))
@@ -97,8 +99,8 @@ def _search(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> Iterator[n
     kind = np.int32 if max(_greatest_squared_length(queries), _greatest_squared_length(rows)) < 2**31 else np.int64
     excluded = np.iinfo(kind).min
     index, row_ids = _invert(rows, kind), rows["vec_id"].to_numpy()
-    # A list that holds most rows is added faster as a whole, zeros included, than entry by entry.
-    spread = {term: _spread(*postings, len(rows)) for term, postings in index.items() if 8 * len(postings[0]) > len(rows)}
+    # A list that holds many of the rows is added faster as a whole, zeros included, than entry by entry.
+    spread = {term: _spread(*index[term], len(rows)) for term in index if 8 * len(index[term][0]) > len(rows)}
 
     step = max(1, SCORE_CELLS // len(rows))
     for tile in (queries[start : start + step] for start in range(0, len(queries), step)):

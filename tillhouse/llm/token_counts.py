@@ -60,9 +60,8 @@ def truncation_at(histogram: DataFrame, limits: Sequence[int]) -> DataFrame:
         F.max("total_tokens").alias("total_tokens"),
     )
     lost = F.col("their_tokens") - F.col("context_limit") * F.col("truncated_docs")
-    return suffixes.select(
-        "context_limit", "truncated_docs", (F.col("total_tokens") - lost).alias("kept_tokens"), lost.alias("lost_tokens")
-    )
+    kept = F.col("total_tokens") - lost
+    return suffixes.select("context_limit", "truncated_docs", kept.alias("kept_tokens"), lost.alias("lost_tokens"))
 
 
 def length_quantiles(histogram: DataFrame, shares: Sequence[float]) -> DataFrame:
