@@ -21,6 +21,15 @@ def test_a_total_is_exact_however_the_rows_are_partitioned(spark):
         assert amounts.repartition(partitions).agg(money.total()).first()[0] == sum(cents) / 100
 
 
+def test_a_total_of_trillions_is_right_to_the_cent(spark):
+    rng = random.Random(0)
+    cents = [rng.randrange(4 * 10**10) for _ in range(20_000)]
+    amounts = literal_rows(spark, [(cent / 100,) for cent in cents], "sales double")
+    figures = [money.total(), money.whole_cents(money.total())]
+    ((_, whole_cents),) = {tuple(amounts.repartition(count).agg(*figures).first()) for count in (1, 3, 7)}
+    assert whole_cents == sum(cents) > 3.9e14
+
+
 def test_a_refund_cancels_out_and_no_amounts_give_null(spark):
     assert values(spark, [(0.1,), (0.2,), (-0.3,)], "sales double", money.total()) == [0.0]
     assert values(spark, [(None,)], "sales double", money.total()) == [None]

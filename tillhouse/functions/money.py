@@ -1,9 +1,9 @@
 """Money arithmetic that does not depend on the order of the rows.
 
 Amounts are doubles, and a plain sum of doubles varies with the order in which tasks finish. Here
-they are added up as whole millionths, which a double holds exactly. So reruns give equal totals,
-ties stay ties, and a refund takes a total back to exactly zero, without the cost of
-decimals. Totals beyond about 10^11 cannot overflow; they round in their last digits instead.
+their whole dollars and the millionths beyond those are added up apart, both exactly. So reruns give
+equal totals, ties stay ties, and a refund takes a total back to exactly zero, without the cost of
+decimals. That holds up to 9 * 10^15 dollars and 9 * 10^12 rows in a group.
 """
 
 from __future__ import annotations
@@ -22,8 +22,13 @@ def millionths(amount: Column | str) -> Column:
 
 def total(amount: Column | str = "sales", over: WindowSpec | None = None) -> Column:
     """The sum of a group's amounts, or of a window's; null if there is none."""
-    summed = F.sum(millionths(amount))
-    return (summed if over is None else summed.over(over)) / MILLIONTHS
+    exact = millionths(amount)
+    dollars = F.rint(exact / MILLIONTHS)
+    sums = F.sum(dollars), F.sum((exact - dollars * MILLIONTHS).try_cast("bigint"))
+    dollars, rest = sums if over is None else (summed.over(over) for summed in sums)
+    # Carrying first makes the one rounding at the end depend on nothing but the true total.
+    fraction = F.pmod(rest, F.lit(int(MILLIONTHS)))
+    return ((dollars + (rest - fraction) / MILLIONTHS) * MILLIONTHS + fraction) / MILLIONTHS
 
 
 def whole_cents(amount: Column | str) -> Column:
