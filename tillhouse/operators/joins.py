@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from tillhouse.functions.columns import all_of
+from tillhouse.functions.columns import all_of, union_all
 from tillhouse.sources.scratch import materialize
 
 # The share of rows that is counted to find hot keys. It steers the salting, never the result.
@@ -36,14 +37,23 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, uncompressed, against the session's broadcast limit."""
-    limit = broadcast_limit(table.sparkSession)
+    return bool(those_that_fit({"table": table}))
+
+
+def those_that_fit(tables: Mapping[str, DataFrame]) -> set[str]:
+    """The names of the tables that each fit a broadcast, measured in one query."""
+    limit = broadcast_limit(next(iter(tables.values())).sparkSession)
     if limit < 0:
-        return False
-    row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
-            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+        return set()
+
+    def size(name: str, table: DataFrame) -> DataFrame:
+        row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
+        for field in table.schema:
+            if isinstance(field.dataType, (StringType, BinaryType)) or not isinstance(field.dataType, AtomicType):
+                row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+        return table.agg(F.lit(name).alias("name"), F.zeroifnull(F.sum(row_bytes)).alias("bytes"))
+
+    return {row.name for row in union_all(starmap(size, tables.items())).collect() if row.bytes <= limit}
 
 
 @dataclass(frozen=True)
@@ -61,8 +71,15 @@ class LookupPlan:
     @classmethod
     def choose(cls, rows: DataFrame, table: DataFrame, keys: str | Sequence[str]) -> LookupPlan:
         keys = (keys,) if isinstance(keys, str) else tuple(keys)
-        if fits_broadcast(table):
-            return cls(keys, None)
+        return cls.broadcast(keys) if fits_broadcast(table) else cls.salted(rows, keys)
+
+    @classmethod
+    def broadcast(cls, keys: tuple[str, ...]) -> LookupPlan:
+        """For a table that has been measured to fit."""
+        return cls(keys, None)
+
+    @classmethod
+    def salted(cls, rows: DataFrame, keys: tuple[str, ...]) -> LookupPlan:
         # Both sides must agree on the hot keys, also when a task is retried, so they are stored.
         return cls(keys, materialize(_hot_keys(rows, keys)))
 

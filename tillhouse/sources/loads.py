@@ -11,6 +11,7 @@ from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +50,20 @@ class KeyedTable:
         rows = warehouse.read(self.name)
         return (rows if blocks is None else rows.where(F.col(BLOCK).isin(blocks))).drop(BLOCK)
 
+    def rows_of(self, warehouse: Warehouse, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the stored keys. Other blocks are not read."""
+        return ChangedKeys(keys).among(self.read(warehouse, self.blocks_of(warehouse, keys)))
+
+    def adopt(self, warehouse: Warehouse) -> None:
+        """Cut a table that was written without blocks into them, keeping its rows."""
+        rows = warehouse.read(self.name)
+        layout = self._layout(rows.count())
+        with atomic_load(warehouse) as load:
+            load.replace(self.name, clustered_by(self._in_blocks(rows, layout), BLOCK), BLOCK, layout=layout)
+
+    def has_blocks(self, warehouse: Warehouse) -> bool:
+        return warehouse.note(self.name, "layout") is not None
+
     def blocks_of(self, warehouse: Warehouse, keys: DataFrame) -> list[int]:
         return partitions_of(self.with_block(warehouse, keys), BLOCK)
 
@@ -103,8 +118,8 @@ class Load:
         self.warehouse = warehouse
         self._steps: dict[str, dict] = {}
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        return self._prepare(table, rows, action="replace")
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
+        return self._prepare(table, rows, action="replace", partition_by=partition_by, **notes)
 
     def append(self, table: str, rows: DataFrame, key: str, partition_by: str | None = None) -> DataFrame:
         return self._prepare(table, rows, action="append", key=key, partition_by=partition_by)
@@ -129,10 +144,14 @@ class Load:
         table.create_if_missing(self.warehouse, rows)
         return self._rewrite(table, rows, lambda before: merge(before.unionByName(rows)))
 
-    def replace_keys(self, table: KeyedTable, keys: DataFrame, rows: DataFrame) -> None:
-        """Delete the rows of the stored, distinct `keys`, and insert `rows`, which have such keys."""
+    def replace_keys(self, table: KeyedTable, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Delete and return the rows of the stored, distinct `keys`, and insert `rows`, which have such keys."""
         table.create_if_missing(self.warehouse, rows)
-        self._rewrite(table, keys, lambda before: rows)
+        return self._rewrite(table, keys, lambda before: rows)
+
+    def written(self, table: str) -> DataFrame:
+        """What this load has prepared for the table: for a keyed one, the blocks it touches as they become."""
+        return self.warehouse.read(f"{PENDING}/{table}")
 
     def commit(self) -> None:
         self.warehouse.write_note(PENDING, "steps", self._steps)
@@ -150,7 +169,7 @@ class Load:
         self.replace_partitions(table.name, content, BLOCK, blocks)
         return before
 
-    def _prepare(self, table: str, rows: DataFrame, **step: str | None) -> DataFrame:
+    def _prepare(self, table: str, rows: DataFrame, **step: Any) -> DataFrame:
         if table in self._steps:
             raise ValueError(f"This load already changes {table}.")
         self._steps[table] = step

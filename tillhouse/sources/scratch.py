@@ -14,9 +14,13 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import locate
 
+# Adaptive execution would merge the shuffle of a table this small into one partition anyway.
+ONE_TASK_BYTES = 2 << 20
+
 _current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
 
@@ -46,7 +50,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = _unique_path(_current_scope.get() or _application_folder(spark), "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_stored(spark, path, rows.schema)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A scan of a Parquet folder. A tiny one is a single partition, for which Spark plans no shuffles."""
+    scan = spark.read.schema(schema).parquet(path)
+    merges_partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true"
+    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return scan.coalesce(1) if merges_partitions and size <= ONE_TASK_BYTES else scan
 
 
 @contextmanager

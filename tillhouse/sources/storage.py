@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.sources.files import read_json, write_json
-from tillhouse.sources.scratch import temporary_path
+from tillhouse.sources.scratch import read_stored, temporary_path
 
 OUTPUT_DIR = "spark.tillhouse.outputDir"
 
@@ -105,7 +105,7 @@ class Warehouse:
             self.write_note(table, name, content)
 
     def _scan(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
+        return read_stored(self.spark, self.path(table), schema).select(*schema.names)
 
 
 def clustered_by(rows: DataFrame, partition_by: str) -> DataFrame:

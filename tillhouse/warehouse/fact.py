@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import all_present
 from tillhouse.functions.dates import date_key
 from tillhouse.operators.concurrency import run_together
-from tillhouse.operators.joins import LookupPlan
+from tillhouse.operators.joins import LookupPlan, those_that_fit
 from tillhouse.sources.storage import Warehouse, clustered_by
 from tillhouse.warehouse.dimensions import KEYED_DIMENSIONS
 
@@ -53,7 +53,11 @@ def build_fact(staged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     """
     lines = staged.where(is_fact()).select(*FACT_SOURCES)
     keys = {d.table: dimensions[d.table].select(d.key, *d.identity) for d in KEYED_DIMENSIONS}
-    choices = {d.table: partial(LookupPlan.choose, lines, keys[d.table], d.identity) for d in KEYED_DIMENSIONS}
+    small = those_that_fit(keys)
+    choices = {
+        d.table: partial(LookupPlan.broadcast if d.table in small else partial(LookupPlan.salted, lines), d.identity)
+        for d in KEYED_DIMENSIONS
+    }
     plans = run_together(staged.sparkSession, choices)
 
     fact = lines

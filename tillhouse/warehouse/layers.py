@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.concurrency import run_together
+from tillhouse.sources.loads import discard_pending_load
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse.dimensions import CALENDAR_TABLE, KEYED_DIMENSIONS, build_calendar
@@ -24,20 +26,26 @@ _DIMENSIONS = {d.table: d.build for d in KEYED_DIMENSIONS} | {CALENDAR_TABLE: bu
 
 @dataclass(frozen=True)
 class Layer:
-    """Tables that depend on earlier layers but not on each other."""
+    """Tables that depend on earlier layers but not on each other.
+
+    `prepare` makes from the earlier tables, once, what `write_table` is given for each of these.
+    """
 
     name: str
     tables: tuple[str, ...]
-    write_table: Callable[[Warehouse, Tables, str], DataFrame]
+    write_table: Callable[[Warehouse, Any, str], DataFrame]
+    prepare: Callable[[Tables], Any] = dict
 
     def write(self, warehouse: Warehouse, inputs: Tables) -> dict[str, DataFrame]:
         """Write all of the layer's tables side by side and return them as read back."""
-        jobs = {table: partial(self.write_table, warehouse, inputs, table) for table in self.tables}
+        shared = self.prepare(inputs)
+        jobs = {table: partial(self.write_table, warehouse, shared, table) for table in self.tables}
         with scratch_scope(warehouse.spark):
             return run_together(warehouse.spark, jobs)
 
 
 def _write_staging(warehouse: Warehouse, inputs: Tables, table: str) -> DataFrame:
+    discard_pending_load(warehouse)
     return warehouse.replace(table, inputs[STAGING_TABLE])
 
 
@@ -49,14 +57,14 @@ def _write_fact(warehouse: Warehouse, inputs: Tables, table: str) -> DataFrame:
     return write_fact(warehouse, build_fact(inputs[STAGING_TABLE], inputs))
 
 
-def _write_mart(warehouse: Warehouse, inputs: Tables, table: str) -> DataFrame:
-    return warehouse.replace(table, MARTS[table](StarSales(inputs)))
+def _write_mart(warehouse: Warehouse, sales: StarSales, table: str) -> DataFrame:
+    return warehouse.replace(table, MARTS[table](sales))
 
 
 STAGING = Layer("staging", (STAGING_TABLE,), _write_staging)
 DIMENSIONS = Layer("dimensions", tuple(_DIMENSIONS), _write_dimension)
 FACT = Layer("fact", (FACT_TABLE,), _write_fact)
-MART = Layer("marts", tuple(MARTS), _write_mart)
+MART = Layer("marts", tuple(MARTS), _write_mart, prepare=StarSales)
 LAYERS = (STAGING, DIMENSIONS, FACT, MART)
 
 STAR_TABLES = (*DIMENSIONS.tables, FACT_TABLE)

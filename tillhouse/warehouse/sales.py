@@ -9,12 +9,13 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key_of
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import LookupPlan, fits_broadcast, lookup, those_that_fit
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.dimensions import (
     CALENDAR_TABLE,
@@ -53,10 +54,16 @@ class Sales(ABC):
 
 
 class StarSales(Sales):
-    """Joins the stored fact to just those dimensions that the requested columns need."""
+    """Joins the stored fact to just those dimensions that the requested columns need.
+
+    The dimensions are measured once, and the fact's hot keys found once, for all who read it.
+    """
 
     def __init__(self, tables: Mapping[str, DataFrame]):
         self._tables = tables
+        self._small = those_that_fit({d.table: tables[d.table] for d in KEYED_DIMENSIONS})
+        self._salted: dict[Dimension, LookupPlan] = {}
+        self._planning = Lock()
 
     def members(self, dimension: Dimension, *columns: str) -> DataFrame:
         return self._tables[dimension.table].select(*columns)
@@ -79,7 +86,7 @@ class StarSales(Sales):
         for dimension in joined:
             table = self.members(dimension, dimension.key, *[name for name in dimension.columns if name in columns])
             how = "left" if dimension is LOCATION and not located else "inner"
-            rows = lookup(rows, table, dimension.key, how, traffic=fact)
+            rows = self._plan(dimension, table).join(rows, table, how)
         for role in roles:
             days = self._tables[CALENDAR_TABLE].select(
                 F.col("date_key").alias(f"{role}_key"), F.col("date_day").alias(role)
@@ -88,6 +95,14 @@ class StarSales(Sales):
             rows = rows.join(F.broadcast(days), f"{role}_key")
         return rows.select(*columns)
 
+    def _plan(self, dimension: Dimension, needed_columns: DataFrame) -> LookupPlan:
+        if dimension.table in self._small or fits_broadcast(needed_columns):
+            return LookupPlan.broadcast((dimension.key,))
+        with self._planning:
+            if dimension not in self._salted:
+                self._salted[dimension] = LookupPlan.salted(self._tables[FACT_TABLE], (dimension.key,))
+        return self._salted[dimension]
+
 
 class StagedSales(Sales):
     """Uses the business ids as keys, and the line's own dates, ship mode and place."""

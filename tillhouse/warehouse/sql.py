@@ -73,9 +73,9 @@ def customer_scores(facts: str) -> str:
     """SQL for the measures, scores and segment of the customers in a table of facts."""
     return f"""
     select *, case
-        when recency_score + frequency_score + monetary_score = 3 then 'Champion'
-        when frequency_score < 3 and monetary_score < 3 then 'Client fidèle'
-        when recency_score > 2 then 'À risque' else 'Standard' end as customer_segment
+        when recency_score = 1 and frequency_score = 1 and monetary_score = 1 then 'Champion'
+        when frequency_score <= 2 and monetary_score <= 2 then 'Client fidèle'
+        when recency_score >= 3 then 'À risque' else 'Standard' end as customer_segment
     from (
         select customer_id, customer_name, segment,
             count(distinct order_id) as frequency, sum(amount)::double as monetary,
