@@ -13,7 +13,17 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, sql_rows
 from tests.samples import line, lines_frame, sales_of
-from tillhouse.learning import anomalies, clusters, delays, filing, forecast, outlook, queries, recommendations
+from tillhouse.learning import (
+    anomalies,
+    clusters,
+    delays,
+    filing,
+    forecast,
+    outlook,
+    queries,
+    recommendations,
+    regression,
+)
 from tillhouse.learning.queries import CUTOFF
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.sql import MART_CUSTOMER_SUMMARY, STAGED, STAR
@@ -121,6 +131,30 @@ def test_recommendations_are_new_complete_and_beat_the_best_sellers(spark, reque
     assert hits >= gain * plain_hits
 
 
+def test_a_customer_with_over_a_thousand_products_gets_the_rest_of_their_taste(spark):
+    """Three accounts buy nearly the same 1,500 tools; the best sellers are of another taste."""
+    tools = [(f"shop {shop}", f"tool {tool}") for shop in range(3) for tool in range(1_500 - 4 * (shop == 0))]
+    snacks = [(f"office {office}", f"snack {snack}") for office in range(9) for snack in range(20)]
+    rows = [line(0, customer_id=customer, product_id=product) for customer, product in tools + snacks]
+    lists = recommendations.recommend(lines_frame(spark, rows), CUTOFF)
+    found = sorted(lists.where("customer_id = 'shop 0'").collect())
+    assert {row.product_id for row in found[:4]} == {f"tool {tool}" for tool in range(1_496, 1_500)}
+    assert [row.product_id[:5] for row in found[4:]] == ["snack"] * 6
+
+
+def test_a_handful_of_examples_still_teach_something(spark):
+    examples = materialize(spark.range(4))
+    chance = regression.fit_probability(examples, [F.col("id"), F.lit(1)], F.col("id") > 1)
+    first, second, third, fourth = (row[1] for row in sorted(examples.select("id", chance).collect()))
+    assert 0.01 < first < second < 0.5 < third < fourth < 0.99
+
+
+def test_a_word_that_was_seen_once_can_decide_the_filing(spark):
+    names = {"a": ("red pen", "Pens"), "b": ("blue pen", "Pens"), "c": ("red tankard", "Mugs"), "d": ("tankard", None)}
+    rows = [line(0, product_id=key, product_name=name, sub_category=kind) for key, (name, kind) in names.items()]
+    assert_same_rows(filing.predict_sub_categories(lines_frame(spark, rows), F.lit(False)), [("d", None, "Mugs")])
+
+
 def test_products_are_filed_by_name(spark, large_dir):
     products = table(queries.product_sub_category_model(spark, large_dir))
     asked = f"""{STAR} select product_id, sub_category from dim_product

@@ -2,44 +2,63 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_present
 from tillhouse.functions.text import plain_words
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.ordering import first_per_key
 from tillhouse.sources.scratch import materialize
 
 PREDICTION = "predicted_sub_category"
+SMOOTHING = 0.1
+# A word that is added to every name. Through it every product meets every sub-category.
+COMMON_WORD = ""
 
 
 def predict_sub_categories(products: DataFrame, held_out: Column) -> DataFrame:
     """A sub-category for each named product that has none or is `held_out`, learned from the rest.
 
-    Naive Bayes needs one counting pass, and its model is small enough to travel to the products.
+    Naive Bayes: the model is a table of every word's counts, and a name is scored by joining its words to it.
     """
     products = products.where(all_present("product_id", "product_name")).select(
         "product_id",
         F.col("sub_category").alias("actual_sub_category"),
-        # A word that every name has keeps the vocabulary from being empty.
-        F.array_append(plain_words("product_name"), "").alias("words"),
+        F.array_distinct(F.array_append(plain_words("product_name"), COMMON_WORD)).alias("words"),
         (held_out | F.isnull("sub_category")).alias("is_asked"),
     )
     products = materialize(products)
-    known, asked = products.where("not is_asked"), products.where("is_asked")
-
-    examples = known.count()
-    if examples:
-        model = Pipeline(stages=[
-            StringIndexer(inputCol="actual_sub_category", outputCol="label", handleInvalid="skip"),
-            CountVectorizer(inputCol="words", outputCol="features", minDF=min(examples, 2), binary=True),
-            NaiveBayes(smoothing=0.1),
-        ]).fit(known)
-        labels, vocabulary, classifier = model.stages
-        names = IndexToString(inputCol="prediction", outputCol=PREDICTION, labels=labels.labels)
-        answered = names.transform(classifier.transform(vocabulary.transform(asked)))
-    else:
-        answered = asked.withColumn(PREDICTION, F.lit(None).cast("string"))
+    words = products.withColumn("word", F.explode("words"))
+    votes = materialize(_votes(words.where("not is_asked")))
+
+    scores = (
+        lookup(words.where("is_asked").select("product_id", "word"), votes, "word")
+        .withColumn("known_words", F.count("*").over(Window.partitionBy("product_id")))
+        .select("product_id", "known_words", F.inline("votes"))
+        .groupBy("product_id", PREDICTION)
+        .agg(F.sum(F.col("once") + F.col("known_words") * F.col("per_word")).alias("score"))
+    )
+    best = first_per_key(scores, ["product_id"], [F.desc("score"), F.col(PREDICTION)])
+    answered = products.where("is_asked").join(best, "product_id", "left")
     return answered.select("product_id", "actual_sub_category", PREDICTION)
+
+
+def _votes(examples: DataFrame) -> DataFrame:
+    """Per `word`, what it adds to the log likelihood of each sub-category that has it.
+
+    The common word also brings each sub-category's prior and, `per_word` of a name, the likelihood of
+    one that it never had. Logarithms are whole millionths, so that equal names get equal sums.
+    """
+    counts = materialize(examples.groupBy("word", F.col("actual_sub_category").alias(PREDICTION)).count())
+    vocabulary = counts.select("word").distinct().count()
+
+    def vote(once: Column, per_word: Column) -> Column:
+        once, per_word = (F.floor(F.log(factor) * 1e6) for factor in (once, per_word))
+        return F.struct(PREDICTION, once.alias("once"), per_word.alias("per_word")).alias("vote")
+
+    seen = counts.select("word", vote(1 + F.col("count") / SMOOTHING, F.lit(1.0)))
+    sizes = counts.groupBy(PREDICTION).agg(F.max("count").alias("products"), F.sum("count").alias("words"))
+    unseen = SMOOTHING / (F.col("words") + SMOOTHING * vocabulary)
+    priors = sizes.select(F.lit(COMMON_WORD), vote(F.col("products"), unseen))
+    return seen.union(priors).groupBy("word").agg(F.collect_list("vote").alias("votes"))

@@ -1,121 +1,90 @@
-"""Recommending products from what the customers of a customer's own products also buy.
+"""Recommending what customers of the same taste buy.
 
-Each customer's products are lined up, favourites first, and products that stand near each other
-are linked, the way a language model learns from neighbouring words. So the work grows with the
-purchases and not with their square. Best sellers fill the lists that the links leave short.
+Tastes are learned by passing labels back and forth along the purchases. Every product starts as a
+taste of its own. A customer joins the taste that their products point to most clearly, and a product
+moves to the taste whose customers favour it most. Every purchase counts in every pass, and nothing is
+ever paired, so the work grows with the purchases however they are spread over customers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import one_row_each, single_bit, union_all
-from tillhouse.operators.concurrency import run_together
+from tillhouse.functions.columns import union_all
 from tillhouse.operators.joins import LookupPlan, lookup
-from tillhouse.operators.ordering import number_rows, top_n
+from tillhouse.operators.ordering import first_per_key, number_rows, running, top_n
 from tillhouse.sources.scratch import materialize
 
-# How many places to either side count as near.
-CONTEXT = 6
-# A link is taken for chance unless two customers, and this share of a product's, show it. That
-# also bounds a product's links, at 2 * CONTEXT / MIN_SHARE.
-MIN_SHARE = 0.08
-# A customer with more products is dealt out into several line-ups of about this length.
-LINE_UP = 1_000
+PASSES = 4
+# Weights are whole multiples of one over this, so that their sums do not depend on the order of rows.
+UNIT = 1_000_000
+# Where a candidate comes from, in order of precedence.
+OWNED, OF_TASTE, BEST_SELLER = range(3)
 
 
 def recommend(lines: DataFrame, cutoff: date, n: int = 10) -> DataFrame:
     """For each customer up to the cut-off day, `n` products new to them, best first."""
-    # Days are counted as bits, nearly all apart, so repeated rows change nothing and one shuffle does.
-    days = F.bit_count(F.bit_or(single_bit(F.pmod(F.unix_date("order_date"), F.lit(64)))))
-    history = materialize(
-        lines.where(F.col("order_date") <= cutoff)
-        .select("customer_id", "product_id", "order_date")
-        .dropna()
-        .groupBy("customer_id", "product_id")
-        .agg(days.alias("times"), F.min("order_date").alias("since"))
-    )
+    purchases = lines.where(F.col("order_date") <= cutoff).select("customer_id", "product_id", "order_date").dropna()
+    days = F.countDistinct("order_date").alias("days")
+    history = materialize(purchases.groupBy("customer_id", "product_id").agg(days))
     # Products go by their place in the order of popularity, which also breaks all ties.
     buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    lot = F.xxhash64("product_id")
-    customers = history.groupBy("customer_id").agg(F.count("*").alias("owns"), F.min(lot).alias("first_lot"))
-    jobs = {
-        "catalogue": lambda: number_rows(buyers, [F.desc("buyers"), F.col("product_id")], "product"),
-        "customers": lambda: materialize(customers),
-    }
-    catalogue, customers = run_together(lines.sparkSession, jobs).values()
-    owned = lookup(lookup(history, catalogue, "product_id"), customers, "customer_id", traffic=history)
-    owned = materialize(owned.withColumn("is_first", lot == F.col("first_lot")).drop("product_id", "first_lot"))
-
-    links, products = materialize(_links(owned)), catalogue.count()
-    plan = LookupPlan.choose(owned, links, "product")
-    # An ordinary customer is scored within one task, so that the many candidates are never shuffled.
-    is_ordinary = F.col("owns") <= LINE_UP
-    parts = (owned.where(is_ordinary).repartition("customer_id"), owned.where(~is_ordinary))
-    best = materialize(union_all(_best_candidates(plan.join(part, links, "left"), products, n) for part in parts))
-    return lookup(best, catalogue.drop("buyers"), "product").drop("product")
-
-
-def _links(owned: DataFrame) -> DataFrame:
-    """Each `product` with its `links`: other products, with a whole-number `strength` that sums exactly."""
-    line_up = F.pmod(F.xxhash64("product"), F.ceil(F.col("owns") / LINE_UP))
-    favourites_first = [F.desc("times"), "since", F.xxhash64("customer_id", "product")]
-    window = Window.partitionBy("customer_id", line_up).orderBy(*favourites_first)
-    here = F.struct("product", "buyers")
-    near = F.array(*[F.lead(here, step).over(window) for step in range(1, CONTEXT + 1)])
-    first, second = F.least("here", "there"), F.greatest("here", "there")
-    both_ways = one_row_each(
-        {"source": F.col(f"product_{own}"), "buyers": F.col(f"buyers_{own}"), "product": F.col(f"product_{other}")}
-        for own, other in ("ab", "ba")
-    )
-    return (
-        owned.select(here.alias("here"), near.alias("near"))
-        .select("here", F.explode("near").alias("there"))
-        .dropna()
-        .select(first["product"], first["buyers"], second["product"], second["buyers"])
-        .toDF("product_a", "buyers_a", "product_b", "buyers_b")
-        .groupBy("product_a", "buyers_a", "product_b", "buyers_b")
-        .count()
-        .where("count > 1")
-        .select("count", both_ways)
-        .where(F.col("count") >= MIN_SHARE * F.col("buyers"))
-        .withColumn("strength", F.expr("(count - 1) * 1000000 div buyers"))
-        .groupBy("source")
-        .agg(F.collect_list(F.struct("product", "strength")))
-        .toDF("product", "links")
-    )
-
-
-def _best_candidates(owned: DataFrame, products: int, n: int) -> DataFrame:
-    """Each customer's `n` best by the `links` of the products owned, and then by popularity.
-
-    The `n` most popular unowned products lie among the first `owns + n`, each at most `n` places
-    after an owned one or the top, which the row that `is_first` brings in. An owned product takes
-    part without a strength, which rules it out.
+    catalogue = number_rows(buyers, [F.desc("buyers"), F.col("product_id")], "product")
+    numbers = catalogue.drop("buyers")
+    owned = lookup(history, numbers, "product_id").drop("product_id")
+    owned = materialize(running(owned, ["customer_id"], [F.col("product")], totals={"all_days": "days"}))
+
+    members, favourites = _learn_tastes(owned, catalogue)
+    best = materialize(_best_unowned(owned, members, favourites, catalogue.count(), n))
+    return lookup(best, numbers, "product").drop("product")
+
+
+def _learn_tastes(owned: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each customer's `taste`, and each product's `favour` in every taste that buys it.
+
+    A product points to its taste with the `clarity` of that taste's share in it. A purchase that no
+    other member `confirmed` says next to nothing.
+    """
+    homes = catalogue.selectExpr("product", "product as taste", f"(buyers - 1) * {UNIT} div buyers as clarity")
+    by_product, by_customer = LookupPlan.choose(owned, homes, "product"), None
+    # The root keeps those who buy everything from outvoting everyone else.
+    vote = F.floor(UNIT * F.col("days") / F.sqrt("all_days"))
+    for _ in range(PASSES):
+        pull = F.sum(F.col("days") * F.col("clarity")).alias("pull")
+        leanings = by_product.join(owned, homes).groupBy("customer_id", "taste").agg(pull)
+        members = materialize(first_per_key(leanings, ["customer_id"], [F.desc("pull"), F.col("taste")]).drop("pull"))
+
+        by_customer = by_customer or LookupPlan.choose(owned, members, "customer_id")
+        bought = by_customer.join(owned, members).groupBy("taste", "product")
+        favourites = materialize(bought.agg((F.count("*") > 1).alias("confirmed"), F.sum(vote).alias("favour")))
+        homes = (
+            favourites.groupBy("product")
+            .agg(F.max(F.struct("confirmed", "favour", "taste")).alias("best"), F.sum("favour").alias("all"))
+            .selectExpr("product", "best.taste", f"if(best.confirmed, ceil(best.favour / all * {UNIT}), 1) as clarity")
+        )
+    return members, favourites
+
+
+def _best_unowned(owned: DataFrame, members: DataFrame, favourites: DataFrame, products: int, n: int) -> DataFrame:
+    """Each customer's `n` first new products in the list of their taste, and then among the best sellers.
+
+    For someone who owns `k` products, these lie within the first `k + n` places of either list.
     """
-    product = F.col("product")
-
-    def candidates(places: Iterable[Column], strength: int | None) -> Column:
-        weight = F.lit(strength).cast("bigint").alias("strength")
-        return F.array(*[F.struct(place.alias("product"), weight) for place in places])
-
-    def following(place: Column, needed: Column) -> Column:
-        return F.when(needed, candidates((place + step for step in range(1, n + 1)), 0)).otherwise(F.array())
-
-    offered = F.concat(
-        candidates([product], None),
-        F.coalesce("links", F.array()),
-        following(product, product < F.col("owns") + n),
-        following(F.lit(0).cast("bigint"), F.col("is_first")),
-    )
-    scored = (
-        owned.select("customer_id", "times", F.inline(offered))
-        .groupBy("customer_id", "product")
-        .agg(F.sum(F.col("times") * F.col("strength")).alias("score"), F.max(F.isnull("strength")).alias("is_owned"))
-        .where(~F.col("is_owned") & (product <= products))
-    )
-    return top_n(scored, ["customer_id"], [F.desc("score"), product], n).select("customer_id", "position", "product")
+    position = F.col("position")
+    place = F.explode(F.sequence(F.when(position == 1, 1).otherwise(position + n), position + n))
+    places = owned.select("customer_id", place.alias("place"))
+    order = [F.desc("confirmed"), F.desc("favour"), F.col("product")]
+    lists = materialize(running(favourites, ["taste"], order, position="place").select("taste", "place", "product"))
+
+    sources = {
+        OWNED: owned.select("customer_id", "product"),
+        OF_TASTE: lookup(materialize(lookup(places, members, "customer_id")), lists, ["taste", "place"]),
+        BEST_SELLER: places.where(F.col("place") <= products).withColumn("product", F.col("place")),
+    }
+    offers = union_all(rows.withColumn("source", F.lit(source)) for source, rows in sources.items())
+    precedence = F.col("source") * F.lit(products + 1).cast("bigint") + F.zeroifnull("place")
+    candidates = offers.groupBy("customer_id", "product").agg(F.min(precedence).alias("precedence"))
+    return top_n(candidates.where("precedence > 0"), ["customer_id"], [F.col("precedence")], n).drop("precedence")

@@ -9,7 +9,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-EXAMPLES_PER_FEATURE = 5
+# The ridge never falls below this. One more example's worth of it keeps a fit on few examples tame.
 RIDGE = 1e-3
 
 
@@ -29,7 +29,7 @@ def fit_amount(examples: DataFrame, features: Sequence[Column], amount: Column)
 def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family: str, default: float) -> Column:
     """Where there is nothing to learn, predict the mean, or without examples the `default`."""
     count, mean, varies = examples.agg(F.count("*"), F.avg(label), F.min(label) < F.max(label)).first()
-    if not varies or count < EXAMPLES_PER_FEATURE * len(features):
+    if not varies:
         return F.lit(default if mean is None else mean)
 
     # Amounts are learned in units of their mean, which the solver's first guess is made for.
@@ -37,7 +37,7 @@ def _fit(examples: DataFrame, features: Sequence[Column], label: Column, family:
     vectors = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
     table = examples.select(vectors.alias("features"), (label / unit).alias("label")).persist()
     try:
-        model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-4).fit(table)
+        model = GeneralizedLinearRegression(family=family, regParam=RIDGE + 1 / count, tol=1e-4).fit(table)
     finally:
         table.unpersist()
 
