@@ -6,6 +6,8 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import pytest
+
 from tests.samples import line, lines_frame
 from tillhouse.matching.fuzzy import match_accounts
 
@@ -37,16 +39,22 @@ def population(people, second_accounts):
                 yield line(0, customer_id=account, customer_name=spelling, postal_code=postal_code, product_id=product)
 
 
-def test_respelled_accounts_are_joined_and_namesakes_are_not(spark):
+@pytest.mark.parametrize("others, respelled", [(1_000, 150), (0, 0)])
+def test_respelled_accounts_are_joined_and_namesakes_are_not(spark, others, respelled):
     odd = [line(0, customer_id=None), line(0, customer_id="nameless", customer_name=None, postal_code=None)]
-    strangers = [line(0, customer_id=name, customer_name=name) for name in ("Ada d'Arcy", "Ada d'Olm")]
-    accounts = match_accounts(lines_frame(spark, [*population(1_000, 150), *odd, *strangers])).collect()
-    assert len(accounts) == 1_153
+    names = ("Ada d'Arcy", "Ada d'Olm", "Jane Snead", "Jane Smith", "John Smith", "John Smyth", "Mia Marr", "Mia Wolds")
+    neighbours = [line(0, customer_id=name, customer_name=name) for name in names]
+    neighbours += [line(0, customer_id="Mia Marr", customer_name=name) for name in ("Mia Marr", "Mia Wold")]
+    namesakes = [line(0, customer_id=own, customer_name="Ole Berg", postal_code=own, product_id=own) for own in "12"]
+    rows = [*population(others, respelled), *odd, *neighbours, *namesakes]
+    accounts = match_accounts(lines_frame(spark, rows)).collect()
+    assert len(accounts) == others + respelled + 11
 
     people = defaultdict(list)
     for account in sorted(accounts, key=lambda row: row.customer_id):
         people[account.person_id].append(account.customer_id)
     found = {pair for ids in people.values() for pair in combinations(ids, 2)}
-    true = {(f"{person}:a", f"{person}:b") for person in range(150)}
-    assert len(found & true) >= 0.95 * max(len(true), len(found))
-    assert ("Ada d'Arcy", "Ada d'Olm") not in found
+    planted = {pair for pair in found if ":" not in pair[0] + pair[1]}
+    assert planted == {("John Smith", "John Smyth"), ("Mia Marr", "Mia Wolds")}
+    true = {(f"{person}:a", f"{person}:b") for person in range(respelled)}
+    assert len(found & true) >= 0.95 * max(len(true), len(found - planted))

@@ -1,9 +1,13 @@
 """Accounts that are probably one person although their names or addresses are not quite equal.
 
-Nobody has labelled any pairs, so the model learns from decoys. The search for look-alikes runs
-twice: over the real accounts, and over a copy in which every account has a stranger's family name.
-Whatever it finds there is coincidence. The more a kind of pair outnumbers its decoys, the likelier
-it is one person; and where names are common, the decoys show that an equal name means little.
+Accounts that had the same name at the same postal code become one *profile* first. Then every two
+profiles are compared that used like-sounding names at one postal code, or for one product that few
+of that name would buy by chance. So neither a name nor an address alone ever makes a match.
+
+Nobody has labelled any pairs, so the model learns from decoys. The search runs again on copies in
+which every name has a stranger's family name, or a stranger's given name, which keeps households
+together. Whatever it finds there is coincidence. The more a kind of pair outnumbers its decoys, the
+likelier it is one person; the fewer pairs there are to learn from, the more a prior decides.
 """
 
 from __future__ import annotations
@@ -11,131 +15,162 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import all_present, named, one_row_each, single_bit
+from tillhouse.functions.columns import one_row_each
 from tillhouse.functions.text import plain_words, without_accents
-from tillhouse.learning.regression import fit_probability
 from tillhouse.matching.exact import describe_groups
 from tillhouse.operators.components import shared_key_edges
-from tillhouse.operators.concurrency import run_together
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_many, lookup
 from tillhouse.operators.ordering import first_per_key, running
 from tillhouse.sources.scratch import materialize
 
 EVIDENCE = ("name_similarity", "place_overlap", "habit_overlap")
-# An account's postal codes and products are each hashed into this many numbers of 64 bits.
-FINGERPRINT_WORDS = 8
+REAL = "real"
+# The prior counts for as much as this many observed pairs of a kind.
+PRIOR_WEIGHT = 20
+
+_PAIR = ["world", "profile_a", "profile_b"]
+_TRAIT = ["is_place", "trait"]
 
 
 def match_accounts(lines: DataFrame, min_probability: float = 0.8) -> DataFrame:
-    """Each account with its `person_id`, the person's number of accounts, and its likeliest match."""
-    matches = materialize(score_pairs(lines).where(F.col("match_probability") >= min_probability))
+    """Each account with its `profile`, its `person_id`, that person's `accounts`, and the profile's best match."""
+    code = F.nullif(F.ltrim(F.trim("postal_code"), F.lit("0")), F.lit(""))
+    # An apostrophe does not end a word, or all the d'Arcys and d'Estes would be one family.
+    name = F.array_join(plain_words(without_accents(F.translate("customer_name", "'’", ""))), " ")
+    seen = lines.where(F.isnotnull("customer_id")).select("customer_id", "customer_name", "postal_code", "product_id")
+    seen = materialize(seen.distinct().select("customer_id", name.alias("name"), code.alias("place"), "product_id"))
+
+    addresses = materialize(seen.where("name != '' and place is not null").drop("product_id").distinct())
+    equal = shared_key_edges(addresses, "customer_id", ["name", "place"])
+    accounts = seen.select("customer_id").distinct()
+    accounts = materialize(describe_groups(accounts, "customer_id", equal, profile=F.min("customer_id")))
+
+    pairs = score_pairs(lookup(seen, accounts, "customer_id"))
+    matches = materialize(pairs.where(F.col("match_probability") >= min_probability))
     either_side = one_row_each(
-        {"customer_id": F.col(f"customer_{own}"), "best_match": F.col(f"customer_{other}")}
-        for own, other in ("ab", "ba")
+        {"profile": F.col(f"profile_{own}"), "best_match": F.col(f"profile_{other}")} for own, other in ("ab", "ba")
     )
     best = first_per_key(
         matches.select(either_side, "match_probability", *EVIDENCE),
-        ["customer_id"],
+        ["profile"],
         [F.desc("match_probability"), F.desc("place_overlap"), F.col("best_match")],
     )
-    people = describe_groups(
-        lines.select("customer_id").dropna().distinct(),
-        "customer_id",
-        matches.select("customer_a", "customer_b"),
-        person_id=F.min("customer_id"),
-        accounts=F.count("*"),
+    edges = accounts.union(matches.select("profile_a", "profile_b"))
+    people = describe_groups(accounts, "customer_id", edges, person_id=F.min("customer_id"), accounts=F.count("*"))
+    return lookup(people, materialize(best), "profile", "left", traffic=accounts)
+
+
+def score_pairs(purchases: DataFrame) -> DataFrame:
+    """Look-alikes `profile_a` < `profile_b`, with their evidence and their `match_probability`.
+
+    `purchases` has rows of a `profile`, a plain `name`, a `place` and a `product_id`.
+    """
+    kinds = one_row_each({"is_place": F.lit(name == "place"), "trait": F.col(name)} for name in ("place", "product_id"))
+    traits = materialize(purchases.select("profile", "name", kinds).where(F.isnotnull("trait")).distinct())
+    pairs = materialize(_look_alikes(traits.where("name != ''")))
+    compared = _with_overlaps(pairs, materialize(traits.drop("name").distinct()))
+    compared = materialize(compared.withColumn("kind", _kind()))
+
+    real, decoys = F.count_if(F.col("world") == REAL), F.count_if(F.col("world") != REAL)
+    prior = 1 / (1 + F.exp(-(F.col("kind.name") + F.col("kind.place") + F.col("kind.habits"))))
+    # Among real pairs of a kind, as many are coincidences as either of the two decoy worlds has on average.
+    probability = (F.greatest(real - decoys / 2, F.lit(0)) + PRIOR_WEIGHT * prior) / (real + PRIOR_WEIGHT)
+    # One row for each of the 24 kinds.
+    learned = F.broadcast(compared.groupBy("kind").agg(probability.alias("match_probability")))
+    scored = compared.where(F.col("world") == REAL).join(learned, "kind")
+    return scored.select("profile_a", "profile_b", *EVIDENCE, "match_probability")
+
+
+def _kind() -> Column:
+    """A pair's grade for each sort of evidence, given as what it adds to the prior log odds of a match."""
+    name, habits = F.col("name_similarity"), F.col("habit_overlap")
+    same_habits = (habits >= 0.25) & (F.col("shared_products") >= 3)
+    return F.struct(
+        F.when(name == 1, 1.0).when(name >= 0.75, 0.0).when(name >= 0.6, -3.0).otherwise(-7.0).alias("name"),
+        F.when(F.col("place_overlap") > 0, 2.5).otherwise(-3.5).alias("place"),
+        F.when(same_habits, 3.0).when(habits > 0, 0.5).otherwise(0.0).alias("habits"),
     )
-    return people.join(best, "customer_id", "left")
 
 
-def score_pairs(lines: DataFrame) -> DataFrame:
-    """Look-alike accounts `customer_a` < `customer_b`, their evidence and their `match_probability`."""
-    code = F.nullif(F.ltrim(F.trim("postal_code"), F.lit("0")), F.lit(""))
-    lines = lines.where(F.isnotnull("customer_id")).withColumn("postal_code", code)
-    habits = lines.groupBy("customer_id").agg(
-        _fingerprint("postal_code").alias("places"), _fingerprint("product_id").alias("products")
+def _real_and_decoy_names(names: DataFrame) -> DataFrame:
+    """For each `world`, every name as its `given` name with each `family` word in turn, and their `sound`."""
+    words = F.split("name", " ")
+    parts = names.select("*", words[0].alias("first"), F.slice(words, 2, F.size(words)).alias("rest"))
+    order = [F.xxhash64("profile", "name"), F.col("profile"), F.col("name")]
+    shuffled = running(parts, [], order, previous={"other_first": "first", "other_rest": "rest"})
+    worlds = {REAL: ("first", "rest"), "other family": ("first", "other_rest"), "relative": ("other_first", "rest")}
+    each_world = one_row_each(
+        {"world": F.lit(world), "given": F.col(given), "words": F.col(rest)} for world, (given, rest) in worlds.items()
+    )
+    return (
+        shuffled.select("profile", "name", each_world)
+        .dropna()
+        .withColumn("family", F.explode_outer("words"))
+        .withColumn("is_last", F.col("family").eqNullSafe(F.try_element_at("words", F.lit(-1))))
+        .fillna("", ["family"])
+        .withColumn("sound", F.xxhash64("world", _sound("given"), _sound("family")))
+        .drop("words")
     )
-    jobs = {
-        "profiles": lambda: materialize(_real_and_decoy_names(lines).join(habits, "customer_id")),
-        "addresses": lambda: materialize(lines.select("customer_id", "postal_code").distinct()),
-    }
-    profiles, addresses = run_together(lines.sparkSession, jobs).values()
 
-    pairs = compared = materialize(_look_alikes(profiles, addresses))
-    for side in "ab":
-        renamed = {"customer_id": f"customer_{side}"} | {n: f"{n}_{side}" for n in ("name", "places", "products")}
-        profile = profiles.select("is_real", *renamed).withColumnsRenamed(renamed)
-        compared = lookup(compared, profile, ["is_real", f"customer_{side}"], traffic=pairs)
 
-    longer = F.greatest(F.length("name_a"), F.length("name_b"))
-    evidence = (1 - F.levenshtein("name_a", "name_b") / longer, _overlap("places"), _overlap("products"))
-    compared = materialize(compared.select(*pairs.columns, *named(dict(zip(EVIDENCE, evidence)))))
+def _sound(word: str) -> Column:
+    """The Soundex code without its last digit, which an added or lost ending would change."""
+    return F.substring(F.soundex(word), 1, 3)
 
-    features = [*map(F.col, EVIDENCE), F.col("place_overlap") > 0]
-    real = fit_probability(compared, features, F.col("is_real"))
-    # Among real pairs of a kind, as many are coincidences as there are decoys of that kind.
-    probability = F.greatest(1 - F.try_divide(1 - real, real), F.lit(0.0)).alias("match_probability")
-    return compared.where("is_real").select("customer_a", "customer_b", *EVIDENCE, probability)
 
+def _look_alikes(traits: DataFrame) -> DataFrame:
+    """All pairs of profiles that share a sound and a telling trait, with their best `name_similarity`."""
+    spellings = materialize(traits.select("profile", "name").distinct())
+    names = materialize(_real_and_decoy_names(spellings))
+    sounds = names.groupBy("sound").agg((F.countDistinct("profile") - 1).alias("namesakes")).where("namesakes > 0")
+    holders = traits.groupBy(*_TRAIT).agg((F.countDistinct("profile") - 1).alias("sharers")).where("sharers > 0")
 
-def _real_and_decoy_names(lines: DataFrame) -> DataFrame:
-    """Each account twice: with its usual name, and with the family name of a random other account."""
-    spellings = lines.groupBy("customer_id", "customer_name").count()
-    # An apostrophe does not end a word, or all the d'Arcys and d'Estes would be one family.
-    words = plain_words(without_accents(F.translate("customer_name", "'’", "")))
-    spellings = spellings.withColumn("words", words).where("size(words) > 0")
-    usual = first_per_key(spellings, ["customer_id"], [F.desc("count"), F.col("customer_name")]).select(
-        "customer_id", F.col("words")[0].alias("given"), F.slice("words", 2, F.size("words")).alias("family")
-    )
-    shuffled = running(usual, [], [F.xxhash64("customer_id"), F.col("customer_id")], previous={"borrowed": "family"})
-    worlds = one_row_each([
-        {"is_real": F.lit(True), "rest": F.col("family")},
-        {"is_real": F.lit(False), "rest": F.col("borrowed")},
-    ])
-    return shuffled.select("customer_id", "given", worlds).dropna().select(
-        "customer_id",
-        "is_real",
-        "given",
-        F.coalesce(F.get("rest", 0), F.lit("")).alias("family"),
-        F.concat_ws(" ", "given", "rest").alias("name"),
-    )
+    leads = lookup(traits, materialize(lookup(names, materialize(sounds), "sound")), ["profile", "name"])
+    leads = lookup(leads, materialize(holders), _TRAIT, traffic=traits)
+    # A product is no lead if chance alone would be expected to give it to another bearer of the name.
+    telling = F.col("is_place") | (F.col("namesakes") * F.col("sharers") < spellings.count())
+    block = F.xxhash64("sound", *_TRAIT).alias("block")
+    members = leads.where(telling).select(block, "world", "profile", "given", "family", "is_last")
+    members = materialize(members.distinct())
 
+    def side(suffix: str) -> DataFrame:
+        return members.withColumnsRenamed({name: f"{name}_{suffix}" for name in members.columns[2:]})
 
-def _look_alikes(profiles: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Accounts with the same given and first family name, or a like-sounding name at one address.
+    def similarity(part: str) -> Column:
+        longer = F.greatest(F.length(f"{part}_a"), F.length(f"{part}_b"), F.lit(1))
+        return 1 - F.levenshtein(f"{part}_a", f"{part}_b") / longer
 
-    Each is paired with the first account of such a block, so a block gives as many pairs as it has
-    accounts, and the others are reached through that one.
-    """
-    given, family, code = map(F.col, ("given", "family", "postal_code"))
-    blocks = F.array(
-        F.xxhash64(F.lit("name"), given, family),
-        F.when(all_present("postal_code"), F.xxhash64(F.lit("address"), given, family, code)),
-        F.when(all_present("postal_code"), F.xxhash64(F.lit("sound"), F.soundex(given), F.soundex(family), code)),
-    )
-    names = profiles.select("customer_id", "is_real", "given", "family")
-    members = lookup(addresses, names, "customer_id").select(
-        F.struct("is_real", "customer_id").alias("account"), "is_real", F.explode(blocks).alias("block")
-    )
-    edges = shared_key_edges(materialize(members.dropna().distinct()), "account", ["is_real", "block"])
-    return (
-        edges.toDF("b", "a")
-        .where("a != b")
-        .selectExpr("a.is_real", "a.customer_id as customer_a", "b.customer_id as customer_b")
-        .distinct()
-    )
+    met = join_many(side("a"), side("b").drop("world"), "block").where("profile_a < profile_b")
+    # Two names that only share a middle name are not alike.
+    met = met.where("is_last_a or is_last_b")
+    return met.groupBy(*_PAIR).agg(F.max(F.least(similarity("given"), similarity("family"))).alias("name_similarity"))
 
 
-def _fingerprint(name: str) -> Column:
-    """Aggregate: a column's values as bits, which take the same room however many there are."""
-    bit = F.when(F.isnotnull(name), F.pmod(F.xxhash64(name), F.lit(64 * FINGERPRINT_WORDS)))
-    words = [F.when(F.shiftright(bit, 6) == word, single_bit(bit % 64)) for word in range(FINGERPRINT_WORDS)]
-    return F.array(*[F.bit_or(word.otherwise(0)) for word in words])
+def _with_overlaps(pairs: DataFrame, traits: DataFrame) -> DataFrame:
+    """Add the exact shares of places and of products that both profiles have, by walking the smaller one."""
+    places, products = F.count_if("is_place"), F.count_if(~F.col("is_place"))
+    sizes = materialize(traits.groupBy("profile").agg(places.alias("places"), products.alias("products")))
+    sized = pairs
+    for side in "ab":
+        own = sizes.toDF(*(f"{name}_{side}" for name in sizes.columns))
+        sized = lookup(sized, own, f"profile_{side}", traffic=pairs)
+    sized = materialize(sized)
+
+    a_is_smaller = "places_a + products_a <= places_b + products_b"
+    walks = sized.selectExpr(
+        *_PAIR,
+        f"if({a_is_smaller}, profile_a, profile_b) as profile",
+        f"if({a_is_smaller}, profile_b, profile_a) as other",
+    )
+    shared = (
+        join_many(walks, traits, "profile")
+        .join(traits.withColumnRenamed("profile", "other"), ["other", *_TRAIT], "semi")
+        .groupBy(*_PAIR)
+        .agg(places.alias("shared_places"), products.alias("shared_products"))
+    )
 
+    def overlap(name: str) -> Column:
+        return F.expr(f"zeroifnull(try_divide(shared_{name}, {name}_a + {name}_b - shared_{name}))")
 
-def _overlap(name: str) -> Column:
-    """The share of the two sides' fingerprint bits that both have."""
-    words = [(F.col(f"{name}_a")[word], F.col(f"{name}_b")[word]) for word in range(FINGERPRINT_WORDS)]
-    both = sum(F.bit_count(first.bitwiseAND(second)) for first, second in words)
-    either = sum(F.bit_count(first.bitwiseOR(second)) for first, second in words)
-    return F.zeroifnull(F.try_divide(both, either))
+    overlaps = {"place_overlap": overlap("places"), "habit_overlap": overlap("products")}
+    return sized.join(shared, _PAIR).withColumns(overlaps)
