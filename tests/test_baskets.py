@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, sql_rows
 from tests.samples import line, write_tables
 from tillhouse.analytics import sql
-from tillhouse.analytics.baskets import BULK_SIZE, Baskets, pair_affinity
+from tillhouse.analytics.baskets import BULK_SIZE, Baskets, neighbour_counts, pair_affinity
 from tillhouse.analytics.centrality import copurchase_rank
 from tillhouse.sources.tables import read_order_lines
 
@@ -35,7 +35,7 @@ def assert_is_page_rank(result, data_dir):
 @pytest.mark.parametrize("bulk_size", [0, 4])
 def test_bulk_orders_count_like_any_other(spark, awkward_dir, bulk_size):
     baskets = Baskets.of(read_order_lines(spark, awkward_dir), bulk_size)
-    assert len(baskets.bulk_orders) >= 3
+    assert baskets.bulk_orders >= 3
     assert_matches_sql(pair_affinity(baskets), sql.PRODUCT_PAIR_AFFINITY, awkward_dir)
 
 
@@ -58,3 +58,14 @@ def test_giant_orders_are_not_paired(spark):
     giants = spark.range(size).select(F.explode(F.lit(["a", "b"])), F.col("id").cast("string"))
     lines = giants.union(spark.range(2).selectExpr("'c'", "string(id)")).toDF("order_id", "product_id")
     assert [row[:3] for row in pair_affinity(Baskets.of(lines)).collect()] == [("0", "1", 3)]
+
+
+def test_hundreds_of_overlapping_orders_of_thousands_of_products(spark):
+    """Order `i` holds the products `1000 i` to `1000 i + 2001`, so every three in a row share two."""
+    lines = spark.range(200).selectExpr("string(id) as order_id", "explode(sequence(1000 * id, 1000 * id + 2001)) as p")
+    baskets = Baskets.of(lines.withColumn("product_id", F.format_string("%06d", "p")))
+    in_three = [(f"{first:06}", f"{first + 1:06}", 3) for first in range(2_000, 200_000, 1_000)]
+    assert sorted(row[:3] for row in pair_affinity(baskets).collect()) == in_three
+
+    histogram = dict(neighbour_counts(baskets).groupBy("neighbours").count().collect())
+    assert histogram == {2_001: 2_000, 3_001: 201_002 - 2_000 - 2 * len(in_three), 4_001: 2 * len(in_three)}

@@ -1,148 +1,159 @@
 """What is bought together.
 
-Pairing up the products of an order takes the square of its size, so the largest orders, called
-bulk here, are never paired. Each product carries one bit per bulk order instead: how many of them
-two products share is the number of their common bits, and products with the same bits are handled
-as one class. Small orders are paired where they lie, and any in between by a join that is spread
-over tasks. No order is left out, and all counts are exact.
+Pairing up the products of an order takes the square of its size, so only small orders are paired. In
+the others, called bulk here, products that are in exactly the same ones form a class, and classes are
+compared instead, 64 orders at a time, as bits. No order is left out, and all counts are exact.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
 from math import ceil
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import each_set_bit, single_bit, union_all
+from tillhouse.functions.columns import each_set_bit, one_row_each, single_bit, union_all
 from tillhouse.operators.joins import LookupPlan, join_many, lookup
+from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.similarity import member_pairs
 from tillhouse.sources.scratch import materialize
 
-# An order with more lines than this is large. The largest of those are bulk, as far as the bits go.
+# An order with more lines than this is bulk. It decides how an order is counted, not whether.
 BULK_SIZE = 500
-BULK_BITS = 63
 
 
 @dataclass(frozen=True)
 class Baskets:
     """The orders as sets of products, in stored tables."""
 
-    # One row per small order: a unique number `basket`, and its `products` in ascending order.
-    small: DataFrame
-    # One row per `order_id` and `product_id` of the large orders.
-    large: DataFrame
-    large_orders: int
-    bulk_orders: tuple[str, ...]
+    # Each `product_id` with its number `product`, in the same order, and how many `orders` hold it.
+    products: DataFrame
+    # One row per order and `product`, with those `orders`. An order is numbered as a `basket` or as `bulk`.
+    items: DataFrame
+    orders: int
+    bulk_orders: int
 
     @classmethod
     def of(cls, lines: DataFrame, bulk_size: int = BULK_SIZE) -> Baskets:
         """The baskets of stored lines. Only orders of at most `bulk_size` lines are gathered in a row."""
-        lines = lines.select("order_id", "product_id").dropna()
-        large_ids = materialize(lines.groupBy("order_id").count().where(F.col("count") > bulk_size).drop("count"))
-        large, large_orders, bulk_orders = lines.limit(0), large_ids.count(), []
-        if large_orders:
-            plan = LookupPlan.choose(lines, large_ids, "order_id")
-            large = materialize(plan.join(lines, large_ids, "semi").distinct())
-            bulk_orders = large.groupBy("order_id").count().orderBy(F.desc("count"), "order_id").take(BULK_BITS)
-            lines = plan.join(lines, large_ids, "anti")
-
-        small = lines.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-        small = materialize(small.select(F.monotonically_increasing_id().alias("basket"), "products"))
-        return cls(small, large, large_orders, tuple(row.order_id for row in bulk_orders))
-
-    @property
-    def items(self) -> DataFrame:
-        """One row per order and `product_id`, with a small order's `basket` or a large one's `order_id`."""
-        return union_all([self.small.select("basket", F.explode("products").alias("product_id")), self.large])
-
-    @cached_property
-    def products(self) -> DataFrame:
-        """Each `product_id` with its `orders`, the bits of its `bulk` orders, and a unique number `product`."""
-        place = F.array_position(F.lit(list(self.bulk_orders)).cast("array<string>"), F.col("order_id"))
-        bit = F.when(place > 0, single_bit(place - 1)).otherwise(0)
-        products = self.items.groupBy("product_id").agg(F.count("*").alias("orders"), F.bit_or(bit).alias("bulk"))
-        return materialize(products.withColumn("product", F.monotonically_increasing_id()))
-
-    @cached_property
-    def by_product(self) -> LookupPlan:
-        """How items, or pairs of them, meet `products`."""
-        return LookupPlan.choose(self.items, self.products, "product_id")
-
-    def ordinary_pairs(self, min_orders: int = 1) -> DataFrame:
-        """The pairs `product_a` < `product_b` in orders that are not bulk, with how many such `pair_orders`.
-
-        Pairs with a product that has fewer than `min_orders` orders in all may be counted short.
+        lines, parts = lines.select("order_id", "product_id").dropna(), []
+        bulk_ids = materialize(lines.groupBy("order_id").count().where(F.col("count") > bulk_size).drop("count"))
+        if bulk_orders := bulk_ids.count():
+            bulk_ids = number_rows(bulk_ids, [F.col("order_id")], "bulk")
+            plan = LookupPlan.choose(lines, bulk_ids, "order_id")
+            parts.append(materialize(plan.join(lines, bulk_ids).select("bulk", "product_id").distinct()))
+            lines = plan.join(lines, bulk_ids, "anti")
+
+        small = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("ids"))
+        small = materialize(small.select(F.monotonically_increasing_id().alias("basket"), "ids"))
+        items = union_all([small.selectExpr("basket", "bigint(null) as bulk", "explode(ids) as product_id"), *parts])
+        products = items.groupBy("product_id").agg(F.count("*").alias("orders"))
+        products = number_rows(products, [F.col("product_id")], "product")
+        items = materialize(lookup(items, products, "product_id").drop("product_id"))
+        return cls(products, items, small.count() + bulk_orders, bulk_orders)
+
+    def small_pairs(self, min_orders: int = 1) -> DataFrame:
+        """The pairs `product_a` < `product_b` in small orders, with how many such `pair_orders`.
+
+        Products that have fewer than `min_orders` orders in all are left out before anything is paired.
         """
-        firsts = self.small.select("products", F.posexplode("products").alias("place", "product_a"))
+        items = self.items.where(F.isnotnull("basket") & (F.col("orders") >= min_orders))
+        baskets = items.groupBy("basket").agg(F.sort_array(F.collect_list("product")).alias("products"))
+        firsts = baskets.select("products", F.posexplode("products").alias("place", "product_a"))
         later = F.slice("products", F.col("place") + 2, F.size("products"))
         pairs = firsts.select("product_a", F.explode(later).alias("product_b"))
-        if self.large_orders > len(self.bulk_orders):
-            items = self.large.where(~F.col("order_id").isin(*self.bulk_orders))
-            items = self.by_product.join(items, self.products.where(F.col("orders") >= min_orders), "semi")
-            met = join_many(items.toDF("order_id", "product_a"), items.toDF("order_id", "product_b"), "order_id")
-            pairs = pairs.unionByName(met.where("product_a < product_b").drop("order_id"))
         return pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("pair_orders"))
 
-    def described(self, pairs: DataFrame) -> DataFrame:
-        """Add to pairs of products `orders_a` and `bulk_a`, and likewise for the other side."""
-        columns = ("product_id", "orders", "bulk")
+    def described(self, pairs: DataFrame, by_product: DataFrame) -> DataFrame:
+        """Add to pairs the columns that a stored table has for each side's `product`, ending in `_a` and `_b`."""
+        plan = LookupPlan.choose(self.items, by_product, "product")
         for side in "ab":
-            pairs = pairs.withColumnRenamed(f"product_{side}", "product_id")
-            pairs = self.by_product.join(pairs, self.products.select(*columns))
-            pairs = pairs.withColumnsRenamed({name: f"{name.removesuffix('_id')}_{side}" for name in columns})
+            pairs = plan.join(pairs.withColumnRenamed(f"product_{side}", "product"), by_product, "left")
+            pairs = pairs.withColumnsRenamed({name: f"{name}_{side}" for name in by_product.columns})
         return pairs
 
-    def bulk_classes(self, min_shared: int) -> DataFrame:
-        """The classes `set_a`, `set_b` that share that many bulk orders, with `size_b`; both ways."""
-        classes = self.products.where(F.bit_count("bulk") >= min_shared).groupBy("bulk").count()
-        by_order = materialize(classes.withColumn("bit", each_set_bit("bulk")))
-        met = join_many(by_order.drop("count").toDF("set_a", "bit"), by_order.toDF("set_b", "size_b", "bit"), "bit")
-        shared = F.col("set_a").bitwiseAND(F.col("set_b"))
-        # Two classes meet once per shared order; the lowest shared bit speaks for them all.
-        first_meeting = shared.bitwiseAND(single_bit("bit") - 1) == 0
-        return met.where(first_meeting & (F.bit_count(shared) >= min_shared)).drop("bit")
+
+@dataclass(frozen=True)
+class BulkClasses:
+    """The products that are in the same bulk orders as one `set`, named after the first of them."""
+
+    # Each `product` that is in a bulk order, with its `set`.
+    members: DataFrame
+    # The sets `set_a` <= `set_b` that meet, with the number of their `shared` bulk orders.
+    meetings: DataFrame
+
+    @classmethod
+    def of(cls, baskets: Baskets, min_orders: int = 1) -> BulkClasses:
+        items = baskets.items.where(F.isnotnull("bulk") & (F.col("orders") >= min_orders))
+        # 128 bits name a set of any number of orders.
+        name = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "bulk")) for half in range(2)])
+        named = materialize(items.groupBy("product").agg(name.alias("name")))
+        sets = materialize(named.groupBy("name").agg(F.min("product").alias("set")))
+
+        by_order = materialize(
+            items.join(sets, F.col("product") == F.col("set"))
+            .groupBy("set", (F.col("bulk") - F.col("bulk") % 64).alias("first"))
+            .agg(F.bit_or(single_bit(F.col("bulk") % 64)).alias("bits"))
+            .withColumn("bit", each_set_bit("bits"))
+            .selectExpr("set", "bits", "first + bit as bulk")
+        )
+        met = join_many(by_order.toDF("set_a", "bits_a", "bulk"), by_order.toDF("set_b", "bits_b", "bulk"), "bulk")
+        both = F.col("bits_a").bitwiseAND(F.col("bits_b"))
+        # Two sets meet once per shared order; of each 64 orders, the first speaks for them all.
+        speaks = both.bitwiseAND(F.expr("~shiftleft(-1L, int(bulk % 64))")) == 0
+        meetings = met.where(speaks & (F.col("set_a") <= F.col("set_b"))).groupBy("set_a", "set_b")
+        return cls(
+            materialize(lookup(named, sets, "name").drop("name")),
+            materialize(meetings.agg(F.sum(F.bit_count(both)).alias("shared"))),
+        )
+
+    def with_shared(self, baskets: Baskets, pairs: DataFrame) -> DataFrame:
+        """Add to pairs of products the number of their `shared` bulk orders."""
+        sets = F.sort_array(F.array("set_a", "set_b"))
+        placed = materialize(baskets.described(pairs, self.members).withColumns({"set_a": sets[0], "set_b": sets[1]}))
+        return lookup(placed, self.meetings, ["set_a", "set_b"], "left").fillna(0, ["shared"])
 
 
 def pair_affinity(baskets: Baskets, min_orders: int = 3) -> DataFrame:
     """The pairs of products found together in at least `min_orders` orders, with confidence and lift."""
     together, orders_a, orders_b = map(F.col, ("pair_orders", "orders_a", "orders_b"))
-    pairs = baskets.ordinary_pairs(min_orders).where(together + len(baskets.bulk_orders) >= min_orders)
-    if len(baskets.bulk_orders) >= min_orders:
-        pairs = pairs.unionByName(_bulk_only_pairs(baskets, min_orders).withColumn("pair_orders", F.lit(0)))
-        pairs = pairs.groupBy("product_a", "product_b").agg(F.sum(together).alias("pair_orders"))
-
-    all_orders = baskets.small.count() + baskets.large_orders
-    return (
-        baskets.described(pairs)
-        .withColumn("pair_orders", together + F.bit_count(_shared_bulk()))
-        .where(together >= min_orders)
-        .select(
-            "product_a",
-            "product_b",
-            together,
-            orders_a,
-            orders_b,
-            (together / orders_a).alias("confidence_a_to_b"),
-            (together / orders_b).alias("confidence_b_to_a"),
-            (together / orders_a * all_orders / orders_b).alias("lift"),
-        )
+    pairs = baskets.small_pairs(min_orders)
+    if baskets.bulk_orders:
+        classes = BulkClasses.of(baskets, min_orders)
+        # The pairs that bulk orders alone make frequent. Every one of them belongs to the result.
+        in_bulk = member_pairs(classes.meetings.where(F.col("shared") >= min_orders), classes.members)
+        in_both = classes.with_shared(baskets, pairs).selectExpr("product_a", "product_b", "pair_orders + shared")
+        counted = in_bulk.union(in_both).toDF(*pairs.columns)
+        pairs = counted.groupBy("product_a", "product_b").agg(F.max(together).alias("pair_orders"))
+
+    return baskets.described(pairs.where(together >= min_orders), baskets.products).select(
+        F.col("product_id_a").alias("product_a"),
+        F.col("product_id_b").alias("product_b"),
+        together,
+        orders_a,
+        orders_b,
+        (together / orders_a).alias("confidence_a_to_b"),
+        (together / orders_b).alias("confidence_b_to_a"),
+        (together / orders_a * baskets.orders / orders_b).alias("lift"),
     )
 
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
-    """For each `product_id` that shares an order with others, exactly how many `neighbours` it has."""
-    pairs, through_bulk = baskets.ordinary_pairs(), []
+    """For each `product` that shares an order with others, exactly how many `neighbours` it has."""
+    pairs, through_bulk = baskets.small_pairs(), []
     if baskets.bulk_orders:
-        pairs = baskets.described(pairs).where(_shared_bulk() == 0)
-        reach = baskets.bulk_classes(1).groupBy(F.col("set_a").alias("bulk")).agg((F.sum("size_b") - 1).alias("n"))
-        through_bulk.append(lookup(baskets.products, materialize(reach), "bulk").select("product_id", "n"))
-    paired = pairs.select(F.explode(F.array("product_a", "product_b")).alias("product_id"), F.lit(1).alias("n"))
-    return union_all([paired, *through_bulk]).groupBy("product_id").agg(F.sum("n").alias("neighbours"))
+        classes = BulkClasses.of(baskets)
+        pairs = classes.with_shared(baskets, pairs).where("shared = 0")
+        sizes = materialize(classes.members.groupBy(F.col("set").alias("other")).count())
+        both_ways = one_row_each({"set": F.col(f"set_{a}"), "other": F.col(f"set_{b}")} for a, b in ("ab", "ba"))
+        others = lookup(classes.meetings.where("set_a < set_b").select(both_ways), sizes, "other").drop("other")
+        reach = others.union(sizes).groupBy("set").agg((F.sum("count") - 1).alias("n"))
+        through_bulk.append(lookup(classes.members, materialize(reach), "set").select("product", "n"))
+    paired = pairs.select(F.explode(F.array("product_a", "product_b")).alias("product"), F.lit(1).alias("n"))
+    return union_all([paired, *through_bulk]).groupBy("product").agg(F.sum("n").alias("neighbours"))
 
 
 def frequent_sets(
@@ -164,13 +175,3 @@ def frequent_sets(
         F.col("freq").alias("orders"),
         (F.col("freq") / count).alias("support"),
     )
-
-
-def _shared_bulk() -> Column:
-    return F.col("bulk_a").bitwiseAND(F.col("bulk_b"))
-
-
-def _bulk_only_pairs(baskets: Baskets, min_orders: int) -> DataFrame:
-    """The pairs that bulk orders alone make frequent. Every one of them belongs to the result."""
-    classes = materialize(baskets.bulk_classes(min_orders).where("set_a <= set_b").drop("size_b"))
-    return member_pairs(classes, baskets.products.select("product_id", "bulk")).toDF("product_a", "product_b")

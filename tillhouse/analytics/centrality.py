@@ -29,17 +29,16 @@ MAX_PASSES = 200
 def copurchase_rank(baskets: Baskets, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Each linked product's `neighbours` and `score`, whose relative error is below `tolerance`."""
     numbers = baskets.products.select("product_id", "product")
-    items = materialize(baskets.by_product.join(baskets.items, numbers).drop("product_id"))
     jobs = {
         "neighbours": lambda: materialize(neighbour_counts(baskets)),
-        "scores": lambda: _scores(items, numbers.select("product"), baskets.large_orders > 0, damping, tolerance),
+        "scores": lambda: _scores(baskets, damping, tolerance),
     }
-    neighbours, scores = run_together(items.sparkSession, jobs).values()
-    return neighbours.join(numbers, "product_id").join(scores, "product").drop("product")
+    neighbours, scores = run_together(numbers.sparkSession, jobs).values()
+    return numbers.join(neighbours, "product").join(scores, "product").drop("product")
 
 
-def _scores(items: DataFrame, products: DataFrame, any_large: bool, damping: float, tolerance: float) -> DataFrame:
-    ones = products.withColumn("sent", F.lit(1.0))
+def _scores(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
+    items, ones = baskets.items, baskets.products.select("product", F.lit(1.0).alias("sent"))
     by_product = LookupPlan.choose(items, ones, "product")
 
     # A small order is summed in a window. A large one is summed in parts, and its total looked up.
@@ -47,8 +46,8 @@ def _scores(items: DataFrame, products: DataFrame, any_large: bool, damping: flo
     small = items.where(F.isnotnull("basket")).select("basket", "product", F.count("*").over(basket).alias("size"))
     # Cached order by order, so that no pass has to shuffle them; the stored items are behind it.
     small = small.where("size > 1").drop("size").persist()
-    large = items.where(F.isnotnull("order_id")).select("order_id", "product")
-    by_order = LookupPlan.choose(large, large.groupBy("order_id").count(), "order_id") if any_large else None
+    large = items.where(F.isnotnull("bulk")).select("bulk", "product")
+    by_order = LookupPlan.choose(large, large.groupBy("bulk").count(), "bulk") if baskets.bulk_orders else None
 
     def spread(values: DataFrame) -> DataFrame:
         """Add `received`: the sum of the neighbours' `sent`, once for every order shared."""
@@ -56,7 +55,7 @@ def _scores(items: DataFrame, products: DataFrame, any_large: bool, damping: flo
         parts = [by_product.join(small, sent).withColumn("all", F.sum("sent").over(basket))]
         if by_order:
             sending = by_product.join(large, sent)
-            parts.append(by_order.join(sending, sending.groupBy("order_id").agg(F.sum("sent").alias("all"))))
+            parts.append(by_order.join(sending, sending.groupBy("bulk").agg(F.sum("sent").alias("all"))))
         received = union_all(parts).selectExpr("product", "all - sent as received")
         rows = union_all([values, received])
         return rows.groupBy("product").agg(*[F.sum(name).alias(name) for name in rows.columns[1:]])
