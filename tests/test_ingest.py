@@ -6,9 +6,12 @@ import csv
 import random
 from datetime import date
 
+import pytest
+
 from tests.compare import assert_same_rows
 from tests.samples import HEADER, line, record
 from tillhouse.ingest.deliveries import REJECTED_TABLE, ingest_folder
+from tillhouse.ingest.headers import REFUSED_TABLE, ingest_by_header
 
 
 def deliver(tmp_path, text):
@@ -18,7 +21,8 @@ def deliver(tmp_path, text):
     return str(folder)
 
 
-def test_any_text_comes_back_as_it_was_written(warehouse, tmp_path, configure):
+@pytest.mark.parametrize("ingest", [ingest_folder, ingest_by_header])
+def test_any_text_comes_back_as_it_was_written(warehouse, tmp_path, configure, ingest):
     configure("spark.sql.files.maxPartitionBytes", "20000")
     rng = random.Random(0)
 
@@ -28,8 +32,8 @@ def test_any_text_comes_back_as_it_was_written(warehouse, tmp_path, configure):
     rows = [line(index, order_id=scribble(), city=scribble(), product_name=scribble()) for index in range(1_500)]
     rows.append(line(1_500, product_name='a "b", ' * 20_000))
     records = [record(row, rng.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])) for row in rows]
-    accepted = ingest_folder(deliver(tmp_path, "\n".join([HEADER, *records])), warehouse, line_break="\n")
-    assert_same_rows(accepted, [row.values() for row in rows])
+    accepted = ingest(deliver(tmp_path, "\n".join([HEADER, *records])), warehouse, line_break="\n")
+    assert_same_rows(accepted.drop("file_name"), [row.values() for row in rows])
     assert warehouse.read(REJECTED_TABLE).isEmpty()
 
 
@@ -40,6 +44,7 @@ def test_a_damaged_record_is_set_aside_and_spares_its_neighbours(warehouse, tmp_
         ("blank", ""),
         ("bad_row_id", record(line("#REF!"))),
         ("bad_row_id", record(line("٣"))),
+        ("bad_row_id", HEADER),
         ("bad_date", record(line(3, ship_date="31/02/2023"))),
         ("bad_date", record(line(4, order_date="2023-01-10 "))),
         ("bad_sales", record(line(5, sales="NaN"))),
@@ -49,5 +54,28 @@ def test_a_damaged_record_is_set_aside_and_spares_its_neighbours(warehouse, tmp_
     accepted = ingest_folder(deliver(tmp_path, "\r\n".join(texts)), warehouse)
 
     assert_same_rows(accepted, [line(6, order_date=date(2023, 1, 2)).values()] * len(damaged))
-    rejected = warehouse.read(REJECTED_TABLE).where("file_name like '%/orders.csv'")
+    rejected = warehouse.read(REJECTED_TABLE).where("file_name = 'orders.csv'")
     assert_same_rows(rejected.select("reason", "line_text"), damaged)
+
+
+def test_columns_are_found_by_the_names_in_each_files_header(warehouse, tmp_path):
+    backwards = dict(reversed(line(2, product_name='Pen, "big"').items()))
+    files = {
+        "plain + odd%.csv": ["\ufeff" + HEADER, record(line(1)), HEADER, record(line(1)) + ",extra"],
+        "old/backwards.csv": [f'note,{",".join(backwards).upper()}," City "', f",{record(backwards)},Elsewhere"],
+        "swapped.csv": [HEADER.replace("City,State", '" state",city'), record(line(3))],
+        "lacking.csv": [HEADER.replace("Region", "Area"), record(line(4))],
+        "broken.csv": [HEADER + '"', record(line(5))],
+    }
+    for name, texts in files.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / name).write_text("\n".join(texts), "utf-8")
+
+    accepted = ingest_by_header(str(tmp_path / "in"), warehouse)
+    lines = [line(1), line(2, product_name='Pen, "big"'), line(3, city="Fenshire", state="Eastby")]
+    assert_same_rows(accepted, [(name, *row.values()) for name, row in zip(files, lines)])
+    refused = [("lacking.csv", ["region"], False), ("broken.csv", list(line(0)), True)]
+    assert_same_rows(warehouse.read(REFUSED_TABLE), refused)
+    rejected = [("plain + odd%.csv", "bad_row_id"), ("plain + odd%.csv", "malformed")]
+    rejected += [(name, "refused_file") for name, *_ in refused]
+    assert_same_rows(warehouse.read(REJECTED_TABLE).drop("line_text"), rejected)

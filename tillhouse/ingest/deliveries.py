@@ -7,8 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.ingest.records import ACCEPTED, HEADER, names_the_columns, parse_lines
+from tillhouse.ingest.records import ACCEPTED, parse_lines
 from tillhouse.operators.concurrency import run_together
+from tillhouse.operators.joins import LookupPlan
+from tillhouse.sources.files import locate
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.storage import Warehouse
@@ -19,31 +21,46 @@ REJECTED_TABLE = "rejected_records"
 
 
 def read_csv_lines(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:
-    """Every `line_text` of the files under `folder`, with its `file_name`.
+    """Every `line_text` of the files under `folder`, with its `file_name` within that folder.
 
-    Large files are split over tasks. Lines end in LF, CR or both, unless `line_break` says which.
+    Large files are split over tasks; `opening_of` marks the lines of each file's first split.
+    Lines end in LF, CR or both, unless `line_break` says which.
     """
-    return _with_file_name(spark.read.text(folder, lineSep=line_break, recursiveFileLookup=True))
+    return _with_file_name(spark.read.text(folder, lineSep=line_break, recursiveFileLookup=True), folder)
 
 
 def stream_csv_lines(spark: SparkSession, folder: str, line_break: str | None = None) -> DataFrame:
     """Like `read_csv_lines`, as a stream of the files that land in the folder."""
     reader = spark.readStream.options(**file_stream_options(spark))
-    return _with_file_name(reader.text(folder, lineSep=line_break, recursiveFileLookup=True))
+    return _with_file_name(reader.text(folder, lineSep=line_break, recursiveFileLookup=True), folder)
 
 
 def sort_out(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted order lines, and the rejected records with their reason and text.
+    """The accepted order lines, and the rejected records with their file, reason and text.
 
-    Lines are parsed once. One that names the columns is a header, wherever it stands.
+    Lines are parsed once. Only a file's first line is its header; a repeated one is a rejected record.
     """
-    rejected = ~F.col("outcome").isin(ACCEPTED, HEADER)
-    parsed = parse_lines(lines, names_the_columns(F.col("line_text")))
-    parsed = materialize(parsed.withColumn("line_text", F.when(rejected, F.col("line_text"))))
-    return (
-        parsed.where(F.col("outcome") == ACCEPTED).select(*LINE_COLUMNS),
-        parsed.where(rejected).select("file_name", F.col("outcome").alias("reason"), "line_text"),
-    )
+    _, records = split_headers(without_accepted_text(parse_lines(lines, is_header=F.lit(False))))
+    return records.where(F.col("outcome") == ACCEPTED).select(*LINE_COLUMNS), rejected_of(records)
+
+
+def split_headers(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store lines that are still in the order of reading; return the first of each file, and the others."""
+    stored = materialize(lines.withColumn("_place", F.monotonically_increasing_id()))
+    firsts = stored.groupBy("opening_of").agg(F.min("_place").alias("_place")).dropna().select("_place")
+    plan = LookupPlan.choose(stored, firsts, "_place")
+    headers, records = (plan.join(stored, firsts, how).drop("_place", "opening_of") for how in ("semi", "anti"))
+    return headers, records
+
+
+def without_accepted_text(parsed: DataFrame) -> DataFrame:
+    """Only rejected records need their text, and storing the others' would double the size."""
+    return parsed.withColumn("line_text", F.when(F.col("outcome") != ACCEPTED, F.col("line_text")))
+
+
+def rejected_of(records: DataFrame) -> DataFrame:
+    rejected = records.where(F.col("outcome") != ACCEPTED)
+    return rejected.select("file_name", F.col("outcome").alias("reason"), "line_text")
 
 
 def ingest_folder(source: str, warehouse: Warehouse, line_break: str | None = None) -> DataFrame:
@@ -56,5 +73,14 @@ def ingest_folder(source: str, warehouse: Warehouse, line_break: str | None = No
         return run_together(spark, writes)[ACCEPTED_TABLE]
 
 
-def _with_file_name(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line_text"))
+def _with_file_name(text: DataFrame, folder: str) -> DataFrame:
+    system, location = locate(text.sparkSession, folder)
+    root = system.makeQualified(location).toUri().getPath().rstrip("/") + "/"
+    address = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    within_folder = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
+    return text.select(
+        F.coalesce(within_folder, F.substring_index(path, "/", -1)).alias("file_name"),
+        F.col("value").alias("line_text"),
+        F.when(F.col("_metadata.file_block_start") == 0, F.col("_metadata.file_path")).alias("opening_of"),
+    )

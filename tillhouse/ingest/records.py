@@ -25,7 +25,6 @@ _DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "line
 # keep matching linear and off the stack for fields of any length.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD}){{{len(LINE_COLUMNS) - 1}}}"
-_COLUMN_NAMES = "(?i)" + ",".join(f'"?{name.replace("_", "[_ -]")}"?' for name in LINE_COLUMNS)
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -33,9 +32,16 @@ def matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A(?:{pattern})\z")
 
 
-def names_the_columns(text: Column) -> Column:
-    """Whether a line spells out the export's column names, in any case, quoted or not."""
-    return matches(text, _COLUMN_NAMES)
+def raw_fields_of(text: Column) -> Column:
+    """A line's fields, however many, still in their quotes; null if one of them is malformed."""
+    fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(matches(text, rf"{_FIELD}(?:,{_FIELD})*+"), fields)
+
+
+def unquoted(field: Column) -> Column:
+    """The text of a well-formed field; null if it is empty."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
 def fields_of(text: Column) -> Column:
@@ -54,11 +60,11 @@ def day_first_date(text: Column) -> Column:
     return F.when(matches(text, "[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}"), reordered.try_cast("date"))
 
 
-def parse_lines(lines: DataFrame, is_header: Column) -> DataFrame:
+def parse_lines(lines: DataFrame, is_header: Column, fields: Column | None = None) -> DataFrame:
     """Add to each `line_text` its `outcome` and, as far as they convert, its 18 typed values.
 
     The outcome is the first that applies of header, blank, malformed, bad_row_id, bad_date,
-    bad_sales and accepted.
+    bad_sales and accepted. `fields` is the struct of its values as text, by default `fields_of` it.
     """
     text = {name: F.col(f"_text.{name}") for name in LINE_COLUMNS}
     typed = text | {
@@ -80,5 +86,5 @@ def parse_lines(lines: DataFrame, is_header: Column) -> DataFrame:
         .when(unconvertible("sales"), "bad_sales")
         .otherwise(ACCEPTED)
     )
-    split = lines.withColumn("_text", fields_of(F.col("line_text")))
+    split = lines.withColumn("_text", fields_of(F.col("line_text")) if fields is None else fields)
     return split.select("*", *named(typed)).withColumn("outcome", outcome).drop("_text")
