@@ -19,25 +19,33 @@ from tillhouse.warehouse import layers
 from tillhouse.warehouse.dimensions import CUSTOMER
 
 
-@pytest.mark.parametrize(
-    "share, rewrites", [(0, [True, True, True]), (1.5, [False, True, False]), (100, [False, False, False])]
-)
-def test_late_and_repeated_changes_do_not_undo_later_ones(spark, warehouse, share, rewrites):
-    table = LineTable("lines", deferred_share=share)
+def test_late_and_repeated_changes_do_not_undo_later_ones(spark, warehouse):
+    table = LineTable("lines", ("row_id", "sales", "origin"))
     table.start_from(warehouse, lines_frame(spark, [line(1), line(2), line(3)]))
     first = [change(5, 1, hour=2, is_deleted=True), change(6, 2, hour=2, is_deleted=True), change(7, 4, sales=7.0)]
     second = [change(8, 1, hour=1), change(4, 2, hour=3, sales=None), change(3, 4, sales=3.0)]
-    for changes, rewritten in zip((first, second, first), rewrites):
+    lines = [(3, 10.0, "export"), (4, 7.0, "inserted"), (2, None, "updated")]
+    for changes, expected, rewritten in ((first, lines[:2], True), (second, lines, True), (first, lines, False)):
         files = files_of(warehouse.path("lines"))
         with atomic_load(warehouse) as load:
             table.merge(load, changes_frame(spark, changes))
+        assert_same_rows(spark.read.parquet(warehouse.path("lines")).drop("block"), expected)
         assert (files_of(warehouse.path("lines")) != files) == rewritten
-    lines = table.read(warehouse).select("row_id", "sales", "origin")
-    assert_same_rows(lines, [(2, None, "updated"), (3, 10.0, "export"), (4, 7.0, "inserted")])
+    assert_same_rows(table.read(warehouse), lines)
 
 
-def test_a_merge_sees_deferred_changes_and_a_new_start_forgets_them(spark, warehouse):
-    table, export = LineTable("lines", ("row_id", "sales"), deferred_share=100), lines_frame(spark, [line(1), line(2)])
+def test_one_change_reaches_a_large_stored_table_and_touches_one_block(spark, warehouse):
+    table = LineTable("lines", ("row_id", "sales"))
+    table.start_from(warehouse, lines_frame(spark, [line(row_id) for row_id in range(0, 200_000, 200)]))
+    files = files_of(warehouse.path("lines"))
+    with atomic_load(warehouse) as load:
+        table.merge(load, changes_frame(spark, [change(1, 70_000, sales=1.0)]))
+    assert {file.parent.name for file in files ^ files_of(warehouse.path("lines"))} == {"block=1"}
+    assert spark.read.parquet(warehouse.path("lines")).groupBy().sum("sales").first()[0] == 9_991
+
+
+def test_a_merge_sees_earlier_changes_and_a_new_start_forgets_them(spark, warehouse):
+    table, export = LineTable("lines", ("row_id", "sales")), lines_frame(spark, [line(1), line(2)])
     table.start_from(warehouse, export)
     with atomic_load(warehouse) as load:
         table.merge(load, changes_frame(spark, [change(1, 1, sales=1.0), change(2, 3, sales=3.0)]))

@@ -8,7 +8,7 @@ import pytest
 
 from tests import samples
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.faults import stop_at
+from tests.faults import files_of, stop_at
 from tests.samples import HEADER, change, changes_frame, line, record
 from tillhouse.ingest.deliveries import REJECTED_TABLE, stream_csv_lines
 from tillhouse.sources.storage import OUTPUT_DIR, Warehouse
@@ -94,6 +94,16 @@ def test_totals_give_back_what_is_moved_or_deleted(spark, warehouse, kind, expec
     assert_same_rows(job.result(), [expected])
 
 
+def test_a_change_to_one_customer_touches_one_block_of_the_measures(spark, warehouse):
+    job = CustomerMeasures(warehouse, expected_lines=5 * CustomerMeasures.LINES_PER_BLOCK)
+    job.apply(changes_frame(spark, [change(number, number, customer_id=f"C{number % 20}") for number in range(40)]))
+    files = {table: files_of(warehouse.path(table.name)) for table in (job.orders, job.measures)}
+    job.apply(changes_frame(spark, [change(99, 27, is_deleted=True)]))
+    for table, before in files.items():
+        assert len({file.parent for file in before ^ files_of(warehouse.path(table.name))}) == 1 < len(before)
+    assert_same_rows(job.result().where("lines != 2"), [("C7", 1, 1, 10.0, date(2023, 1, 10))])
+
+
 def test_a_line_falls_overdue_as_the_feed_moves_on_until_a_late_confirmation(spark, warehouse):
     job = ShipConfirmations(warehouse)
     for changes, status in [

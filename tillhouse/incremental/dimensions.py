@@ -26,6 +26,14 @@ def new_days(calendar: DataFrame, lines: DataFrame) -> DataFrame:
     return build_calendar(dates).join(calendar, "date_key", "anti")
 
 
+def with_current_attributes(dimension: Dimension, stored: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored dimension with attributes from these lines alone. Members without a line keep theirs."""
+    current = dimension.members(lines).select(*dimension.identity, F.struct(*dimension.attributes).alias("current"))
+    chosen = F.coalesce("current", F.struct(*dimension.attributes))
+    joined = join_on(stored, current, dimension.identity, "left", null_safe=dimension.identity)
+    return joined.withColumns({name: chosen[name] for name in dimension.attributes}).drop("current")
+
+
 def upsert_members(warehouse: Warehouse, dimension: Dimension, changes: DataFrame) -> DataFrame:
     """Merge the members that changes name into a stored dimension with attributes, and return it.
 

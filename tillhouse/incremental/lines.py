@@ -3,127 +3,125 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.concurrency import run_together
 from tillhouse.operators.ordering import first_per_key
 from tillhouse.sources.literals import literal_rows
-from tillhouse.sources.loads import ChangedKeys, KeyedTable, Load, discard_pending_load
+from tillhouse.sources.loads import ChangedKeys, KeyedTable, Load, discard_pending_load, finish_pending_load
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Warehouse
-from tillhouse.warehouse.staging import STAGING_TABLE, stage, trim_names
+from tillhouse.warehouse.staging import stage, trim_names
+
+_VERSION = "row_id bigint, changed_at timestamp_ntz, last_change_id bigint, is_deleted boolean, in_export boolean"
 
 
 @dataclass(frozen=True)
 class LineTable:
-    """The latest state of each line, in as many of its `columns` as a job needs.
-
-    Every row remembers which change made it, and a deleted line stays behind as a row marked
-    `is_deleted`. So an old change that arrives late, or twice, is recognised and has no effect.
+    """The lines that exist now, in as many of their `columns` as a job needs.
 
-    Corrections are scattered over years of lines, and a few of them must not cost a rewrite of all
-    those. They wait in a side table, which `read` lays over the rest, until they amount to
-    `deferred_share` of the lines. With a share of 0 every load goes straight into the main table.
+    Two more columns can be asked for: `last_change_id`, and `origin` (export, updated or inserted).
+    After every load the table holds exactly the current lines, for any reader of Parquet. A narrow
+    table beside it remembers the latest change of each line that ever had one, deletions included,
+    so an old change that arrives late, or twice, is recognised and has no effect.
     """
 
     name: str
     columns: tuple[str, ...] = LINE_COLUMNS
-    deferred_share: float = 0.05
 
     def start_from(self, warehouse: Warehouse, export: DataFrame) -> None:
         """Write the table anew from the raw export. Any change beats a line of the export."""
-        lines = stage(export).select(
-            *self.columns,
-            F.lit(False).alias("is_deleted"),
-            F.lit(None).cast("timestamp_ntz").alias("changed_at"),
-            F.lit(None).cast("bigint").alias("last_change_id"),
-            F.lit(True).alias("in_export"),
-        )
-        self.clear(warehouse)
-        self._main.create(warehouse, lines, expected_rows=export.count())
-
-    def clear(self, warehouse: Warehouse) -> None:
-        """Forget all lines and changes, those of an unfinished load included."""
+        lines = stage(export).withColumns({"last_change_id": F.lit(None).cast("bigint"), "origin": F.lit("export")})
         discard_pending_load(warehouse)
-        if warehouse.has(self._side):
-            warehouse.replace(self._side, literal_rows(warehouse.spark, [], warehouse.read(self._side).schema))
-        if warehouse.has(self.name):
-            self._main.create(warehouse, literal_rows(warehouse.spark, [], self._main.read(warehouse).schema))
+        self._forget_changes(warehouse)
+        self._lines.create(warehouse, lines.select(*self.columns), expected_rows=export.count())
+
+    def adopt(self, warehouse: Warehouse) -> None:
+        """Start from the table as it is if a build wrote it last. Otherwise nothing changes."""
+        finish_pending_load(warehouse)
+        if not self._lines.has_blocks(warehouse):
+            self._forget_changes(warehouse)
+            self._lines.adopt(warehouse)
 
     def merge(self, load: Load, changes: DataFrame) -> MergedLines:
-        """Insert, replace and delete lines."""
-        states = changes.select(
-            *self.columns,
-            "is_deleted",
-            "changed_at",
-            F.col("change_id").alias("last_change_id"),
-            F.lit(False).alias("in_export"),
-        )
-        warehouse, incoming = load.warehouse, materialize(trim_names(_latest(states)))
-        self._main.create_if_missing(warehouse, incoming)
-        deferred = warehouse.read(self._side) if warehouse.has(self._side) else incoming.limit(0)
-
-        counts = {"main": self._main.read(warehouse).count, "deferred": deferred.count, "incoming": incoming.count}
-        rows = run_together(warehouse.spark, counts)
-        if rows["deferred"] + rows["incoming"] < self.deferred_share * rows["main"]:
-            load.append(self._side, incoming, "last_change_id")
-        elif rows["deferred"]:
-            load.upsert(self._main, materialize(_latest(deferred.unionByName(incoming))), _merge_states)
-            load.replace(self._side, incoming.limit(0))
-        else:
-            load.upsert(self._main, incoming, _merge_states)
-        return MergedLines(warehouse, self._main, deferred, incoming)
-
-    def read(self, warehouse: Warehouse) -> DataFrame:
-        """The lines that exist now, with their `last_change_id` and their `origin`."""
-        main = self._main.read(warehouse)
-        return _live(_overlaid(main, warehouse.read(self._side)) if warehouse.has(self._side) else main)
+        """Insert, replace and delete lines. Only the blocks that they lie in are read and rewritten."""
+        news = materialize(self._news(load.warehouse, changes))
+        ids, after = news.select("row_id"), self._published(news.where("not is_deleted"))
+        versions = news.select(*_no_versions(load.warehouse).columns)
+        writes = {
+            "lines": partial(load.replace_keys, self._lines, ids, after),
+            "versions": partial(load.replace_keys, self._versions, ids, versions),
+        }
+        before = run_together(load.warehouse.spark, writes)["lines"]
+        return MergedLines(ids, before, after, self.read(load.warehouse))
+
+    def read(self, warehouse: Warehouse, ids: DataFrame | None = None) -> DataFrame:
+        """All lines, or those of the stored row ids."""
+        return self._lines.read(warehouse) if ids is None else self._lines.rows_of(warehouse, ids)
 
     @property
-    def _main(self) -> KeyedTable:
+    def _lines(self) -> KeyedTable:
         return KeyedTable(self.name, keys=("row_id",), position="row_id")
 
     @property
-    def _side(self) -> str:
-        return f"{self.name}_deferred"
+    def _versions(self) -> KeyedTable:
+        return KeyedTable(f"{self.name}_versions", keys=("row_id",), position="row_id")
+
+    def _news(self, warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+        """Each line's latest change, unless the table has seen that one or a later one."""
+        carried = [name for name in self.columns if name in LINE_COLUMNS]
+        latest = _latest(changes.select(*carried, "is_deleted", "changed_at", "change_id"))
+        latest = materialize(latest.withColumnRenamed("change_id", "last_change_id"))
+        self._lines.create_if_missing(warehouse, self._published(latest.withColumn("in_export", F.lit(False))))
+        self._versions.create_if_missing(warehouse, _no_versions(warehouse))
+
+        reads = {t.name: partial(t.rows_of, warehouse, latest.select("row_id")) for t in (self._lines, self._versions)}
+        stored, versions = run_together(warehouse.spark, reads).values()
+        moment = F.struct("changed_at", "last_change_id")
+        return (
+            latest.join(versions.select("row_id", moment.alias("seen"), "in_export"), "row_id", "left")
+            .where(F.isnull("seen") | (moment > F.col("seen")))
+            .join(stored.select("row_id", F.lit(True).alias("is_stored")), "row_id", "left")
+            .withColumn("in_export", F.coalesce("in_export", "is_stored", F.lit(False)))
+            .drop("seen", "is_stored")
+        )
+
+    def _published(self, changed: DataFrame) -> DataFrame:
+        origin = F.when(F.col("in_export"), "updated").otherwise("inserted")
+        return changed.withColumn("origin", origin).select(*self.columns)
+
+    def _forget_changes(self, warehouse: Warehouse) -> None:
+        if warehouse.has(self._versions.name):
+            self._versions.create(warehouse, _no_versions(warehouse))
 
 
 @dataclass(frozen=True)
 class MergedLines:
-    """What a merge does, to be read before its load is committed. Deleted lines are left out."""
+    """What a merge does, to be read before its load is committed.
 
-    warehouse: Warehouse
-    main: KeyedTable
-    deferred: DataFrame
-    incoming: DataFrame
+    `ids` are the row ids that change, and `before` and `after` their lines, as far as they exist.
+    """
 
-    @property
-    def before(self) -> DataFrame:
-        """The lines that the changes name, as they were."""
-        return _live(_merge_states(self._earlier_states))
-
-    @property
-    def after(self) -> DataFrame:
-        """The lines that the changes name, as they become."""
-        return _live(_merge_states(self._earlier_states.unionByName(self.incoming)))
+    ids: DataFrame
+    before: DataFrame
+    after: DataFrame
+    stored: DataFrame
 
     @property
     def table(self) -> DataFrame:
         """All lines as they become."""
-        return _live(_overlaid(self.main.read(self.warehouse), self.deferred.unionByName(self.incoming)))
-
-    @cached_property
-    def _earlier_states(self) -> DataFrame:
-        ids = self.incoming.select("row_id")
-        nearby = self.main.read(self.warehouse, self.main.blocks_of(self.warehouse, ids))
-        return ChangedKeys(ids).among(nearby.unionByName(self.deferred))
+        return ChangedKeys(self.ids).others(self.stored).unionByName(self.after)
 
 
-STAGING_LINES = LineTable(STAGING_TABLE)
+def with_changes(staged: DataFrame, changes: DataFrame) -> DataFrame:
+    """The lines after all of the changes, for a job that keeps no table of them."""
+    latest = materialize(_latest(changes))
+    kept = ChangedKeys(latest.select("row_id")).others(staged)
+    return kept.union(latest.where("not is_deleted").select(*staged.columns))
 
 
 def by_arrival(changes: DataFrame, loads: int) -> list[DataFrame]:
@@ -138,20 +136,9 @@ def by_arrival(changes: DataFrame, loads: int) -> list[DataFrame]:
     return [*parts, changes]
 
 
-def _latest(states: DataFrame) -> DataFrame:
-    return first_per_key(states, ["row_id"], [F.desc_nulls_last("changed_at"), F.desc("last_change_id")])
-
-
-def _merge_states(states: DataFrame) -> DataFrame:
-    return _latest(states.withColumn("in_export", F.max("in_export").over(Window.partitionBy("row_id"))))
-
-
-def _overlaid(states: DataFrame, later: DataFrame) -> DataFrame:
-    changed = ChangedKeys(later.select("row_id"))
-    return changed.others(states).unionByName(_merge_states(changed.among(states).unionByName(later)))
+def _latest(changes: DataFrame) -> DataFrame:
+    return trim_names(first_per_key(changes, ["row_id"], [F.desc("changed_at"), F.desc("change_id")]))
 
 
-def _live(states: DataFrame) -> DataFrame:
-    origin = F.when(F.isnull("last_change_id"), "export").when(F.col("in_export"), "updated")
-    lines = states.where("not is_deleted").withColumn("origin", origin.otherwise("inserted"))
-    return lines.drop("is_deleted", "changed_at", "in_export")
+def _no_versions(warehouse: Warehouse) -> DataFrame:
+    return literal_rows(warehouse.spark, [], _VERSION)

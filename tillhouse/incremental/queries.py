@@ -6,25 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental import monthly
 from tillhouse.incremental.dimensions import upsert_members
-from tillhouse.incremental.lines import STAGING_LINES, by_arrival
+from tillhouse.incremental.history import line_history
+from tillhouse.incremental.lines import LineTable, by_arrival
 from tillhouse.incremental.star import load_changes
 from tillhouse.sources.loads import atomic_load
+from tillhouse.sources.schemas import LINE_COLUMNS
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse
 from tillhouse.sources.tables import read_order_changes, read_order_lines
 from tillhouse.warehouse import layers
 from tillhouse.warehouse.dimensions import CUSTOMER
 from tillhouse.warehouse.fact import FACT_COLUMNS, FACT_TABLE
-from tillhouse.warehouse.staging import read_staged, stage_export
+from tillhouse.warehouse.staging import STAGING_TABLE, read_staged, stage_export
 
 
 def staging_merge_changes(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
     """The staging table after the feed has been merged into it in several loads, by arrival."""
     warehouse = Warehouse.for_job(spark, "staging_merge_changes")
-    STAGING_LINES.start_from(warehouse, read_order_lines(spark, data_dir))
+    staging = LineTable(STAGING_TABLE, (*LINE_COLUMNS, "origin"))
+    staging.start_from(warehouse, read_order_lines(spark, data_dir))
     for changes in by_arrival(read_order_changes(spark, data_dir), loads):
         with atomic_load(warehouse) as load:
-            STAGING_LINES.merge(load, changes)
-    return STAGING_LINES.read(warehouse).drop("last_change_id")
+            staging.merge(load, changes)
+    return staging.read(warehouse)
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +52,10 @@ def monthly_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.for_job(spark, "monthly_sales_restatement")
     monthly.start_mart(warehouse, read_order_lines(spark, data_dir))
     return monthly.restate(warehouse, read_order_changes(spark, data_dir))
+
+
+def order_line_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every order line, with the time during which it was valid."""
+    with scratch_scope(spark):
+        history = line_history(stage_export(spark, data_dir).for_rereading(), read_order_changes(spark, data_dir))
+        return Warehouse.for_job(spark, "tables").replace("order_line_history", history)

@@ -1,7 +1,7 @@
 """The results of the loads stated in plain SQL, in DuckDB's dialect. The tests compare with it."""
 
 from tillhouse.sources.schemas import LINE_COLUMNS
-from tillhouse.warehouse.sql import STAR
+from tillhouse.warehouse.sql import STAGED, STAR
 
 LINE = ", ".join(LINE_COLUMNS)
 
@@ -71,3 +71,20 @@ select month, e.amount::double as old_sales, l.amount::double as new_sales,
     (sum(l.amount) over (order by month))::double as cumulative_sales,
     old_orders <> new_orders or round(e.amount, 2) is distinct from round(l.amount, 2) as restated
 from earlier e full join later l using (month)"""
+
+ORDER_LINE_HISTORY = f"""{STAGED},
+counted as (
+    select distinct on (row_id, changed_at)
+        * replace (trim(customer_name, ' ') as customer_name, trim(product_name, ' ') as product_name)
+    from order_changes order by change_id desc
+),
+states as (
+    select {LINE}, change_id, changed_at, if(is_deleted, null, row({LINE})) as line
+    from (from staged union all by name from counted)
+),
+events as (
+    from states qualify line is distinct from lag(line) over (partition by row_id order by changed_at nulls first)
+)
+select row_id, count(line) over so_far as version, {LINE.removeprefix("row_id, ")}, change_id,
+    changed_at as valid_from, lead(changed_at) over so_far as valid_to, valid_to is null as is_current
+from events window so_far as (partition by row_id order by changed_at nulls first) qualify line is not null"""

@@ -1,4 +1,9 @@
-"""Loading changes into the stored star."""
+"""Loading changes into a built warehouse: first into its staging table, and from there into the star.
+
+Between the two, a small table lists the lines that the star has yet to take in, with the months that
+they left and entered. So a stop or a failed check in between loses nothing, and the fact is never
+searched for a line.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_key
 from tillhouse.incremental.dimensions import new_days, new_members
 from tillhouse.incremental.lines import LineTable
 from tillhouse.operators.concurrency import run_together
@@ -18,27 +24,23 @@ from tillhouse.sources.storage import Warehouse, partitions_of
 from tillhouse.warehouse.dimensions import CALENDAR_TABLE, KEYED_DIMENSIONS, Dimension
 from tillhouse.warehouse.fact import FACT_PARTITION, FACT_TABLE, build_fact, with_month_key
 from tillhouse.warehouse.layers import Tables, read_star
+from tillhouse.warehouse.staging import STAGING_TABLE
 
-# The latest state of every line that ever changed, by which late and repeated changes are judged.
-CHANGED_LINES = LineTable("changed_lines")
+STAGED_LINES = LineTable(STAGING_TABLE)
+UNLOADED_TABLE = "unloaded_lines"
 
 
 class BrokenReferenceError(RuntimeError):
-    """A load would leave facts whose key is missing from its dimension. Nothing was changed."""
+    """A load would leave facts whose key is missing from its dimension. The star was not changed."""
 
 
 def load_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Append new members and days, and rewrite the months of the fact that the changes touch."""
-    if not warehouse.note(FACT_TABLE, "loaded"):
-        # The fact was built anew, which drops its notes. Earlier loads do not apply to this one.
-        CHANGED_LINES.clear(warehouse)
-        warehouse.write_note(FACT_TABLE, "loaded", True)
-
+    """Stage the changes, append new members and days, and rewrite the months of the fact that they touch."""
+    stage_changes(warehouse, changes)
     with atomic_load(warehouse) as load:
-        star = read_star(warehouse)
-        lines = materialize(CHANGED_LINES.merge(load, changes).after)
-        star |= _extend_dimensions(load, star, lines)
-        star[FACT_TABLE] = _merge_facts(load, star, changes.select("row_id").distinct(), lines)
+        star, lines = read_star(warehouse), unloaded_lines(warehouse)
+        star |= extend_dimensions(load, star, lines)
+        star[FACT_TABLE] = merge_facts(load, star, lines)
 
         # Dimensions only grow, so the months that are not rewritten stay as sound as they were.
         broken = [row.column_name for row in evaluate(star, REFERENTIAL_CHECKS).collect() if not row.passed]
@@ -46,7 +48,26 @@ def load_changes(warehouse: Warehouse, changes: DataFrame) -> None:
             raise BrokenReferenceError(f"Facts refer to missing members in {', '.join(broken)}.")
 
 
-def _extend_dimensions(load: Load, star: Tables, lines: DataFrame) -> dict[str, DataFrame]:
+def stage_changes(warehouse: Warehouse, changes: DataFrame) -> None:
+    """Merge the changes into the staging table, and note which lines the star has yet to take in."""
+    STAGED_LINES.adopt(warehouse)
+    with atomic_load(warehouse) as load:
+        merged = STAGED_LINES.merge(load, changes)
+        moved = merged.before.unionByName(merged.after).withColumn("order_date_key", date_key("order_date"))
+        waiting = with_month_key(moved).select("row_id", FACT_PARTITION)
+        if warehouse.has(UNLOADED_TABLE):
+            waiting = waiting.union(warehouse.read(UNLOADED_TABLE))
+        load.replace(UNLOADED_TABLE, waiting.distinct())
+
+
+def unloaded_lines(warehouse: Warehouse) -> DataFrame:
+    """The staged lines that are newer than the star, stored."""
+    return materialize(STAGED_LINES.read(warehouse, warehouse.read(UNLOADED_TABLE).select("row_id")))
+
+
+def extend_dimensions(load: Load, star: Tables, lines: DataFrame) -> dict[str, DataFrame]:
+    """Append the members and days that the lines bring, and return the dimensions as they become."""
+
     def extended(table: str, key: str, rows: DataFrame) -> DataFrame:
         return star[table].unionByName(load.append(table, rows, key), allowMissingColumns=True)
 
@@ -59,10 +80,12 @@ def _extend_dimensions(load: Load, star: Tables, lines: DataFrame) -> dict[str,
     return run_together(load.warehouse.spark, jobs)
 
 
-def _merge_facts(load: Load, star: Tables, changed_ids: DataFrame, lines: DataFrame) -> DataFrame:
-    """Rewrite the months that changed lines leave or enter, and return those months' facts."""
-    stored, fresh = star[FACT_TABLE], materialize(with_month_key(build_fact(lines, star)))
-    changed = ChangedKeys(materialize(changed_ids))
-    months = partitions_of(changed.among(stored).unionByName(fresh), FACT_PARTITION)
-    content = changed.replace(stored.where(F.col(FACT_PARTITION).isin(months)), fresh, FACT_PARTITION)
+def merge_facts(load: Load, star: Tables, lines: DataFrame) -> DataFrame:
+    """Rewrite the months that the unloaded lines leave or enter, and return those months' facts."""
+    unloaded = load.warehouse.read(UNLOADED_TABLE)
+    fresh = materialize(with_month_key(build_fact(lines, star)))
+    months = partitions_of(unloaded.union(fresh.select(*unloaded.columns)).dropna(), FACT_PARTITION)
+    touched = star[FACT_TABLE].where(F.col(FACT_PARTITION).isin(months))
+    content = ChangedKeys(unloaded.select("row_id")).replace(touched, fresh, FACT_PARTITION)
+    load.replace(UNLOADED_TABLE, unloaded.limit(0))
     return load.replace_partitions(FACT_TABLE, content, FACT_PARTITION, months)

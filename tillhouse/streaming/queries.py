@@ -9,11 +9,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.incremental.lines import STAGING_LINES
 from tillhouse.operators.concurrency import run_together
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse
-from tillhouse.sources.tables import read_order_lines, stream_order_changes
+from tillhouse.sources.tables import read_order_changes, read_order_lines, stream_order_changes
 from tillhouse.streaming.feed import ChangeLog, IntakeWindows, QualityMonitor
 from tillhouse.streaming.keys import KeyLookup
 from tillhouse.streaming.shipping import ShipConfirmations
@@ -34,8 +33,8 @@ def stream_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_staging_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged export with every insert, correction and deletion applied."""
     job = StagingUpsert(Warehouse.for_job(spark, "stream_staging_upsert"))
-    if not job.warehouse.has(STAGING_LINES.name):
-        STAGING_LINES.start_from(job.warehouse, read_order_lines(spark, data_dir))
+    if not job.warehouse.has(job.LINES.name):
+        job.LINES.start_from(job.warehouse, read_order_lines(spark, data_dir))
     return job.catch_up(stream_order_changes(spark, data_dir))
 
 
@@ -49,7 +48,8 @@ def stream_region_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_customer_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lines, orders, spend and last order date among the feed's current lines."""
-    job = CustomerMeasures(Warehouse.for_job(spark, "stream_customer_measures"))
+    warehouse = Warehouse.for_job(spark, "stream_customer_measures")
+    job = CustomerMeasures(warehouse, expected_lines=read_order_changes(spark, data_dir).count())
     return job.catch_up(stream_order_changes(spark, data_dir))
 
 

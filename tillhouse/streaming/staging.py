@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.lines import STAGING_LINES
+from tillhouse.incremental.lines import LineTable
 from tillhouse.ingest.deliveries import REJECTED_TABLE, sort_out
 from tillhouse.sources.loads import KeyedTable, atomic_load
 from tillhouse.sources.schemas import LINE_COLUMNS
@@ -14,14 +14,16 @@ from tillhouse.warehouse.staging import STAGING_TABLE, TRIMMED_COLUMNS, least_co
 
 
 class StagingUpsert(StreamJob):
-    """Applies the change feed to the staged lines, which `STAGING_LINES.start_from` can seed."""
+    """Applies the change feed to the staged lines, which `LINES.start_from` can seed."""
+
+    LINES = LineTable(STAGING_TABLE, (*LINE_COLUMNS, "last_change_id"))
 
     def apply(self, batch: DataFrame) -> None:
         with atomic_load(self.warehouse) as load:
-            STAGING_LINES.merge(load, batch)
+            self.LINES.merge(load, batch)
 
     def result(self) -> DataFrame:
-        return STAGING_LINES.read(self.warehouse).drop("origin")
+        return self.LINES.read(self.warehouse)
 
 
 class CsvStaging(StreamJob):

@@ -5,16 +5,19 @@ Each stores the few columns that it needs of every line, to know what a change t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_present
 from tillhouse.functions.dates import month_of
 from tillhouse.functions.money import total
-from tillhouse.incremental.lines import LineTable
+from tillhouse.incremental.lines import LineTable, MergedLines
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.loads import KeyedTable, atomic_load
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.storage import Warehouse
 from tillhouse.streaming.job import StreamJob, add_to_totals
 
 
@@ -27,54 +30,74 @@ class RegionMonthlySales(StreamJob):
     def start_from(self, export: DataFrame) -> None:
         """Begin with the raw export's totals instead of none."""
         self.LINES.start_from(self.warehouse, export)
-        self.TABLE.create(self.warehouse, _contribution(self.LINES.read(self.warehouse), 1))
+        totals = _contribution(self.LINES.read(self.warehouse), 1, _order_month(), "region")
+        self.TABLE.create(self.warehouse, totals.where(all_present(*self.TABLE.keys)))
 
     def apply(self, batch: DataFrame) -> None:
         with atomic_load(self.warehouse) as load:
-            lines = self.LINES.merge(load, batch)
-            difference = _contribution(lines.after, 1).union(_contribution(lines.before, -1))
-            add_to_totals(load, self.TABLE, difference, "lines", amounts=["total_sales"])
+            difference = _difference(self.LINES.merge(load, batch), _order_month(), "region")
+            add_to_totals(load, self.TABLE, difference.where(all_present(*self.TABLE.keys)), "lines", ["total_sales"])
 
     def result(self) -> DataFrame:
-        sales = F.when(F.col("priced_lines") > 0, F.col("total_sales"))
-        return self.TABLE.read(self.warehouse).select("month", "region", "lines", sales.alias("total_sales"))
+        return self.TABLE.read(self.warehouse).select("month", "region", "lines", _priced_sales().alias("total_sales"))
 
 
 class CustomerMeasures(StreamJob):
     """Each customer's lines, distinct orders, spend and last order date.
 
-    Neither a distinct count nor a latest date can be taken back by subtracting, so the customers
-    that a batch touches are measured again from their stored lines.
+    Neither a distinct count nor a latest date can be taken back by subtracting. So changes are added
+    to and subtracted from totals per customer, order and day, and the customers that a batch touches
+    are measured again from those. Both tables are cut into blocks by customer, as many as
+    `expected_lines` call for when they are created, and a batch reads only the blocks that it touches.
     """
 
     LINES = LineTable("customer_lines", ("row_id", "customer_id", "order_id", "order_date", "sales"))
-    TABLE = KeyedTable("customer_measures", keys=("customer_id",), position="xxhash64(customer_id)", blocks=16)
+    LINES_PER_BLOCK = 65_536
+    MAX_BLOCKS = 65_536
+
+    def __init__(self, warehouse: Warehouse, expected_lines: int = 0):
+        super().__init__(warehouse)
+        blocks = min(expected_lines // self.LINES_PER_BLOCK + 1, self.MAX_BLOCKS)
+        by_customer = partial(KeyedTable, position="xxhash64(customer_id)", width=1, blocks=blocks)
+        self.orders = by_customer("customer_orders", keys=("customer_id", "order_id", "order_date"))
+        self.measures = by_customer("customer_measures", keys=("customer_id",))
 
     def apply(self, batch: DataFrame) -> None:
         with atomic_load(self.warehouse) as load:
             lines = self.LINES.merge(load, batch)
-            touched = materialize(lines.before.union(lines.after).select("customer_id").dropna().distinct())
-            theirs = lookup(lines.table.select(*self.LINES.columns), touched, "customer_id", "semi")
+            difference = materialize(_difference(lines, *self.orders.keys).where(all_present("customer_id")))
+            add_to_totals(load, self.orders, difference, "lines", amounts=["total_sales"])
+
+            touched = materialize(difference.select("customer_id").distinct())
+            theirs = lookup(load.written(self.orders.name), touched, "customer_id", "semi")
             measures = theirs.groupBy("customer_id").agg(
-                F.count("*").alias("lines"),
+                F.sum("lines").alias("lines"),
                 F.countDistinct("order_id").alias("frequency"),
-                total().alias("monetary"),
+                total(_priced_sales()).alias("monetary"),
                 F.max("order_date").alias("last_order_date"),
             )
-            load.replace_keys(self.TABLE, touched, measures)
+            load.replace_keys(self.measures, touched, measures)
 
     def result(self) -> DataFrame:
-        return self.TABLE.read(self.warehouse)
+        return self.measures.read(self.warehouse)
+
 
+def _difference(lines: MergedLines, *keys: Column | str) -> DataFrame:
+    return _contribution(lines.after, 1, *keys).union(_contribution(lines.before, -1, *keys))
 
-def _contribution(lines: DataFrame, sign: int) -> DataFrame:
+
+def _contribution(lines: DataFrame, sign: int, *keys: Column | str) -> DataFrame:
     """What the lines add to, or take from, each total. `priced_lines` tells a sum of 0 from none."""
-    return (
-        lines.where(all_present("order_date", "region"))
-        .groupBy(month_of("order_date").alias("month"), "region")
-        .agg(
-            (sign * F.count("*")).alias("lines"),
-            (sign * F.count("sales")).alias("priced_lines"),
-            (sign * total()).alias("total_sales"),
-        )
+    return lines.groupBy(*keys).agg(
+        (sign * F.count("*")).alias("lines"),
+        (sign * F.count("sales")).alias("priced_lines"),
+        (sign * total()).alias("total_sales"),
     )
+
+
+def _priced_sales() -> Column:
+    return F.when(F.col("priced_lines") > 0, F.col("total_sales"))
+
+
+def _order_month() -> Column:
+    return month_of("order_date").alias("month")
