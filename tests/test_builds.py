@@ -12,12 +12,12 @@ from tests.samples import HEADER, change, changes_frame, line, lines_frame, reco
 from tillhouse import cli
 from tillhouse.plans.build import QUARANTINE_TABLE, build
 from tillhouse.plans.refresh import refresh
-from tillhouse.plans.report import CHECK_RESULTS_TABLE, BuildFailedError
 from tillhouse.plans.sql import WAREHOUSE_BUILD_UNGATED
 from tillhouse.reports.dashboard import open_sales
 from tillhouse.sources.storage import Warehouse
-from tillhouse.warehouse.layers import DIMENSIONS, STAGING
+from tillhouse.warehouse.layers import DIMENSIONS, MART, STAGING, STAR_TABLES, write_through
 from tillhouse.warehouse.staging import Staging, stage_export
+from tillhouse.warehouse.verdict import CHECK_RESULTS_TABLE, BuildFailedError
 
 
 @pytest.fixture
@@ -67,6 +67,39 @@ def test_a_new_build_keeps_nothing_of_another(spark, warehouse):
     assert_same_rows(warehouse.read("stg_order_lines").select("row_id"), [(2,), (3,)])
 
 
+def test_a_bad_change_fails_the_refresh_before_the_star_changes_until_it_is_mended(spark, warehouse):
+    build(Staging(lines_frame(spark, [line(1), line(2, customer_id="C2", customer_name="Zed")])), warehouse)
+    untouched = {table: files_of(warehouse.path(table)) for table in (*STAR_TABLES, *MART.tables)}
+    renamed = change(1, 2, customer_id="C2", customer_name="Abe", order_date=date(2022, 12, 31))
+    bad = change(2, 3, order_id=None, region="west", ship_mode="Freight")
+
+    report = refresh(warehouse, changes_frame(spark, [renamed, bad]))
+    assert [(outcome.status, outcome.failed_checks) for outcome in report.outcomes] == [
+        ("failed", 3),
+        *[("skipped", None)] * 11,
+    ]
+    assert all(files_of(warehouse.path(table)) == files for table, files in untouched.items())
+    with pytest.raises(BuildFailedError, match="region fails accepted_values"):
+        open_sales(warehouse)
+
+    assert refresh(warehouse, changes_frame(spark, [change(3, 3, hour=1, customer_id="C0")])).passed
+    facts = open_sales(warehouse).lines("row_id", "customer_key", "customer_name", "order_date")
+    usual = ("Ada Quill", date(2023, 1, 10))
+    assert_same_rows(facts, [(1, 1, *usual), (2, 2, "Abe", date(2022, 12, 31)), (3, 3, *usual)])
+
+
+def test_a_diff_tells_changed_rows_from_renumbered_ones(command, spark, tmp_path, capsys):
+    old = [line(1), line(2), line(3, sales=0.0), line(4, postal_code=None)]
+    new = [line(2, customer_id="C0"), line(3, sales=-0.001), line(4, postal_code=None), line(5)]
+    for name, rows in (("old", old), ("new", new)):
+        write_through(MART, Warehouse(spark, f"{tmp_path}/{name}"), lines_frame(spark, rows))
+    assert command(f"diff {tmp_path}/old {tmp_path}/new --output {tmp_path}/rows") == 0
+    assert "|fact_sales|1|1|1|2|0|" in capsys.readouterr().out.replace(" ", "")
+    listed = Warehouse(spark, f"{tmp_path}/rows")
+    assert_same_rows(listed.read("fact_sales"), [(1, "removed"), (2, "changed"), (5, "added")])
+    assert listed.read("dim_location").isEmpty()
+
+
 def test_from_csv_files_to_the_dashboard(command, spark, warehouse, tmp_path, capsys):
     rows = [line(1), line(1), line(2, sales=5.25), line(3, region="west", city=None)]
     source = tmp_path / "orders.csv"

@@ -6,12 +6,16 @@ from datetime import date
 import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.samples import line, sales_of
+from tests.samples import line, lines_frame, sales_of
+from tillhouse.plans.build import build
 from tillhouse.reports import panels, sql
+from tillhouse.reports.dashboard import dashboard, dashboard_table
 from tillhouse.reports.saved import refresh_dashboard
 from tillhouse.reports.selection import InvalidSelectionError, Selection
 from tillhouse.sources.tables import read_report_filters
 from tillhouse.warehouse.sales import read_sales
+from tillhouse.warehouse.staging import STAGING_TABLE, Staging
+from tillhouse.warehouse.verdict import BuildFailedError
 
 SELECTION = Selection(date(2023, 1, 2), date(2023, 1, 4), ["East"], ["Stationery"])
 
@@ -43,3 +47,24 @@ def test_a_refresh_stores_every_filters_panels(spark, warehouse, awkward_dir):
     assert_matches_sql(warehouse.read("report_monthly_trend"), sql.SAVED_FILTER_MONTHLY_TREND, awkward_dir)
     assert_matches_sql(warehouse.read("report_region_category"), sql.SAVED_FILTER_REGION_CATEGORY, awkward_dir)
     assert_matches_sql(warehouse.read("report_top_products"), sql.SAVED_FILTER_TOP_PRODUCTS, awkward_dir)
+
+
+def test_the_dashboard_comes_from_the_stored_star_and_only_after_a_passed_build(spark, warehouse):
+    spends = [(1, "C3", 5.0), (2, "C2", 30.0), (3, "C1", 5.001)]
+    rows = [line(n, customer_id=name, sales=amount, order_date=date(2022, n, 1)) for n, name, amount in spends]
+    build(Staging(lines_frame(spark, rows)), warehouse)
+    warehouse.replace(STAGING_TABLE, spark.range(0))
+
+    table = sorted(dashboard_table(warehouse).collect(), key=lambda row: row.position)
+
+    def panel(name, *columns):
+        return [tuple(row[column] for column in ("position", *columns)) for row in table if row.panel == name]
+
+    assert panel("report_kpis", "total_sales", "total_orders", "total_customers") == [(1, 40.001, 3, 3)]
+    assert panel("report_monthly_trend", "cumulative_sales") == [(1, 5.0), (2, 35.0), (3, 40.001)]
+    assert panel("mart_customer_summary", "customer_id") == [(1, "C2"), (2, "C1"), (3, "C3")]
+    assert [row.customer_id for row in dashboard(warehouse)["Customers"].collect()] == ["C2", "C1", "C3"]
+
+    build(Staging(lines_frame(spark, [line(1, sales=None)])), warehouse)
+    with pytest.raises(BuildFailedError, match="sales fails not_null"):
+        dashboard_table(warehouse)

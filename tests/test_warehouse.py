@@ -8,12 +8,15 @@ import pytest
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import line, lines_frame, sales_of
+from tillhouse.plans.build import build
+from tillhouse.reports.queries import report_kpis
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse import export, layers, marts, sql
 from tillhouse.warehouse.dimensions import CUSTOMER, build_calendar
 from tillhouse.warehouse.sales import StagedSales, StarSales
 from tillhouse.warehouse.staging import STAGED_FROM, STAGING_TABLE, Staging, read_staged, stage
+from tillhouse.warehouse.verdict import BuildFailedError
 
 
 @pytest.fixture(scope="module")
@@ -34,10 +37,16 @@ def test_lines_without_a_row_id_are_copies_of_each_other_on_either_path(spark, c
     assert_same_rows(stage(lines_frame(spark, rows)), [row.values() for row in rows[:2]])
 
 
-def test_jobs_can_share_a_stored_staging_table(spark, warehouse, configure):
-    warehouse.replace(STAGING_TABLE, lines_frame(spark, [line(1)]))
+def test_jobs_share_a_stored_staging_table_only_if_it_is_theirs_and_passed(spark, warehouse, configure):
     configure(STAGED_FROM, warehouse.root)
-    assert_same_rows(read_staged(spark, "no such folder", through="order_id"), [(1, "O1")])
+    build(Staging(lines_frame(spark, [line(1)]), source="exports/"), warehouse)
+    assert_same_rows(read_staged(spark, "exports", through="order_id"), [(1, "O1")])
+    with pytest.raises(BuildFailedError, match="not from elsewhere"):
+        read_staged(spark, "elsewhere")
+
+    build(Staging(lines_frame(spark, [line(1, region="west")]), source="exports"), warehouse)
+    with pytest.raises(BuildFailedError, match="region fails accepted_values"):
+        report_kpis(spark, "exports")
 
 
 def test_staging_fewer_columns_gives_the_same_lines(spark, awkward_dir):

@@ -1,4 +1,4 @@
-"""The command line: build, update or check a warehouse, print its dashboard, or run a job by name."""
+"""The command line: build, update, check or compare a warehouse, print its dashboard, or run a job by name."""
 
 from __future__ import annotations
 
@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame
 from tillhouse.catalogue import all_jobs
 from tillhouse.incremental.star import BrokenReferenceError
 from tillhouse.plans.build import build, build_from_csv, build_with_quarantine, recheck
+from tillhouse.plans.diff import compare
 from tillhouse.plans.refresh import refresh
-from tillhouse.plans.report import BuildFailedError, BuildReport
+from tillhouse.plans.report import BuildReport
 from tillhouse.reports.dashboard import dashboard
 from tillhouse.reports.selection import InvalidSelectionError, Selection
 from tillhouse.session import create_session
 from tillhouse.sources.storage import MissingTableError, Warehouse
 from tillhouse.sources.tables import read_order_changes
 from tillhouse.warehouse.staging import stage_export
+from tillhouse.warehouse.verdict import BuildFailedError
 
 SHOWN_ROWS = 100
 
@@ -63,7 +65,7 @@ def _build(options: argparse.Namespace) -> None:
 
 
 def _load(options: argparse.Namespace) -> None:
-    """Load a data folder's change feed into the star, rebuild the marts, and run the checks."""
+    """Load a data folder's change feed into staging and the star, and rebuild the marts, checking each."""
     warehouse = Warehouse(create_session(), options.warehouse)
     changes = read_order_changes(warehouse.spark, options.data)
     _conclude(refresh(warehouse, changes, quarantine=options.quarantine), warehouse)
@@ -75,6 +77,12 @@ def _check(options: argparse.Namespace) -> None:
     _conclude(recheck(warehouse, "check"), warehouse)
 
 
+def _diff(options: argparse.Namespace) -> None:
+    """Count the rows that another warehouse adds, removes, changes or merely renumbers."""
+    spark = create_session()
+    _show(compare(*(Warehouse(spark, folder) for folder in (options.warehouse, options.rebuilt, options.output))))
+
+
 def _report(options: argparse.Namespace) -> None:
     """Print the dashboard of a warehouse whose build passed. By default everything is selected."""
     given = {field.name: value for field in fields(Selection) if (value := getattr(options, field.name))}
@@ -132,6 +140,10 @@ def _parser() -> argparse.ArgumentParser:
 
     add("check", _check)
 
+    comparing = add("diff", _diff)
+    comparing.add_argument("rebuilt", help="the folder of the warehouse that would replace it")
+    comparing.add_argument("--output", metavar="FOLDER", required=True, help="where to list the rows that differ")
+
     reporting = add("report", _report)
     reporting.add_argument("--start", dest="start_date", type=date.fromisoformat, help="first order date")
     reporting.add_argument("--end", dest="end_date", type=date.fromisoformat, help="last order date")

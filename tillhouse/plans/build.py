@@ -15,21 +15,14 @@ from tillhouse.functions.columns import union_all
 from tillhouse.functions.money import total
 from tillhouse.ingest.deliveries import REJECTED_TABLE, read_csv_lines, sort_out
 from tillhouse.operators.concurrency import run_together
-from tillhouse.plans.report import (
-    FAILED,
-    BuildFailedError,
-    BuildReport,
-    CheckResult,
-    TableOutcome,
-    record_end,
-    record_start,
-)
+from tillhouse.plans.report import FAILED, BuildReport, CheckResult, TableOutcome, record_end, record_start
 from tillhouse.quality.checks import evaluate, fails_any, reasons
 from tillhouse.quality.rules import ADMISSION_CHECKS, checks_of
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse
-from tillhouse.warehouse.layers import LAYERS, MART, STAR_TABLES, Layer, Tables
+from tillhouse.warehouse.layers import FACT, LAYERS, MART, Layer, Tables
 from tillhouse.warehouse.staging import STAGING_TABLE, Staging
+from tillhouse.warehouse.verdict import record_progress
 
 QUARANTINE_TABLE = "quarantine"
 AMOUNT_COLUMNS = ("sales", "total_sales", "monetary")
@@ -55,6 +48,7 @@ def build(
     build_id = build_id or uuid.uuid4().hex
     log.info("Build %s starts in %s", build_id, warehouse.root)
     record_start(warehouse, build_id)
+    record_progress(warehouse, staging.source, has_whole_star=False)
 
     tables = {STAGING_TABLE: staging.lines()}
     outcomes = {table: TableOutcome(table) for layer in LAYERS for table in layer.tables}
@@ -66,8 +60,10 @@ def build(
         else:
             resuming = False
             tables |= layer.write(warehouse, tables)
-            finished = _inspect(layer, tables)
+            finished = inspect_layer(layer, tables)
             _remember(warehouse, finished, build_id)
+        if layer == FACT:
+            record_progress(warehouse, staging.source, has_whole_star=True)
         outcomes |= {outcome.table: outcome for outcome in finished}
         log.info("Layer %s: %s", layer.name, {outcome.table: outcome.status for outcome in finished})
         if layer == through or (gated and any(outcome.status == FAILED for outcome in finished)):
@@ -85,7 +81,7 @@ def build_with_quarantine(staging: Staging, warehouse: Warehouse, **options: obj
 
         def quarantine() -> TableOutcome:
             lines = staged.where(unfit).withColumn("reasons", reasons(ADMISSION_CHECKS))
-            return _measure({QUARANTINE_TABLE: warehouse.replace(QUARANTINE_TABLE, lines)})[0]
+            return measure({QUARANTINE_TABLE: warehouse.replace(QUARANTINE_TABLE, lines)})[0]
 
         admitted = Staging(staged.where(~unfit))
         jobs = {"build": lambda: build(admitted, warehouse, **options), "quarantine": quarantine}
@@ -104,28 +100,25 @@ def build_from_csv(
     """`build` from the CSV files under `source`. Damaged records are stored and fail no check."""
     with scratch_scope(warehouse.spark):
         accepted, rejected = sort_out(read_csv_lines(warehouse.spark, source, line_break))
-        warehouse.replace(REJECTED_TABLE, rejected)
-        return (build_with_quarantine if quarantine else build)(Staging.of(accepted), warehouse, **options)
+        plan = build_with_quarantine if quarantine else build
+        jobs = {
+            "build": lambda: plan(replace(Staging.of(accepted), source=source), warehouse, **options),
+            "rejected": partial(warehouse.replace, REJECTED_TABLE, rejected),
+        }
+        return run_together(warehouse.spark, jobs)["build"]
 
 
 def recheck(warehouse: Warehouse, build_id: str) -> BuildReport:
     """Run every check on the tables as they are stored, and write nothing."""
     tables = {table: warehouse.read(table) for layer in LAYERS for table in layer.tables}
-    layers = run_together(warehouse.spark, {layer.name: partial(_inspect, layer, tables) for layer in LAYERS})
+    layers = run_together(warehouse.spark, {layer.name: partial(inspect_layer, layer, tables) for layer in LAYERS})
     return BuildReport(build_id, tuple(chain.from_iterable(layers.values())))
 
 
-def require_whole_star(warehouse: Warehouse) -> None:
-    """Raise unless one build wrote the fact and all dimensions. Otherwise their keys need not agree."""
-    builds = {(warehouse.note(table, "build") or {}).get("build_id") for table in STAR_TABLES}
-    if len(builds) > 1 or None in builds:
-        raise BuildFailedError(f"The last build in {warehouse.root} did not get as far as the fact.")
-
-
-def _inspect(layer: Layer, tables: Tables) -> list[TableOutcome]:
+def inspect_layer(layer: Layer, tables: Tables) -> list[TableOutcome]:
     """Measure and check a layer's stored tables. One row per table and per check is fetched."""
     jobs = {
-        "sizes": lambda: _measure({table: tables[table] for table in layer.tables}),
+        "sizes": lambda: measure({table: tables[table] for table in layer.tables}),
         "checks": lambda: sorted(evaluate(tables, checks_of(layer.tables)).collect()),
     }
     sizes, results = run_together(tables[STAGING_TABLE].sparkSession, jobs).values()
@@ -137,7 +130,7 @@ def _inspect(layer: Layer, tables: Tables) -> list[TableOutcome]:
     return [replace(size, checks=checks_on(size.table)) for size in sizes]
 
 
-def _measure(tables: Tables) -> list[TableOutcome]:
+def measure(tables: Tables) -> list[TableOutcome]:
     def amounts(table: str, rows: DataFrame) -> DataFrame:
         amount = next((F.col(name) for name in AMOUNT_COLUMNS if name in rows.columns), F.lit(None))
         return rows.select(F.lit(table).alias("table"), amount.cast("double").alias("sales"))

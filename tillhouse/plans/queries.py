@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillhouse.incremental.lines import with_changes
+from tillhouse.operators.concurrency import run_together
 from tillhouse.plans.build import build, build_with_quarantine
+from tillhouse.plans.diff import compare
+from tillhouse.plans.refresh import refresh
 from tillhouse.sources.storage import Warehouse
+from tillhouse.sources.tables import read_order_changes
+from tillhouse.warehouse.layers import MART, write_through
 from tillhouse.warehouse.staging import stage_export
 
 
@@ -19,3 +28,25 @@ def warehouse_build_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     report = build_with_quarantine(stage_export(spark, data_dir), Warehouse.for_job(spark, "warehouse"))
     report.raise_on_failure()
     return report.tables(spark).drop("status")
+
+
+def warehouse_refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build with a quarantine, then load the change feed under the same gate; rows before and after."""
+    warehouse = Warehouse.for_job(spark, "warehouse_refresh_gated")
+    built = build_with_quarantine(stage_export(spark, data_dir), warehouse)
+    built.raise_on_failure()
+    refreshed = refresh(warehouse, read_order_changes(spark, data_dir), quarantine=True)
+    refreshed.raise_on_failure()
+
+    before = built.tables(spark).select("table_name", F.col("row_count").alias("old_row_count"))
+    both = refreshed.tables(spark).join(before, "table_name", "left").fillna(0, ["old_row_count"])
+    return both.select("table_name", "old_row_count", "row_count", "failed_checks", "total_sales")
+
+
+def warehouse_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a rebuild with the change feed would add, remove, change or merely renumber in each table."""
+    old, new, output = (Warehouse.for_job(spark, f"warehouse_diff_{part}") for part in ("old", "new", "rows"))
+    exported = stage_export(spark, data_dir).for_rereading()
+    lines = {old: exported, new: with_changes(exported, read_order_changes(spark, data_dir))}
+    run_together(spark, {house.root: partial(write_through, MART, house, staged) for house, staged in lines.items()})
+    return compare(old, new, output)

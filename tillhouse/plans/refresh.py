@@ -3,37 +3,82 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.star import load_changes
-from tillhouse.plans.build import recheck, require_whole_star
-from tillhouse.plans.report import BuildReport, record_end, record_start
+from tillhouse.incremental.dimensions import with_current_attributes
+from tillhouse.incremental.star import extend_dimensions, merge_facts, stage_changes, unloaded_lines
+from tillhouse.plans.build import inspect_layer, measure
+from tillhouse.plans.report import FAILED, BuildReport, TableOutcome, record_end, record_start
 from tillhouse.quality.checks import fails_any, reasons
 from tillhouse.quality.rules import ADMISSION_CHECKS
+from tillhouse.sources.loads import atomic_load
 from tillhouse.sources.storage import Warehouse
-from tillhouse.warehouse.layers import MART, read_star
+from tillhouse.warehouse.dimensions import KEYED_DIMENSIONS
+from tillhouse.warehouse.layers import DIMENSIONS, FACT, LAYERS, MART, STAGING, read_star
+from tillhouse.warehouse.staging import STAGING_TABLE
+from tillhouse.warehouse.verdict import require_whole_star
 
 QUARANTINE_TABLE = "quarantined_changes"
 
 
 def refresh(warehouse: Warehouse, changes: DataFrame, *, quarantine: bool = False) -> BuildReport:
-    """Load stored changes into the star, rebuild the marts from it, and run all checks again.
+    """Load stored changes layer by layer: staging, dimensions, the fact, and new marts.
 
-    With `quarantine`, a change that would fail a check is set aside and its line stays as it was.
-    The dashboard is closed meanwhile. After a stop, run it again with the same changes.
+    Each layer is checked as it is stored, and one that fails leaves all later ones untouched; they
+    catch up in the first refresh that passes. With `quarantine`, a change that would fail a check is
+    set aside and its line stays as it was. The dashboard is closed meanwhile. After a stop, run it
+    again with the same changes.
     """
     require_whole_star(warehouse)
     build_id = uuid.uuid4().hex
     record_start(warehouse, build_id)
+    outcomes = {table: TableOutcome(table) for layer in LAYERS for table in layer.tables}
     if quarantine:
-        unfit = ~F.col("is_deleted") & fails_any(ADMISSION_CHECKS)
-        set_aside = changes.where(unfit).distinct().withColumn("reasons", reasons(ADMISSION_CHECKS))
-        warehouse.append_new(QUARANTINE_TABLE, set_aside, "change_id")
-        changes = changes.where(~unfit)
-    load_changes(warehouse, changes)
-    MART.write(warehouse, read_star(warehouse))
-    report = recheck(warehouse, build_id)
+        changes, outcomes[QUARANTINE_TABLE] = _set_aside(warehouse, changes)
+
+    updates = {
+        STAGING: partial(stage_changes, changes=changes),
+        DIMENSIONS: _update_dimensions,
+        FACT: _update_fact,
+        MART: _rebuild_marts,
+    }
+    tables = {}
+    for layer, update in updates.items():
+        update(warehouse)
+        tables |= {table: warehouse.read(table) for table in layer.tables}
+        outcomes |= {outcome.table: outcome for outcome in inspect_layer(layer, tables)}
+        if any(outcome.status == FAILED for outcome in outcomes.values()):
+            break
+
+    report = BuildReport(build_id, tuple(outcomes.values()))
     record_end(warehouse, report)
     return report
+
+
+def _set_aside(warehouse: Warehouse, changes: DataFrame) -> tuple[DataFrame, TableOutcome]:
+    """Store the changes that would fail a check; return the others, and the size of the quarantine."""
+    unfit = ~F.col("is_deleted") & fails_any(ADMISSION_CHECKS)
+    explained = changes.where(unfit).distinct().withColumn("reasons", reasons(ADMISSION_CHECKS))
+    warehouse.append_new(QUARANTINE_TABLE, explained, "change_id")
+    return changes.where(~unfit), measure({QUARANTINE_TABLE: warehouse.read(QUARANTINE_TABLE)})[0]
+
+
+def _update_dimensions(warehouse: Warehouse) -> None:
+    with atomic_load(warehouse) as load:
+        extend_dimensions(load, read_star(warehouse), unloaded_lines(warehouse))
+    with atomic_load(warehouse) as load:
+        staged = warehouse.read(STAGING_TABLE)
+        for dimension in (dimension for dimension in KEYED_DIMENSIONS if dimension.attributes):
+            load.replace(dimension.table, with_current_attributes(dimension, warehouse.read(dimension.table), staged))
+
+
+def _update_fact(warehouse: Warehouse) -> None:
+    with atomic_load(warehouse) as load:
+        merge_facts(load, read_star(warehouse), unloaded_lines(warehouse))
+
+
+def _rebuild_marts(warehouse: Warehouse) -> None:
+    MART.write(warehouse, read_star(warehouse))

@@ -9,17 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.quality.checks import RESULT_SCHEMA
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.storage import Warehouse
+from tillhouse.warehouse.verdict import CHECK_RESULTS_TABLE, BuildFailedError
 
 PASSED, FAILED, SKIPPED = "passed", "failed", "skipped"
 
-CHECK_RESULTS_TABLE = "check_results"
 OUTCOME_SCHEMA = "table_name string, status string, row_count bigint, failed_checks bigint, total_sales double"
 
 
-class BuildFailedError(RuntimeError):
-    """A table failed its checks or was not built."""
-
-
 @dataclass(frozen=True)
 class CheckResult:
     column: str
@@ -93,12 +89,3 @@ def record_end(warehouse: Warehouse, report: BuildReport) -> None:
         report.checks(warehouse.spark).coalesce(1),
         verdict={"build_id": report.build_id, "problems": report.problems},
     )
-
-
-def require_passed_build(warehouse: Warehouse) -> None:
-    """Raise unless the warehouse's latest build ran to its end and passed every check."""
-    verdict = warehouse.note(CHECK_RESULTS_TABLE, "verdict")
-    if verdict is None:
-        raise BuildFailedError(f"No build has finished in {warehouse.root}.")
-    if verdict["problems"]:
-        raise BuildFailedError(f"Build {verdict['build_id']}: {'; '.join(verdict['problems'])}")

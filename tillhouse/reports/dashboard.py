@@ -6,14 +6,28 @@ from collections import defaultdict
 from dataclasses import fields, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tillhouse.plans.report import require_passed_build
+from tillhouse.functions.columns import union_all
+from tillhouse.operators.ordering import number_rows
 from tillhouse.reports import panels
 from tillhouse.reports.selection import InvalidSelectionError, Selection
+from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.storage import Warehouse
+from tillhouse.warehouse.fact import FACT_TABLE
 from tillhouse.warehouse.layers import read_star
 from tillhouse.warehouse.sales import Sales, StarSales
+from tillhouse.warehouse.verdict import require_passed_build
+
+# The columns of all panels together.
+_PANEL_ROW = """
+    panel string, position bigint, month date, region string, category string, product_name string, ship_mode string,
+    segment string, total_sales double, total_orders bigint, total_customers bigint, avg_order_value double,
+    cumulative_sales double, clients bigint, avg_ship_delay_days double, min_ship_delay_days bigint,
+    max_ship_delay_days bigint, customer_id string, customer_name string, frequency bigint, monetary double,
+    last_order_date date, recency_days bigint, recency_score bigint, frequency_score bigint, monetary_score bigint,
+    customer_segment string"""
 
 
 def open_sales(warehouse: Warehouse) -> StarSales:
@@ -50,3 +64,25 @@ def dashboard(warehouse: Warehouse, **narrowed: object) -> dict[str, DataFrame]:
         "Customers": panels.customers_by_spend(warehouse.read("mart_customer_summary")),
         "Shipping": panels.shipping_by_delay(warehouse.read("mart_shipping_performance")),
     }
+
+
+def dashboard_table(warehouse: Warehouse) -> DataFrame:
+    """All panels with everything selected, as one row per `panel` and `position`; no rows without sales."""
+    sales, nothing = open_sales(warehouse), literal_rows(warehouse.spark, [], _PANEL_ROW)
+    if warehouse.read(FACT_TABLE).isEmpty():
+        return nothing
+    selection, customers = everything(sales), warehouse.read("mart_customer_summary")
+
+    def in_order(summary: DataFrame, *order: Column | str) -> DataFrame:
+        return summary.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+    numbered = {
+        "report_kpis": panels.kpis(sales, selection).withColumn("position", F.lit(1)),
+        "report_monthly_trend": in_order(panels.monthly_trend(sales, selection), "month"),
+        "report_region_category": in_order(panels.region_category(sales, selection), "region", "category"),
+        "report_top_products": panels.top_products(sales, selection),
+        "report_shipping_by_delay": panels.shipping_by_delay(warehouse.read("mart_shipping_performance")),
+        "report_segment_counts": in_order(panels.segment_counts(customers), F.desc("clients"), "segment"),
+        "mart_customer_summary": number_rows(customers, panels.by_spend(), "position"),
+    }
+    return union_all([nothing, *(rows.withColumn("panel", F.lit(name)) for name, rows in numbered.items())])

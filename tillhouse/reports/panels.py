@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ascending, so_far, union_all
@@ -62,7 +62,11 @@ def segment_counts(customer_summary: DataFrame) -> DataFrame:
 
 def customers_by_spend(customer_summary: DataFrame) -> DataFrame:
     """The customer mart, from the greatest spend to the least."""
-    return customer_summary.orderBy(largest_first("monetary"), "customer_id")
+    return customer_summary.orderBy(*by_spend())
+
+
+def by_spend() -> list[Column]:
+    return [largest_first("monetary"), F.col("customer_id")]
 
 
 def shipping_by_delay(shipping_performance: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.plans.build import build_with_quarantine
 from tillhouse.reports import panels
+from tillhouse.reports.dashboard import dashboard_table
 from tillhouse.reports.saved import SavedReports, refresh_dashboard
 from tillhouse.reports.selection import Selection
 from tillhouse.sources.storage import Warehouse
 from tillhouse.sources.tables import read_report_filters
 from tillhouse.warehouse import marts, rfm
 from tillhouse.warehouse.sales import read_sales
+from tillhouse.warehouse.staging import stage_export
 
 # The selection that the dashboard opens with.
 DEFAULT_SELECTION = Selection(
@@ -74,3 +77,10 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every saved filter's trend, region split and top products; return its headline figures."""
     warehouse = Warehouse.for_job(spark, "dashboard")
     return refresh_dashboard(read_sales(spark, data_dir), read_report_filters(spark, data_dir), warehouse)
+
+
+def dashboard_from_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build with a quarantine, then answer the whole dashboard from the stored star and marts."""
+    warehouse = Warehouse.for_job(spark, "warehouse")
+    build_with_quarantine(stage_export(spark, data_dir), warehouse)
+    return dashboard_table(warehouse)

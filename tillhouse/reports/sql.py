@@ -1,6 +1,7 @@
 """The reports stated in plain SQL, in DuckDB's dialect. The tests compare with it."""
 
-from tillhouse.warehouse.sql import STAR, WAREHOUSE
+from tillhouse.plans.sql import ADMITTED
+from tillhouse.warehouse.sql import MARTS_OF_STAR, STAR, STAR_OF_STAGED, WAREHOUSE
 
 _SELECTED = f"""{STAR},
 selected as (
@@ -68,3 +69,36 @@ valid as (
 figures as (select filter_id, {_KPIS} from valid left join selected using (filter_id) group by filter_id)
 select filter_id, if(total_orders is null, 'invalid', 'ok') as status, figures.* exclude (filter_id)
 from report_filters left join figures using (filter_id)"""
+
+DASHBOARD_FROM_STAR = f"""{ADMITTED}, {STAR_OF_STAGED}, {MARTS_OF_STAR}
+select panel, position, month, region, category, product_name, ship_mode, segment, total_sales, total_orders,
+    total_customers, avg_order_value, cumulative_sales, clients, avg_ship_delay_days, min_ship_delay_days,
+    max_ship_delay_days, customer_id, customer_name, frequency, monetary, last_order_date, recency_days,
+    recency_score, frequency_score, monetary_score, customer_segment
+from (
+    select 'report_kpis' as panel, 1::bigint as position, {_KPIS} from located having count(*) > 0
+    union all by name
+    select 'report_monthly_trend' as panel, row_number() over (order by month) as position,
+        month, total_sales, cumulative_sales
+    from mart_monthly_sales
+    union all by name
+    select 'report_region_category' as panel, row_number() over (order by region, category) as position,
+        region, category, total_sales
+    from mart_region_category
+    union all by name
+    select 'report_top_products' as panel, row_number() over ({_BEST_FIRST}) as position,
+        product_name, category, sum(amount)::double as total_sales
+    from located group by product_name, category qualify position <= 10
+    union all by name
+    select 'report_shipping_by_delay' as panel,
+        row_number() over (order by avg_ship_delay_days, ship_mode, region) as position, *
+    from mart_shipping_performance
+    union all by name
+    select 'report_segment_counts' as panel, row_number() over (order by count(*) desc, customer_segment) as position,
+        customer_segment as segment, count(*) as clients
+    from mart_customer_summary group by customer_segment
+    union all by name
+    select 'mart_customer_summary' as panel,
+        row_number() over (order by round(monetary::decimal(28, 6), 2) desc, customer_id) as position, *
+    from mart_customer_summary
+)"""

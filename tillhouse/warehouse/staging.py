@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Warehouse
 from tillhouse.sources.tables import read_order_lines
+from tillhouse.warehouse.verdict import require_passed_build, require_source
 
 STAGING_TABLE = "stg_order_lines"
 TRIMMED_COLUMNS = ("customer_name", "product_name")
@@ -25,10 +26,14 @@ STAGED_FROM = "spark.tillhouse.stagedFrom"
 
 @dataclass(frozen=True)
 class Staging:
-    """Staged lines in up to two parts: those that a plain scan yields, and those behind a shuffle."""
+    """Staged lines in up to two parts: those that a plain scan yields, and those behind a shuffle.
+
+    `source` is the folder that they come from, if any.
+    """
 
     scanned: DataFrame | None = None
     shuffled: DataFrame | None = None
+    source: str | None = None
 
     @classmethod
     def of(cls, raw: DataFrame, through: str = LINE_COLUMNS[-1]) -> Staging:
@@ -87,15 +92,21 @@ def stage(raw: DataFrame) -> DataFrame:
 
 def stage_export(spark: SparkSession, data_dir: str, through: str = LINE_COLUMNS[-1]) -> Staging:
     """A data folder's export staged anew, as a job must that writes a staging table itself."""
-    return Staging.of(read_order_lines(spark, data_dir), through)
+    return replace(Staging.of(read_order_lines(spark, data_dir), through), source=data_dir)
 
 
 def read_staging(spark: SparkSession, data_dir: str, through: str = LINE_COLUMNS[-1]) -> Staging:
-    """A data folder's export staged, or the stored table if `spark.tillhouse.stagedFrom` is set."""
+    """A data folder's export staged, or the stored table if `spark.tillhouse.stagedFrom` is set.
+
+    That warehouse must have been built from this very folder, and have passed all its checks.
+    """
     built = spark.conf.get(STAGED_FROM, None)
-    if built:
-        return Staging(Warehouse(spark, built).read(STAGING_TABLE).select(*_columns_through(through)))
-    return stage_export(spark, data_dir, through)
+    if not built:
+        return stage_export(spark, data_dir, through)
+    warehouse = Warehouse(spark, built)
+    require_passed_build(warehouse)
+    require_source(warehouse, data_dir)
+    return Staging(warehouse.read(STAGING_TABLE).select(*_columns_through(through)))
 
 
 def read_staged(spark: SparkSession, data_dir: str, through: str = LINE_COLUMNS[-1]) -> DataFrame:
