@@ -11,6 +11,8 @@ from tests.conftest import AS_IF_LARGE
 from tillhouse.catalogue import all_jobs
 
 JOBS_WITH_SQL = [job for job in all_jobs().values() if sql_of(job)]
+# The twelve tables, one by one and in a checked build, and the dashboard.
+CORE_JOBS = [job for job in JOBS_WITH_SQL if job.__module__.split(".")[1] in ("warehouse", "reports")]
 
 
 @pytest.fixture(scope="class")
@@ -46,11 +48,16 @@ class TestOnAwkwardRows(OnOneFolder):
     folder = "awkward_dir"
 
 
-@pytest.mark.thorough
 class TestWithThePlansOfLargeInputs(OnOneFolder):
     folder = "awkward_dir"
     settings = AS_IF_LARGE
 
+    @pytest.mark.parametrize(
+        "job", [job if job in CORE_JOBS else pytest.param(job, marks=pytest.mark.thorough) for job in JOBS_WITH_SQL]
+    )
+    def test_job(self, check, job):
+        check(job)
+
 
 @pytest.mark.thorough
 class TestOnRealisticData(OnOneFolder):
