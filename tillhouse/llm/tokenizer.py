@@ -15,15 +15,13 @@ from tillhouse.llm.arrays import binary_array, flat_bytes, flat_lists, offsets_o
 # Larger slices of text repeat more of their words.
 SLICE_BYTES = 1 << 22
 # How many words' ids a worker remembers, at some 40 bytes each.
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS = 1 << 19
 WORDS_PER_CALL = 256
 
-_BYTE = np.arange(256)
-_LETTER = ((_BYTE | 0x20) >= ord("a")) & ((_BYTE | 0x20) <= ord("z"))
-# ASCII control characters and space, and the first bytes in UTF-8 of all other white space.
-_MAYBE_BLANK = (_BYTE <= 0x20) | np.isin(_BYTE, [0xC2, 0xE1, 0xE2, 0xE3])
-# For two neighbouring bytes: whether the byte-level split pattern always cuts between them.
-_CUT_BETWEEN = (_LETTER[:, None] & ~_LETTER & (_BYTE < 0x80)).ravel()
+_SPACE = ord(" ")
+# A byte-level vocabulary spells each visible Latin-1 byte as itself, and the others as U+0100 onwards.
+_VISIBLE = np.array([chr(byte).isprintable() and byte != _SPACE for byte in range(256)])
+_ALPHABET = np.where(_VISIBLE, np.arange(256), 255 + np.cumsum(~_VISIBLE)).astype("<u2")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -44,59 +42,76 @@ def encode(path: str, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class _Encoder:
     """Gives exactly the ids of `Tokenizer.encode`.
 
-    A byte-level tokenizer first splits its input by a fixed pattern and encodes the parts on their
-    own. So texts are cut where that pattern is sure to cut, and each distinct part is encoded once.
-    Tokenizers of other kinds get whole texts.
+    A byte-level tokenizer first splits its input into words by a fixed pattern, and its model then
+    encodes each on its own. So texts are cut where that pattern is sure to cut, and each distinct
+    part is encoded once. Tokenizers of other kinds get whole texts.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        split = tokenizer.pre_tokenizer
+        split, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
         self._by_word = (
             isinstance(split, pre_tokenizers.ByteLevel)
             and split.use_regex
             and not split.add_prefix_space
             and tokenizer.normalizer is None
+            and all(chr(letter) in vocabulary for letter in _ALPHABET)
         )
-        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._words = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._added = [token.content.encode() for token in tokenizer.get_added_tokens_decoder().values()]
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        self._parts = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        # Added tokens are found before the text is split, so cutting could tear one.
-        if not self._by_word or any(pc.any(pc.match_substring(texts, token)).as_py() for token in self._added):
-            encodings = self._tokenizer.encode_batch_fast(_decoded(texts), add_special_tokens=False)
-            ids, sizes = flat_lists(pa.array([encoding.ids for encoding in encodings], self._ids.type))
+        data, offsets = flat_bytes(texts)
+        # Added tokens are found before a text is split, so cutting could tear one.
+        if not self._by_word or any(map(data.tobytes().__contains__, self._added)):
+            ids, sizes = flat_lists(pa.array(_ids(self._tokenizer, _decoded(texts)), pa.large_list(pa.uint32())))
             return ids, offsets_of(sizes)
 
-        data, offsets = flat_bytes(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = _CUT_BETWEEN[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        cut[:-2] |= (data[:-1] == ord(" ")) & ~_MAYBE_BLANK[data[1:]]
+        cut = _sure_cuts(data)
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids, sizes = flat_lists(self._ids_of(words.dictionary).take(words.indices))
-        return ids, offsets_of(sizes)[np.searchsorted(cuts, offsets)]
+        parts = binary_array(data, cuts).dictionary_encode()
+        ids, ends = flat_bytes(self._ids_of(parts.dictionary).take(parts.indices))
+        return ids.view(np.uint32), ends[np.searchsorted(cuts, offsets)] // 4
+
+    def _ids_of(self, parts: pa.Array) -> pa.Array:
+        """The ids of distinct parts. The first that a worker meets, the frequent ones among them, are kept."""
+        asked = pc.index_in(self._parts, parts).fill_null(-1).to_numpy()
+        place = np.full(len(parts), -1)
+        place[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words. The first that a worker meets, the frequent ones among them, are kept."""
-        place = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
         new = np.flatnonzero(place < 0)
-        place[new] = len(self._words) + np.arange(len(new))
-        unknown = words.take(new)
-        calls = [unknown[start : start + WORDS_PER_CALL] for start in range(0, len(unknown), WORDS_PER_CALL)]
-        ids = pa.concat_arrays([self._ids, *map(self._encode_apart, calls)])
+        is_word = pc.match_substring_regex(parts.take(new).view(pa.large_string()), r"^ ?\pL+$").to_numpy(False)
+        words, others = parts.take(new[is_word]), parts.take(new[~is_word])
+        place[np.concatenate([new[is_word], new[~is_word]])] = len(self._parts) + np.arange(len(new))
+
+        ids = pa.concat_arrays([self._ids, self._encode_words(words), self._encode_parts(others)])
         if len(ids) <= REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, unknown]), ids
+            self._parts, self._ids = pa.concat_arrays([self._parts, words, others]), ids
         return ids.take(place)
 
-    def _encode_apart(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(_decoded(words), is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(encoding.word_ids, minlength=len(words))
-        return pa.LargeListArray.from_arrays(offsets_of(sizes), np.array(encoding.ids, np.uint32))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Parts that the pattern would not split any further go straight to the model."""
+        data, offsets = flat_bytes(words)
+        spelled = np.insert(_ALPHABET[data], offsets[1:], _SPACE).tobytes().decode("utf-16-le")
+        ends = [*(offsets + np.arange(len(offsets)))[::WORDS_PER_CALL].tolist(), len(spelled)]
+        return self._by_part([_ids(self._model, [spelled[a:b]])[0] for a, b in zip(ends, ends[1:])], offsets)
+
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        texts = _decoded(parts)
+        calls = [texts[start : start + WORDS_PER_CALL] for start in range(0, len(texts), WORDS_PER_CALL)]
+        runs = [_ids(self._tokenizer, [call], is_pretokenized=True)[0] for call in calls]
+        return self._by_part(runs, offsets_of([len(text.encode()) for text in texts]))
+
+    def _by_part(self, runs: list[list[int]], offsets: np.ndarray) -> pa.Array:
+        """Ids in order, divided among the parts whose bytes start at the offsets."""
+        ids = np.concatenate([np.array(run, np.uint32) for run in [[], *runs]])
+        return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
 @lru_cache(maxsize=2)
@@ -104,5 +119,20 @@ def _encoder(path: str) -> _Encoder:
     return _Encoder(path)
 
 
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    """Before which bytes the pattern cuts: other ASCII after a letter, and a space before what is not blank."""
+    cut = np.zeros(len(data) + 1, bool)
+    letter = (data | 0x20) - ord("a") < 26
+    cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80)
+    # Control characters, the space, and the first bytes in UTF-8 of all other white space.
+    maybe_blank = (data <= _SPACE) | (data == 0xC2) | (data - 0xE1 < 3)
+    cut[:-2] |= (data[:-1] == _SPACE) & ~maybe_blank[1:]
+    return cut
+
+
+def _ids(tokenizer: Tokenizer, inputs: list, **options: bool) -> list[list[int]]:
+    return [encoding.ids for encoding in tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)]
+
+
 def _decoded(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_numpy(False)]
