@@ -39,6 +39,7 @@ LAYOUTS = {
     f"{f'<article>{CHATTER}</article>' * 12}</section></article>",
     "wrapped": f'<form><div class="has-sidebar"><nav>{LINKS}</nav><article><header>{TITLE}</header>{BODY}</article>',
     "tabled": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}</table>",
+    "flat": f'<div class="nav">{LINKS}</div>{TITLE}{BODY}<div class="footer">{CHATTER}</div>',
     "bare": TITLE + BODY,
 }
 
@@ -85,13 +86,15 @@ def test_decoding_finds_the_best_labelling_without_contradictions():
 
 def test_the_article_is_found_in_any_layout_and_odd_pages_do_no_harm(spark, model):
     expected = {markup: TEXT for markup in LAYOUTS.values()} | {
+        f"<div>{LINKS}</div><div>{BODY}</div><div>Imprint</div>": f"{FIRST}\n{SECOND}",
         None: "",
         "": "",
         f"<nav>{LINKS}</nav><footer>Imprint</footer>": "",
         f"<nav>{LINKS}</nav><article>{TITLE}{BODY * 5_000}": TEXT + f"\n{FIRST}\n{SECOND}" * 4_999,
     }
     rows = [(page_id, None, markup) for page_id, markup in enumerate(expected)] + [(None, "u", "")] * 2
-    found = extract_main_text(with_clashing_columns(literal_rows(spark, rows, PAGE)).selectExpr("*", "1 as text"), model)
+    pages = with_clashing_columns(literal_rows(spark, rows, PAGE)).selectExpr("*", "1 as text")
+    found = extract_main_text(pages, model)
     assert_same_rows(found, [(page_id, url, expected[markup]) for page_id, url, markup in rows])
     assert extract_main_text(literal_rows(spark, [], PAGE), model).collect() == []
 

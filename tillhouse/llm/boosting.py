@@ -8,7 +8,7 @@ import numpy as np
 
 BINS = 32
 # Added to a leaf's curvature, which shrinks the values of leaves with little evidence.
-RIDGE = 2.0
+RIDGE = 10.0
 # The share of the features that one tree may use, so that no single hint decides alone.
 FEATURE_SHARE = 0.5
 
@@ -23,7 +23,7 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, values: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 6, rate: float = 0.3, seed: int = 0
+        cls, values: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 6, rate: float = 0.3, seed: int = 0
     ) -> BoostedTrees:
         """Newton steps on the logistic loss. `values` has a row per feature and a column per example."""
         random = np.random.default_rng(seed)

@@ -7,7 +7,7 @@ from functools import cached_property, lru_cache
 
 import numpy as np
 
-from tillhouse.llm.arrays import run_bounds
+from tillhouse.llm.arrays import run_bounds, scramble
 from tillhouse.llm.dom import TEXT, Trees
 
 # Groups of elements that play a like part in a page.
@@ -67,11 +67,16 @@ class Nodes:
         share = plain / np.maximum(plain[root], 1)
         density = [chars, blocks, chars / np.maximum(blocks, 1), chars / self.subtree_sums(np.ones(len(bits)))]
 
-        # The nearest enclosing element that holds further text, such as the article of a paragraph.
-        holder = self._inherited(np.where((blocks[parent] > blocks) | (self.depth == 0), parent, -1))
+        # A node and the wrappers that hold nothing else are one unit, which stands in a holder among others.
+        unit = self._inherited(np.where((blocks[parent] > blocks) | (self.depth == 0), np.arange(len(bits)), -1))
+        holder = parent[unit]
+        is_prose = marks["prose"] | marks["title"] | marks["heading"]
+        in_prose = self.subtree_sums(own_plain * is_prose[parent])
         titles = self.subtree_sums(marks["title"]) > 0
         surroundings = [
-            values[nodes] for values in (link_density, share, titles) for nodes in (slice(None), holder, holder[holder])
+            values[nodes]
+            for values in (link_density, share, titles, in_prose / np.maximum(plain, 1))
+            for nodes in (unit, holder, holder[holder])
         ]
         return np.array(
             [
@@ -79,7 +84,9 @@ class Nodes:
                 *self._hints(marks, share),
                 *density,
                 *surroundings,
-                *self._siblings(chars, link_density, bits),
+                *(values[unit] for values in (is_prose, marks["text"], *self._siblings(chars, link_density))),
+                _group_sums(self._paths, plain) / np.maximum(plain[root], 1),
+                _group_sums(parent, titles & (blocks == 1))[unit],
                 self.depth,
                 self._before(own_plain) / np.maximum(plain[root], 1),
                 self._before(marks["title"]) > 0,
@@ -119,6 +126,16 @@ class Nodes:
         order = np.argsort(self.depth, kind="stable")
         return np.split(order, run_bounds(self.depth[order])[1:-1])
 
+    @cached_property
+    def _paths(self) -> np.ndarray:
+        """Equal for the nodes of a page that are reached through the same tags and attributes."""
+        kinds: dict[tuple, int] = {}
+        markup = zip(self.page.tolist(), self.trees.tag, self.trees.attributes)
+        paths = scramble(np.array([kinds.setdefault(kind, len(kinds) + 1) for kind in markup], np.uint64))
+        for level in self._levels[1:]:
+            paths[level] = scramble(paths[self.parent[level]] * np.uint64(3) + paths[level])
+        return paths
+
     def _inherited(self, values: np.ndarray) -> np.ndarray:
         """Each node's value, or where that is negative the value of its nearest ancestor that has one."""
         values = values.copy()
@@ -141,21 +158,29 @@ class Nodes:
             hints += [self._inherited(np.where(marked, share, -1)), within, within[self.roots][self.page]]
         return [*hints, self._inherited(np.where(marks["comments"], share, -1))]
 
-    def _siblings(self, chars: np.ndarray, link_density: np.ndarray, bits: np.ndarray) -> list[np.ndarray]:
+    def _siblings(self, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
         """Statistics of the nodes that share a parent."""
         family = np.where(self.depth == 0, -1 - self.page, self.parent)
         order = np.argsort(family, kind="stable")
         adjacent = family[order[1:]] == family[order[:-1]]
         elder, younger = order[:-1][adjacent], order[1:][adjacent]
         size = np.bincount(self.parent, self.depth > 0)[self.parent]
-        statistics = [size, chars / np.maximum(chars[self.parent], 1)]
+        alike = self._paths + self.parent.astype(np.uint64)
+        shares = [part / np.maximum(chars[self.parent], 1) for part in (chars, _group_sums(alike, chars))]
+        statistics = [size, _group_sums(alike, np.ones(len(alike))), *shares]
         for own, other in ((younger, elder), (elder, younger)):
-            for values in (chars[other], link_density[other], bits[other] == bits[own]):
-                statistics.append(np.full(len(bits), -1.0))
+            for values in (chars[other], link_density[other], alike[other] == alike[own]):
+                statistics.append(np.full(len(alike), -1.0))
                 statistics[-1][own] = values
         return statistics
 
 
+def _group_sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each node, the sum over all nodes of its group."""
+    number = np.unique(groups, return_inverse=True)[1]
+    return np.bincount(number, values)[number]
+
+
 @lru_cache(maxsize=1 << 12)
 def _group_bits(tag: str, attributes: str) -> int:
     """One bit for the element's group of tags, and one for each group of tokens in its attributes."""

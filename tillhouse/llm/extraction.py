@@ -24,12 +24,12 @@ from tillhouse.llm.practice_pages import practice_page
 from tillhouse.llm.tasks import Columns, map_batches, map_texts, schema_with
 
 
-def practice_pages(spark: SparkSession, count: int = 1500, first_seed: int = 0) -> DataFrame:
+def practice_pages(spark: SparkSession, count: int = 5000, first_seed: int = 0) -> DataFrame:
     """Made-up pages in many layouts, as `html` and its main `text`, for want of labelled real ones."""
     return map_batches(spark.range(first_seed, first_seed + count), _practice_pages, "html string, text string")
 
 
-def fit_extractor(labelled: DataFrame, sample_size: int = 60_000) -> BoostedTrees:
+def fit_extractor(labelled: DataFrame, sample_size: int = 80_000) -> BoostedTrees:
     """Learn from pages whose `html` comes with its main `text`, one block per line.
 
     Tasks parse and label all pages; the trees are fitted on at most `sample_size` of their nodes,

@@ -26,9 +26,13 @@ class _Page:
     def __init__(self, random: Random) -> None:
         self.main_blocks: list[str] = []
         self._random, self._blocks = random, 0
-        # How often this site uses semantic elements and telling names, and how long its paragraphs run.
-        self._semantic, self._telling = random.choice([(1, 1), (1, 0.8), (0.9, 0), (0, 1), (0.5, 0.7), (0, 0)])
-        self._wordiness = random.choice([4, 25, 50, 50, 90, 200])
+        # How often this site has semantic elements, telling names, links and extras, and how long paragraphs run.
+        self._semantic, self._telling = random.choice([(1, 1), (1, 0.8), (0.9, 0), (0, 1), (0.5, 0.7), *[(0, 0)] * 2])
+        self._linking = random.choice([0, 0, 0.15, 0.7])
+        self._clutter = random.choice([0.1, 0.35, 0.5])
+        # Where no markup helps, only an article of some length can be told from what surrounds it.
+        self._is_marked = max(self._semantic, self._telling) > 0.8
+        self._wordiness = random.choice([4, 25, 50, 50, 90, 200] if self._is_marked else [60, 90, 200])
 
     def html(self) -> str:
         top = self._some(self._header, self._menu, chance=0.75) + self._some(self._notice, self._advert, self._form)
@@ -47,20 +51,21 @@ class _Page:
         return self._wrapped(top + self._wrapped("".join(columns)) + bottom)
 
     def _article(self, ending: str) -> str:
-        title = self._main(self._random.choice(["h1", "h1", "h1", "h2"]), 12) if self._chance(0.85) else ""
+        title = self._main(self._random.choice(["h1", "h1", "h1", "h2"]), 12) if self._chance(0.8) else ""
         if title and self._chance(0.1):
             title = self._box(title, "frame", "header")
-        tag = self._random.choice(["p"] * 6 + ["div", "br"])
+        tag = self._random.choice(["p"] * 6 + ["div", "div", "br"])
         parts = [self._main(tag, self._wordiness)]
-        for _ in range(self._random.choice([0, 0, 1, 2, 3, 5, 8, 12, 25])):
+        for _ in range(self._random.choice([0, 0, 1, 2, 3, 5, 8, 12, 25]) + (not self._is_marked)):
             parts.append(self._interlude() if self._chance(0.2) else "")
             parts.append(self._main(tag, self._wordiness if self._chance(0.85) else 3))
         if self._chance(0.15):
             parts = [self._box("".join(parts[at : at + 5]), None, "section") for at in range(0, len(parts), 5)]
         body = self._box("".join(parts), "content") if self._chance(0.3) else "".join(parts)
-        if self._chance(0.05):
+        if self._chance(0.1):
             return title + body + ending
-        return self._box(title + body + self._some(self._share, self._footer, chance=0.1) + ending, "content", "article")
+        ending = self._some(self._share, self._footer, chance=0.1) + ending
+        return self._box(title + body + ending, "content", "article")
 
     def _interlude(self) -> str:
         """What stands between an article's paragraphs, whether as a part of it or not."""
@@ -71,7 +76,8 @@ class _Page:
                 lambda: self._main("pre", 30),
                 lambda: f"<blockquote>{self._main('p', 40)}</blockquote>",
                 lambda: f"<ul>{self._several(lambda: self._main('li', 15), 5)}</ul>",
-                lambda: f"<table>{self._several(lambda: '<tr>' + self._main('td', 4) + self._main('td', 4), 3)}</table>",
+                lambda: f"<table><tr>{self._several(lambda: self._main('td', 4), 6)}</table>",
+                lambda: f"<figure><img>{self._main('figcaption', 15)}</figure>",
                 self._advert,
                 self._advert,
                 self._random.choice([self._share, self._teasers, self._form, self._notice]),
@@ -116,7 +122,9 @@ class _Page:
             return self._box(author + self._other("p", 70), "comments", tag)
 
         heading = self._some(lambda: self._other("h3", 2), chance=0.6)
-        return self._box(heading + self._several(comment, 7), "comments", "section")
+        plain = self._chance(0.15)
+        entries = self._several(lambda: self._other("p", 70) if plain else comment(), 7)
+        return self._box(heading + entries, "comments", "section")
 
     def _blurb(self) -> str:
         return self._other(self._random.choice(["p", "p", "br"]), self._random.choice([12, 30, 70]))
@@ -128,12 +136,15 @@ class _Page:
 
     def _main(self, tag: str, words: int) -> str:
         self.main_blocks.append(text := self._filler(words))
-        start, _, rest = text.partition(" ")
-        return self._element(tag, f'<a href="/">{start}</a> {rest}' if self._chance(0.15) else text)
+        return self._element(tag, self._partly_linked(text))
 
     def _other(self, tag: str, words: int, linked: bool = False) -> str:
         text = self._filler(words)
-        return self._element(tag, f'<a href="/">{text}</a>' if linked else text)
+        return self._element(tag, f'<a href="/">{text}</a>' if linked else self._partly_linked(text))
+
+    def _partly_linked(self, text: str) -> str:
+        cut = int(0.6 * len(text) * self._random.random() ** 2) if self._chance(self._linking) else 0
+        return f'<a href="/">{text[:cut]}</a>{text[cut:]}'
 
     def _element(self, tag: str, content: str) -> str:
         return f"{content}<br>" if tag == "br" else f"<{tag}>{content}</{tag}>"
@@ -141,8 +152,9 @@ class _Page:
     def _box(self, content: str, group: str | None, semantic_tag: str = "div") -> str:
         tag = semantic_tag if self._chance(self._semantic) else "div"
         names = TOKEN_GROUPS[group].split() if group and self._chance(self._telling) else _NEUTRAL_NAMES
-        named = tag in ("div", "section", "li") or self._chance(0.3)
-        return f'<{tag} class="{self._random.choice(names) if named else ""}">{content}</{tag}>'
+        named = self._chance(0.4) or (tag in ("div", "section", "li") and names is not _NEUTRAL_NAMES)
+        attributes = f' class="{self._random.choice(names)}"' if named else ""
+        return f"<{tag}{attributes}>{content}</{tag}>"
 
     def _wrapped(self, content: str) -> str:
         """Inside layout elements, a few of which have misleading names, such as `has-sidebar`."""
@@ -157,8 +169,8 @@ class _Page:
     def _several(self, part: Callable[[], str], most: int) -> str:
         return "".join(part() for _ in range(self._random.randint(1, most)))
 
-    def _some(self, *parts: Callable[[], str], chance: float = 0.35) -> str:
-        return "".join(part() for part in parts if self._chance(chance))
+    def _some(self, *parts: Callable[[], str], chance: float | None = None) -> str:
+        return "".join(part() for part in parts if self._chance(chance or self._clutter))
 
     def _chance(self, chance: float) -> bool:
         return self._random.random() < chance
