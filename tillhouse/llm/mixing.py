@@ -6,8 +6,8 @@ points spread as evenly as points can, so every prefix of the mix is close to th
 far closer than by drawing at random. A source's `n`-th slot takes the `n`-th block of its shuffled
 documents.
 
-Only ids and sizes are shuffled. Slots and documents are ranked over sorted ranges, so a source may
-be of any size; the windows without a partition see one row per source.
+Only ids and sizes are shuffled. Sources, slots and documents are ranked over sorted ranges, so there
+may be any number of sources, each of any size.
 """
 
 from __future__ import annotations
@@ -16,13 +16,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import earlier
 from tillhouse.llm.words import first_words, word_count
 from tillhouse.operators.joins import join_on, lookup, shuffle_partitions
-from tillhouse.operators.ordering import first_per_key, running
+from tillhouse.operators.ordering import first_per_key, number_rows, running
 from tillhouse.sources.scratch import materialize
 
 # The golden ratio less one. As a decimal, its multiples stay exact where a double's would not.
@@ -124,27 +123,32 @@ def _weight(weights: Weights) -> Column:
 
 def _targets(documents: DataFrame, weights: Weights, budget: float, max_epochs: int, block_words: int) -> DataFrame:
     """Each source's target, its `quota` in whole words, and its stretch of all the mix's blocks."""
-    everything = Window.partitionBy()
-    by_name = Window.orderBy(F.asc_nulls_last("source"))
-    sources = (
-        documents.groupBy("source")
-        .agg(F.sum("size").alias("source_size"))
-        .withColumn("source_number", F.row_number().over(by_name) - 1)
-        .withColumns({"weight": _weight(weights), "cap": F.col("source_size") * max_epochs})
-    )
+    sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = number_rows(sizes, [F.asc_nulls_last("source")], "source_number", after=-1)
+    # As decimals, weights add up to the same in any order.
+    weight = _weight(weights).cast("decimal(26, 12)")
+    sources = sources.withColumns({"weight": weight, "cap": F.col("source_size") * max_epochs})
+
     # Sources fill up in the order of cap per weight. Supposing that those before one are full gives
     # a level of words per weight for the rest. It is never too high, and for the first open one exact.
-    filling = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source_number")
-    left = budget * F.sum("source_size").over(everything) - F.zeroifnull(F.sum("cap").over(earlier(filling)))
-    open_weight = F.sum("weight").over(filling.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-    level = F.zeroifnull(F.max("level").over(everything))
-    return (
-        sources.withColumn("level", F.try_divide(left, open_weight))
-        .withColumn("target", F.least(F.col("cap").cast("double"), F.col("weight") * level))
+    filling = running(
+        sources,
+        [],
+        [F.try_divide(F.col("cap").cast("double"), "weight").asc_nulls_last(), F.col("source_number")],
+        sums={"caps_through": "cap", "weights_through": "weight"},
+        totals={"all_words": "source_size", "all_weights": "weight"},
+    )
+    left = budget * F.col("all_words").cast("double") - (F.col("caps_through") - F.col("cap"))
+    level = filling.agg(F.max(F.try_divide(left, F.expr("all_weights - weights_through + weight")))).first()[0]
+
+    targets = (
+        sources.withColumn("weight", F.col("weight").cast("double"))
+        .withColumn("target", F.least(F.col("cap").cast("double"), F.col("weight") * (level or 0.0)))
         .withColumn("quota", F.round("target").cast("bigint"))
         .withColumn("blocks", F.expr(f"(quota + {block_words - 1}) div {block_words}"))
-        .withColumn("blocks_before", F.zeroifnull(F.sum("blocks").over(earlier(by_name))))
     )
+    stacked = running(targets, [], [F.col("source_number")], sums={"blocks_through": "blocks"})
+    return stacked.withColumn("blocks_before", F.col("blocks_through") - F.col("blocks"))
 
 
 def _slots(sources: DataFrame) -> DataFrame:
