@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import names_where, union_all
 from tillhouse.functions.money import total
+from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.sales import Sales
 
 AXES = ("order_year", "region", "category", "segment")
@@ -23,10 +24,10 @@ def build_cube(sales: Sales) -> DataFrame:
 
     `grouped_by` names the axes of a row, which tells a null value from an axis that is summed over.
     """
-    facts = (
+    facts = materialize(
         sales.located_lines("order_date", *AXES[1:], "order_id", "customer_key", "sales")
         .withColumn("order_year", F.year("order_date").cast("bigint"))
-        .withColumn("cell", F.struct(*AXES))
+        .select(F.struct(*AXES).alias("cell"), "order_id", "customer_key", "sales")
     )
     footprints = union_all([
         facts.groupBy(F.array("cell").alias("cells")).agg(F.count("*").alias("lines"), total().alias("sales")),

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.loads import KeyedTable, Load, atomic_load
+from tillhouse.sources.loads import BLOCK, KeyedTable, Load, atomic_load
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.storage import partitions_of
 from tillhouse.streaming.job import StreamJob
 
 DEADLINE = "interval 168 hours"
@@ -24,6 +25,8 @@ class ShipConfirmations(StreamJob):
 
     TABLE = KeyedTable("ship_confirmations", keys=("row_id",), position="row_id")
     CLOCK = "feed_clock"
+    # Per block of the table, since when its oldest waiting line has waited.
+    WAITING = "waiting_blocks"
 
     def apply(self, batch: DataFrame) -> None:
         change = F.struct("changed_at", "change_id", "is_deleted")
@@ -33,17 +36,29 @@ class ShipConfirmations(StreamJob):
 
         with atomic_load(self.warehouse) as load:
             overdue_before = self._advance_clock(load, batch) - F.expr(DEADLINE)
-            if self.warehouse.has(self.TABLE.name):
-                # Lines also fall overdue without any change of their own.
-                expired = (F.col("status") == "waiting") & (F.col("opened_at") < overdue_before)
-                events = events.union(self.TABLE.read(self.warehouse).where(expired).select(*events.columns))
+            if self.warehouse.has(self.WAITING):
+                events = events.union(self._expired(overdue_before).select(*events.columns))
             statuses = partial(_statuses, overdue_before=overdue_before)
             load.upsert(self.TABLE, materialize(statuses(events)), statuses)
+            self._note_waiting(load)
 
     def result(self) -> DataFrame:
         tracked = self.TABLE.read(self.warehouse).where(F.isnotnull("status"))
         return tracked.select("row_id", "opened_at", "closed_at", "status")
 
+    def _expired(self, overdue_before: Column) -> DataFrame:
+        """The lines that fall overdue without any change of their own. Only their blocks are opened."""
+        too_old = F.col("opened_at") < overdue_before
+        blocks = partitions_of(self.warehouse.read(self.WAITING).where(too_old), BLOCK)
+        return self.TABLE.read(self.warehouse, blocks).where((F.col("status") == "waiting") & too_old)
+
+    def _note_waiting(self, load: Load) -> None:
+        oldest = F.min(F.when(F.col("status") == "waiting", F.col("opened_at"))).alias("opened_at")
+        blocks = load.written(self.TABLE.name).groupBy(BLOCK).agg(oldest)
+        if self.warehouse.has(self.WAITING):
+            blocks = blocks.union(self.warehouse.read(self.WAITING).join(blocks, BLOCK, "anti"))
+        load.replace(self.WAITING, blocks)
+
     def _advance_clock(self, load: Load, batch: DataFrame) -> Column:
         times = batch.select("changed_at")
         if self.warehouse.has(self.CLOCK):
