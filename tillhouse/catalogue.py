@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +29,12 @@ PACKAGES = (
 def all_jobs() -> dict[str, Job]:
     """The public functions of each package's `queries` module. Each takes a session and a data folder."""
     modules = [import_module(f"tillhouse.{package}.queries") for package in PACKAGES]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
     return {
         name: value
-        for module in modules
         for name, value in vars(module).items()
         if inspect.isfunction(value) and value.__module__ == module.__name__ and not name.startswith("_")
     }
