@@ -9,7 +9,9 @@ from random import Random
 import corpus_pipeline
 import tillhouse
 from tests.llm.corpus import CLASHING, ODD_TEXTS, SYLLABLES, documents, prose, with_clashing_columns
+from tillhouse.llm import __main__ as command_line
 from tillhouse.llm import stages
+from tillhouse.llm.tables import read_documents
 from tillhouse.sources.storage import OUTPUT_DIR, Warehouse
 
 
@@ -52,6 +54,12 @@ def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_job_is_run_by_name(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "create_session", lambda: spark)
+    command_line.main(["secret_spans", "--data", small_dir, "--output", f"{tmp_path}/spans"])
+    assert spark.read.parquet(f"{tmp_path}/spans").count() == read_documents(spark, small_dir).count()
+
+
 def test_the_rest_of_the_library_does_not_need_this_package():
     root = Path(tillhouse.__file__).parent
     others = [module for module in root.rglob("*.py") if root / "llm" not in module.parents]
