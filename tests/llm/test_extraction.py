@@ -53,7 +53,7 @@ def model(spark):
     "markup, blocks",
     [
         ("<P>a <b>bo</b>ld\n\t move<P>next<br/>line", ["a bold move", "next", "line"]),
-        ("&lt;p&gt; &amp;amp; &#233;&#x1D538;&nbsp;&copy", ["<p> &amp; é𝔸 ©"]),
+        ("&lt;p&gt; &amp;amp; &#233;&#x1D538;&nbsp;&copy &#" + "9" * 5_000, ["<p> &amp; é𝔸 © \ufffd"]),
         ('<title>t</title><script>s="</p>"</SCRIPT ><style>p{}</style><!-- <p>c -->x<script>open', ["x"]),
         ('<p title="a > b">1 < 2 <img alt="<3"> and 3 > 2<svg/>!</i></div>', ["1 < 2 and 3 > 2!"]),
         ("<!DOCTYPE html><?xml?><p>cut <a href=", ["cut"]),

@@ -43,6 +43,8 @@ _MARKUP = re.compile(
     rf"|[!?/][^>]*+>?)",
     re.IGNORECASE | re.DOTALL,
 )
+# No character has such a number, and Python refuses to read very long ones.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass
@@ -67,7 +69,7 @@ class Trees:
         path: list[int] = []
         path.append(self._add(path, PAGE))
         open_tags, pending, linked_chars, in_link = [PAGE], [], 0, False
-        parts = [*_MARKUP.split(html), None, "", "br", ""]
+        parts = [*_MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html)), None, "", "br", ""]
         for text, closing, tag, attributes in zip(parts[0::5], parts[2::5], parts[3::5], parts[4::5]):
             if text:
                 pending.append(text)

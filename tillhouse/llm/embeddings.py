@@ -92,10 +92,11 @@ def _identified(embeddings: DataFrame) -> DataFrame:
 def _link(classes: DataFrame, threshold: float, recall: float, sample_size: int, slice_size: int) -> DataFrame:
     """Stored rows of a `node`, some of its `links`, and a `root` that it is connected to."""
     groups = classes.groupBy("group").agg(F.count("*").alias("members"), F.max(F.size("embedding")).alias("size"))
-    largest, dimensions = groups.agg(F.max("members"), F.max("size")).first()
+    distinct, largest, dimensions = groups.agg(F.sum("members"), F.max("members"), F.max("size")).first()
     if not largest:
         return classes.select("node", F.col("copies").alias("links"), F.col("node").alias("root"))
-    sample = classes.orderBy(*_VECTOR).limit(sample_size).select("embedding").toArrow()["embedding"]
+    thinned = classes.where(F.pmod("high", F.lit(distinct)) < 2 * sample_size)
+    sample = thinned.orderBy(*_VECTOR).limit(sample_size).select("embedding").toArrow()["embedding"]
     quantiser = Quantiser.fit(_unit_vectors(sample.combine_chunks(), dimensions), largest, threshold, recall)
 
     schema = "node bigint, group bigint, code binary, keys array<bigint>"

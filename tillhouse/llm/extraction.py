@@ -24,20 +24,21 @@ from tillhouse.llm.practice_pages import practice_page
 from tillhouse.llm.tasks import Columns, map_batches, map_texts, schema_with
 
 
-def practice_pages(spark: SparkSession, count: int = 5000, first_seed: int = 0) -> DataFrame:
+def practice_pages(spark: SparkSession, count: int = 5_000, first_seed: int = 0) -> DataFrame:
     """Made-up pages in many layouts, as `html` and its main `text`, for want of labelled real ones."""
     return map_batches(spark.range(first_seed, first_seed + count), _practice_pages, "html string, text string")
 
 
-def fit_extractor(labelled: DataFrame, sample_size: int = 80_000) -> BoostedTrees:
+def fit_extractor(labelled: DataFrame, sample_pages: int = 5_000, sample_nodes: int = 80_000) -> BoostedTrees:
     """Learn from pages whose `html` comes with its main `text`, one block per line.
 
-    Tasks parse and label all pages; the trees are fitted on at most `sample_size` of their nodes,
-    chosen by hash. Raises ValueError if there is no page with both.
+    Tasks parse and label about `sample_pages` of them, and the trees are fitted on at most
+    `sample_nodes` of their nodes; both are chosen by hash. Raises ValueError if no page has both.
     """
     pages = labelled.select("html", "text", F.xxhash64("html").alias("draw")).dropna()
+    pages = pages.where(F.pmod("draw", F.lit(max(pages.count(), 1))) < sample_pages).distinct()
     nodes = map_texts(pages, _examples, "draw bigint, label boolean, features array<float>", "html")
-    sample = nodes.orderBy("draw", "label").limit(sample_size).toArrow()
+    sample = nodes.orderBy("draw", "label").limit(sample_nodes).toArrow()
     if not sample.num_rows:
         raise ValueError("There are no labelled pages to learn from.")
     features = flat_lists(sample["features"].combine_chunks())[0].reshape(sample.num_rows, -1)

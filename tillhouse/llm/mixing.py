@@ -108,7 +108,7 @@ def plan_mix(
 
 
 def _content_key() -> Column:
-    return F.hash("text", F.isnull("source"), "source").alias("content_key")
+    return F.xxhash64("text", F.isnull("source"), "source").alias("content_key")
 
 
 def _weight(weights: Weights) -> Column:

@@ -60,12 +60,13 @@ def pack(
         raise ValueError("capacity must be positive, and max_padding a share below 1")
     texts = docs.select("doc_id", "text")
     # A token takes at least a byte, so this bounds the number of pieces before they are made.
-    most_pieces = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) / capacity + 1)).first()[0] or 1
+    most_pieces = texts.agg(F.sum(F.expr(f"zeroifnull(octet_length(text)) div {capacity} + 1"))).first()[0] or 1
     width = np.dtype("<u2" if max(tokenizer.vocabulary_size(tokenizer_path) - 1, end_id) < 1 << 16 else "<u4")
 
     cut = partial(_cut, tokenizer_path, capacity, end_id, width)
     chunks = map_texts(texts, cut, schema_with(texts, ["doc_id"], _CHUNKS), slice_bytes=tokenizer.SLICE_BYTES)
-    pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start"), F.lit(ceil(most_pieces / pool_size))))
+    pools = ceil(most_pieces / pool_size)
+    pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
     fill = partial(_fill_pools, capacity, max_padding, width)
     return map_groups(pooled, ["pool"], fill, schema_with(texts, ["doc_id"], _PIECES))
 

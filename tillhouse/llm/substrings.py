@@ -47,7 +47,7 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     That may be in the same document, and all occurrences go. Returns one row per input row:
     `doc_id`, `n_words`, `n_removed`, the `removed` ranges of word positions (from 0, end excluded)
     and the `text` of the kept words, joined by single spaces. Passages are compared by hashes of
-    120 bits or more.
+    128 bits.
 
     A null or blank text has no words and gives an empty one; a text shorter than the window is
     kept whole. Every row is an occurrence, so repeated rows remove each other. Ids may be null or
@@ -55,8 +55,8 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    keys = [F.zeroifnull("doc_id").cast("bigint").alias("doc_key"), F.hash("text").alias("text_key")]
-    texts = docs.select(*keys, "doc_id", "text")
+    doc_key = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
+    texts = docs.select(doc_key.alias("doc_key"), F.hash("text").alias("text_key"), "doc_id", "text")
     stretches = _distinct_stretches(texts, window)
 
     # Both joins read the same shuffle of the texts, the only one there is.

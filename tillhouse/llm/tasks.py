@@ -65,7 +65,7 @@ def map_texts(
             sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
             yield from (work(batch[part]) for part in slices_within(sizes, slice_bytes))
 
-    return map_batches(rows, run, schema)
+    return map_batches(rows.withColumn(text, rows[text].cast("string")), run, schema)
 
 
 def map_groups(

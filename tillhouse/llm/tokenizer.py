@@ -14,8 +14,8 @@ from tillhouse.llm.arrays import binary_array, flat_bytes, flat_lists, offsets_o
 
 # Larger slices of text repeat more of their words.
 SLICE_BYTES = 1 << 22
-# How many words' ids a worker remembers, at some 40 bytes each.
-REMEMBERED_WORDS = 1 << 19
+# The memory in which a worker keeps words and their ids: about half a million of them.
+REMEMBERED_BYTES = 24 << 20
 WORDS_PER_CALL = 256
 
 _SPACE = ord(" ")
@@ -91,7 +91,7 @@ class _Encoder:
         place[np.concatenate([new[is_word], new[~is_word]])] = len(self._parts) + np.arange(len(new))
 
         ids = pa.concat_arrays([self._ids, self._encode_words(words), self._encode_parts(others)])
-        if len(ids) <= REMEMBERED_WORDS:
+        if sum(kept.nbytes for kept in (self._parts, words, others, ids)) <= REMEMBERED_BYTES:
             self._parts, self._ids = pa.concat_arrays([self._parts, words, others]), ids
         return ids.take(place)
 

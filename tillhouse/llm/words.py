@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -57,15 +59,14 @@ class Words:
         """The number of words in each text."""
         return np.diff(self.bounds)
 
-    def phrases(self, first: np.ndarray, size: np.ndarray | int) -> map:
+    def phrases(self, first: np.ndarray, size: np.ndarray | int) -> Iterator[bytes]:
         """The UTF-8 of `size` words from each `first` on, joined by single spaces."""
-        spans = map(slice, self.starts[first].tolist(), (self.starts[first + size] - 1).tolist())
-        return map(self.data.tobytes().__getitem__, spans)
+        starts, ends = memoryview(self.starts[first]), memoryview(self.starts[first + size] - 1)
+        return map(self.data.tobytes().__getitem__, map(slice, starts, ends))
 
     def phrase_hashes(self, first: np.ndarray, size: np.ndarray | int, seed: int = 0) -> np.ndarray:
         """The XXH64 of each of those phrases."""
-        digest = xxhash.xxh64_intdigest
-        return np.array([digest(phrase, seed) for phrase in self.phrases(first, size)], np.uint64)
+        return np.fromiter(map(xxhash.xxh64_intdigest, self.phrases(first, size), repeat(seed)), np.uint64, len(first))
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word. Most words are short, and are told by their first and last eight bytes."""
