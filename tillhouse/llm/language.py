@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.arrays import owners, ranges
 from tillhouse.llm.subwords import SubwordClassifier
 from tillhouse.llm.tasks import Columns, map_texts, schema_with
-from tillhouse.operators.ordering import top_n
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -36,23 +37,24 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, sample_size: int = 4000, max_error: float = 0.01) -> LanguageModel:
-    """Learn from at most `sample_size` rows with a `doc_id`, a `lang` and a `text` that has a letter.
+    """Learn from at most `sample_size` rows with a `lang` and a `text` that has a letter.
 
-    The sample is chosen by a hash of the id, evenly over the languages. A part of it is held back to
-    calibrate the scores and to set `min_score`: as low as it can be, but not below a half, while at
-    most `max_error` of the accepted held-back passages are wrong.
+    The sample is chosen by a hash of the text, so copies count once, and evenly over the languages.
+    A part of it is held back to calibrate the scores and to set `min_score`: as low as it can be, but
+    not below a half, while doubtful passages add at most `max_error` to the error of those accepted.
     """
     sample = _sample_passages(labelled, sample_size).toArrow().combine_chunks()
     if not sample.num_rows:
         return LanguageModel((), None, 0.0)
-    sample = sample.sort_by([(name, "ascending") for name in sample.column_names]).to_batches()[0]
-    languages, labels = np.unique(sample["lang"].to_numpy(False), return_inverse=True)
-    held_back = sample["position"].to_numpy() % CALIBRATION_FOLD == 0
+    sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")]).to_batches()[0]
+    languages, sizes = np.unique(sample["lang"].to_numpy(False), return_counts=True)
+    passages, labels = sample["passages"].flatten(), owners(sizes * len(PASSAGE_CHARS))
+    held_back = np.repeat(ranges(np.ones_like(sizes), sizes) % CALIBRATION_FOLD == 0, len(PASSAGE_CHARS))
 
-    classifier = SubwordClassifier.train(sample["passage"].filter(~held_back), labels[~held_back], len(languages))
+    classifier = SubwordClassifier.train(passages.filter(~held_back), labels[~held_back], len(languages))
     classifier, min_score = classifier.compact(), 0.5
     if held_back.any():
-        passages, labels = sample["passage"].filter(held_back), labels[held_back]
+        passages, labels = passages.filter(held_back), labels[held_back]
         classifier = classifier.calibrated(passages, labels)
         min_score = max(min_score, _lowest_safe_score(classifier.probabilities(passages), labels, max_error))
     return LanguageModel(tuple(languages), classifier, min_score)
@@ -81,23 +83,26 @@ def _has_letter(text: str) -> Column:
 
 
 def _sample_passages(labelled: DataFrame, sample_size: int) -> DataFrame:
-    """Rows of `lang`, the document's `position` in that language's sample, and a `passage` of it."""
-    rows = labelled.select("doc_id", "lang", "text").where(F.isnotnull("lang") & _has_letter("text"))
-    draw = F.xxhash64("doc_id")
-    drawn = rows.select("lang", draw.alias("draw"))
-    chosen = top_n(drawn, ["lang"], [F.col("draw")], sample_size).orderBy("position", "lang").limit(sample_size)
-    chosen = materialize(chosen.groupBy("lang", "draw").agg(F.min("position").alias("position")))
-    sampled = rows.withColumn("draw", draw).join(F.broadcast(chosen), ["lang", "draw"])
-    # An id may repeat, so it is the grouping that bounds the sample.
-    passages = F.min(F.array(*map(_passage, PASSAGE_CHARS)))
-    one_each = sampled.groupBy("lang", "position").agg(passages.alias("passages"))
-    return one_each.select("lang", "position", F.explode("passages").alias("passage"))
+    """At most `sample_size` rows of a `lang`, a `draw` that stands for a text, and its `passages`."""
+    rows = labelled.select("lang", "text").where(F.isnotnull("lang"))
+    sizes = materialize(rows.groupBy("lang").agg(F.count("*").alias("documents")))
+    # A random place within its language does for a document's rank, so no task has to sort a language.
+    return (
+        lookup(rows, sizes, "lang")
+        .withColumn("draw", F.xxhash64("text"))
+        .withColumn("place", F.pmod("draw", "documents"))
+        .where((F.col("place") < sample_size) & _has_letter("text"))
+        .select("place", "lang", "draw", F.array(*map(_passage, PASSAGE_CHARS)).alias("passages"))
+        .distinct()
+        .orderBy("place", "lang", "draw")
+        .limit(sample_size)
+    )
 
 
 def _passage(chars: int) -> Column:
-    """So many characters of the text, from a place that its id decides."""
+    """So many characters of the text, from a place that its `draw` decides."""
     places = F.greatest(F.length("text") - chars, F.lit(0)) + 1
-    return F.substring("text", (F.pmod(F.xxhash64("doc_id", F.lit(chars)), places) + 1).cast("int"), chars)
+    return F.substring("text", (F.pmod(F.xxhash64("draw", F.lit(chars)), places) + 1).cast("int"), chars)
 
 
 def _lowest_safe_score(probabilities: np.ndarray, labels: np.ndarray, max_error: float) -> float:
