@@ -36,12 +36,12 @@ class LanguageModel:
     min_score: float
 
 
-def fit_language_model(labelled: DataFrame, sample_size: int = 4000, max_error: float = 0.01) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, sample_size: int = 4000, min_score: float = 0.5) -> LanguageModel:
     """Learn from at most `sample_size` rows with a `lang` and a `text` that has a letter.
 
     The sample is chosen by a hash of the text, so copies count once, and evenly over the languages.
-    A part of it is held back to calibrate the scores and to set `min_score`: as low as it can be, but
-    not below a half, while doubtful passages add at most `max_error` to the error of those accepted.
+    A part of it is held back to calibrate the scores, so that a score is the chance of being right.
+    The default `min_score` then rejects just the predictions that are more likely wrong than right.
     """
     sample = _sample_passages(labelled, sample_size).toArrow().combine_chunks()
     if not sample.num_rows:
@@ -52,11 +52,9 @@ def fit_language_model(labelled: DataFrame, sample_size: int = 4000, max_error:
     held_back = np.repeat(ranges(np.ones_like(sizes), sizes) % CALIBRATION_FOLD == 0, len(PASSAGE_CHARS))
 
     classifier = SubwordClassifier.train(passages.filter(~held_back), labels[~held_back], len(languages))
-    classifier, min_score = classifier.compact(), 0.5
+    classifier = classifier.compact()
     if held_back.any():
-        passages, labels = passages.filter(held_back), labels[held_back]
-        classifier = classifier.calibrated(passages, labels)
-        min_score = max(min_score, _lowest_safe_score(classifier.probabilities(passages), labels, max_error))
+        classifier = classifier.calibrated(passages.filter(held_back), labels[held_back])
     return LanguageModel(tuple(languages), classifier, min_score)
 
 
@@ -105,17 +103,6 @@ def _passage(chars: int) -> Column:
     return F.substring("text", (F.pmod(F.xxhash64("draw", F.lit(chars)), places) + 1).cast("int"), chars)
 
 
-def _lowest_safe_score(probabilities: np.ndarray, labels: np.ndarray, max_error: float) -> float:
-    """The lowest score from which on at most `max_error` more predictions are wrong than among the surest.
-
-    The surest half shows how often the labels themselves are wrong, which no threshold can mend.
-    """
-    order = np.argsort(-probabilities.max(axis=1), kind="stable")
-    error = np.cumsum(probabilities.argmax(axis=1)[order] != labels[order]) / np.arange(1, len(order) + 1)
-    last_safe = np.flatnonzero(error <= error[len(error) // 2] + max_error)[-1]
-    return 0.0 if last_safe == len(order) - 1 else float(probabilities[order[last_safe]].max())
-
-
 def _predict(rows: DataFrame, carried: list[str], model: LanguageModel) -> DataFrame:
     schema = schema_with(rows, carried, "lang_pred string, score double, rejected boolean")
     return map_texts(rows.withColumn("has_letter", _has_letter("text")), partial(_score, model), schema)
