@@ -98,7 +98,8 @@ class LookupPlan:
             return marked.select(*side.columns, slice_number.alias("_slice"))
 
         salted, copied = sliced(rows, _own_slice(rows, "_slices")), sliced(table, _every_slice("_slices"))
-        return join_on(salted, copied, [*self.keys, "_slice"], how, null_safe).drop("_slice")
+        # The table was measured not to fit. Left to itself, Spark would judge it by its compressed size.
+        return join_on(salted, copied.hint("merge"), [*self.keys, "_slice"], how, null_safe).drop("_slice")
 
 
 def lookup(
