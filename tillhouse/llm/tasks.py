@@ -24,6 +24,9 @@ Columns = Mapping[str, Any]
 
 # Work on text takes some tens of bytes of memory per byte, and is fastest while they fit the cache.
 TEXT_SLICE_BYTES = 1 << 18
+# For a session that sets no limit. Spark's own is so high that batches would take most of a worker's memory.
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = "4m"
 
 _supplied_applications: set[str] = set()
 
@@ -37,7 +40,9 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
     """Run `work` on the batches of each partition. It yields the columns of `schema` by name."""
-    _supply_library(rows.sparkSession)
+    spark = rows.sparkSession
+    spark.conf.set(BATCH_BYTES, spark.conf.get(BATCH_BYTES, DEFAULT_BATCH_BYTES))
+    _supply_library(spark)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 

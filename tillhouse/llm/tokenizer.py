@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tillhouse.llm.arrays import binary_array, flat_bytes, flat_lists, offsets_of
 
 # Larger slices of text repeat more of their words.
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 2_500_000
 # The memory in which a worker keeps words and their ids: about half a million of them.
 REMEMBERED_BYTES = 24 << 20
 WORDS_PER_CALL = 256
