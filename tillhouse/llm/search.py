@@ -2,8 +2,8 @@
 
 Queries grow with the data, so they are not broadcast. Queries and rows are each dealt into blocks
 of a bounded number of postings, and a task takes one block of each. It inverts the rows into posting
-lists, adds every query term's weighted postings into a dense array of scores, and selects each
-query's best by partitioning. Spark merges those few per block.
+lists, scatters every query term's weighted postings into a dense array of scores, and selects
+each query's best by partitioning. Spark merges those few per block.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ from tillhouse.llm.tasks import Columns, map_groups
 from tillhouse.operators.ordering import top_n
 from tillhouse.sources.scratch import materialize
 
-# Queries are scored so many at a time that their score arrays together have this many entries.
-SCORE_CELLS = 1 << 17
+# The score arrays of so many queries are interleaved, so that one visit to a posting serves them all.
+QUERIES_AT_ONCE = 64
 # Below this squared length, no inner product or partial sum of two vectors overflows a bigint.
 MAX_SQUARED_LENGTH = 2.0**62
 
@@ -99,20 +99,15 @@ def _search(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> Iterator[n
     kind = np.int32 if max(_greatest_squared_length(queries), _greatest_squared_length(rows)) < 2**31 else np.int64
     excluded = np.iinfo(kind).min
     index, row_ids = _invert(rows, kind), rows["vec_id"].to_numpy()
-    # A list that holds many of the rows is added faster as a whole, zeros included, than entry by entry.
-    spread = {term: _spread(*index[term], len(rows)) for term in index if 8 * len(index[term][0]) > len(rows)}
-
-    step = max(1, SCORE_CELLS // len(rows))
-    for tile in (queries[start : start + step] for start in range(0, len(queries), step)):
-        scores = np.zeros((len(tile), len(rows)), kind)
-        for term, (asking, factors) in _invert(tile, kind).items():
-            if term in spread:
-                scores += np.outer(_spread(asking, factors, len(tile)), spread[term])
-            elif term in index:
+
+    for tile in (queries[start : start + QUERIES_AT_ONCE] for start in range(0, len(queries), QUERIES_AT_ONCE)):
+        accumulators = np.zeros((len(rows), len(tile)), kind)
+        for term, asking in _invert(tile, kind).items():
+            if term in index:
                 holders, weights = index[term]
-                scores[np.ix_(asking, holders)] += np.outer(factors, weights)
+                accumulators[holders] += np.outer(weights, _spread(*asking, len(tile)))
 
-        query_ids = tile["vec_id"].to_numpy()
+        scores, query_ids = np.ascontiguousarray(accumulators.T), tile["vec_id"].to_numpy()
         scores[query_ids[:, None] == row_ids] = excluded
         query, row = np.nonzero(_highest(scores, k) & (scores != excluded))
         yield np.stack([query_ids[query], row_ids[row], scores[query, row]])
