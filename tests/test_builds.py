@@ -93,6 +93,7 @@ def test_a_diff_tells_changed_rows_from_renumbered_ones(command, spark, tmp_path
     new = [line(2, customer_id="C0"), line(3, sales=-0.001), line(4, postal_code=None), line(5)]
     for name, rows in (("old", old), ("new", new)):
         write_through(MART, Warehouse(spark, f"{tmp_path}/{name}"), lines_frame(spark, rows))
+    assert command(f"diff {tmp_path}/old {tmp_path}/new --output {tmp_path}/old") == 1
     assert command(f"diff {tmp_path}/old {tmp_path}/new --output {tmp_path}/rows") == 0
     assert "|fact_sales|1|1|1|2|0|" in capsys.readouterr().out.replace(" ", "")
     listed = Warehouse(spark, f"{tmp_path}/rows")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tillhouse.catalogue import all_jobs
 from tillhouse.incremental.star import BrokenReferenceError
 from tillhouse.plans.build import build, build_from_csv, build_with_quarantine, recheck
-from tillhouse.plans.diff import compare
+from tillhouse.plans.diff import OccupiedFolderError, compare
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.report import BuildReport
 from tillhouse.reports.dashboard import dashboard
@@ -28,6 +28,7 @@ from tillhouse.warehouse.staging import stage_export
 from tillhouse.warehouse.verdict import BuildFailedError
 
 SHOWN_ROWS = 100
+REFUSALS = (BuildFailedError, BrokenReferenceError, InvalidSelectionError, MissingTableError, OccupiedFolderError)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -37,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (BuildFailedError, BrokenReferenceError, InvalidSelectionError, MissingTableError) as error:
+    except REFUSALS as error:
         return _refuse(str(error))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":

@@ -43,13 +43,17 @@ DIFFERENCES = ("added", "removed", "changed")
 OUTCOMES = (*DIFFERENCES, "renumbered", "unchanged")
 
 
+class OccupiedFolderError(ValueError):
+    """The output would replace a warehouse's tables."""
+
+
 def compare(old: Warehouse, new: Warehouse, output: Warehouse) -> DataFrame:
     """One row per table, with how many rows have each of the `OUTCOMES`. Amounts count in whole cents.
 
     `output` gets a table of each name, with the identity and `outcome` of every row that really differs.
     """
     if output.has(CHECK_RESULTS_TABLE) or output.root.rstrip("/") in (old.root.rstrip("/"), new.root.rstrip("/")):
-        raise ValueError("The differences need a folder of their own: they would replace a warehouse's tables.")
+        raise OccupiedFolderError("The differences need a folder of their own, not that of a warehouse.")
     jobs = {table: partial(_compare_table, old, new, output, table) for table in IDENTITIES}
     with scratch_scope(old.spark):
         counts = run_together(old.spark, jobs)
