@@ -11,13 +11,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sql_rows, with_clashing_columns
 from tillhouse.llm import queries, tokenizer
 from tillhouse.llm.differencing import difference
-from tillhouse.llm.packing import assemble_sequences, fill_windows, pack
+from tillhouse.llm.packing import POOL_SHIFT, assemble_sequences, fill_windows, pack
 from tillhouse.llm.settings import TOKENIZER
 
 PATH = tokenizer.tokenizer_file(TOKENIZER)
@@ -97,6 +98,20 @@ def test_odd_rows_round_trip_however_they_are_partitioned(spark):
     assert all(ids[lengths[number] :] == [7] * (60 - lengths[number]) for number, ids in sequences.items())
 
 
+@pytest.mark.parametrize("broadcast_limit", ["64m", "-1"])
+def test_rows_that_repeat_very_often_are_spread_over_the_pools(spark, configure, broadcast_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    rows = [(1, "over and over")] * 5_000 + [(None, None)] * 3_000 + [(1, "just once"), (2, "twice"), (2, "twice")]
+    docs = documents(spark, rows).withColumn("copy", F.lit("clash"))
+    pieces = pack(docs, PATH, capacity=60, pool_size=200).collect()
+
+    placed = Counter((p.doc_id, p.start + at, token) for p in pieces for at, token in enumerate(unpacked(p.ids)))
+    assert placed == Counter((i, at, token) for i, text in rows for at, token in enumerate([*ids_of(text), 0]))
+    assert_gapless(pieces, 60)
+    assert max(Counter(p.sequence_id >> POOL_SHIFT for p in pieces).values()) < 300
+    assert Counter(pack(docs.repartition(3), PATH, capacity=60, pool_size=200).collect()) == Counter(pieces)
+
+
 def test_a_sequence_whose_length_is_a_power_of_two_is_not_padded(spark):
     (sequence,) = assemble_sequences(pack(documents(spark, [(1, "a b c")]), PATH)).collect()
     assert unpacked(sequence.ids) == [*ids_of("a b c"), 0]

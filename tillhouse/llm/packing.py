@@ -1,8 +1,8 @@
 """Packing tokenized documents into training sequences, by Karmarkar-Karp differencing.
 
 Texts are encoded once and cut at multiples of the capacity. The pieces are dealt by hash into pools
-of bounded size, in the only shuffle, so that neither a long document nor a group of copies weighs
-on one task, and the result does not depend on how the input is partitioned.
+of bounded size, in the only large shuffle, so that neither a long document nor a group of copies
+weighs on one task, and the result does not depend on how the input is partitioned.
 """
 
 from __future__ import annotations
@@ -22,9 +22,15 @@ from tillhouse.llm import tokenizer
 from tillhouse.llm.arrays import binary_array, flat_bytes, offsets_of, owners, ranges
 from tillhouse.llm.differencing import Subset, difference
 from tillhouse.llm.tasks import Columns, map_groups, map_texts, schema_with
+from tillhouse.operators.joins import LookupPlan, shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 # A sequence's id is its pool's number, shifted by so many bits, plus its number in the pool.
 POOL_SHIFT = 24
+# Rows that are equal in id and text hash alike. Up to so many may share their pools; more are numbered.
+COPIES_PER_POOL = 32
+# Numbered copies are dealt out to the tasks in runs of this length.
+COPIES_PER_RUN = 4096
 
 _CHUNKS = "start bigint, length int, doc_tokens bigint, ids binary"
 _PIECES = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -54,19 +60,25 @@ def pack(
     about `pool_size` pieces is padded by more than `max_padding`, or else than one sequence.
 
     A null or empty text is just `end_id`. Every row is packed, so a repeated row is packed again
-    under the same id, which may be null. Ties go by id. Other columns are ignored.
+    under the same id, which may be null; however often it repeats, it swells no pool. Ties go by id.
+    Other columns are ignored.
     """
     if capacity < 1 or not 0 <= max_padding < 1:
         raise ValueError("capacity must be positive, and max_padding a share below 1")
-    texts = docs.select("doc_id", "text")
+    texts = docs.select("doc_id", "text", F.lit(None).cast("bigint").alias("copy"))
     # A token takes at least a byte, so this bounds the number of pieces before they are made.
-    most_pieces = texts.agg(F.sum(F.expr(f"zeroifnull(octet_length(text)) div {capacity} + 1"))).first()[0] or 1
+    pieces = F.expr(f"zeroifnull(octet_length(text)) div {capacity} + 1")
+    per_id = texts.groupBy("doc_id").agg(F.count("*").alias("rows"), F.sum(pieces).alias("pieces"))
+    is_crowded = F.col("rows") > COPIES_PER_POOL
+    most_pieces, any_crowded = per_id.agg(F.sum("pieces"), F.bool_or(is_crowded)).first()
+    if any_crowded:
+        texts = _number_copies(texts, materialize(per_id.where(is_crowded).select("doc_id")))
     width = np.dtype("<u2" if max(tokenizer.vocabulary_size(tokenizer_path) - 1, end_id) < 1 << 16 else "<u4")
 
     cut = partial(_cut, tokenizer_path, capacity, end_id, width)
-    chunks = map_texts(texts, cut, schema_with(texts, ["doc_id"], _CHUNKS), slice_bytes=tokenizer.SLICE_BYTES)
-    pools = ceil(most_pieces / pool_size)
-    pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(pools)))
+    chunks = map_texts(texts, cut, schema_with(texts, ["doc_id", "copy"], _CHUNKS), slice_bytes=tokenizer.SLICE_BYTES)
+    pools = ceil((most_pieces or 1) / pool_size)
+    pooled = chunks.withColumn("pool", F.pmod(F.xxhash64("doc_id", "start", "ids", "copy"), F.lit(pools))).drop("copy")
     fill = partial(_fill_pools, capacity, max_padding, width)
     return map_groups(pooled, ["pool"], fill, schema_with(texts, ["doc_id"], _PIECES))
 
@@ -129,6 +141,20 @@ def _trim(window: Subset, pieces: list[Piece], capacity: int) -> Subset:
     return load, tuple(members)
 
 
+def _number_copies(texts: DataFrame, crowded_ids: DataFrame) -> DataFrame:
+    """Give the equal rows of each of the stored ids a `copy` number, by counting them and making them anew."""
+    plan = LookupPlan.choose(texts, crowded_ids, "doc_id")
+    others, crowded = (plan.join(texts, crowded_ids, how, null_safe=["doc_id"]) for how in ("anti", "semi"))
+    runs = (
+        crowded.groupBy("doc_id", "text")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("run", F.explode(F.expr(f"sequence(0, copies - 1, {COPIES_PER_RUN})")))
+        .repartition(shuffle_partitions(texts.sparkSession), "doc_id", "text", "run")
+    )
+    numbers = F.explode(F.expr(f"sequence(run, least(run + {COPIES_PER_RUN}, copies) - 1)"))
+    return others.unionByName(runs.select("doc_id", "text", numbers.alias("copy")))
+
+
 def _cut(path: str, capacity: int, end_id: int, width: np.dtype, batch: pa.RecordBatch) -> Columns:
     ids, offsets = tokenizer.encode(path, batch["text"])
     ids, doc_tokens = np.insert(ids.astype(width), offsets[1:], end_id), np.diff(offsets) + 1
@@ -137,6 +163,7 @@ def _cut(path: str, capacity: int, end_id: int, width: np.dtype, batch: pa.Recor
     length = np.minimum(doc_tokens[doc] - start, capacity)
     return {
         "doc_id": batch["doc_id"].take(doc),
+        "copy": batch["copy"].take(doc),
         "start": start,
         "length": length,
         "doc_tokens": doc_tokens[doc],
