@@ -17,6 +17,7 @@ from tillhouse.sources.loads import atomic_load
 from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse import layers
 from tillhouse.warehouse.dimensions import CUSTOMER
+from tillhouse.warehouse.fact import IDS_PER_RUN
 
 
 def test_late_and_repeated_changes_do_not_undo_later_ones(spark, warehouse):
@@ -89,6 +90,25 @@ def test_the_star_takes_a_load_only_once_and_only_if_it_is_sound(spark, warehous
     assert files_of(warehouse.path("fact_sales/order_month_key=202212")) == december
 
 
+def test_a_load_neither_reads_nor_rewrites_the_other_blocks_of_a_month(spark, warehouse):
+    untouched, corrected, deleted = (run * IDS_PER_RUN for run in range(3))
+    export = [line(untouched), line(corrected), line(corrected + 1), line(deleted)]
+    layers.write_through(layers.FACT, warehouse, lines_frame(spark, export))
+    files = files_of(warehouse.path("fact_sales"))
+    (bystander,) = files_of(warehouse.path("fact_sales/order_month_key=202301/block=0"))
+    content = bystander.read_bytes()
+
+    # Deliberately corrupted for the test, so that any read of this block fails.
+    bystander.write_bytes(bytes(len(content)))
+    changes = [change(1, corrected, sales=1.0), change(2, deleted, is_deleted=True)]
+    star.load_changes(warehouse, changes_frame(spark, changes))
+    assert {file.parent.name for file in files ^ files_of(warehouse.path("fact_sales"))} == {"block=1", "block=2"}
+
+    bystander.write_bytes(content)
+    facts = warehouse.read("fact_sales").select("row_id", "sales")
+    assert_same_rows(facts, [(untouched, 10.0), (corrected, 1.0), (corrected + 1, 10.0)])
+
+
 @pytest.mark.thorough
 def test_a_rebuilt_star_keeps_nothing_of_a_stopped_load(spark, warehouse):
     layers.write_through(layers.FACT, warehouse, lines_frame(spark, [line(1)]))

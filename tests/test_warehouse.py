@@ -102,7 +102,7 @@ def test_each_segment_rule_applies_in_turn(spark):
 
 @pytest.mark.parametrize("table", [*layers.STAR_TABLES, *marts.MARTS])
 def test_tables_built_from_stored_layers_match_the_sql(star, awkward_dir, table):
-    assert_matches_sql(star[table].drop("order_month_key"), getattr(sql, table.upper()), awkward_dir)
+    assert_matches_sql(star[table].drop("order_month_key", "block"), getattr(sql, table.upper()), awkward_dir)
 
 
 def test_the_star_and_the_staged_lines_give_the_same_sales(star):

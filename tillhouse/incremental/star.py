@@ -1,6 +1,6 @@
 """Loading changes into a built warehouse: first into its staging table, and from there into the star.
 
-Between the two, a small table lists the lines that the star has yet to take in, with the months that
+Between the two, a small table lists the lines that the star has yet to take in, with the blocks that
 they left and entered. So a stop or a failed check in between loses nothing, and the fact is never
 searched for a line.
 """
@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key
 from tillhouse.incremental.dimensions import new_days, new_members
@@ -20,9 +19,9 @@ from tillhouse.quality.checks import evaluate
 from tillhouse.quality.rules import REFERENTIAL_CHECKS
 from tillhouse.sources.loads import ChangedKeys, Load, atomic_load
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.storage import Warehouse, partitions_of
+from tillhouse.sources.storage import Warehouse, in_partitions, partitions_of
 from tillhouse.warehouse.dimensions import CALENDAR_TABLE, KEYED_DIMENSIONS, Dimension
-from tillhouse.warehouse.fact import FACT_PARTITION, FACT_TABLE, build_fact, with_month_key
+from tillhouse.warehouse.fact import FACT_FOLDERS, FACT_TABLE, build_fact, with_folders
 from tillhouse.warehouse.layers import Tables, read_star
 from tillhouse.warehouse.staging import STAGING_TABLE
 
@@ -35,14 +34,14 @@ class BrokenReferenceError(RuntimeError):
 
 
 def load_changes(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Stage the changes, append new members and days, and rewrite the months of the fact that they touch."""
+    """Stage the changes, append new members and days, and rewrite the blocks of the fact that they touch."""
     stage_changes(warehouse, changes)
     with atomic_load(warehouse) as load:
         star, lines = read_star(warehouse), unloaded_lines(warehouse)
         star |= extend_dimensions(load, star, lines)
         star[FACT_TABLE] = merge_facts(load, star, lines)
 
-        # Dimensions only grow, so the months that are not rewritten stay as sound as they were.
+        # Dimensions only grow, so the blocks that are not rewritten stay as sound as they were.
         broken = [row.column_name for row in evaluate(star, REFERENTIAL_CHECKS).collect() if not row.passed]
         if broken:
             raise BrokenReferenceError(f"Facts refer to missing members in {', '.join(broken)}.")
@@ -54,7 +53,7 @@ def stage_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     with atomic_load(warehouse) as load:
         merged = STAGED_LINES.merge(load, changes)
         moved = merged.before.unionByName(merged.after).withColumn("order_date_key", date_key("order_date"))
-        waiting = with_month_key(moved).select("row_id", FACT_PARTITION)
+        waiting = with_folders(moved).select("row_id", *FACT_FOLDERS)
         if warehouse.has(UNLOADED_TABLE):
             waiting = waiting.union(warehouse.read(UNLOADED_TABLE))
         load.replace(UNLOADED_TABLE, waiting.distinct())
@@ -81,11 +80,11 @@ def extend_dimensions(load: Load, star: Tables, lines: DataFrame) -> dict[str, D
 
 
 def merge_facts(load: Load, star: Tables, lines: DataFrame) -> DataFrame:
-    """Rewrite the months that the unloaded lines leave or enter, and return those months' facts."""
+    """Rewrite the blocks that the unloaded lines leave or enter, and return those blocks' facts."""
     unloaded = load.warehouse.read(UNLOADED_TABLE)
-    fresh = materialize(with_month_key(build_fact(lines, star)))
-    months = partitions_of(unloaded.union(fresh.select(*unloaded.columns)).dropna(), FACT_PARTITION)
-    touched = star[FACT_TABLE].where(F.col(FACT_PARTITION).isin(months))
-    content = ChangedKeys(unloaded.select("row_id")).replace(touched, fresh, FACT_PARTITION)
+    fresh = materialize(with_folders(build_fact(lines, star)))
+    blocks = partitions_of(unloaded.union(fresh.select(*unloaded.columns)).dropna(), FACT_FOLDERS)
+    touched = star[FACT_TABLE].where(in_partitions(FACT_FOLDERS, blocks))
+    content = ChangedKeys(unloaded.select("row_id")).replace(touched, fresh, FACT_FOLDERS)
     load.replace(UNLOADED_TABLE, unloaded.limit(0))
-    return load.replace_partitions(FACT_TABLE, content, FACT_PARTITION, months)
+    return load.replace_partitions(FACT_TABLE, content, FACT_FOLDERS, blocks)

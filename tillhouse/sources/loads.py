@@ -13,18 +13,24 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.concurrency import run_together
 from tillhouse.operators.joins import fits_broadcast, join_on
 from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.storage import Warehouse, clustered_by, partitions_of
+from tillhouse.sources.storage import PartitionBy, Warehouse, clustered_by, partitions_of
 
 BLOCK = "block"
 PENDING = "pending"
 
 
+def block_of(position: str, width: int, blocks: int) -> Column:
+    """A row's block, where runs of `width` values of the SQL `position` are dealt out over `blocks` in turn."""
+    run = F.call_function("div", F.expr(position).cast("bigint"), F.lit(width))
+    return F.pmod(run, F.lit(blocks)).cast("int")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, cut into blocks so that a load rewrites only those it touches.
@@ -78,8 +84,7 @@ class KeyedTable:
         return {"width": max(self.width, expected_rows // self.blocks), "blocks": self.blocks}
 
     def _in_blocks(self, rows: DataFrame, layout: dict[str, int]) -> DataFrame:
-        run = F.call_function("div", F.expr(self.position).cast("bigint"), F.lit(layout["width"]))
-        return rows.withColumn(BLOCK, F.pmod(run, F.lit(layout["blocks"])).cast("int"))
+        return rows.withColumn(BLOCK, block_of(self.position, **layout))
 
 
 class ChangedKeys:
@@ -97,7 +102,7 @@ class ChangedKeys:
         """The rows that have none of the keys."""
         return self._join(rows, "anti")
 
-    def replace(self, stored: DataFrame, new: DataFrame, partition_by: str) -> DataFrame:
+    def replace(self, stored: DataFrame, new: DataFrame, partition_by: PartitionBy) -> DataFrame:
         """The `stored` rows of all other keys and the `new` rows, lying together by partition.
 
         If the keys fit a broadcast, the rows that stay go from file to file without a shuffle.
@@ -125,7 +130,7 @@ class Load:
         return self._prepare(table, rows, action="append", key=key, partition_by=partition_by)
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, partitions: Collection[int]
+        self, table: str, rows: DataFrame, partition_by: PartitionBy, partitions: Collection
     ) -> DataFrame:
         """Make `rows` the whole content of these partitions, even of those they leave empty.
 

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,9 @@ from tillhouse.sources.scratch import read_stored, temporary_path
 
 OUTPUT_DIR = "spark.tillhouse.outputDir"
 
+# One column, whose values are the partitions, or several for nested folders, whose partitions are tuples.
+PartitionBy = str | Sequence[str]
+
 
 class MissingTableError(LookupError):
     """The table was never written, or its last write did not finish."""
@@ -55,7 +58,7 @@ class Warehouse:
             raise MissingTableError(f"No finished table at {self.path(table)}")
         return self._scan(table, StructType.fromJson(schema))
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None, **notes: Any) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition_by: PartitionBy | None = None, **notes: Any) -> DataFrame:
         """Write the table, with any notes, in place of an earlier one; return it as read back."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(self.path(table), partitionBy=partition_by)
@@ -75,7 +78,7 @@ class Warehouse:
         if self.has(table):
             known = self.read(table)
             if partition_by:
-                known = known.where(F.col(partition_by).isin(partitions_of(rows, partition_by)))
+                known = known.where(in_partitions(partition_by, partitions_of(rows, partition_by)))
             rows = rows.join(known.select(key), key, "anti").select(*rows.columns)
         self.create_if_missing(table, rows.schema)
         writer = (clustered_by(rows, partition_by) if partition_by else rows).write.mode("append")
@@ -84,14 +87,15 @@ class Warehouse:
         writer.parquet(self.path(table), partitionBy=partition_by)
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, emptied: Collection[int] = ()
+        self, table: str, rows: DataFrame, partition_by: PartitionBy, emptied: Collection = ()
     ) -> None:
         """Replace the partitions that `rows` fall into, leave no rows in `emptied`, keep the rest."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path(table), partitionBy=partition_by)
-        for value in emptied:
-            nothing = rows.drop(partition_by).limit(0)
-            nothing.write.mode("overwrite").parquet(f"{self.path(table)}/{partition_by}={value}")
+        columns = _levels(partition_by)
+        for partition in emptied:
+            folder = "/".join(f"{name}={value}" for name, value in zip(columns, _levels(partition), strict=True))
+            rows.drop(*columns).limit(0).write.mode("overwrite").parquet(f"{self.path(table)}/{folder}")
 
     def note(self, table: str, name: str) -> Any:
         """A small JSON value kept in the table's folder, or None. Replacing the table drops it."""
@@ -108,14 +112,26 @@ class Warehouse:
         return read_stored(self.spark, self.path(table), schema).select(*schema.names)
 
 
-def clustered_by(rows: DataFrame, partition_by: str) -> DataFrame:
+def clustered_by(rows: DataFrame, partition_by: PartitionBy) -> DataFrame:
     """Gather each partition's rows before writing, so that tasks do not all write every folder.
 
     Unlike a repartition, a rebalance splits a large partition over several tasks.
     """
-    return rows.hint("rebalance", partition_by)
+    return rows.hint("rebalance", *_levels(partition_by))
 
 
-def partitions_of(rows: DataFrame, partition_by: str) -> list:
+def partitions_of(rows: DataFrame, partition_by: PartitionBy) -> list:
     """The partitions that the rows fall into: one value per folder, however many rows there are."""
-    return [row[0] for row in rows.select(partition_by).distinct().collect()]
+    found = rows.select(*_levels(partition_by)).distinct().collect()
+    return [row[0] if isinstance(partition_by, str) else tuple(row) for row in found]
+
+
+def in_partitions(partition_by: PartitionBy, partitions: Collection) -> Column:
+    """A filter under which a scan opens only these partitions. Nested ones must be named by whole numbers."""
+    if isinstance(partition_by, str):
+        return F.col(partition_by).isin(list(partitions))
+    return F.concat_ws("/", *partition_by).isin(["/".join(map(str, partition)) for partition in partitions])
+
+
+def _levels(one_or_several: Any) -> tuple:
+    return tuple(one_or_several) if isinstance(one_or_several, (list, tuple)) else (one_or_several,)

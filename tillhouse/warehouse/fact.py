@@ -12,6 +12,7 @@ from tillhouse.functions.columns import all_present
 from tillhouse.functions.dates import date_key
 from tillhouse.operators.concurrency import run_together
 from tillhouse.operators.joins import LookupPlan, those_that_fit
+from tillhouse.sources.loads import BLOCK, block_of
 from tillhouse.sources.storage import Warehouse, clustered_by
 from tillhouse.warehouse.dimensions import KEYED_DIMENSIONS
 
@@ -29,6 +30,10 @@ FACT_COLUMNS = (
 )
 # The stored fact has one folder per order month, named by the number yyyyMM.
 FACT_PARTITION = "order_month_key"
+# Within it, runs of row ids are dealt out over blocks. A run is long enough to fill a file of its own.
+FACT_FOLDERS = (FACT_PARTITION, BLOCK)
+IDS_PER_RUN = 1 << 24
+BLOCKS_PER_MONTH = 64
 
 # A line without one of these is no fact.
 FACT_NEEDS = ("customer_id", "product_id", "ship_mode", "order_date", "ship_date")
@@ -68,10 +73,11 @@ def build_fact(staged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     return fact.withColumns(dated).select(*FACT_COLUMNS)
 
 
-def with_month_key(fact: DataFrame) -> DataFrame:
-    return fact.withColumn(FACT_PARTITION, F.floor(F.col("order_date_key") / 100).cast("int"))
+def with_folders(fact: DataFrame) -> DataFrame:
+    month = F.floor(F.col("order_date_key") / 100).cast("int")
+    return fact.withColumns({FACT_PARTITION: month, BLOCK: block_of("row_id", IDS_PER_RUN, BLOCKS_PER_MONTH)})
 
 
 def write_fact(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
-    """Store the fact by order month: reports skip other months and loads leave them alone."""
-    return warehouse.replace(FACT_TABLE, clustered_by(with_month_key(fact), FACT_PARTITION), FACT_PARTITION)
+    """Store the fact by order month and block: reports skip other months, and loads leave other blocks alone."""
+    return warehouse.replace(FACT_TABLE, clustered_by(with_folders(fact), FACT_FOLDERS), FACT_FOLDERS)
