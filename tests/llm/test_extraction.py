@@ -41,6 +41,15 @@ LAYOUTS = {
     "tabled": f"<table><tr><td>{LINKS}<td>{TITLE}{BODY}</table>",
     "flat": f'<div class="nav">{LINKS}</div>{TITLE}{BODY}<div class="footer">{CHATTER}</div>',
     "bare": TITLE + BODY,
+    "qualified": f'<nav>{LINKS}</nav><article class="post has-comments tag-social">{TITLE}<div class="text no-ads">'
+    f'{BODY}</div></article><div class="sidebar-content">{CHATTER}</div>',
+    "headed": f"<nav>{LINKS}</nav><div>{TITLE}</div><div><article>{BODY}</article><aside>{CHATTER}</aside></div>",
+    "outweighed": f"<aside>{CHATTER * 9}</aside><section>{TITLE}{BODY}</section>"
+    f'<div class="discussion">{CHATTER * 30}</div><footer>{CHATTER * 4}</footer>',
+    "prefixed": f'<div class="story">{TITLE}<div class="story__body"><p>{FIRST}</p><div class="story__ad">{CHATTER}'
+    f'</div><p>{SECOND}</p></div><div class="story__share">{LINKS}</div></div>',
+    "carded": f"<nav>{LINKS}</nav><main><article>{TITLE}{BODY}</article><section>"
+    + f'<article class="card"><h3><a href="/next">The thaw comes</a></h3>{CHATTER}</article>' * 4,
 }
 
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, reduce
+from operator import or_
 
 import numpy as np
 
@@ -38,6 +39,12 @@ TOKEN_GROUPS = {
 GROUPS = [*TAG_GROUPS, *TOKEN_GROUPS]
 
 _NAMING = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
+# Names such as `has-comments`, `tag-social`, `text-center` or `ads-off` tell a state, topic or style, not a part.
+_QUALIFIER = re.compile(
+    r"(?<![a-z0-9])(?:has|with|without|no|tag|category|text)[-_](?!body|cloud|content|links|list|menu|nav)[\w-]++"
+    r"|(?<![a-z0-9])[a-z0-9]++[-_](?:enabled|disabled|on|off)(?![\w-])",
+    re.IGNORECASE,
+)
 _HIDING = re.compile(r"\shidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 _TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _TAG_BITS = {tag: 1 << GROUPS.index(group) for group, tags in TAG_GROUPS.items() for tag in tags.split()}
@@ -73,18 +80,22 @@ class Nodes:
         is_prose = marks["prose"] | marks["title"] | marks["heading"]
         in_prose = self.subtree_sums(own_plain * is_prose[parent])
         titles = self.subtree_sums(marks["title"]) > 0
+        next_text = np.minimum.accumulate(np.where(marks["text"], np.arange(len(bits)), len(bits) - 1)[::-1])[::-1]
+        opening = (2 * marks["title"] + marks["heading"])[parent[next_text]] * (blocks > 0)
         surroundings = [
             values[nodes]
-            for values in (link_density, share, titles, in_prose / np.maximum(plain, 1))
+            for values in (link_density, share, titles, opening, in_prose / np.maximum(plain, 1))
             for nodes in (unit, holder, holder[holder])
         ]
         return np.array(
             [
                 *marks.values(),
+                *self._around_body(own_plain, unit, holder),
                 *self._hints(marks, share),
                 *density,
                 *surroundings,
                 *(values[unit] for values in (is_prose, marks["text"], *self._siblings(chars, link_density))),
+                _group_sums(self._paths, np.ones(len(bits)))[holder],
                 _group_sums(self._paths, plain) / np.maximum(plain[root], 1),
                 _group_sums(parent, titles & (blocks == 1))[unit],
                 self.depth,
@@ -149,6 +160,19 @@ class Nodes:
         sums = np.cumsum(values) - values
         return sums - sums[self.roots][self.page]
 
+    def _around_body(self, own_plain: np.ndarray, unit: np.ndarray, holder: np.ndarray) -> list[np.ndarray]:
+        """Where a node stands to the holder with the most plain text directly in it, often the article's body."""
+        held = np.bincount(holder, own_plain, len(holder))
+        most_held = np.maximum.reduceat(held, self.roots)[self.page]
+        is_body = (held == most_held) & (held > 0)
+        has_body = self.subtree_sums(is_body) > 0
+        return [
+            held[holder] / np.maximum(most_held, 1),
+            *(has_body[nodes] for nodes in (unit, holder, holder[holder])),
+            self._inherited(np.where(is_body, 1, -1)),
+            self._before(is_body) > 0,
+        ]
+
     def _hints(self, marks: dict[str, np.ndarray], share: np.ndarray) -> list[np.ndarray]:
         """Where a node stands to the elements that are marked as content or as something else."""
         clutter = np.logical_or.reduce([marks[group] for group in ("furniture", "control", *list(TOKEN_GROUPS)[1:])])
@@ -156,7 +180,11 @@ class Nodes:
         for marked in (clutter, marks["header"], marks["form"], marks["landmark"], marks["content"] & ~clutter):
             within = self.subtree_sums(marked) > 0
             hints += [self._inherited(np.where(marked, share, -1)), within, within[self.roots][self.page]]
-        return [*hints, self._inherited(np.where(marks["comments"], share, -1))]
+        # An element that is named like clutter but holds the title or a landmark is just a wrapper.
+        is_wrapper = self.subtree_sums(marks["title"] | marks["landmark"]) > 0
+        for marked in (marks["comments"], marks["furniture"], clutter & ~is_wrapper, clutter & ~marks["content"]):
+            hints.append(self._inherited(np.where(marked, share, -1)))
+        return [*hints, self._inherited(np.where(clutter & ~is_wrapper & ~marks["content"], 1, -1))]
 
     def _siblings(self, chars: np.ndarray, link_density: np.ndarray) -> list[np.ndarray]:
         """Statistics of the nodes that share a parent."""
@@ -184,5 +212,12 @@ def _group_sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
 @lru_cache(maxsize=1 << 12)
 def _group_bits(tag: str, attributes: str) -> int:
     """One bit for the element's group of tags, and one for each group of tokens in its attributes."""
-    tokens = _TOKEN.findall(" ".join(_NAMING.findall(attributes))) + ["hidden"] * bool(_HIDING.search(attributes))
-    return sum({_TAG_BITS.get(tag, 0), *(_TOKEN_BITS.get(token.lower(), 0) for token in tokens)})
+    names = _QUALIFIER.sub(" ", " ".join(_NAMING.findall(attributes)))
+    hidden = ["hidden"] * bool(_HIDING.search(attributes))
+    return reduce(or_, map(_name_bits, names.split() + hidden), _TAG_BITS.get(tag, 0))
+
+
+def _name_bits(name: str) -> int:
+    """A name such as `article-ad` or `sidebar-content` does not mark content."""
+    bits = sum({_TOKEN_BITS.get(token.lower(), 0) for token in _TOKEN.findall(name)})
+    return bits & ~_TOKEN_BITS["content"] or bits

@@ -8,6 +8,7 @@ words are filler, since the extractor looks at amounts of text and not at what i
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from random import Random
 
 from tillhouse.llm.dom_features import TOKEN_GROUPS
@@ -33,12 +34,15 @@ class _Page:
         # Where no markup helps, only an article of some length can be told from what surrounds it.
         self._is_marked = max(self._semantic, self._telling) > 0.8
         self._wordiness = random.choice([4, 25, 50, 50, 90, 200] if self._is_marked else [60, 90, 200])
+        # Where it does, sidebars, footers and comments may run many times as long as the article.
+        self._chatter = random.choice([1, 1, 3]) if self._is_marked else 1
 
     def html(self) -> str:
         top = self._some(self._header, self._menu, chance=0.75) + self._some(self._notice, self._advert, self._form)
         inside = self._chance(0.3)
         after = self._some(self._comments, self._teasers, self._form, self._advert)
-        middle = self._article(after if inside else "") + ("" if inside else after)
+        title, article = self._article(after if inside else "")
+        middle = article + ("" if inside else after)
         if self._chance(0.4):
             middle = self._box(middle, "content", "main")
         columns = [middle, *(self._sidebar() for _ in range(self._random.choice([0, 0, 1, 1, 2])))]
@@ -47,14 +51,18 @@ class _Page:
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         bottom = self._some(self._footer, chance=0.85) + self._some(self._notice, chance=0.15)
         if self._chance(0.04):
-            return middle
-        return self._wrapped(top + self._wrapped("".join(columns)) + bottom)
+            return title + middle
+        return self._wrapped(top + title + self._wrapped("".join(columns)) + bottom)
 
-    def _article(self, ending: str) -> str:
-        title = self._main(self._random.choice(["h1", "h1", "h1", "h2"]), 12) if self._chance(0.8) else ""
-        if title and self._chance(0.1):
-            title = self._box(title, "frame", "header")
+    def _article(self, ending: str) -> tuple[str, str]:
+        """The title if it stands above all columns, and the rest of the article."""
         tag = self._random.choice(["p"] * 6 + ["div", "div", "br"])
+        title = self._main(self._random.choice(["h1"] * 4 + ["h2", tag]), 12) if self._chance(0.8) else ""
+        above = ""
+        if title.startswith("<h1>") and self._chance(0.1):
+            above, title = self._box(title, None), ""
+        elif title and self._chance(0.1):
+            title = self._box(title, "frame", "header")
         parts = [self._main(tag, self._wordiness)]
         for _ in range(self._random.choice([0, 0, 1, 2, 3, 5, 8, 12, 25]) + (not self._is_marked)):
             parts.append(self._interlude() if self._chance(0.2) else "")
@@ -63,9 +71,9 @@ class _Page:
             parts = [self._box("".join(parts[at : at + 5]), None, "section") for at in range(0, len(parts), 5)]
         body = self._box("".join(parts), "content") if self._chance(0.3) else "".join(parts)
         if self._chance(0.1):
-            return title + body + ending
+            return above, title + body + ending
         ending = self._some(self._share, self._footer, chance=0.1) + ending
-        return self._box(title + body + ending, "content", "article")
+        return above, self._box(title + body + ending, "content", "article")
 
     def _interlude(self) -> str:
         """What stands between an article's paragraphs, whether as a part of it or not."""
@@ -89,13 +97,23 @@ class _Page:
         return self._box(name + self._some(lambda: self._other("p", 15), self._menu, self._form), "frame", "header")
 
     def _menu(self) -> str:
-        return self._box(self._links(2), "menu", "nav")
+        links = self._links(2)
+        return f"<p>{links}</p>" if "<ul>" not in links and self._chance(0.3) else self._box(links, "menu", "nav")
 
     def _share(self) -> str:
         return self._box(self._links(2), "prompt")
 
     def _teasers(self) -> str:
-        return self._box(self._some(lambda: self._other("h3", 3), chance=0.6) + self._links(10), "side", "aside")
+        def card() -> str:
+            return f'<{tag} class="card">{self._other("h3", 10, linked=True)}{self._other("p", 40)}</{tag}>'
+
+        tag = "article" if self._chance(self._semantic) else "div"
+        entries = self._several(card, 5) if self._chance(0.3) else self._links(10)
+        group, box = (None, "section") if self._chance(0.2) else ("side", "aside")
+        return self._box(self._heading() + entries, group, box)
+
+    def _heading(self) -> str:
+        return self._some(lambda: self._other(self._random.choice(["h2", "h3"]), 3), chance=0.6)
 
     def _sidebar(self) -> str:
         first = self._random.choice([self._teasers, self._blurb])()
@@ -116,18 +134,21 @@ class _Page:
 
     def _comments(self) -> str:
         signed, linked, tag = self._chance(0.7), self._chance(0.5), self._random.choice(["div", "div", "li", "article"])
+        plain, signature = self._chance(0.2), self._random.choice(["div", "br"])
+        remark = partial(self._other, self._random.choice(["p", "p", "div"]), 70 * self._chatter)
 
         def comment() -> str:
-            author = self._other("div", 3, linked=linked) if signed else ""
-            return self._box(author + self._other("p", 70), "comments", tag)
+            author = self._other(signature, 3, linked=linked) if signed else ""
+            return self._box(author + remark(), "comments", tag)
 
-        heading = self._some(lambda: self._other("h3", 2), chance=0.6)
-        plain = self._chance(0.15)
-        entries = self._several(lambda: self._other("p", 70) if plain else comment(), 7)
-        return self._box(heading + entries, "comments", "section")
+        entries = self._several(remark if plain else comment, 4 + 3 * self._chatter)
+        if tag == "li" and not plain:
+            entries = f"<ol>{entries}</ol>"
+        return self._box(self._heading() + entries, "comments", "section")
 
     def _blurb(self) -> str:
-        return self._other(self._random.choice(["p", "p", "br"]), self._random.choice([12, 30, 70]))
+        tag, words = self._random.choice(["p", "p", "br"]), self._random.choice([12, 30, 70]) * self._chatter
+        return self._several(lambda: self._other(tag, words), 2 * self._chatter - 1)
 
     def _links(self, words: int) -> str:
         if self._chance(0.3):
@@ -153,7 +174,12 @@ class _Page:
         tag = semantic_tag if self._chance(self._semantic) else "div"
         names = TOKEN_GROUPS[group].split() if group and self._chance(self._telling) else _NEUTRAL_NAMES
         named = self._chance(0.4) or (tag in ("div", "section", "li") and names is not _NEUTRAL_NAMES)
-        attributes = f' class="{self._random.choice(names)}"' if named else ""
+        classes = [self._random.choice(names)]
+        # Content is sometimes also named after what stands beside it, and other things after their content.
+        if group and names is not _NEUTRAL_NAMES and self._chance(0.06):
+            other = self._random.choice(["side", "prompt", "comments"]) if group == "content" else "content"
+            classes.append(self._random.choice(TOKEN_GROUPS[other].split()))
+        attributes = f' class="{" ".join(classes)}"' if named else ""
         return f"<{tag}{attributes}>{content}</{tag}>"
 
     def _wrapped(self, content: str) -> str:
