@@ -9,7 +9,8 @@ from itertools import combinations
 import pytest
 
 from tests.samples import line, lines_frame
-from tillhouse.matching.fuzzy import match_accounts
+from tillhouse.matching.fuzzy import match_accounts, score_pairs
+from tillhouse.sources.literals import literal_rows
 
 RESPELLINGS = (
     str.upper,
@@ -58,3 +59,36 @@ def test_respelled_accounts_are_joined_and_namesakes_are_not(spark, others, resp
     assert planted == {("John Smith", "John Smyth"), ("Mia Marr", "Mia Wolds")}
     true = {(f"{person}:a", f"{person}:b") for person in range(respelled)}
     assert len(found & true) >= 0.95 * max(len(true), len(found - planted))
+
+
+def test_people_who_moved_are_joined_under_a_frequent_name(spark):
+    def account(own, name, code, products):
+        return [line(0, customer_id=own, customer_name=name, postal_code=code, product_id=each) for each in products]
+
+    def word():
+        return "".join(rng.choice("bdklmrst") + rng.choice("aeo") for _ in range(3))
+
+    # A third of the accounts bear one name, and every product has six buyers or more.
+    rng, rows, people = random.Random(2), [], 200
+    for person in range(people):
+        products = ["best seller", *(f"P{person}:{number}" for number in range(3))]
+        rows += account(f"{person}:a", "John Smith", f"1{person}", products)
+        rows += account(f"{person}:b", "John Smith", f"2{person}" if person % 2 else None, products)
+        for other in range(3, 7):
+            products = [f"P{(person + other * number) % people}:{number}" for number in range(3)]
+            rows += account(f"{person}:{other}", f"{word()} {word()}", f"{other}{person}", products)
+
+    joined = match_accounts(lines_frame(spark, rows)).where("customer_id != person_id").collect()
+    assert {(row.person_id, row.customer_id) for row in joined} == {(f"{n}:a", f"{n}:b") for n in range(people)}
+
+
+def test_all_namesakes_with_the_same_habits_are_scored(spark, as_if_large):
+    rng = random.Random(1)
+    bought = {profile: set(rng.sample(range(30), rng.randrange(1, 21))) for profile in range(70)}
+    names = ("john smith", "john smyth")
+    rows = [(profile, rng.choice(names), None, str(product)) for profile in bought for product in bought[profile]]
+    found = score_pairs(literal_rows(spark, rows, "profile int, name string, place string, product_id string"))
+
+    sizes = [(a, b, len(bought[a] & bought[b]), len(bought[a] | bought[b])) for a, b in combinations(bought, 2)]
+    expected = [(a, b, both / either) for a, b, both, either in sizes if both >= 3 and 4 * both >= either]
+    assert sorted(found.select("profile_a", "profile_b", "habit_overlap").collect()) == expected

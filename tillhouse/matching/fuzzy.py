@@ -2,7 +2,8 @@
 
 Accounts that had the same name at the same postal code become one *profile* first. Then every two
 profiles are compared that used like-sounding names at one postal code, or for one product that few
-of that name would buy by chance. So neither a name nor an address alone ever makes a match.
+of that name would buy by chance. So are all with like-sounding names and the same buying habits,
+however frequent the name and the products. Neither a name nor an address alone ever makes a match.
 
 Nobody has labelled any pairs, so the model learns from decoys. The search runs again on copies in
 which every name has a stranger's family name, or a stranger's given name, which keeps households
@@ -12,7 +13,7 @@ likelier it is one person; the fewer pairs there are to learn from, the more a p
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import one_row_each
@@ -27,6 +28,9 @@ EVIDENCE = ("name_similarity", "place_overlap", "habit_overlap")
 REAL = "real"
 # The prior counts for as much as this many observed pairs of a kind.
 PRIOR_WEIGHT = 20
+# Two profiles have the same habits if they share this part of their products, and so many of them.
+HABIT_OVERLAP = 0.25
+HABIT_PRODUCTS = 3
 
 _PAIR = ["world", "profile_a", "profile_b"]
 _TRAIT = ["is_place", "trait"]
@@ -67,8 +71,11 @@ def score_pairs(purchases: DataFrame) -> DataFrame:
     """
     kinds = one_row_each({"is_place": F.lit(name == "place"), "trait": F.col(name)} for name in ("place", "product_id"))
     traits = materialize(purchases.select("profile", "name", kinds).where(F.isnotnull("trait")).distinct())
-    pairs = materialize(_look_alikes(traits.where("name != ''")))
-    compared = _with_overlaps(pairs, materialize(traits.drop("name").distinct()))
+    profile_traits = materialize(traits.drop("name").distinct())
+    pairs = materialize(_look_alikes(traits.where("name != ''"), materialize(_rarest_products(profile_traits))))
+    similarity = F.when(_same_habits(), F.col("name_similarity")).otherwise(F.col("telling_similarity"))
+    compared = _with_overlaps(pairs, profile_traits).withColumn("name_similarity", similarity)
+    compared = compared.where(F.isnotnull("name_similarity"))
     compared = materialize(compared.withColumn("kind", _kind()))
 
     real, decoys = F.count_if(F.col("world") == REAL), F.count_if(F.col("world") != REAL)
@@ -81,14 +88,17 @@ def score_pairs(purchases: DataFrame) -> DataFrame:
     return scored.select("profile_a", "profile_b", *EVIDENCE, "match_probability")
 
 
+def _same_habits() -> Column:
+    return (F.col("habit_overlap") >= HABIT_OVERLAP) & (F.col("shared_products") >= HABIT_PRODUCTS)
+
+
 def _kind() -> Column:
     """A pair's grade for each sort of evidence, given as what it adds to the prior log odds of a match."""
     name, habits = F.col("name_similarity"), F.col("habit_overlap")
-    same_habits = (habits >= 0.25) & (F.col("shared_products") >= 3)
     return F.struct(
         F.when(name == 1, 1.0).when(name >= 0.75, 0.0).when(name >= 0.6, -3.0).otherwise(-7.0).alias("name"),
         F.when(F.col("place_overlap") > 0, 2.5).otherwise(-3.5).alias("place"),
-        F.when(same_habits, 3.0).when(habits > 0, 0.5).otherwise(0.0).alias("habits"),
+        F.when(_same_habits(), 3.0).when(habits > 0, 0.5).otherwise(0.0).alias("habits"),
     )
 
 
@@ -118,20 +128,41 @@ def _sound(word: str) -> Column:
     return F.substring(F.soundex(word), 1, 3)
 
 
-def _look_alikes(traits: DataFrame) -> DataFrame:
-    """All pairs of profiles that share a sound and a telling trait, with their best `name_similarity`."""
+def _rarest_products(traits: DataFrame) -> DataFrame:
+    """So many of each profile's rarest products that any two profiles with the same habits share one.
+
+    This is the prefix filter of Xiao et al. (WWW 2008). Of a profile's `products`, taken rarest first,
+    `remaining` counts this one and those after it.
+    """
+    bought = traits.where("not is_place")
+    counted = lookup(bought, materialize(bought.groupBy("trait").count()), "trait")
+    own = Window.partitionBy("profile")
+    remaining = F.row_number().over(own.orderBy(F.desc("count"), "trait"))
+    ranked = counted.select("profile", "trait", remaining.alias("remaining"), F.count("*").over(own).alias("products"))
+    return ranked.where(F.col("remaining") >= F.greatest(F.lit(HABIT_PRODUCTS), HABIT_OVERLAP * F.col("products")))
+
+
+def _look_alikes(traits: DataFrame, rarest: DataFrame) -> DataFrame:
+    """All pairs of profiles that share a sound and have a telling trait in common, or may have the same habits.
+
+    `name_similarity` is the best of the names that met, and `telling_similarity` the best of those that
+    met at a telling trait, or null.
+    """
     spellings = materialize(traits.select("profile", "name").distinct())
     names = materialize(_real_and_decoy_names(spellings))
     sounds = names.groupBy("sound").agg((F.countDistinct("profile") - 1).alias("namesakes")).where("namesakes > 0")
     holders = traits.groupBy(*_TRAIT).agg((F.countDistinct("profile") - 1).alias("sharers")).where("sharers > 0")
 
-    leads = lookup(traits, materialize(lookup(names, materialize(sounds), "sound")), ["profile", "name"])
+    names = materialize(lookup(names, materialize(sounds), "sound"))
+    leads = lookup(traits, names, ["profile", "name"])
     leads = lookup(leads, materialize(holders), _TRAIT, traffic=traits)
-    # A product is no lead if chance alone would be expected to give it to another bearer of the name.
+    # One product tells nothing by itself if chance would be expected to give it to another bearer of the name.
     telling = F.col("is_place") | (F.col("namesakes") * F.col("sharers") < spellings.count())
-    block = F.xxhash64("sound", *_TRAIT).alias("block")
-    members = leads.where(telling).select(block, "world", "profile", "given", "family", "is_last")
-    members = materialize(members.distinct())
+    bearer = ["world", "profile", "given", "family", "is_last"]
+    by_trait = leads.where(telling).select(F.xxhash64("sound", *_TRAIT).alias("block"), *bearer)
+    by_habits = lookup(rarest, names, "profile")
+    by_habits = by_habits.select(F.xxhash64("sound", "trait").alias("block"), *bearer, "remaining", "products")
+    members = materialize(by_trait.unionByName(by_habits, allowMissingColumns=True).distinct())
 
     def side(suffix: str) -> DataFrame:
         return members.withColumnsRenamed({name: f"{name}_{suffix}" for name in members.columns[2:]})
@@ -143,7 +174,13 @@ def _look_alikes(traits: DataFrame) -> DataFrame:
     met = join_many(side("a"), side("b").drop("world"), "block").where("profile_a < profile_b")
     # Two names that only share a middle name are not alike.
     met = met.where("is_last_a or is_last_b")
-    return met.groupBy(*_PAIR).agg(F.max(F.least(similarity("given"), similarity("family"))).alias("name_similarity"))
+    # Two profiles share no more products than either has remaining at the rarest one that they share.
+    at_trait, most = F.isnull("remaining_a"), F.least("remaining_a", "remaining_b")
+    met = met.where(at_trait | (most >= HABIT_OVERLAP * (F.col("products_a") + F.col("products_b") - most)))
+    alike = F.least(similarity("given"), similarity("family"))
+    return met.groupBy(*_PAIR).agg(
+        F.max(alike).alias("name_similarity"), F.max(F.when(at_trait, alike)).alias("telling_similarity")
+    )
 
 
 def _with_overlaps(pairs: DataFrame, traits: DataFrame) -> DataFrame:
