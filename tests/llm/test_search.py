@@ -5,6 +5,9 @@ from __future__ import annotations
 from math import floor, inf, nan
 from random import Random
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from tests.compare import assert_same_rows
 from tests.llm.corpus import EMBEDDING, sql_rows, with_clashing_columns
 from tillhouse.llm import queries, sql
@@ -37,6 +40,23 @@ def test_odd_vectors_and_ties_across_many_blocks(spark, as_if_large):
     assert_same_rows(top_matches(vectors, vectors, k=5, block_postings=400), best_matches(expected, 5))
 
 
+def test_very_long_vectors_are_queries_and_candidates(spark):
+    components = [[1.0, 0.5], [-1.0, 0.25], [0.0, 1.0], [], [1e7, 0.0], [0.0, -(2.0**40)], [0.0, 0.0, -(2.0**55)]]
+    vectors = quantise(literal_rows(spark, [(i, vector, None) for i, vector in enumerate(components)], EMBEDDING))
+    expected = {i: {term: floor(256 * x) for term, x in enumerate(vector)} for i, vector in enumerate(components)}
+    assert_same_rows(top_matches(vectors, vectors, k=5), best_matches(expected, 5))
+
+
+def test_only_a_score_in_the_result_has_to_fit_a_bigint(spark):
+    huge = 2**62 + 1
+    weights = [[huge, huge], [huge, 1 - huge], [-huge, -huge], [0, -1], [huge, 0]]
+    rows = literal_rows(spark, [(i, [0, 1], vector) for i, vector in enumerate(weights)], SPARSE)
+    query = rows.where("vec_id = 0")
+    assert_same_rows(top_matches(query, rows.where("vec_id < 4"), k=2), [(0, 1, 1, huge), (0, 2, 3, -huge)])
+    with pytest.raises(SparkRuntimeException, match="vectors 0 and 4 does not fit"):
+        top_matches(query, rows, k=2).collect()
+
+
 def test_sparse_vectors_that_share_no_term_score_zero(spark):
     rng, terms = Random(1), range(10**9, 10**9 + 200)
     vectors = {i: {term: rng.choice([-9, -4, 3]) for term in rng.sample(terms, 3)} for i in range(150)}

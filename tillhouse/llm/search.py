@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 from math import ceil
 
 import numpy as np
@@ -25,8 +26,10 @@ from tillhouse.sources.scratch import materialize
 # The score arrays of so many queries are interleaved, so that one visit to a posting serves them all.
 QUERIES_AT_ONCE = 64
 # Below this squared length, no inner product or partial sum of two vectors overflows a bigint.
-MAX_SQUARED_LENGTH = 2.0**62
+# Longer vectors are searched apart, so that only their pairs may need unbounded integers.
+SAFE_SQUARED_LENGTH = 2.0**62
 
+_BIGINT = np.iinfo(np.int64)
 _VECTOR = ("vec_id", "terms", "weights")
 
 Postings = dict[int, tuple[np.ndarray, np.ndarray]]
@@ -36,12 +39,11 @@ def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """Sparse integer vectors: `vec_id`, and the `terms` whose `weights`, `floor(scale * x)`, are not 0.
 
     A vector takes no part if it or its id is null, if it holds a null or non-finite component, or
-    if it is so long that scores could overflow a bigint. Vectors may differ in size, or be empty.
+    if one of its weights does not fit a bigint. Vectors may differ in size, or be empty.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
     rows = embeddings.select(F.col("vec_id").cast("bigint"), scaled.alias("scaled"))
-    squared_length = F.aggregate("scaled", F.lit(0.0), lambda total, x: total + x * x)
-    usable = rows.where(F.isnotnull("vec_id") & (squared_length < MAX_SQUARED_LENGTH))
+    usable = rows.where(F.isnotnull("vec_id") & F.forall("scaled", lambda x: (x >= -(2.0**63)) & (x < 2.0**63)))
     postings = F.transform("scaled", lambda x, term: F.struct(term.alias("terms"), F.floor(x).alias("weights")))
     sparse = usable.select("vec_id", F.filter(postings, lambda posting: posting["weights"] != 0).alias("postings"))
     return sparse.select("vec_id", "postings.terms", "postings.weights")
@@ -55,6 +57,9 @@ def top_matches(queries: DataFrame, rows: DataFrame, k: int = 5, block_postings:
     no term and so scores 0. Ties go to the smaller id. Repeated rows count once; different vectors
     under one id are candidates, or contribute to that query's list, each on its own. With fewer
     than `k` candidates all are returned. Other columns are ignored.
+
+    All scores are exact. If one that belongs in the result does not fit a bigint, the job fails and
+    names the pair.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -75,9 +80,12 @@ def top_matches(queries: DataFrame, rows: DataFrame, k: int = 5, block_postings:
         dealt(for_each(rows, query_blocks), False, F.col("each"), own(row_blocks))
     )
     search = partial(_search_cells, k)
-    found = map_groups(cells, ["query_block", "row_block"], search, "query_id bigint, vec_id bigint, score bigint")
-    best = top_n(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k, "rank")
-    return best.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
+    schema = "query_id bigint, vec_id bigint, score bigint, overflow tinyint"
+    found = map_groups(cells, ["query_block", "row_block"], search, schema)
+    best = top_n(found, ["query_id"], [F.desc("score"), F.desc("overflow"), F.col("vec_id")], k, "rank")
+    refusal = F.format_string("The score of vectors %d and %d does not fit a bigint.", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(refusal))
+    return best.select("query_id", F.col("rank").cast("int"), "vec_id", score.alias("score"))
 
 
 def _block_count(vectors: DataFrame, block_postings: int) -> int:
@@ -85,19 +93,30 @@ def _block_count(vectors: DataFrame, block_postings: int) -> int:
 
 
 def _search_cells(k: int, batch: pa.RecordBatch, bounds: np.ndarray) -> Columns:
-    found = [np.empty((3, 0), np.int64)]
+    found = [np.empty((4, 0), np.int64)]
     for first, end in zip(bounds, bounds[1:]):
         cell = batch[first:end].sort_by([("is_query", "ascending"), ("vec_id", "ascending")])
         split = len(cell) - cell["is_query"].true_count
         if 0 < split < len(cell):
-            found += _search(cell[split:], cell[:split], k)
-    return dict(zip(("query_id", "vec_id", "score"), np.hstack(found)))
+            for queries, rows in product(_by_length(cell[split:]), _by_length(cell[:split])):
+                found += _search(queries, rows, k)
+    return dict(zip(("query_id", "vec_id", "score", "overflow"), np.hstack(found)))
+
+
+def _by_length(vectors: pa.RecordBatch) -> list[pa.RecordBatch]:
+    safe = _squared_lengths(vectors) < SAFE_SQUARED_LENGTH
+    return [vectors.filter(part) for part in (safe, ~safe) if part.any()]
 
 
 def _search(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> Iterator[np.ndarray]:
-    """The best of rows that are sorted by id, for a few queries at a time."""
-    kind = np.int32 if max(_greatest_squared_length(queries), _greatest_squared_length(rows)) < 2**31 else np.int64
-    excluded = np.iinfo(kind).min
+    """The best of rows that are sorted by id, for a few queries at a time.
+
+    A score beyond a bigint is given as the nearest one, with an overflow of 1 or -1.
+    """
+    # No inner product or partial sum exceeds the product of the two lengths.
+    bound = np.sqrt(_squared_lengths(queries).max(initial=1) * _squared_lengths(rows).max(initial=1))
+    kind = np.int32 if bound < 2**31 - 1 else np.int64 if bound < SAFE_SQUARED_LENGTH else object
+    excluded = -np.inf if kind is object else np.iinfo(kind).min
     index, row_ids = _invert(rows, kind), rows["vec_id"].to_numpy()
 
     for tile in (queries[start : start + QUERIES_AT_ONCE] for start in range(0, len(queries), QUERIES_AT_ONCE)):
@@ -110,7 +129,9 @@ def _search(queries: pa.RecordBatch, rows: pa.RecordBatch, k: int) -> Iterator[n
         scores, query_ids = np.ascontiguousarray(accumulators.T), tile["vec_id"].to_numpy()
         scores[query_ids[:, None] == row_ids] = excluded
         query, row = np.nonzero(_highest(scores, k) & (scores != excluded))
-        yield np.stack([query_ids[query], row_ids[row], scores[query, row]])
+        exact = scores[query, row].astype(np.result_type(kind, np.int64))
+        nearest = exact.clip(_BIGINT.min, _BIGINT.max)
+        yield np.stack([query_ids[query], row_ids[row], nearest, np.sign(exact - nearest)]).astype(np.int64)
 
 
 def _invert(vectors: pa.RecordBatch, kind: type) -> Postings:
@@ -128,9 +149,9 @@ def _spread(positions: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray
     return dense
 
 
-def _greatest_squared_length(vectors: pa.RecordBatch) -> float:
+def _squared_lengths(vectors: pa.RecordBatch) -> np.ndarray:
     weights, sizes = flat_lists(vectors["weights"])
-    return np.bincount(owners(sizes), np.square(weights, dtype=float), minlength=1).max()
+    return np.bincount(owners(sizes), np.square(weights, dtype=float), minlength=len(vectors))
 
 
 def _highest(scores: np.ndarray, k: int) -> np.ndarray:
