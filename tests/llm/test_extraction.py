@@ -67,8 +67,11 @@ def model(spark):
         ('<p title="a > b">1 < 2 <img alt="<3"> and 3 > 2<svg/>!</i></div>', ["1 < 2 and 3 > 2!"]),
         ("<!DOCTYPE html><?xml?><p>cut <a href=", ["cut"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ('<div data-tip="' + "<p>tip</p>" * 5_000 + '">text</div>', ["text"]),
+        ("<div data-tip='" + '<p class="tip">tip</p>' * 5_000 + "'>text</div>", ["text"]),
+        ('<p title="open>one<p title=\'open>two', ["one", "two"]),
     ],
-    ids=["inline", "references", "unshown", "angles", "cut off", "deep"],
+    ids=["inline", "references", "unshown", "angles", "cut off", "deep", "long value", "single quotes", "unclosed"],
 )
 def test_blocks_of_untidy_markup(markup, blocks):
     assert [text for text in Trees.parse([markup]).text if text] == blocks

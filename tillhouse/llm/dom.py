@@ -35,7 +35,8 @@ _ENDS = {
     "option": {"option"},
 }
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"<]*+(?:<[^"]{0,999}+)?"|=\s*+'[^'<]*+'|=)*+"""
+# A quoted value runs to its closing quote. Only if there is none does the tag end at the next ">".
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)"
     rf"|({'|'.join(_UNSHOWN)})(?=[\s>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
