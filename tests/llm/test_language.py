@@ -51,6 +51,24 @@ def test_a_score_does_not_depend_on_neighbours_or_on_where_the_bytes_are_cut(mod
     assert np.allclose(model.classifier.probabilities(pa.array(texts)), alone, atol=1e-5)
 
 
+def test_scores_are_calibrated_on_whole_texts(spark):
+    # Each made-up text ends in another language, so passages often mislead but whole texts do not.
+    rng, pairs = Random(3), [("north", "south"), ("south", "north")] * 100
+    rows = [(i, f"{prose(rng, 600, main)} {prose(rng, 200, other)}", main) for i, (main, other) in enumerate(pairs)]
+    docs = documents(spark, rows)
+    found = sorted(identify_languages(docs, fit_language_model(docs)).collect())
+    assert [row.lang_pred for row in found] == [main for main, _ in pairs]
+    assert np.mean([row.score for row in found]) > 0.95
+
+
+def test_passage_lengths_decide_how_much_of_a_text_is_learned(spark):
+    docs = documents(spark, [(i, prose(Random(i), 300, lang), lang) for i, lang in enumerate(SYLLABLES)])
+    short, whole = (fit_language_model(docs, passage_chars=[chars]).classifier for chars in (5, 10_000))
+    assert 0 < 10 * np.count_nonzero(short.embeddings) < np.count_nonzero(whole.embeddings)
+    with pytest.raises(ValueError, match="passage_chars"):
+        fit_language_model(docs, passage_chars=[])
+
+
 @pytest.mark.parametrize(
     "labelled, expected", [([], ("und", 0.0, False)), ([(1, "only one", "solo")], ("solo", 1.0, False))]
 )

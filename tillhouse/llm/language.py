@@ -1,11 +1,12 @@
 """Language identification, learned from the corpus's own labels, with calibrated rejection.
 
 The classifier is fitted on a bounded sample. It has a fixed size of a few megabytes and travels with
-the tasks, which score every whole text where it lies. No text is shuffled.
+the tasks, which score every whole text where it lies. Only the sample is shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,14 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import owners, ranges
+from tillhouse.llm.arrays import flat_lists, owners, ranges
 from tillhouse.llm.subwords import SubwordClassifier
 from tillhouse.llm.tasks import Columns, map_texts, schema_with
 from tillhouse.operators.joins import lookup
+from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.scratch import materialize
 
 UNDETERMINED = "und"
-# Each sampled document gives one passage of each of these lengths, so short texts are learned too.
+# By default a document trains with one passage of each of these lengths, so short texts are learned too.
 PASSAGE_CHARS = (12, 40, 120, 400)
 # One in so many sampled documents calibrates instead of training, in languages that have that many.
 CALIBRATION_FOLD = 5
@@ -36,25 +38,31 @@ class LanguageModel:
     min_score: float
 
 
-def fit_language_model(labelled: DataFrame, sample_size: int = 4000, min_score: float = 0.5) -> LanguageModel:
+def fit_language_model(
+    labelled: DataFrame, sample_size: int = 4000, min_score: float = 0.5, passage_chars: Sequence[int] = PASSAGE_CHARS
+) -> LanguageModel:
     """Learn from at most `sample_size` rows with a `lang` and a `text` that has a letter.
 
     The sample is chosen by a hash of the text, so copies count once, and evenly over the languages.
-    A part of it is held back to calibrate the scores, so that a score is the chance of being right.
+    A document trains with one passage of each length in `passage_chars`, or whole where it is shorter.
+    Some are held back, and their whole texts calibrate the scores to be the chance of being right.
     The default `min_score` then rejects just the predictions that are more likely wrong than right.
     """
-    sample = _sample_passages(labelled, sample_size).toArrow().combine_chunks()
+    if min(passage_chars, default=0) < 1:
+        raise ValueError("passage_chars must hold one length or more, each at least 1")
+    sample = _sample_passages(labelled, sample_size, passage_chars).toArrow().combine_chunks()
     if not sample.num_rows:
         return LanguageModel((), None, 0.0)
     sample = sample.sort_by([("lang", "ascending"), ("draw", "ascending")]).to_batches()[0]
     languages, sizes = np.unique(sample["lang"].to_numpy(False), return_counts=True)
-    passages, labels = sample["passages"].flatten(), owners(sizes * len(PASSAGE_CHARS))
-    held_back = np.repeat(ranges(np.ones_like(sizes), sizes) % CALIBRATION_FOLD == 0, len(PASSAGE_CHARS))
+    labels, held_back = owners(sizes), ranges(np.ones_like(sizes), sizes) % CALIBRATION_FOLD == 0
 
-    classifier = SubwordClassifier.train(passages.filter(~held_back), labels[~held_back], len(languages))
+    passages = sample["passages"].filter(~held_back).flatten()
+    classifier = SubwordClassifier.train(passages, np.repeat(labels[~held_back], len(passage_chars)), len(languages))
     classifier = classifier.compact()
     if held_back.any():
-        classifier = classifier.calibrated(passages.filter(held_back), labels[held_back])
+        logits, subwords = _whole_text_logits(classifier, labelled, sample["draw"].filter(held_back).to_numpy())
+        classifier = classifier.calibrated(logits, subwords, labels[held_back])
     return LanguageModel(tuple(languages), classifier, min_score)
 
 
@@ -80,7 +88,7 @@ def _has_letter(text: str) -> Column:
     return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
-def _sample_passages(labelled: DataFrame, sample_size: int) -> DataFrame:
+def _sample_passages(labelled: DataFrame, sample_size: int, passage_chars: Sequence[int]) -> DataFrame:
     """At most `sample_size` rows of a `lang`, a `draw` that stands for a text, and its `passages`."""
     rows = labelled.select("lang", "text").where(F.isnotnull("lang"))
     sizes = materialize(rows.groupBy("lang").agg(F.count("*").alias("documents")))
@@ -90,7 +98,7 @@ def _sample_passages(labelled: DataFrame, sample_size: int) -> DataFrame:
         .withColumn("draw", F.xxhash64("text"))
         .withColumn("place", F.pmod("draw", "documents"))
         .where((F.col("place") < sample_size) & _has_letter("text"))
-        .select("place", "lang", "draw", F.array(*map(_passage, PASSAGE_CHARS)).alias("passages"))
+        .select("place", "lang", "draw", F.array(*map(_passage, passage_chars)).alias("passages"))
         .distinct()
         .orderBy("place", "lang", "draw")
         .limit(sample_size)
@@ -103,6 +111,23 @@ def _passage(chars: int) -> Column:
     return F.substring("text", (F.pmod(F.xxhash64("draw", F.lit(chars)), places) + 1).cast("int"), chars)
 
 
+def _whole_text_logits(
+    classifier: SubwordClassifier, docs: DataFrame, draws: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The logits and number of subwords of the text behind each draw. The texts stay in the tasks."""
+
+    def score(batch: pa.RecordBatch) -> Columns:
+        logits, subwords = classifier.logits(batch["text"])
+        return {"draw": batch["draw"], "logits": logits.tolist(), "subwords": subwords}
+
+    wanted = F.broadcast(literal_rows(docs.sparkSession, zip(draws.tolist()), "draw bigint"))
+    texts = docs.select(F.xxhash64("text").alias("draw"), "text").join(wanted, "draw", "semi").distinct()
+    scored = map_texts(texts, score, "draw bigint, logits array<double>, subwords bigint").toArrow().sort_by("draw")
+    scored = scored.take(np.searchsorted(scored["draw"].to_numpy(), draws))
+    logits, _ = flat_lists(scored["logits"].combine_chunks())
+    return logits.reshape(len(draws), -1), scored["subwords"].to_numpy()
+
+
 def _predict(rows: DataFrame, carried: list[str], model: LanguageModel) -> DataFrame:
     schema = schema_with(rows, carried, "lang_pred string, score double, rejected boolean")
     return map_texts(rows.withColumn("has_letter", _has_letter("text")), partial(_score, model), schema)

@@ -69,9 +69,8 @@ class SubwordClassifier:
             bias -= error.mean(axis=0)
         return cls(embeddings, output, bias)
 
-    def calibrated(self, texts: pa.Array, labels: np.ndarray) -> SubwordClassifier:
-        """With the temperature that makes these texts, which it was not trained on, the most likely."""
-        logits, subwords = self.logits(texts)
+    def calibrated(self, logits: np.ndarray, subwords: np.ndarray, labels: np.ndarray) -> SubwordClassifier:
+        """With the temperature that makes the labels most likely, given the `logits` of texts it was not trained on."""
         trials = [
             replace(self, sharpness=sharpness, growth=growth, saturation=max(int(subwords.max()), 1))
             for growth in np.linspace(0, 1, 6)
