@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from tests.samples import line, lines_frame
+from tillhouse.matching import fuzzy
 from tillhouse.matching.fuzzy import match_accounts, score_pairs
 from tillhouse.sources.literals import literal_rows
 
@@ -92,3 +93,18 @@ def test_all_namesakes_with_the_same_habits_are_scored(spark, as_if_large):
     sizes = [(a, b, len(bought[a] & bought[b]), len(bought[a] | bought[b])) for a, b in combinations(bought, 2)]
     expected = [(a, b, both / either) for a, b, both, either in sizes if both >= 3 and 4 * both >= either]
     assert sorted(found.select("profile_a", "profile_b", "habit_overlap").collect()) == expected
+
+
+def test_namesakes_with_nothing_in_common_never_reach_the_pairing(spark, monkeypatch):
+    paired, join_many = set(), fuzzy.join_many
+
+    def watched(left, right, key):
+        if key == "block":
+            paired.update(row.profile_a for row in left.collect())
+        return join_many(left, right, key)
+
+    monkeypatch.setattr(fuzzy, "join_many", watched)
+    rows = [(own, "john smith", None, f"{max(own, 1)}:{number}") for own in range(20) for number in range(8)]
+    found = score_pairs(literal_rows(spark, rows * 2, "profile int, name string, place string, product_id string"))
+    assert found.select("profile_a", "profile_b", "habit_overlap").collect() == [(0, 1, 1.0)]
+    assert paired == {0, 1}

@@ -49,7 +49,7 @@ def match_accounts(lines: DataFrame, min_probability: float = 0.8) -> DataFrame:
     accounts = seen.select("customer_id").distinct()
     accounts = materialize(describe_groups(accounts, "customer_id", equal, profile=F.min("customer_id")))
 
-    pairs = score_pairs(lookup(seen, accounts, "customer_id"))
+    pairs = score_pairs(materialize(lookup(seen, accounts, "customer_id").drop("customer_id")))
     matches = materialize(pairs.where(F.col("match_probability") >= min_probability))
     either_side = one_row_each(
         {"profile": F.col(f"profile_{own}"), "best_match": F.col(f"profile_{other}")} for own, other in ("ab", "ba")
@@ -69,10 +69,9 @@ def score_pairs(purchases: DataFrame) -> DataFrame:
 
     `purchases` has rows of a `profile`, a plain `name`, a `place` and a `product_id`.
     """
-    kinds = one_row_each({"is_place": F.lit(name == "place"), "trait": F.col(name)} for name in ("place", "product_id"))
-    traits = materialize(purchases.select("profile", "name", kinds).where(F.isnotnull("trait")).distinct())
-    profile_traits = materialize(traits.drop("name").distinct())
-    pairs = materialize(_look_alikes(traits.where("name != ''"), materialize(_rarest_products(profile_traits))))
+    traits = _numbered_traits(purchases)
+    profile_traits = traits.where("is_first").select("profile", *_TRAIT)
+    pairs = materialize(_look_alikes(traits.where("name != ''"), materialize(_rarest_products(traits))))
     similarity = F.when(_same_habits(), F.col("name_similarity")).otherwise(F.col("telling_similarity"))
     compared = _with_overlaps(pairs, profile_traits).withColumn("name_similarity", similarity)
     compared = compared.where(F.isnotnull("name_similarity"))
@@ -88,6 +87,26 @@ def score_pairs(purchases: DataFrame) -> DataFrame:
     return scored.select("profile_a", "profile_b", *EVIDENCE, "match_probability")
 
 
+def _numbered_traits(purchases: DataFrame) -> DataFrame:
+    """Each `profile` and `name` with its places and products, stored, each as the number `trait`.
+
+    `is_first` marks one row per profile and trait. `holders` counts the profiles with the trait, and
+    `sharers` those that have it under a name, less one.
+    """
+    places = purchases.selectExpr("profile", "name", "true as is_place", "place as trait").distinct()
+    products = purchases.selectExpr("profile", "name", "false as is_place", "product_id as trait")
+    # Empty and missing names come last, so the first row has a name if any has.
+    own = Window.partitionBy("profile", *_TRAIT).orderBy(F.desc("name"))
+    marks = {"is_first": F.row_number().over(own) == 1, "repeats": F.lag("name").over(own).eqNullSafe(F.col("name"))}
+    marked = places.union(products).where(F.isnotnull("trait")).withColumns(marks)
+    traits = materialize(marked.where("is_first or not repeats").drop("repeats"))
+
+    counts = F.count("*").alias("holders"), (F.count_if(F.col("name") != "") - 1).alias("sharers")
+    counted = traits.where("is_first").groupBy(*_TRAIT).agg(*counts)
+    numbers = materialize(counted.withColumn("number", F.monotonically_increasing_id()))
+    return materialize(lookup(traits, numbers, _TRAIT).drop("trait").withColumnRenamed("number", "trait"))
+
+
 def _same_habits() -> Column:
     return (F.col("habit_overlap") >= HABIT_OVERLAP) & (F.col("shared_products") >= HABIT_PRODUCTS)
 
@@ -134,35 +153,48 @@ def _rarest_products(traits: DataFrame) -> DataFrame:
     This is the prefix filter of Xiao et al. (WWW 2008). Of a profile's `products`, taken rarest first,
     `remaining` counts this one and those after it.
     """
-    bought = traits.where("not is_place")
-    counted = lookup(bought, materialize(bought.groupBy("trait").count()), "trait")
     own = Window.partitionBy("profile")
-    remaining = F.row_number().over(own.orderBy(F.desc("count"), "trait"))
-    ranked = counted.select("profile", "trait", remaining.alias("remaining"), F.count("*").over(own).alias("products"))
-    return ranked.where(F.col("remaining") >= F.greatest(F.lit(HABIT_PRODUCTS), HABIT_OVERLAP * F.col("products")))
+    remaining = F.row_number().over(own.orderBy(F.desc("holders"), "trait"))
+    bought = traits.where("is_first and not is_place").select("profile", "trait", "holders")
+    ranked = bought.withColumns({"remaining": remaining, "products": F.count("*").over(own)})
+    is_rare = F.col("remaining") >= F.greatest(F.lit(HABIT_PRODUCTS), HABIT_OVERLAP * F.col("products"))
+    return ranked.where(is_rare & (F.col("holders") > 1)).drop("holders")
 
 
-def _look_alikes(traits: DataFrame, rarest: DataFrame) -> DataFrame:
-    """All pairs of profiles that share a sound and have a telling trait in common, or may have the same habits.
+def _block_members(traits: DataFrame, rarest: DataFrame) -> DataFrame:
+    """The names that are not alone in a `block`, which is a sound with a telling trait or with a rare product.
 
-    `name_similarity` is the best of the names that met, and `telling_similarity` the best of those that
-    met at a telling trait, or null.
+    Nearly all blocks hold a single name. So blocks are filled with the names' numbers, and only those
+    that turn out to have company are spelled out.
     """
     spellings = materialize(traits.select("profile", "name").distinct())
-    names = materialize(_real_and_decoy_names(spellings))
+    names = materialize(_real_and_decoy_names(spellings).withColumn("bearer", F.monotonically_increasing_id()))
     sounds = names.groupBy("sound").agg((F.countDistinct("profile") - 1).alias("namesakes")).where("namesakes > 0")
-    holders = traits.groupBy(*_TRAIT).agg((F.countDistinct("profile") - 1).alias("sharers")).where("sharers > 0")
+    bearers = materialize(lookup(names.select("profile", "name", "sound", "bearer"), materialize(sounds), "sound"))
 
-    names = materialize(lookup(names, materialize(sounds), "sound"))
-    leads = lookup(traits, names, ["profile", "name"])
-    leads = lookup(leads, materialize(holders), _TRAIT, traffic=traits)
+    shared = traits.where("sharers > 0").select("profile", "name", *_TRAIT, "sharers")
     # One product tells nothing by itself if chance would be expected to give it to another bearer of the name.
     telling = F.col("is_place") | (F.col("namesakes") * F.col("sharers") < spellings.count())
-    bearer = ["world", "profile", "given", "family", "is_last"]
-    by_trait = leads.where(telling).select(F.xxhash64("sound", *_TRAIT).alias("block"), *bearer)
-    by_habits = lookup(rarest, names, "profile")
-    by_habits = by_habits.select(F.xxhash64("sound", "trait").alias("block"), *bearer, "remaining", "products")
-    members = materialize(by_trait.unionByName(by_habits, allowMissingColumns=True).distinct())
+    by_trait = lookup(shared, bearers, ["profile", "name"]).where(telling)
+    by_trait = by_trait.select(F.xxhash64("sound", *_TRAIT).alias("block"), "bearer")
+    by_habits = lookup(rarest, bearers.select("profile", "sound", "bearer"), "profile")
+    by_habits = by_habits.select(F.xxhash64("sound", "trait").alias("block"), "bearer", "remaining", "products")
+
+    entries = by_trait.unionByName(by_habits, allowMissingColumns=True)
+    sized = entries.withColumn("size", F.count("*").over(Window.partitionBy("block")))
+    in_company = materialize(sized.where("size > 1").drop("size"))
+    spelling = ["world", "profile", "given", "family", "is_last"]
+    members = lookup(in_company, names.select("bearer", *spelling), "bearer")
+    return materialize(members.select("block", *spelling, "remaining", "products").distinct())
+
+
+def _look_alikes(traits: DataFrame, rarest: DataFrame) -> DataFrame:
+    """All pairs of profiles that share a sound and have a telling trait in common, or may have the same habits.
+
+    `name_similarity` is the best of the names that met, and `telling_similarity` the best of those that
+    met at a telling trait, or null.
+    """
+    members = _block_members(traits, rarest)
 
     def side(suffix: str) -> DataFrame:
         return members.withColumnsRenamed({name: f"{name}_{suffix}" for name in members.columns[2:]})
