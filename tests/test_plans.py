@@ -7,14 +7,19 @@ from datetime import date
 
 import pytest
 
+from tests.compare import assert_same_rows
 from tests.samples import line, lines_frame
+from tillhouse.operators.packed_ids import PackedIds
 from tillhouse.reports import panels
 from tillhouse.reports.selection import Selection
+from tillhouse.sources.literals import literal_rows
+from tillhouse.sources.loads import ChangedKeys
+from tillhouse.sources.storage import clustered_if_scattered
 from tillhouse.sources.tables import read_order_lines
 from tillhouse.warehouse import layers, marts
 from tillhouse.warehouse.dimensions import CUSTOMER
 from tillhouse.warehouse.sales import StarSales, read_sales
-from tillhouse.warehouse.staging import read_staged
+from tillhouse.warehouse.staging import read_staged, stage
 
 JANUARY = Selection(date(2023, 1, 1), date(2023, 1, 31), ["East", "West"], ["Stationery"])
 
@@ -59,3 +64,29 @@ def test_a_report_on_the_star_skips_other_months_and_unused_dimensions(spark, wa
     plan = plan_of(panels.kpis(StarSales(star), JANUARY))
     assert re.search(r"PartitionFilters: \[[^]]*order_month_key#\d+ >= 202301", plan)
     assert set(re.findall(r"/(dim_\w+)]", plan)) == {"dim_location", "dim_product"}
+
+
+def test_rows_stay_in_place_when_the_changed_ids_only_fit_packed(spark, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    changed = [(key,) for key in (None, -(2**63), -1_025, -1, 63, 64, 1_024, 2**63 - 1)]
+    others = [(key,) for key in (-1_024, -64, 0, 1, 127, 1_023, 2**62, 2**63 - 2)]
+    keys = ChangedKeys(literal_rows(spark, changed * 2, "id bigint"))
+    rows = literal_rows(spark, changed + others, "id bigint")
+    for found, expected in ((keys.among(rows), changed), (keys.others(rows), others)):
+        assert "BroadcastHashJoin" in plan_of(found) and "hashpartitioning" not in plan_of(found)
+        assert {tuple(row) for row in found.collect()} == set(expected) and found.count() == len(expected)
+    assert PackedIds.of(rows, max_runs=2) is None
+
+
+def test_only_copies_are_shuffled_when_the_repeated_ids_only_fit_packed(spark, configure, plan_of):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    kept = [line(1), line(2), line(None)]
+    staged = stage(lines_frame(spark, [*kept, line(2, sales=99.0), line(None, sales=99.0)]))
+    assert "Union" in plan_of(staged)
+    assert_same_rows(staged, [row.values() for row in kept])
+
+
+def test_only_scattered_rows_are_shuffled_into_their_folders(spark, plan_of):
+    for folder, is_shuffled in (("id div 8", False), ("id % 8", True)):
+        rows = spark.range(64, numPartitions=8).selectExpr(f"{folder} as folder")
+        assert ("Exchange" in plan_of(clustered_if_scattered(rows, "folder"))) == is_shuffled

@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 from tillhouse.operators.concurrency import run_together
 from tillhouse.operators.ordering import first_per_key
 from tillhouse.sources.literals import literal_rows
-from tillhouse.sources.loads import ChangedKeys, KeyedTable, Load, discard_pending_load, finish_pending_load
+from tillhouse.sources.loads import (
+    BLOCK,
+    ChangedKeys,
+    KeyedTable,
+    Load,
+    discard_pending_load,
+    finish_pending_load,
+    write_blocks,
+)
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Warehouse
-from tillhouse.warehouse.staging import stage, trim_names
+from tillhouse.warehouse.staging import Staging, trim_names
 
 _VERSION = "row_id bigint, changed_at timestamp_ntz, last_change_id bigint, is_deleted boolean, in_export boolean"
 
@@ -35,10 +43,18 @@ class LineTable:
 
     def start_from(self, warehouse: Warehouse, export: DataFrame) -> None:
         """Write the table anew from the raw export. Any change beats a line of the export."""
-        lines = stage(export).withColumns({"last_change_id": F.lit(None).cast("bigint"), "origin": F.lit("export")})
+        staged = self.in_blocks(Staging.of(export), export.count()).lines()
+        lines = staged.withColumns({"last_change_id": F.lit(None).cast("bigint"), "origin": F.lit("export")})
         discard_pending_load(warehouse)
         self._forget_changes(warehouse)
-        self._lines.create(warehouse, lines.select(*self.columns), expected_rows=export.count())
+        write_blocks(warehouse, self.name, lines.select(*self.columns, BLOCK))
+
+    def in_blocks(self, staging: Staging, expected_rows: int) -> Staging:
+        """The staged lines cut into this table's blocks. Those that come in the order of their ids stay in place."""
+        cut = partial(self._lines.cut, expected_rows=expected_rows)
+        scanned = None if staging.scanned is None else cut(staging.scanned, scanned=True)
+        shuffled = None if staging.shuffled is None else cut(staging.shuffled)
+        return Staging(scanned, shuffled, staging.source)
 
     def adopt(self, warehouse: Warehouse) -> None:
         """Start from the table as it is if a build wrote it last. Otherwise nothing changes."""

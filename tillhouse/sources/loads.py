@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.concurrency import run_together
 from tillhouse.operators.joins import fits_broadcast, join_on
+from tillhouse.operators.packed_ids import PackedIds
 from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.storage import PartitionBy, Warehouse, clustered_by, partitions_of
+from tillhouse.sources.storage import PartitionBy, Warehouse, clustered_by, clustered_if_scattered, partitions_of
 
 BLOCK = "block"
 PENDING = "pending"
@@ -31,6 +32,11 @@ def block_of(position: str, width: int, blocks: int) -> Column:
     return F.pmod(run, F.lit(blocks)).cast("int")
 
 
+def write_blocks(warehouse: Warehouse, table: str, rows: DataFrame, **notes: Any) -> DataFrame:
+    """Write a table anew from rows that `KeyedTable.cut` gave their blocks, and return it without those."""
+    return warehouse.replace(table, rows, BLOCK, layout=rows.schema[BLOCK].metadata, **notes).drop(BLOCK)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, cut into blocks so that a load rewrites only those it touches.
@@ -48,8 +54,16 @@ class KeyedTable:
 
     def create(self, warehouse: Warehouse, rows: DataFrame, expected_rows: int = 0) -> None:
         """Write the table anew, with blocks wide enough for `expected_rows` to go round once."""
+        write_blocks(warehouse, self.name, self.cut(rows, expected_rows))
+
+    def cut(self, rows: DataFrame, expected_rows: int = 0, *, scanned: bool = False) -> DataFrame:
+        """The rows lying together by a new column for their block, whose metadata is the layout.
+
+        Rows that are `scanned`, and so cheap to look at twice, are only shuffled if they do not lie so already.
+        """
         layout = self._layout(expected_rows)
-        warehouse.replace(self.name, clustered_by(self._in_blocks(rows, layout), BLOCK), BLOCK, layout=layout)
+        placed = self._in_blocks(rows, layout).withMetadata(BLOCK, layout)
+        return clustered_if_scattered(placed, BLOCK) if scanned else clustered_by(placed, BLOCK)
 
     def read(self, warehouse: Warehouse, blocks: list[int] | None = None) -> DataFrame:
         """The rows of these blocks, by default of all."""
@@ -91,8 +105,10 @@ class ChangedKeys:
     """The stored keys whose rows a load replaces. Null is a key like any other."""
 
     def __init__(self, keys: DataFrame):
-        self._are_few = fits_broadcast(keys)
-        self._keys = F.broadcast(keys) if self._are_few else keys
+        fits = fits_broadcast(keys)
+        self._keys = F.broadcast(keys) if fits else keys
+        self._packed = None if fits else PackedIds.of(keys)
+        self._are_few = fits or self._packed is not None
 
     def among(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
@@ -105,7 +121,7 @@ class ChangedKeys:
     def replace(self, stored: DataFrame, new: DataFrame, partition_by: PartitionBy) -> DataFrame:
         """The `stored` rows of all other keys and the `new` rows, lying together by partition.
 
-        If the keys fit a broadcast, the rows that stay go from file to file without a shuffle.
+        If the keys fit a broadcast, plain or packed, the rows that stay go from file to file without a shuffle.
         """
         kept = self.others(stored)
         if self._are_few:
@@ -113,6 +129,8 @@ class ChangedKeys:
         return clustered_by(kept.unionByName(new), partition_by)
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._packed:
+            return self._packed.mark(rows, "_changed").where(F.col("_changed") == (how == "semi")).drop("_changed")
         return join_on(rows, self._keys, self._keys.columns, how, null_safe=self._keys.columns)
 
 

@@ -120,6 +120,13 @@ def clustered_by(rows: DataFrame, partition_by: PartitionBy) -> DataFrame:
     return rows.hint("rebalance", *_levels(partition_by))
 
 
+def clustered_if_scattered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """`clustered_by` for scanned rows, unless they lie so close together that it would hardly save files."""
+    pieces = rows.select(F.spark_partition_id().alias("_task"), partition_by).distinct()
+    files, tasks, folders = pieces.agg(F.count("*"), F.countDistinct("_task"), F.countDistinct(partition_by)).first()
+    return rows if files <= 2 * (tasks + folders) else clustered_by(rows, partition_by)
+
+
 def partitions_of(rows: DataFrame, partition_by: PartitionBy) -> list:
     """The partitions that the rows fall into: one value per folder, however many rows there are."""
     found = rows.select(*_levels(partition_by)).distinct().collect()

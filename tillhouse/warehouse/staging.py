@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import ascending, union_all
 from tillhouse.operators.joins import fits_broadcast
 from tillhouse.operators.ordering import first_per_key
+from tillhouse.operators.packed_ids import PackedIds
 from tillhouse.operators.repeats import repeated_ids
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.sources.scratch import materialize
@@ -39,20 +40,23 @@ class Staging:
     def of(cls, raw: DataFrame, through: str = LINE_COLUMNS[-1]) -> Staging:
         """Stage a stored export.
 
-        Few row ids repeat, and they are found from that column alone. If they fit a broadcast,
-        only their lines are shuffled; for all others, filters and column pruning reach the files.
-        If not, every line is shuffled once.
+        Few row ids repeat, and they are found from that column alone. If they fit a broadcast, plain
+        or packed, only their lines are shuffled; for all others, filters and column pruning reach the
+        files. If not, every line is shuffled once.
 
         Later columns only break ties between earlier ones. So a job that needs no column after
         `through` can say so and gets the same lines, while the rest is never read.
         """
         lines = raw.select(*_columns_through(through))
         repeated = materialize(repeated_ids(lines, "row_id"))
-        if not fits_broadcast(repeated):
+        if fits_broadcast(repeated):
+            marked = lines.join(F.broadcast(repeated.toDF("_repeated")), F.col("row_id") == F.col("_repeated"), "left")
+            has_copies = F.col("row_id").eqNullSafe(F.col("_repeated"))
+        elif packed := PackedIds.of(repeated):
+            marked, has_copies = packed.mark(lines, "_repeated"), F.col("_repeated") | F.isnull("row_id")
+        else:
             return cls(shuffled=trim_names(least_copy(lines)))
 
-        marked = lines.join(F.broadcast(repeated.toDF("_repeated")), F.col("row_id") == F.col("_repeated"), "left")
-        has_copies = F.col("row_id").eqNullSafe(F.col("_repeated"))
         single, copies = (marked.where(part).drop("_repeated") for part in (~has_copies, has_copies))
         return cls(trim_names(single), trim_names(least_copy(copies)))
 
