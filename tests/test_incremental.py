@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.faults import files_of, stop_at
-from tests.samples import change, changes_frame, line, lines_frame
+from tests.samples import change, changes_frame, line, lines_frame, write_tables
 from tillhouse.incremental import monthly, star
 from tillhouse.incremental.dimensions import upsert_members
 from tillhouse.incremental.lines import LineTable
@@ -109,6 +109,20 @@ def test_a_load_neither_reads_nor_rewrites_the_other_blocks_of_a_month(spark, wa
     assert_same_rows(facts, [(untouched, 10.0), (corrected, 1.0), (corrected + 1, 10.0)])
 
 
+def test_the_first_load_after_a_build_in_blocks_leaves_the_other_blocks_of_staging(spark, warehouse, tmp_path):
+    data_dir = write_tables(tmp_path / "data", order_lines=[line(1), line(1), line(70_000)])
+    # The second build must forget the first one's change, although that is the later of the two.
+    for hour in (9, 1):
+        layers.write_through(layers.STAGING, warehouse, star.stage_for_loads(spark, data_dir).lines())
+        files = files_of(warehouse.path("stg_order_lines"))
+        star.stage_changes(warehouse, changes_frame(spark, [change(hour, 70_000, hour=hour, sales=float(hour))]))
+        assert {file.parent.name for file in files ^ files_of(warehouse.path("stg_order_lines"))} == {"block=1"}
+        assert_same_rows(star.STAGED_LINES.read(warehouse).select("row_id", "sales"), [(1, 10.0), (70_000, hour * 1.0)])
+
+    star.stage_changes(warehouse, changes_frame(spark, [change(2, 70_000, hour=0, is_deleted=True)]))
+    assert star.STAGED_LINES.read(warehouse).count() == 2
+
+
 @pytest.mark.thorough
 def test_a_rebuilt_star_keeps_nothing_of_a_stopped_load(spark, warehouse):
     layers.write_through(layers.FACT, warehouse, lines_frame(spark, [line(1)]))

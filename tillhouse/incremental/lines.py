@@ -62,6 +62,9 @@ class LineTable:
         if not self._lines.has_blocks(warehouse):
             self._forget_changes(warehouse)
             self._lines.adopt(warehouse)
+        elif warehouse.note(self.name, "is_fresh"):
+            self._forget_changes(warehouse)
+            warehouse.write_note(self.name, "is_fresh", False)
 
     def merge(self, load: Load, changes: DataFrame) -> MergedLines:
         """Insert, replace and delete lines. Only the blocks that they lie in are read and rewritten."""

@@ -8,7 +8,7 @@ from tillhouse.incremental import monthly
 from tillhouse.incremental.dimensions import upsert_members
 from tillhouse.incremental.history import line_history
 from tillhouse.incremental.lines import LineTable, by_arrival
-from tillhouse.incremental.star import load_changes
+from tillhouse.incremental.star import load_changes, stage_for_loads
 from tillhouse.sources.loads import atomic_load
 from tillhouse.sources.schemas import LINE_COLUMNS
 from tillhouse.sources.scratch import scratch_scope
@@ -42,7 +42,7 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact after the feed has been loaded into the star, with all earlier keys unchanged."""
     warehouse = Warehouse.for_job(spark, "fact_incremental_load")
-    layers.write_through(layers.FACT, warehouse, stage_export(spark, data_dir).lines())
+    layers.write_through(layers.FACT, warehouse, stage_for_loads(spark, data_dir).lines())
     load_changes(warehouse, read_order_changes(spark, data_dir))
     return warehouse.read(FACT_TABLE).select(*FACT_COLUMNS)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import date_key
 from tillhouse.incremental.dimensions import new_days, new_members
@@ -20,10 +20,11 @@ from tillhouse.quality.rules import REFERENTIAL_CHECKS
 from tillhouse.sources.loads import ChangedKeys, Load, atomic_load
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Warehouse, in_partitions, partitions_of
+from tillhouse.sources.tables import read_order_lines
 from tillhouse.warehouse.dimensions import CALENDAR_TABLE, KEYED_DIMENSIONS, Dimension
 from tillhouse.warehouse.fact import FACT_FOLDERS, FACT_TABLE, build_fact, with_folders
 from tillhouse.warehouse.layers import Tables, read_star
-from tillhouse.warehouse.staging import STAGING_TABLE
+from tillhouse.warehouse.staging import STAGING_TABLE, Staging, stage_export
 
 STAGED_LINES = LineTable(STAGING_TABLE)
 UNLOADED_TABLE = "unloaded_lines"
@@ -33,6 +34,11 @@ class BrokenReferenceError(RuntimeError):
     """A load would leave facts whose key is missing from its dimension. The star was not changed."""
 
 
+def stage_for_loads(spark: SparkSession, data_dir: str) -> Staging:
+    """A data folder's export staged for a build that loads will follow, in the blocks that they work on."""
+    return STAGED_LINES.in_blocks(stage_export(spark, data_dir), read_order_lines(spark, data_dir).count())
+
+
 def load_changes(warehouse: Warehouse, changes: DataFrame) -> None:
     """Stage the changes, append new members and days, and rewrite the blocks of the fact that they touch."""
     stage_changes(warehouse, changes)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,8 @@ HOT_KEY_PROBE = 0.01
 SLICES_PER_PARTITION = 4
 # For a session that sets no limit. Spark's own default is lower, but is meant for compressed files.
 DEFAULT_BROADCAST_LIMIT = "64m"
+# The most of a table that one task holds in a hash table, which cannot spill.
+MAX_HASHED_BYTES = 32 << 20
 
 _BYTE_UNITS = {"": 0, "k": 10, "m": 20, "g": 30, "t": 40}
 
@@ -45,6 +47,11 @@ def those_that_fit(tables: Mapping[str, DataFrame]) -> set[str]:
     limit = broadcast_limit(next(iter(tables.values())).sparkSession)
     if limit < 0:
         return set()
+    return {name for name, size in sizes_of(tables).items() if size <= limit}
+
+
+def sizes_of(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """Each table's bytes, uncompressed, measured in one query."""
 
     def size(name: str, table: DataFrame) -> DataFrame:
         row_bytes = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
@@ -53,7 +60,7 @@ def those_that_fit(tables: Mapping[str, DataFrame]) -> set[str]:
                 row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
         return table.agg(F.lit(name).alias("name"), F.zeroifnull(F.sum(row_bytes)).alias("bytes"))
 
-    return {row.name for row in union_all(starmap(size, tables.items())).collect() if row.bytes <= limit}
+    return dict(union_all(starmap(size, tables.items())).collect())
 
 
 @dataclass(frozen=True)
@@ -67,12 +74,22 @@ class LookupPlan:
 
     keys: tuple[str, ...]
     hot_keys: DataFrame | None
+    method: str = "merge"
 
     @classmethod
     def choose(cls, rows: DataFrame, table: DataFrame, keys: str | Sequence[str]) -> LookupPlan:
         keys = (keys,) if isinstance(keys, str) else tuple(keys)
         return cls.broadcast(keys) if fits_broadcast(table) else cls.salted(rows, keys)
 
+    @classmethod
+    def for_size(cls, rows: DataFrame, keys: tuple[str, ...], table_bytes: int) -> LookupPlan:
+        """For a measured table with one row per key. If a task can hold its share, the rows are not sorted."""
+        spark = rows.sparkSession
+        if table_bytes <= broadcast_limit(spark):
+            return cls.broadcast(keys)
+        hashes = table_bytes <= MAX_HASHED_BYTES * shuffle_partitions(spark)
+        return replace(cls.salted(rows, keys), method="shuffle_hash" if hashes else "merge")
+
     @classmethod
     def broadcast(cls, keys: tuple[str, ...]) -> LookupPlan:
         """For a table that has been measured to fit."""
@@ -99,7 +116,7 @@ class LookupPlan:
 
         salted, copied = sliced(rows, _own_slice(rows, "_slices")), sliced(table, _every_slice("_slices"))
         # The table was measured not to fit. Left to itself, Spark would judge it by its compressed size.
-        return join_on(salted, copied.hint("merge"), [*self.keys, "_slice"], how, null_safe).drop("_slice")
+        return join_on(salted, copied.hint(self.method), [*self.keys, "_slice"], how, null_safe).drop("_slice")
 
 
 def lookup(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.columns import all_present
 from tillhouse.functions.dates import date_key
 from tillhouse.operators.concurrency import run_together
-from tillhouse.operators.joins import LookupPlan, those_that_fit
+from tillhouse.operators.joins import LookupPlan, sizes_of
 from tillhouse.sources.loads import BLOCK, block_of
 from tillhouse.sources.storage import Warehouse, clustered_by
 from tillhouse.warehouse.dimensions import KEYED_DIMENSIONS
@@ -58,16 +58,13 @@ def build_fact(staged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFr
     """
     lines = staged.where(is_fact()).select(*FACT_SOURCES)
     keys = {d.table: dimensions[d.table].select(d.key, *d.identity) for d in KEYED_DIMENSIONS}
-    small = those_that_fit(keys)
-    choices = {
-        d.table: partial(LookupPlan.broadcast if d.table in small else partial(LookupPlan.salted, lines), d.identity)
-        for d in KEYED_DIMENSIONS
-    }
+    sizes = sizes_of(keys)
+    choices = {d.table: partial(LookupPlan.for_size, staged, d.identity, sizes[d.table]) for d in KEYED_DIMENSIONS}
     plans = run_together(staged.sparkSession, choices)
 
     fact = lines
-    # Broadcast lookups go first: they swap text for numbers, which leaves less for the others to shuffle.
-    for table, plan in sorted(plans.items(), key=lambda chosen: not chosen[1].broadcasts):
+    # Lookups swap text for numbers. Broadcast ones go first, then the widest, which leaves least to shuffle.
+    for table, plan in sorted(plans.items(), key=lambda chosen: (not chosen[1].broadcasts, -len(chosen[1].keys))):
         fact = plan.join(fact, keys[table], "left", null_safe=["postal_code"]).drop(*plan.keys)
     dated = {"order_date_key": date_key("order_date"), "ship_date_key": date_key("ship_date")}
     return fact.withColumns(dated).select(*FACT_COLUMNS)

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.concurrency import run_together
-from tillhouse.sources.loads import discard_pending_load
+from tillhouse.sources.loads import BLOCK, discard_pending_load, write_blocks
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse.dimensions import CALENDAR_TABLE, KEYED_DIMENSIONS, build_calendar
@@ -45,7 +45,10 @@ class Layer:
 
 
 def _write_staging(warehouse: Warehouse, inputs: Tables, table: str) -> DataFrame:
+    """Lines that come cut into blocks are stored so, which spares the first load from rewriting them all."""
     discard_pending_load(warehouse)
+    if BLOCK in inputs[STAGING_TABLE].columns:
+        return write_blocks(warehouse, table, inputs[STAGING_TABLE], is_fresh=True)
     return warehouse.replace(table, inputs[STAGING_TABLE])
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key_of
-from tillhouse.operators.joins import LookupPlan, fits_broadcast, lookup, those_that_fit
+from tillhouse.operators.joins import LookupPlan, broadcast_limit, fits_broadcast, lookup, sizes_of
 from tillhouse.sources.scratch import materialize
 from tillhouse.warehouse.dimensions import (
     CALENDAR_TABLE,
@@ -61,7 +61,7 @@ class StarSales(Sales):
 
     def __init__(self, tables: Mapping[str, DataFrame]):
         self._tables = tables
-        self._small = those_that_fit({d.table: tables[d.table] for d in KEYED_DIMENSIONS})
+        self._sizes = sizes_of({d.table: tables[d.table] for d in KEYED_DIMENSIONS})
         self._salted: dict[Dimension, LookupPlan] = {}
         self._planning = Lock()
 
@@ -96,11 +96,12 @@ class StarSales(Sales):
         return rows.select(*columns)
 
     def _plan(self, dimension: Dimension, needed_columns: DataFrame) -> LookupPlan:
-        if dimension.table in self._small or fits_broadcast(needed_columns):
+        fact, size = self._tables[FACT_TABLE], self._sizes[dimension.table]
+        if size <= broadcast_limit(fact.sparkSession) or fits_broadcast(needed_columns):
             return LookupPlan.broadcast((dimension.key,))
         with self._planning:
             if dimension not in self._salted:
-                self._salted[dimension] = LookupPlan.salted(self._tables[FACT_TABLE], (dimension.key,))
+                self._salted[dimension] = LookupPlan.for_size(fact, (dimension.key,), size)
         return self._salted[dimension]
 
 
