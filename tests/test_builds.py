@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import files_of, stop_at
 from tests.samples import HEADER, change, changes_frame, line, lines_frame, record, write_tables
 from tillhouse import cli
+from tillhouse.incremental.star import stage_for_loads, unloaded_lines
 from tillhouse.plans.build import QUARANTINE_TABLE, build
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.sql import WAREHOUSE_BUILD_UNGATED
@@ -88,6 +90,17 @@ def test_a_bad_change_fails_the_refresh_before_the_star_changes_until_it_is_mend
     assert_same_rows(facts, [(1, 1, *usual), (2, 2, "Abe", date(2022, 12, 31)), (3, 3, *usual)])
 
 
+def test_a_refresh_fetches_the_new_lines_once_and_keeps_other_blocks(spark, warehouse, tmp_path, monkeypatch):
+    build(stage_for_loads(spark, write_tables(tmp_path / "data", order_lines=[line(1), line(70_000)])), warehouse)
+    untouched, fetch = files_of(warehouse.path("stg_order_lines/block=0")), Mock(wraps=unloaded_lines)
+    monkeypatch.setattr("tillhouse.plans.refresh.unloaded_lines", fetch)
+
+    assert refresh(warehouse, changes_frame(spark, [change(1, 70_000, sales=1.0)])).passed
+    assert fetch.call_count == 1
+    assert files_of(warehouse.path("stg_order_lines/block=0")) == untouched
+    assert_same_rows(warehouse.read("fact_sales").select("row_id", "sales"), [(1, 10.0), (70_000, 1.0)])
+
+
 def test_a_diff_tells_changed_rows_from_renumbered_ones(command, spark, tmp_path, capsys):
     old = [line(1), line(2), line(3, sales=0.0), line(4, postal_code=None)]
     new = [line(2, customer_id="C0"), line(3, sales=-0.001), line(4, postal_code=None), line(5)]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.lines import with_changes
+from tillhouse.incremental.star import stage_for_loads
 from tillhouse.operators.concurrency import run_together
 from tillhouse.plans.build import build, build_with_quarantine
 from tillhouse.plans.diff import compare
@@ -33,7 +34,7 @@ def warehouse_build_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_refresh_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build with a quarantine, then load the change feed under the same gate; rows before and after."""
     warehouse = Warehouse.for_job(spark, "warehouse_refresh_gated")
-    built = build_with_quarantine(stage_export(spark, data_dir), warehouse)
+    built = build_with_quarantine(stage_for_loads(spark, data_dir), warehouse)
     built.raise_on_failure()
     refreshed = refresh(warehouse, read_order_changes(spark, data_dir), quarantine=True)
     refreshed.raise_on_failure()

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import uuid
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.dimensions import with_current_attributes
 from tillhouse.incremental.star import extend_dimensions, merge_facts, stage_changes, unloaded_lines
+from tillhouse.operators.concurrency import run_together
 from tillhouse.plans.build import inspect_layer, measure
 from tillhouse.plans.report import FAILED, BuildReport, TableOutcome, record_end, record_start
 from tillhouse.quality.checks import fails_any, reasons
 from tillhouse.quality.rules import ADMISSION_CHECKS
 from tillhouse.sources.loads import atomic_load
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.storage import Warehouse
 from tillhouse.warehouse.dimensions import KEYED_DIMENSIONS
 from tillhouse.warehouse.layers import DIMENSIONS, FACT, LAYERS, MART, STAGING, read_star
@@ -39,19 +41,21 @@ def refresh(warehouse: Warehouse, changes: DataFrame, *, quarantine: bool = Fals
     if quarantine:
         changes, outcomes[QUARANTINE_TABLE] = _set_aside(warehouse, changes)
 
+    unloaded = cache(unloaded_lines)
     updates = {
-        STAGING: partial(stage_changes, changes=changes),
-        DIMENSIONS: _update_dimensions,
-        FACT: _update_fact,
-        MART: _rebuild_marts,
+        STAGING: lambda: stage_changes(warehouse, changes),
+        DIMENSIONS: lambda: _update_dimensions(warehouse, unloaded(warehouse)),
+        FACT: lambda: _update_fact(warehouse, unloaded(warehouse)),
+        MART: lambda: _rebuild_marts(warehouse),
     }
     tables = {}
-    for layer, update in updates.items():
-        update(warehouse)
-        tables |= {table: warehouse.read(table) for table in layer.tables}
-        outcomes |= {outcome.table: outcome for outcome in inspect_layer(layer, tables)}
-        if any(outcome.status == FAILED for outcome in outcomes.values()):
-            break
+    with scratch_scope(warehouse.spark):
+        for layer, update in updates.items():
+            update()
+            tables |= {table: warehouse.read(table) for table in layer.tables}
+            outcomes |= {outcome.table: outcome for outcome in inspect_layer(layer, tables)}
+            if any(outcome.status == FAILED for outcome in outcomes.values()):
+                break
 
     report = BuildReport(build_id, tuple(outcomes.values()))
     record_end(warehouse, report)
@@ -66,18 +70,18 @@ def _set_aside(warehouse: Warehouse, changes: DataFrame) -> tuple[DataFrame, Tab
     return changes.where(~unfit), measure({QUARANTINE_TABLE: warehouse.read(QUARANTINE_TABLE)})[0]
 
 
-def _update_dimensions(warehouse: Warehouse) -> None:
+def _update_dimensions(warehouse: Warehouse, unloaded: DataFrame) -> None:
     with atomic_load(warehouse) as load:
-        extend_dimensions(load, read_star(warehouse), unloaded_lines(warehouse))
+        extend_dimensions(load, read_star(warehouse), unloaded)
     with atomic_load(warehouse) as load:
-        staged = warehouse.read(STAGING_TABLE)
-        for dimension in (dimension for dimension in KEYED_DIMENSIONS if dimension.attributes):
-            load.replace(dimension.table, with_current_attributes(dimension, warehouse.read(dimension.table), staged))
+        staged, described = warehouse.read(STAGING_TABLE), [d for d in KEYED_DIMENSIONS if d.attributes]
+        current = {d.table: with_current_attributes(d, warehouse.read(d.table), staged) for d in described}
+        run_together(warehouse.spark, {table: partial(load.replace, table, rows) for table, rows in current.items()})
 
 
-def _update_fact(warehouse: Warehouse) -> None:
+def _update_fact(warehouse: Warehouse, unloaded: DataFrame) -> None:
     with atomic_load(warehouse) as load:
-        merge_facts(load, read_star(warehouse), unloaded_lines(warehouse))
+        merge_facts(load, read_star(warehouse), unloaded)
 
 
 def _rebuild_marts(warehouse: Warehouse) -> None:
