@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, sql_rows
 from tests.samples import line, write_tables
-from tillhouse.analytics import sql
+from tillhouse.analytics import centrality, sql
 from tillhouse.analytics.baskets import BULK_SIZE, Baskets, neighbour_counts, pair_affinity
 from tillhouse.analytics.centrality import copurchase_rank
 from tillhouse.sources.tables import read_order_lines
@@ -53,6 +53,28 @@ def test_page_rank_of_chains_stars_and_loners(spark, tmp_path):
     assert_is_page_rank(copurchase_rank(Baskets.of(read_order_lines(spark, data_dir))), data_dir)
 
 
+def test_page_rank_of_short_longer_and_bulk_orders_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(centrality, "ORDERS_PER_LIST", 1)
+    orders = [range(2), range(2), range(3), range(16), range(10, 27), range(20, 50)]
+    rows = [line(1, order_id=str(order), product_id=str(item)) for order, items in enumerate(orders) for item in items]
+    data_dir = write_tables(tmp_path, order_lines=rows)
+    assert_is_page_rank(copurchase_rank(Baskets.of(read_order_lines(spark, data_dir), bulk_size=20)), data_dir)
+
+
+def test_short_orders_are_gathered_once_and_not_in_every_pass(spark, tmp_path, monkeypatch, capsys):
+    materialize = centrality.materialize
+
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(centrality, "materialize", explained)
+    rows = [line(1, order_id=order, product_id=item) for order in ("AB", "BC") for item in order]
+    data_dir = write_tables(tmp_path, order_lines=rows)
+    assert_is_page_rank(copurchase_rank(Baskets.of(read_order_lines(spark, data_dir))), data_dir)
+    assert capsys.readouterr().out.count("Window [") == 1
+
+
 def test_giant_orders_are_not_paired(spark):
     size = 200 * BULK_SIZE
     giants = spark.range(size).select(F.explode(F.lit(["a", "b"])), F.col("id").cast("string"))

@@ -32,6 +32,7 @@ class Baskets:
     # Each `product_id` with its number `product`, in the same order, and how many `orders` hold it.
     products: DataFrame
     # One row per order and `product`, with those `orders`. An order is numbered as a `basket` or as `bulk`.
+    # A basket's rows have its number of products as `size`.
     items: DataFrame
     orders: int
     bulk_orders: int
@@ -49,7 +50,8 @@ class Baskets:
 
         small = lines.groupBy("order_id").agg(F.collect_set("product_id").alias("ids"))
         small = materialize(small.select(F.monotonically_increasing_id().alias("basket"), "ids"))
-        items = union_all([small.selectExpr("basket", "bigint(null) as bulk", "explode(ids) as product_id"), *parts])
+        unpacked = small.selectExpr("basket", "size(ids) as size", "ids").withColumn("product_id", F.explode("ids"))
+        items = union_all([unpacked.selectExpr("basket", "size", "bigint(null) as bulk", "product_id"), *parts])
         products = items.groupBy("product_id").agg(F.count("*").alias("orders"))
         products = number_rows(products, [F.col("product_id")], "product")
         items = materialize(lookup(items, products, "product_id").drop("product_id"))

@@ -1,7 +1,8 @@
 """PageRank in the network of products that are bought together.
 
-The network itself is never built. What a product receives from its neighbours is, order by order,
-the order's total less its own part, which takes one pass over the order items.
+The links of short orders are few, and are stored once as lists, along which a product sends its value.
+Those of longer orders are never built. What a product receives through these is, order by order, the
+order's total less its own part, which takes one pass over their items.
 
 Links go both ways with equal weight, so with x = score / weight the PageRank equations are the
 symmetric system (W - damping * A) x = 1 - damping. Conjugate gradients solve it in about a dozen
@@ -24,6 +25,10 @@ from tillhouse.sources.scratch import materialize
 DAMPING = 0.85
 TOLERANCE = 1e-8
 MAX_PASSES = 200
+# An order of at most so many products is short. It decides how an order is summed, not whether.
+SHORT_SIZE = 16
+# A product has as many lists as it takes for each to cover about so many orders.
+ORDERS_PER_LIST = 1_024
 
 
 def copurchase_rank(baskets: Baskets, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
@@ -37,34 +42,45 @@ def copurchase_rank(baskets: Baskets, damping: float = DAMPING, tolerance: float
     return numbers.join(neighbours, "product").join(scores, "product").drop("product")
 
 
+def _neighbour_lists(items: DataFrame) -> DataFrame:
+    """Each `product` with lists of the `others` in its short orders, once for every order shared."""
+    mates = F.collect_list("product").over(Window.partitionBy("basket"))
+    part = F.pmod(F.xxhash64("basket"), F.ceil(F.col("orders") / ORDERS_PER_LIST))
+    short = items.where(F.col("size").between(2, SHORT_SIZE))
+    links = short.select("product", part.alias("part"), F.array_remove(mates, F.col("product")).alias("others"))
+    lists = links.repartition("product", "part").groupBy("product", "part")
+    return lists.agg(F.flatten(F.collect_list("others")).alias("others")).drop("part")
+
+
 def _scores(baskets: Baskets, damping: float, tolerance: float) -> DataFrame:
     items, ones = baskets.items, baskets.products.select("product", F.lit(1.0).alias("sent"))
     by_product = LookupPlan.choose(items, ones, "product")
 
-    # A small order is summed in a window. A large one is summed in parts, and its total looked up.
+    lists = materialize(_neighbour_lists(items))
+    cores = items.sparkSession.sparkContext.defaultParallelism
+
+    # A longer order is summed in a window. A large one is summed in parts, and its total looked up.
     basket = Window.partitionBy("basket")
-    small = items.where(F.isnotnull("basket")).select("basket", "product", F.count("*").over(basket).alias("size"))
-    # Cached order by order, so that no pass has to shuffle them; the stored items are behind it.
-    small = small.where("size > 1").drop("size").persist()
+    longer = materialize(items.where(F.col("size") > SHORT_SIZE).select("basket", "product"))
+    has_longer = not longer.isEmpty()
     large = items.where(F.isnotnull("bulk")).select("bulk", "product")
     by_order = LookupPlan.choose(large, large.groupBy("bulk").count(), "bulk") if baskets.bulk_orders else None
 
     def spread(values: DataFrame) -> DataFrame:
         """Add `received`: the sum of the neighbours' `sent`, once for every order shared."""
         sent = values.select("product", "sent")
-        parts = [by_product.join(small, sent).withColumn("all", F.sum("sent").over(basket))]
+        # Each task hands on one sum per product, so there are no more tasks than can run at once.
+        listed = by_product.join(lists, sent).coalesce(cores)
+        parts = [by_product.join(longer, sent).withColumn("all", F.sum("sent").over(basket))] if has_longer else []
         if by_order:
             sending = by_product.join(large, sent)
             parts.append(by_order.join(sending, sending.groupBy("bulk").agg(F.sum("sent").alias("all"))))
-        received = union_all(parts).selectExpr("product", "all - sent as received")
-        rows = union_all([values, received])
+        received = [part.selectExpr("product", "all - sent as received") for part in parts]
+        rows = union_all([values, *received, listed.selectExpr("explode(others) as product", "sent as received")])
         return rows.groupBy("product").agg(*[F.sum(name).alias(name) for name in rows.columns[1:]])
 
-    try:
-        weights = materialize(spread(ones).selectExpr("product", "received as weight").where("weight > 0"))
-        return _solve(weights, spread, damping, tolerance)
-    finally:
-        small.unpersist()
+    weights = materialize(spread(ones).selectExpr("product", "received as weight").where("weight > 0"))
+    return _solve(weights, spread, damping, tolerance)
 
 
 def _solve(
