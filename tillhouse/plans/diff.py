@@ -7,15 +7,17 @@ identities, keys and a digest of all other columns are shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import union_all
+from tillhouse.functions.columns import any_of, named, union_all
 from tillhouse.functions.money import whole_cents
 from tillhouse.operators.concurrency import run_together
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import LookupPlan, sizes_of
 from tillhouse.plans.build import AMOUNT_COLUMNS
 from tillhouse.sources.literals import literal_rows
 from tillhouse.sources.loads import BLOCK
@@ -42,6 +44,9 @@ MONEY_COLUMNS = (*AMOUNT_COLUMNS, "cumulative_sales")
 DIFFERENCES = ("added", "removed", "changed")
 OUTCOMES = (*DIFFERENCES, "renumbered", "unchanged")
 
+# The two 64-bit halves of a digest.
+_HALVES = ("_low", "_high")
+
 
 class OccupiedFolderError(ValueError):
     """The output would replace a warehouse's tables."""
@@ -62,15 +67,21 @@ def compare(old: Warehouse, new: Warehouse, output: Warehouse) -> DataFrame:
 
 
 def _compare_table(old: Warehouse, new: Warehouse, output: Warehouse, table: str) -> tuple[int, ...]:
-    identity = IDENTITIES[table]
-    paired = union_all([_summary(old, table, "old"), _summary(new, table, "new")]).groupBy(*identity).agg(
-        *[F.first(side, ignorenulls=True).alias(side) for side in ("old", "new")]
+    identity, sides = IDENTITIES[table], ((old, False), (new, True))
+    rows = union_all(_summary(side, table).withColumn("_is_new", F.lit(is_new)) for side, is_new in sides)
+    keys = [dimension.key for dimension in KEYED_DIMENSIONS if dimension.key in rows.columns]
+    # No task reads both rows of a pair, so there is nothing to merge before the shuffle.
+    paired = rows.repartition(*identity).groupBy(*identity).agg(
+        F.every("_is_new").alias("_added"),
+        F.every(~F.col("_is_new")).alias("_removed"),
+        _differ(_HALVES).alias("_changed"),
+        _differ(keys).alias("_renumbered"),
     )
     outcome = (
-        F.when(F.isnull("old"), "added")
-        .when(F.isnull("new"), "removed")
-        .when(F.col("old.content") != F.col("new.content"), "changed")
-        .when(F.col("old.keys") != F.col("new.keys"), "renumbered")
+        F.when(F.col("_added"), "added")
+        .when(F.col("_removed"), "removed")
+        .when(F.col("_changed"), "changed")
+        .when(F.col("_renumbered"), "renumbered")
         .otherwise("unchanged")
     )
     judged = materialize(paired.select(*identity, outcome.alias("outcome")))
@@ -78,25 +89,36 @@ def _compare_table(old: Warehouse, new: Warehouse, output: Warehouse, table: str
     return tuple(judged.agg(*[F.count_if(F.col("outcome") == name) for name in OUTCOMES]).first())
 
 
-def _summary(warehouse: Warehouse, table: str, name: str) -> DataFrame:
-    """Each row's identity, and under `name` its surrogate `keys` and a digest of its `content`."""
-    rows = stored = warehouse.read(table).drop(BLOCK, FACT_PARTITION)
-    if table == FACT_TABLE:
-        # What its keys stand for is part of a fact's content. A date's key is the date itself.
-        for dimension in KEYED_DIMENSIONS:
-            member = _digest(*map(F.col, dimension.identity)).alias(dimension.table)
-            members = warehouse.read(dimension.table).select(dimension.key, member)
-            rows = lookup(rows, members, dimension.key, "left", traffic=stored)
-
-    keys = [dimension.key for dimension in KEYED_DIMENSIONS if dimension.key in rows.columns]
-    # Adding zero turns a negative zero into the plain one.
-    content = [
-        (whole_cents(column) + 0.0).alias(column) if column in MONEY_COLUMNS else F.col(column)
-        for column in sorted(set(rows.columns) - set(keys))
-    ]
-    summary = F.struct(_digest(*content).alias("content"), F.array(*keys).cast("array<bigint>").alias("keys"))
-    return rows.select(*IDENTITIES[table], summary.alias(name))
+def _differ(columns: Sequence[str]) -> Column:
+    """Whether the rows of a group differ in one of these bigint columns. Keys start at 1, so null can be 0."""
+    values = [F.zeroifnull(name) for name in columns]
+    return any_of([F.lit(False), *(F.min(value) != F.max(value) for value in values)])
 
 
-def _digest(*columns: Column) -> Column:
-    return F.unhex(F.md5(F.to_json(F.struct(*columns))))
+def _summary(warehouse: Warehouse, table: str) -> DataFrame:
+    """Each row's identity, its surrogate keys and a digest of the rest: numbers, which are paired without a sort."""
+    stored = warehouse.read(table).drop(BLOCK, FACT_PARTITION)
+    kept = [*IDENTITIES[table], *(dimension.key for dimension in KEYED_DIMENSIONS if dimension.key in stored.columns)]
+    # Adding zero turns a negative zero into the plain one.
+    rows = stored.withColumns({name: whole_cents(name) + 0.0 for name in MONEY_COLUMNS if name in stored.columns})
+    rows = rows.select(*kept, *named(_digest(sorted(set(stored.columns) - set(kept)))))
+    return _with_members(warehouse, rows) if table == FACT_TABLE else rows
+
+
+def _with_members(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """Fold what a fact's keys stand for into its digest. A date's key is the date itself."""
+    members = {
+        d.key: warehouse.read(d.table).select(d.key, *named(_digest(d.identity, "_member"))) for d in KEYED_DIMENSIONS
+    }
+    sizes = sizes_of(members)
+    choices = {key: partial(LookupPlan.for_size, facts, (key,), sizes[key]) for key in members}
+    folded = {half: F.xxhash64(half, F.isnull(f"_member{half}"), f"_member{half}") for half in _HALVES}
+    for key, plan in run_together(warehouse.spark, choices).items():
+        facts = plan.join(facts, members[key], "left").withColumns(folded).select(*facts.columns)
+    return facts
+
+
+def _digest(columns: Sequence[str], prefix: str = "") -> dict[str, Column]:
+    """128 bits for the columns. The hash skips nulls, so each value follows a tag that tells its column."""
+    tagged = [part for name in columns for part in (F.when(F.isnotnull(name), crc32(name.encode())), F.col(name))]
+    return {f"{prefix}{half}": F.xxhash64(F.lit(half), *tagged) for half in _HALVES}
